@@ -1,0 +1,91 @@
+"""The text of the pages of PDF files.
+
+``pypdf`` does the decoding where it is installed. Without it only plain PDFs can be read: those
+with simple fonts, no object streams and no encryption. Others are reported, not guessed at.
+"""
+
+import io
+import re
+import zlib
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PageExtractor = Callable[[bytes], list[str]]
+
+_OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_BEYOND_PLAIN = re.compile(rb"/(?:Encrypt|ObjStm|Type0|Differences)\b")
+_TEXT_OR_LINE_MOVE = re.compile(rb"\(((?:\\.|[^\\()]|\([^()]*\))*+)\)|\bT[*dD]", re.DOTALL)
+_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def _unescape(match: re.Match) -> bytes:
+    return bytes([int(match[1], 8) % 256]) if match[1] else _ESCAPED.get(match[2], match[2])
+
+
+def _shown_text(drawing: bytes) -> str:
+    pieces: list[bytes] = []
+    for match in _TEXT_OR_LINE_MOVE.finditer(drawing):
+        if match[1] is not None:
+            pieces.append(_ESCAPE.sub(_unescape, match[1]))
+        elif pieces:
+            pieces.append(b"\n")
+    return b"".join(pieces).decode("cp1252", errors="replace")
+
+
+def _linked(entries: bytes, key: bytes) -> list[bytes]:
+    """The numbers of the objects that a dictionary entry points to."""
+    entry = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", entries)
+    return re.findall(rb"(\d+) \d+ R", entry[1]) if entry else []
+
+
+def plain_pdf_pages(content: bytes) -> list[str]:
+    """The text of each page of a plain PDF. Raises ``ValueError`` for any other content."""
+    objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(content)}
+    catalogs = [entries for entries, _ in objects.values() if re.search(rb"/Type\s*/Catalog", entries)]
+    if not content.startswith(b"%PDF-") or not catalogs:
+        raise ValueError("not a PDF document")
+    if _BEYOND_PLAIN.search(_OBJECT.sub(rb"\2", content)):
+        raise ValueError("reading this PDF needs pypdf")
+
+    def drawing(number: bytes) -> bytes:
+        entries, stream = objects[number]
+        return zlib.decompressobj().decompress(stream) if b"/Filter" in entries else stream
+
+    def pages(number: bytes) -> list[str]:
+        entries = objects[number][0]
+        if b"/Kids" in entries:
+            return [page for kid in _linked(entries, b"Kids") for page in pages(kid)]
+        return [_shown_text(b"\n".join(map(drawing, _linked(entries, b"Contents"))))]
+
+    return pages(_linked(catalogs[-1], b"Pages")[0])
+
+
+def pdf_pages(content: bytes) -> list[str]:
+    """The text of each page of a PDF."""
+    try:
+        from pypdf import PdfReader
+    except ImportError:
+        return plain_pdf_pages(content)
+    return [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+
+
+def extract_pages(files: DataFrame, extractor: PageExtractor = pdf_pages) -> DataFrame:
+    """Replace each file's ``content`` by its ``pages``, or by the ``error`` that reading it raised."""
+
+    def attempt(content: bytes) -> dict:
+        try:
+            return {"pages": extractor(content), "error": None}
+        except Exception as error:  # A damaged file can make a decoder raise anything.
+            return {"pages": None, "error": f"{type(error).__name__}: {error}"}
+
+    @F.arrow_udf("struct<pages: array<string>, error: string>")
+    def extract(contents: pa.Array) -> pa.Array:
+        result = pa.struct({"pages": pa.list_(pa.string()), "error": pa.string()})
+        return pa.array([attempt(content.as_py()) for content in contents], result)
+
+    others = [name for name in files.columns if name != "content"]
+    return files.withColumn("_extracted", extract("content")).select(*others, "_extracted.*")
