@@ -40,14 +40,19 @@ def top_columns(scores: np.ndarray, k: int, excluded: float) -> tuple[np.ndarray
     return tuple(np.concatenate(part) for part in zip(*picks))
 
 
-def work_units(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for a costly Python function, over at least one partition per core.
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by key ahead of costly work, with at least one partition per core.
 
-    Adaptive execution sizes partitions by bytes and would merge small but slow groups into one task.
+    Adaptive execution sizes partitions by bytes and would merge small but slow ones into one task.
     """
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(partitions, *keys)
+
+
+def work_units(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for a costly Python function. The caller keeps each group bounded."""
+    return deal(rows, *keys).groupBy(*keys)
 
 
 def apply_to_pairs(

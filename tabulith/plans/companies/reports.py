@@ -10,7 +10,7 @@ from tabulith.operators.lookup import resolve_patterns
 from tabulith.sources.files import read_binary_files, read_csv
 from tabulith.sources.pdf import PageExtractor, extract_pages, pdf_pages
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table
+from tabulith.sources.tables import read_table, read_tables
 from tabulith.sources.workspace import checkpoint
 
 MANIFEST_SCHEMA = "file_name string, company string"
@@ -68,7 +68,7 @@ def paragraph_runs(pages: DataFrame) -> DataFrame:
 
 def company_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose report is each file?"""
-    return resolve_reports(read_table(spark, data_dir, "report_pages"), read_table(spark, data_dir, "companies"))
+    return resolve_reports(*read_tables(spark, data_dir, "report_pages", "companies"))
 
 
 def report_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

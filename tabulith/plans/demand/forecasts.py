@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import gaussian, holdout_split
+from tabulith.operators.batches import deal
 from tabulith.operators.linear import Regression, fit_quadratic
 from tabulith.operators.metrics import regression_metrics
 from tabulith.operators.ordering import number_copies, rank_few
 from tabulith.operators.reshape import literal_table
 from tabulith.operators.trees import fit_forest_regressor, fit_tree_regressor, predict, with_features
 from tabulith.plans.demand.rentals import FEATURES, TARGET, derive_features, read_rentals
-from tabulith.session import run_concurrently
+from tabulith.session import side_by_side
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import checkpoint, scratch_path
 
@@ -48,15 +49,16 @@ def _no_prediction() -> Column:
 
 def _with_tree_predictions(hours: DataFrame) -> DataFrame:
     """Add the predictions ``tree`` and ``forest`` of models fitted on the training rows."""
-    examples = with_features(hours, FEATURES)
+    # A fixed order makes the bootstrap samples the same on every run and on every retry.
+    examples = with_features(checkpoint(deal(hours, "row_key").sortWithinPartitions("row_key")), FEATURES)
     training = _training_rows(examples).select("features", F.col(TARGET).alias("label"))
     if training.isEmpty():
         return hours.withColumns({"tree": _no_prediction(), "forest": _no_prediction()})
-    fits = [
+    tree, forest = side_by_side(
+        hours.sparkSession,
         lambda: fit_tree_regressor(training, TREE_DEPTH, MIN_LEAF_ROWS),
         lambda: fit_forest_regressor(training, FOREST_TREES, FOREST_DEPTH, MIN_LEAF_ROWS),
-    ]
-    tree, forest = run_concurrently(hours.sparkSession, lambda fit: fit(), fits)
+    )
     return predict(forest, predict(tree, examples, "tree"), "forest").drop("features")
 
 
@@ -93,12 +95,12 @@ def rank_models(rentals: DataFrame) -> DataFrame:
     """Fit all six models on four fifths of the labelled hours, and rank them by their error on the rest."""
     hours = split_hours(rentals.where(F.isnotnull(TARGET)), 0.2)
     training = _training_rows(hours)
-    fits = [
+    regression, quadratic, scored = side_by_side(
+        hours.sparkSession,
         lambda: Regression.summarise(training, FEATURES, TARGET),
         lambda: fit_quadratic(training, FEATURES, TARGET),
         lambda: _with_tree_predictions(hours),
-    ]
-    regression, quadratic, scored = run_concurrently(hours.sparkSession, lambda fit: fit(), fits)
+    )
     if regression is None:
         raise ValueError("There are no usable, labelled hours to train on.")
     predictions = scored.withColumns(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.text import clean_post, contains_phrase
 from tabulith.operators.ordering import first_per_group
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table
+from tabulith.sources.tables import read_table, spread
 
 # The search terms. A post that holds several is filed under the first.
 SEARCH_TERMS = (
@@ -75,16 +75,20 @@ def merge_posts(store: Store, posts: DataFrame) -> DataFrame:
     return stored.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 
 
+def _read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "posts"))
+
+
 def run_post_collection(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Collect the landed posts on the search terms, and replace ``post_collection`` with them."""
-    return Store(spark, output_dir).replace(COLLECTION, collect_posts(read_table(spark, input_dir, "posts")))
+    return Store(spark, output_dir).replace(COLLECTION, collect_posts(_read_posts(spark, input_dir)))
 
 
 def run_post_merge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Collect newly landed posts, and add the unseen texts to ``post_collection``."""
-    return merge_posts(Store(spark, output_dir), read_table(spark, input_dir, "posts"))
+    return merge_posts(Store(spark, output_dir), _read_posts(spark, input_dir))
 
 
 def post_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post flattened, with mentions, hash signs, repost markers, links and symbols removed."""
-    return flatten_posts(read_table(spark, data_dir, "posts")).select(*POST_COLUMNS, "clean_text")
+    return flatten_posts(_read_posts(spark, data_dir)).select(*POST_COLUMNS, "clean_text")

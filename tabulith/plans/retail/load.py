@@ -19,7 +19,7 @@ from tabulith.session import run_concurrently
 from tabulith.sources.files import read_csv
 from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table
+from tabulith.sources.tables import read_tables
 from tabulith.sources.workspace import checkpoint
 
 NULL_TOKEN = "NULL"
@@ -149,5 +149,4 @@ def audit_keys(
 
 def retail_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or missing line numbers and foreign keys without a parent. Clean tables give no rows."""
-    names = ("customer", "supplier", "part", "orders", "lineitem")
-    return audit_keys(*[read_table(spark, data_dir, name) for name in names])
+    return audit_keys(*read_tables(spark, data_dir, "customer", "supplier", "part", "orders", "lineitem"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import finite
-from tabulith.sources.tables import read_table
+from tabulith.sources.tables import read_table, read_tables
 
 RETURNED = "R"
 
@@ -78,18 +78,17 @@ def line_lists(lineitem: DataFrame) -> DataFrame:
 
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each customer placed, and who placed the most."""
-    return count_orders(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders"))
+    return count_orders(*read_tables(spark, data_dir, "customer", "orders"))
 
 
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its customer, supplier and undiscounted total, largest first."""
-    names = ("lineitem", "orders", "customer", "part", "supplier")
-    return line_totals(*[read_table(spark, data_dir, name) for name in names])
+    return line_totals(*read_tables(spark, data_dir, "lineitem", "orders", "customer", "part", "supplier"))
 
 
 def lines_shipped_early(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that are dated before their order, which points at bad data."""
-    return early_shipments(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders"))
+    return early_shipments(*read_tables(spark, data_dir, "lineitem", "orders"))
 
 
 def order_line_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tabulith.operators.constraints import key_counts
 from tabulith.operators.joins import attach
 from tabulith.operators.ordering import rank_few
 from tabulith.operators.reshape import stack
-from tabulith.sources.tables import read_table
+from tabulith.sources.tables import read_table, read_tables
 
 CHEAP_BELOW = 920
 MID_RANGE = (915, 925)
@@ -103,7 +103,7 @@ def product_price_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_order_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product name was ordered, names that never were included."""
-    return order_shares(read_table(spark, data_dir, "part"), read_table(spark, data_dir, "lineitem"))
+    return order_shares(*read_tables(spark, data_dir, "part", "lineitem"))
 
 
 def category_price_page(spark: SparkSession, data_dir: str) -> DataFrame:

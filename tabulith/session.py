@@ -44,3 +44,8 @@ def run_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for actions that take no argument."""
+    return run_concurrently(spark, lambda action: action(), actions)

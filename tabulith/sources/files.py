@@ -48,9 +48,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, path: str, **options) -> None:
     """Add files of one JSON record per line to a folder."""
-    rows.write.mode("append").options(**_FULL_TIMESTAMPS).json(path)
+    rows.write.mode("append").options(**{**_FULL_TIMESTAMPS, **options}).json(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

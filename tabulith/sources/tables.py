@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulith.session import run_concurrently
 from tabulith.sources.files import read_csv, read_json
 from tabulith.sources.folders import path_exists
 from tabulith.sources.schemas import INPUT_SCHEMAS
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}.json.")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, listing their files side by side."""
+    return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan over all cores ahead of costly per-row work.
 

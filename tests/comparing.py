@@ -1,11 +1,14 @@
 """Comparing a result with expected rows, in any order and with a tolerance for rounding."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tabulith.plans import expected_sql
 
 
 def _sort_key(value):
@@ -49,3 +52,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def assert_query_matches_its_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
+    """Assert that a query returns what the SQL file of the same name beside it does."""
+    package = query.__module__.rpartition(".")[0]
+    assert_matches_sql(query(spark, data_dir), expected_sql(package, query.__name__), data_dir)
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, for brute-force versions to work on."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -1,0 +1,20 @@
+"""A small PDF, made up for the tests."""
+
+import zlib
+
+
+def sample_pdf() -> bytes:
+    """Two pages, stored in reverse order; the first is compressed and has escapes and kerning."""
+    first = zlib.compress(rb"BT /F1 9 Tf 9 99 Td (Caf\351 \(open\)) Tj T* [(all y) -20 (ear)] TJ ET")
+    second = b"BT /F1 9 Tf 9 99 Td (Second page) Tj ET"
+    objects = [
+        b"<< /Type /Catalog /Pages 2 0 R >>",
+        b"<< /Type /Pages /Kids [4 0 R 3 0 R] /Count 2 /Resources << /Font << /F1 7 0 R >> >> >>",
+        b"<< /Type /Page /Parent 2 0 R /Contents [5 0 R] >>",
+        b"<< /Type /Page /Parent 2 0 R /Contents 6 0 R >>",
+        b"<< /Length %d >>\nstream\n%s\nendstream" % (len(second), second),
+        b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(first), first),
+        b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
+    ]
+    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(objects, start=1))
+    return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
