@@ -16,7 +16,8 @@ from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
 
-CELLS_PER_BLOCK = 2_000_000
+CELLS_PER_BLOCK = 5_000_000
+CELLS_PER_STAND_IN = 100_000
 ITEMS_PER_SHELF = 4096
 USERS_PER_TASK = 50_000
 _SHELF_GROWTH = 8
@@ -34,19 +35,19 @@ class Factorization:
 
 
 def factorize(
-    cells: DataFrame, settings: Factorization = Factorization(), cells_per_block: int = CELLS_PER_BLOCK
+    cells: DataFrame, settings: Factorization = Factorization(), cells_per_stand_in: int = CELLS_PER_STAND_IN
 ) -> tuple[DataFrame, DataFrame]:
     """Fit the observed cells by alternating least squares.
 
     Returns ``(user, cells, mean, factors)`` and ``(item, cells, mean, factors)``. ALS keeps all of an
-    entity's ratings in one block. So an entity with more than a block's worth is split at random into
+    entity's ratings in one block. So a very busy user or item is split at random into
     stand-ins, which learn nearly the same factors and are averaged afterwards.
     """
     spark = cells.sparkSession
 
     def stand_ins(side: str) -> DataFrame:
         counted = cells.groupBy(side).agg(F.count("*").alias("cells"), F.avg("rating").alias("mean"))
-        split = counted.withColumn("parts", F.ceil(F.col("cells") / cells_per_block))
+        split = counted.withColumn("parts", F.ceil(F.col("cells") / cells_per_stand_in))
         split = split.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         return number_rows(split, [side, "part"], "id")[0]
 
@@ -62,7 +63,7 @@ def factorize(
         stand_in = F.col("id") + random_bucket(["user", "item"], F.col("parts"))
         numbered = numbered.join(first, side).withColumn(f"{side}_id", stand_in).drop("id", "parts")
 
-    blocks = max(2, min(spark.sparkContext.defaultParallelism, total // 25_000), total // cells_per_block)
+    blocks = max(2, min(spark.sparkContext.defaultParallelism, total // 25_000), total // CELLS_PER_BLOCK)
     model = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,

@@ -14,6 +14,7 @@ from tabulith.session import build_session
 from tabulith.sources.database import Database
 from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.store import Store
+from tests.comparing import records
 from tests.odd_rows import ODD_ROWS
 
 
@@ -92,3 +93,8 @@ def database(spark) -> Database:
     """An empty in-memory database inside the session's own JVM. It opens no port and writes no log."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(scope="session")
+def lexicon(data_dir) -> dict[str, dict]:
+    return {entry["word"]: entry for entry in records(data_dir, "lexicon")}
