@@ -4,6 +4,9 @@ In these patterns ``\\s`` is ASCII white space (code points 9 to 13 and 32), and
 are ASCII too. Every pattern runs in time linear in the length of the text.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,10 +57,16 @@ def clean_post(text: ColumnOrName) -> Column:
     )
 
 
-def contains_phrase(text: ColumnOrName, *phrases: str) -> Column:
-    """True if one of the phrases stands in the text as whole words, ignoring ASCII case."""
-    quoted = "|".join(r"\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E" for phrase in phrases)
-    return as_column(text).rlike(rf"(?i)(?<!\w)(?:{quoted})(?!\w)")
+def first_listed_phrase(text: ColumnOrName, phrases: Sequence[str]) -> Column:
+    """The 1-based number of the first of the phrases that stands in the text as whole words, or null.
+
+    ASCII case is ignored. The text is scanned once, however many phrases there are.
+    """
+    initials = re.escape("".join(sorted({phrase[0] for phrase in phrases})))
+    pattern = rf"(?i)(?=[{initials}])(?<!\w)(?=({'|'.join(map(re.escape, phrases))})(?!\w))."
+    listed = F.lit([phrase.lower() for phrase in phrases])
+    found = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.array_min(F.transform(found, lambda phrase: F.array_position(listed, F.lower(phrase)))).cast("int")
 
 
 def split_paragraphs(text: ColumnOrName) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PairWork = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def unchunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The column as one contiguous array."""
@@ -56,11 +58,7 @@ def work_units(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def apply_to_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], work: PairWork, schema: StructType | str
 ) -> DataFrame:
     """Call ``work`` with the rows that each side has for every value of the keys. Keep those bounded."""
     # Renaming the columns to themselves lets Spark tell two sides of one origin apart.

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import is_finite, snap_to_zero
-from tabulith.operators.joins import attach
+from tabulith.operators.joins import attach, broadcast_if_small
 from tabulith.operators.reshape import measurements
-from tabulith.operators.statistics import moments, value_counts
+from tabulith.operators.statistics import per_column, value_counts
 
 # A value this close to a bin edge counts as lying on it.
 EDGE_TOLERANCE = 1e-9
@@ -34,7 +34,7 @@ def histogram(
     this leaves out joins the outermost bin.
     """
     rows = rows.where(is_finite(value))
-    spans = (
+    spans = broadcast_if_small(
         rows.groupBy(*by)
         .agg(F.min(value).alias("_least"), (F.max(value) - F.min(value)).alias("_span"))
         .withColumn("_bins", F.lit(bins))
@@ -71,11 +71,15 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int = 100) -
     The bandwidth follows Scott's rule, and the grid reaches three bandwidths beyond the extremes.
     Kernels are evaluated once per distinct value. A column that does not vary gives no rows.
     """
+
+    def summary(values: Column) -> dict[str, Column]:
+        scott = F.stddev_samp(values) * F.pow(F.count(values), -0.2)
+        return {"n": F.count(values), "bandwidth": scott, "minimum": F.min(values), "maximum": F.max(values)}
+
     bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
     grids = (
-        moments(rows, columns)
+        per_column(rows, columns, summary)
         .where(F.col("minimum") < F.col("maximum"))
-        .withColumn("bandwidth", F.col("deviation") * F.pow("n", -0.2))
         .withColumn("start", F.col("minimum") - 3 * bandwidth)
         .withColumn("step", (F.col("maximum") + 3 * bandwidth - start) / (points - 1))
         .select("column_name", "n", "bandwidth", "start", "step")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket
 from tabulith.operators.batches import apply_to_pairs, from_matrix, to_matrix, top_columns, unchunk
+from tabulith.operators.joins import broadcast_if_small
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
@@ -61,7 +62,7 @@ def factorize(
     for side, index in (("user", users), ("item", items)):
         first = index.where(F.col("part") == 0).select(side, "id", "parts")
         stand_in = F.col("id") + random_bucket(["user", "item"], F.col("parts"))
-        numbered = numbered.join(first, side).withColumn(f"{side}_id", stand_in).drop("id", "parts")
+        numbered = numbered.join(broadcast_if_small(first), side).withColumn(f"{side}_id", stand_in).drop("id", "parts")
 
     blocks = max(2, min(spark.sparkContext.defaultParallelism, total // 25_000), total // CELLS_PER_BLOCK)
     model = ALS(
@@ -118,7 +119,7 @@ def fold_in(cells: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         return from_matrix(non_negative_solutions(np.array(gram), shared + to_matrix(corrections)))
 
     return (
-        cells.join(items, "item", "left")
+        cells.join(broadcast_if_small(items), "item", "left")
         .groupBy("user")
         .agg(weighted_sums(F.col("rating") - F.col("mean")).alias("corrections"))
         .select("user", solve("corrections").alias("factors"))
@@ -141,7 +142,7 @@ def recommend(
     shelved = ranked.withColumn("shelf", F.floor((F.col("slot") - 1) / items_per_shelf).cast("int"))
     seen_slots = (
         seen.select("user", "item")
-        .join(shelved, "item")
+        .join(broadcast_if_small(shelved.select("item", "slot", "shelf"), item_count), "item")
         .groupBy("user", "shelf")
         .agg(F.collect_set("slot").alias("seen"))
     )

@@ -1,10 +1,32 @@
-"""Joining rows to summaries of their own group."""
+"""Joining rows to summaries and lookup tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.operators.skew import hot_slots, in_slots
+from tabulith.session import run_concurrently
+from tabulith.sources.workspace import checkpoint
+
+MAX_BROADCAST_ROWS = 500_000
+HOT_KEY_SALTS = 4096
+
+
+def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Compute a table of narrow rows once, and mark it for broadcast if it is counted to be small.
+
+    Spark cannot know the size of a summary in advance. It would first shuffle the other side of the
+    join, often by a key with few values, and find out afterwards. A larger table is joined by
+    shuffle, where adaptive execution splits the partitions of hot keys. A caller who has already
+    computed and counted the table passes its ``row_count``.
+    """
+    if row_count is None:
+        lookup = checkpoint(lookup)
+        row_count = lookup.count()
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the other columns of ``summary``, which has at most one row per group, to every row.
@@ -19,3 +41,24 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     renamed = summary.withColumnsRenamed({key: f"_group_{key}" for key in by})
     same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in by]
     return rows.join(renamed, same_group, "left").select(*rows.columns, *added)
+
+
+def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: Literal["inner", "left"]) -> DataFrame:
+    """Join facts to large tables with unique keys, spreading the facts of hot keys over many tasks.
+
+    ``lookups`` maps a column of ``facts`` to the table whose first column it points at; that table's
+    other columns are added. Facts of a hot key are salted by the partition that they come from, and
+    only the lookup rows of hot keys are repeated for each salt.
+    """
+    probes = run_concurrently(facts.sparkSession, lambda column: hot_slots(facts, [column]), lookups)
+    for (column, lookup), slots in zip(lookups.items(), probes):
+        key, *details = lookup.columns
+        lookup = lookup.select(F.col(key).try_cast(facts.schema[column].dataType).alias(column), *details)
+        if slots:
+            salts = F.when(in_slots([column], slots), HOT_KEY_SALTS).otherwise(1)
+            salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+            facts = facts.join(salted, [column, "_salt"], how).drop("_salt")
+        else:
+            facts = facts.join(lookup, column, how)
+    return facts

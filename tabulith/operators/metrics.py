@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import log1p_or_zero, ratio_or_zero
-from tabulith.operators.joins import attach
+from tabulith.operators.joins import attach, broadcast_if_small
 from tabulith.operators.ordering import running_totals
 from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.sources.workspace import checkpoint
@@ -154,4 +154,4 @@ def roc_report(rows: DataFrame, by: Sequence[str], score: str = "probability") -
     given = F.when(F.col("actual") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
     weight = _weight(rows)
     losses = rows.groupBy(*by).agg((F.sum(weight * surprise(given)) / F.sum(weight)).alias("log_loss"))
-    return attach(attach(points, area_under_curve(points, by), by), losses, by).drop("area")
+    return attach(points, broadcast_if_small(attach(area_under_curve(points, by), losses, by)), by).drop("area")

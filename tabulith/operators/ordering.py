@@ -1,10 +1,11 @@
-"""Positions, running totals, successors and top-k lists that never sort a whole group in one task.
+"""Positions, running totals and top-k lists that never sort a whole group in one task.
 
 A plain window sends each group, or the whole table, to a single task. These operators cut the
-order into slices, work inside each slice, and exchange only a row or two per slice.
+order into slices, work inside each slice, and exchange only one row per slice.
 """
 
 import itertools
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,15 +32,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tu
     located = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(located.groupBy(partition).count().collect())
-    starts = [1 + before for before in itertools.accumulate(_dense(sizes), initial=0)]
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
+    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
     return located.withColumn(name, start + F.col(name) % 2**_ROW_BITS), sum(sizes.values())
 
 
-def _dense(sizes: Mapping[int, int]) -> list[int]:
-    return [sizes.get(index, 0) for index in range(max(sizes, default=0))]
-
-
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -111,27 +108,6 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     return least.select(*by, *[F.col("_least")[name].alias(name) for name in order])
 
 
-def with_successor(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_by: Column) -> DataFrame:
-    """Add ``successor``: the ``order`` columns of the group's next row, or null on its last row.
-
-    ``slice_by`` must never fall along the order, like the hour of a day's events. Rows find their
-    successor inside their slice; only the first and last row of each slice meet per group.
-    """
-    position = F.struct(*order)
-    inside = Window.partitionBy(*by, "_slice").orderBy(*order)
-    paired = rows.withColumn("_slice", slice_by).withColumns(
-        {"successor": F.lead(position).over(inside), "_opens": F.row_number().over(inside) == 1}
-    )
-    closes = F.isnull("successor")
-    across = (
-        paired.where(F.col("_opens") | closes)
-        .withColumn("_beyond", F.lead(position).over(Window.partitionBy(*by).orderBy(*order)))
-        .where(closes)
-        .select(*rows.columns, F.col("_beyond").alias("successor"))
-    )
-    return paired.where(~closes).select(*rows.columns, "successor").unionByName(across)
-
-
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Tell equal rows apart by numbering them from 0, which gives a keyless table a stable key.
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tabulith.functions.numeric import is_finite
+from tabulith.functions.numeric import finite
+
+Variant = Mapping[str, Column | str | int | float]
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,13 +23,14 @@ def column_run(rows: DataFrame, first: str, last: str) -> list[str]:
     return rows.columns[rows.columns.index(first) : rows.columns.index(last) + 1]
 
 
-def fan_out(variants: Iterable[Mapping[str, Column | str | int | float]]) -> Column:
-    """A generator that gives each row once per variant, with that variant's columns.
+def records(variants: Iterable[Variant]) -> Column:
+    """An array with one struct per variant. Every variant maps the same names to expressions or constants."""
+    return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in variants])
+
 
-    Every variant maps the same names to expressions or to constants.
-    """
-    records = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in variants]
-    return F.inline(F.array(*records))
+def fan_out(variants: Iterable[Variant]) -> Column:
+    """A generator that gives each row once per variant, with that variant's columns."""
+    return F.inline(records(variants))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -38,7 +41,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
-def measurements(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The finite values of numeric columns in long form: ``(*by, column_name, value)``."""
-    doubles = rows.select(*by, *[F.col(name).cast("double") for name in columns])
-    return doubles.unpivot(list(by), list(columns), "column_name", "value").where(is_finite("value"))
+def measurements(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns in long form, ``(*keep, column_name, value)``, with null for what is not finite."""
+    doubles = rows.select(*keep, *[F.col(name).cast("double") for name in columns])
+    return doubles.unpivot(list(keep), list(columns), "column_name", "value").withColumn("value", finite("value"))

@@ -9,7 +9,8 @@ halves to even, so that it does not depend on the order of summation.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket, uniform
-from tabulith.operators.batches import apply_to_pairs, top_columns, unchunk, work_units
+from tabulith.operators.batches import PairWork, apply_to_pairs, unchunk, work_units
+from tabulith.operators.joins import broadcast_if_small
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.sources.workspace import checkpoint
 
-USERS_PER_BLOCK = 4096
-CANDIDATES_PER_TASK = 32_768
+USERS_PER_BLOCK = 1024
+CANDIDATES_PER_TASK = 8192
 USERS_PER_SKETCH_WINDOW = 512
 SKETCHES = 8
 
 # Up to this many users, comparing all who share an item is cheaper than first finding whom to skip.
-PRUNE_ABOVE_USERS = 30_000
+PRUNE_ABOVE_USERS = 100_000
 
 _NEIGHBOUR_SCHEMA = "user bigint, neighbour bigint, similarity double"
 _PAIR_SCHEMA = "user_a bigint, user_b bigint, shared_items bigint, similarity double"
@@ -37,10 +39,15 @@ _VECTOR = ["user", "items", "weights"]
 # A cosine can lie this far below the similarity that it is rounded to.
 _ROUNDING = 0.005 + 1e-8
 _RATERS_PER_LEVEL, _MAX_LEVELS = 256, 100
+_DENSE_SHARE, _MAX_DENSE_ITEMS = 0.1, 128
+_ENTRIES_PER_STRETCH = 2**18
 
 
 def similar_pairs(cells: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
-    """Every pair of users with a similarity above 0, once: ``(user_a, user_b, shared_items, similarity)``."""
+    """Every pair of users with a similarity above 0, once: ``(user_a, user_b, shared_items, similarity)``.
+
+    The result itself grows with the square of an item's raters. Prefer ``nearest_neighbours``.
+    """
     profiles, _ = _in_blocks(_profiles(cells), users_per_block)
     candidates = _candidates(profiles.withColumn("floor", F.lit(0.0)), F.col("own_block") >= F.col("block"))
     return _compare(profiles, candidates, _pairs_in_task, _PAIR_SCHEMA)
@@ -90,14 +97,14 @@ def _profiles(cells: DataFrame) -> DataFrame:
     towards the length but is left out of the arrays, as it links nobody.
     """
     raters = cells.groupBy("item").agg(F.count("*").alias("raters")).where(F.col("raters") > 1)
-    shared_items, _ = number_rows(raters, [F.desc("raters"), "item"], "item_no")
+    shared_items, item_count = number_rows(raters, [F.desc("raters"), "item"], "item_no")
 
     by_popularity = Window.partitionBy("user").orderBy(F.asc_nulls_last("item_no"))
     squares = F.sum(F.col("rating") * F.col("rating"))
     length = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     so_far = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, 0)))
     entries = (
-        cells.join(shared_items, "item", "left")
+        cells.join(broadcast_if_small(shared_items, item_count), "item", "left")
         .withColumns({"weight": F.try_divide("rating", length), "reach": F.try_divide(so_far, length)})
         .where(F.isnotnull("item_no") & F.isnotnull("weight"))
     )
@@ -159,75 +166,107 @@ def _candidates(profiles: DataFrame, wanted: Column) -> DataFrame:
     return matched.select("block", "user").distinct()
 
 
-def _compare(
-    profiles: DataFrame, candidates: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _compare(profiles: DataFrame, candidates: DataFrame, compare: PairWork, schema: str) -> DataFrame:
     """Call ``compare`` with each block's vectors and each bounded part of its candidates' vectors."""
     candidates = checkpoint(candidates)
-    parts = candidates.groupBy("block").agg(F.ceil(F.count("*") / CANDIDATES_PER_TASK).cast("int").alias("parts"))
+    parts = F.ceil(F.count("*") / CANDIDATES_PER_TASK).cast("int").alias("parts")
+    blocks = broadcast_if_small(candidates.groupBy("block").agg(parts))
     columns = ["block", "part", "position", *_VECTOR]
-    queries = profiles.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    queries = profiles.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     others = (
-        candidates.join(parts, "block")
+        candidates.join(blocks, "block")
         .withColumn("part", random_bucket(["user"], F.col("parts")))
         .join(profiles.drop("block"), "user")
     )
     return apply_to_pairs(queries.select(*columns), others.select(*columns), ["block", "part"], compare, schema)
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    items, weights = unchunk(vectors["items"]), unchunk(vectors["weights"])
-    return pc.list_parent_indices(items).to_numpy(), items.flatten().to_numpy(), weights.flatten().to_numpy()
+class _Entries(NamedTuple):
+    """The vectors of some users as parallel arrays."""
+
+    rows: np.ndarray
+    items: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Table, unweighted: bool) -> "_Entries":
+        lists = unchunk(vectors["items"])
+        items = lists.flatten().to_numpy()
+        weights = np.ones(len(items)) if unweighted else unchunk(vectors["weights"]).flatten().to_numpy()
+        return cls(pc.list_parent_indices(lists).to_numpy(), items, weights)
 
+    def take(self, selection: np.ndarray | slice) -> "_Entries":
+        return _Entries(*(part[selection] for part in self))
 
-def _similarities(queries: pa.Table, others: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For cache-sized stretches of the queries, their similarities to the others in hundredths.
+    def split(self, users: int, popular: np.ndarray) -> tuple[np.ndarray, "_Entries"]:
+        """The weights of the sorted ``popular`` items as a dense matrix, and all other entries."""
+        is_popular = np.isin(self.items, popular)
+        dense, chosen = np.zeros((users, len(popular))), self.take(is_popular)
+        dense[chosen.rows, np.searchsorted(popular, chosen.items)] = chosen.weights
+        return dense, self.take(~is_popular)
 
-    Also yields the flat matrix position of every product, from which shared items can be counted.
+
+def _dot_products(queries: pa.Table, others: pa.Table, unweighted: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+    """The matrix of queries by others in cache-sized stretches, each with the number of its first row.
+
+    Items that very many of the others have go through a dense product, and the rest through an index.
     """
-    query_rows, query_items, query_weights = _entries(queries)
-    other_entries = _entries(others)
-    by_item = np.argsort(other_entries[1], kind="stable")
-    other_rows, other_items, other_weights = (part[by_item] for part in other_entries)
-    first = np.searchsorted(other_items, query_items)
-    partners = np.searchsorted(other_items, query_items, side="right") - first
-
-    work = np.cumsum(np.bincount(query_rows, partners) + len(others)) // 2**17
-    cuts = [0, *(np.flatnonzero(np.diff(work)) + 1), len(queries)]
-    for start, stop in itertools.pairwise(cuts):
-        span = slice(*np.searchsorted(query_rows, [start, stop]))
-        counts = partners[span]
+    left, right = _Entries.of(queries, unweighted), _Entries.of(others, unweighted)
+    right = right.take(np.isin(right.items, left.items))
+    items, holders = np.unique(right.items, return_counts=True)
+    popular = items[holders > len(others) * _DENSE_SHARE][:_MAX_DENSE_ITEMS]
+    (left_dense, left), (right_dense, right) = left.split(len(queries), popular), right.split(len(others), popular)
+    right_dense, right = right_dense.T.copy(), right.take(np.argsort(right.items, kind="stable"))
+    first = np.searchsorted(right.items, left.items)
+    partners = np.searchsorted(right.items, left.items, side="right") - first
+
+    work = np.cumsum(np.bincount(left.rows, partners, len(queries)) + len(others)) // _ENTRIES_PER_STRETCH
+    for start, stop in itertools.pairwise([0, *(np.flatnonzero(np.diff(work)) + 1), len(queries)]):
+        span = slice(*np.searchsorted(left.rows, [start, stop]))
+        own, counts = left.take(span), partners[span]
         partner = np.arange(counts.sum()) + np.repeat(first[span] - (np.cumsum(counts) - counts), counts)
-        positions = np.repeat((query_rows[span] - start) * len(others), counts) + other_rows[partner]
-        products = np.repeat(query_weights[span], counts) * other_weights[partner]
-        cosines = np.bincount(positions, products, minlength=(stop - start) * len(others))
-        hundredths = np.rint(np.rint(cosines * 1e9) / 1e7).astype(np.int8)
-        yield slice(start, stop), hundredths.reshape(stop - start, -1), positions
+        positions = np.repeat((own.rows - start) * len(others), counts) + right.rows[partner]
+        products = np.dot(left_dense[start:stop], right_dense)
+        np.add.at(products.reshape(-1), positions, np.repeat(own.weights, counts) * right.weights[partner])
+        yield start, products
+
+
+def _rounded(cosines: np.ndarray) -> np.ndarray:
+    return np.rint(np.rint(cosines * 1e9) / 1e7) / 100
 
 
 def _nearest_in_task(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
     others = others.sort_by("user")
-    users, neighbours = queries["user"].to_numpy(), others["user"].to_numpy()
+    own_columns = pc.index_in(queries["user"], value_set=others["user"]).fill_null(-1).to_numpy()
+    segments = np.arange(0, len(others), 1 + len(others) // (4 * k))
     found = []
-    for stretch, hundredths, _ in _similarities(queries, others):
-        hundredths[users[stretch, None] == neighbours] = 0
-        rows, columns, best = top_columns(hundredths, k, 0)
-        found.append(pa.table({"user": users[stretch][rows], "neighbour": neighbours[columns], "similarity": best / 100}))
-    return pa.concat_tables(found).combine_chunks()
+    for start, cosines in _dot_products(queries, others):
+        own = own_columns[start : start + len(cosines)]
+        cosines[own >= 0, own[own >= 0]] = 0
+        # The k-th largest of a row's segment maxima is a cheap lower bound for its k-th largest entry.
+        bounds = np.sort(np.maximum.reduceat(cosines, segments, axis=1))[:, -k:].min(axis=1, keepdims=True)
+        rows, columns = np.divmod(np.flatnonzero(cosines > np.maximum(_rounded(bounds) - _ROUNDING, 0)), len(others))
+        values = _rounded(cosines[rows, columns])
+        order = np.lexsort((-values, rows))
+        best = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (values[order] > 0)]
+        found.append((rows[best] + start, columns[best], values[best]))
+    rows, columns, values = map(np.concatenate, zip(*found))
+    return pa.table({"user": queries["user"].take(rows), "neighbour": others["user"].take(columns), "similarity": values})
 
 
 def _pairs_in_task(queries: pa.Table, others: pa.Table) -> pa.Table:
     users, partners = queries["user"].to_numpy(), others["user"].to_numpy()
     earlier, later = queries["position"].to_numpy(), others["position"].to_numpy()
     found = []
-    for stretch, hundredths, positions in _similarities(queries, others):
-        pairs = np.flatnonzero((hundredths > 0) & (earlier[stretch, None] < later))
-        one, other = users[stretch][pairs // len(others)], partners[pairs % len(others)]
-        columns = {
+    for (start, cosines), (_, shared) in zip(_dot_products(queries, others), _dot_products(queries, others, True)):
+        is_first = earlier[start : start + len(cosines), None] < later
+        rows, columns = np.divmod(np.flatnonzero((cosines > 0) & is_first), len(others))
+        one, other, values = users[rows + start], partners[columns], _rounded(cosines[rows, columns])
+        pairs = {
             "user_a": np.minimum(one, other),
             "user_b": np.maximum(one, other),
-            "shared_items": np.bincount(positions)[pairs],
-            "similarity": hundredths.ravel()[pairs] / 100,
+            "shared_items": shared[rows, columns].astype(np.int64),
+            "similarity": values,
         }
-        found.append(pa.table(columns))
+        found.append(pa.table(pairs).filter(values > 0))
     return pa.concat_tables(found)

@@ -1,15 +1,15 @@
 """Descriptive statistics. Null, NaN and infinite values are skipped unless a function counts them."""
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import finite, is_finite, snap_to_zero
-from tabulith.operators.joins import attach
+from tabulith.operators.joins import attach, broadcast_if_small
 from tabulith.operators.ordering import running_totals
-from tabulith.operators.reshape import fan_out, literal_table, measurements
+from tabulith.operators.reshape import fan_out, literal_table, measurements, records
 from tabulith.sources.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -22,6 +22,13 @@ def value_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.where(F.isnotnull("value")).groupBy(*by, "value").agg(F.count("*").alias("frequency"))
 
 
+def _quantile(level: float) -> Column:
+    """An aggregate over a group's ``value``, ``frequency`` and the running total of that, ``rank``."""
+    position = level * (F.col("rank_total") - 1)
+    below, above = (F.min(F.when(F.col("rank") > bound(position), F.col("value"))) for bound in (F.floor, F.ceil))
+    return below + (above.cast("double") - below) * F.max(position % 1)
+
+
 def exact_quantiles(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Exact quantiles per group from ``value_counts``, one column per entry of ``levels``.
 
@@ -30,17 +37,44 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], levels: Mapping[str, f
     each position from distributed running counts instead.
     """
     ranked = running_totals(counts, by, ["value"], {"rank": F.col("frequency")})
+    return ranked.groupBy(*by).agg(*[_quantile(level).alias(name) for name, level in levels.items()])
 
-    def value_at(index: Column) -> Column:
-        covers = (F.col("rank") - F.col("frequency") <= index) & (index < F.col("rank"))
-        return F.max(F.when(covers, F.col("value").cast("double")))
 
-    def quantile(level: float) -> Column:
-        position = level * (F.col("rank_total") - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
+def describe(
+    rows: DataFrame,
+    columns: Sequence[str],
+    levels: Mapping[str, float],
+    by: Sequence[str] = (),
+    copies: Column | int = 1,
+) -> DataFrame:
+    """Count, total, mean, sample variance and deviation, extremes and exact quantiles per group and column.
 
-    return ranked.groupBy(*by).agg(*[quantile(level).alias(name) for name, level in levels.items()])
+    A row counts ``copies`` times. The table is read once, and a column without values keeps its row.
+    """
+    keys, value, frequency, n = [*by, "column_name"], F.col("value"), F.col("frequency"), F.max("rank_total")
+    counts = (
+        measurements(rows.withColumn("copies", F.lit(copies)), columns, [*by, "copies"])
+        .groupBy(*keys, "value")
+        .agg(F.sum(F.when(value.isNull(), 0).otherwise(F.col("copies"))).alias("frequency"))
+    )
+    if not by:
+        nothing = [(name, None, 0) for name in columns]
+        counts = counts.union(literal_table(rows.sparkSession, nothing, "name string, value double, frequency bigint"))
+    ranked = running_totals(counts, keys, ["value"], {"rank": frequency, "sum": value * frequency})
+
+    mean = F.try_divide("sum_total", "rank_total")
+    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum(frequency * (value - mean) * (value - mean)))
+    variance = F.when(n > 1, squares / (n - 1))
+    return ranked.groupBy(*keys).agg(
+        n.alias("n"),
+        F.max("sum_total").alias("total"),
+        F.max(mean).alias("mean"),
+        variance.alias("variance"),
+        F.sqrt(variance).alias("deviation"),
+        F.min(value).alias("minimum"),
+        *[_quantile(level).alias(name) for name, level in levels.items()],
+        F.max(value).alias("maximum"),
+    )
 
 
 def approximate_quantiles(
@@ -51,7 +85,7 @@ def approximate_quantiles(
     Each estimate is one of the column's values, at most ``n / accuracy`` ranks from the true one.
     """
     levels = [percent / 100 for percent in percents]
-    sketched = _per_column(
+    sketched = per_column(
         rows,
         columns,
         lambda value: {"n": F.count(value), "estimates": F.percentile_approx(value, levels, accuracy)},
@@ -65,43 +99,12 @@ def approximate_quantiles(
     )
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregates, by: Sequence[str] = ()) -> DataFrame:
-    """Apply ``aggregates(value)`` to each column in one pass; a column without values keeps its row."""
-    records = []
-    for name in columns:
-        results = aggregates(finite(name).cast("double"))
-        fields = [result.alias(field) for field, result in results.items()]
-        records.append(F.struct(F.lit(name).alias("column_name"), *fields))
-    return rows.groupBy(*by).agg(F.array(*records).alias("_columns")).select(*by, F.inline("_columns"))
-
-
-def moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, total, mean, sample variance and deviation, and extremes per group and column."""
-    return _per_column(
-        rows,
-        columns,
-        lambda value: {
-            "n": F.count(value),
-            "total": F.sum(value),
-            "mean": F.avg(value),
-            "variance": F.var_samp(value),
-            "deviation": F.sqrt(F.var_samp(value)),
-            "minimum": F.min(value),
-            "maximum": F.max(value),
-        },
-        by,
-    )
-
-
-def describe(
-    rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float], by: Sequence[str] = ()
+def per_column(
+    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """``moments`` and exact quantiles, one row per group and column."""
-    keys = [*by, "column_name"]
-    quantiles = exact_quantiles(value_counts(measurements(rows, columns, by), keys), keys, levels)
-    return attach(moments(rows, columns, by), quantiles, keys).select(
-        *keys, "n", "total", "mean", "variance", "deviation", "minimum", *levels, "maximum"
-    )
+    """One row per column with the named ``aggregates`` of its finite values, all in one pass."""
+    summaries = records({"column_name": name, **aggregates(finite(name).cast("double"))} for name in columns)
+    return rows.agg(summaries.alias("columns")).select(F.inline("columns"))
 
 
 def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -114,7 +117,7 @@ def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     value, q1, q3 = F.col("value").cast("double"), F.col("q1"), F.col("q3")
     inside = value.between(q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1))
     return (
-        attach(counts, exact_quantiles(counts, by, QUARTILES), by)
+        attach(counts, broadcast_if_small(exact_quantiles(counts, by, QUARTILES)), by)
         .groupBy(*by)
         .agg(
             F.sum("frequency").alias("n"),

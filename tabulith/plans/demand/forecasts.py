@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import gaussian, holdout_split
-from tabulith.operators.batches import deal
 from tabulith.operators.linear import Regression, fit_quadratic
 from tabulith.operators.metrics import regression_metrics
 from tabulith.operators.ordering import number_copies, rank_few
 from tabulith.operators.reshape import literal_table
-from tabulith.operators.trees import fit_forest_regressor, fit_tree_regressor, predict, with_features
+from tabulith.operators.trees import fit_forest_regressor, fit_tree_regressor, predict, predict_mean, with_features
 from tabulith.plans.demand.rentals import FEATURES, TARGET, derive_features, read_rentals
 from tabulith.session import side_by_side
 from tabulith.sources.store import Store
+from tabulith.sources.tables import spread
 from tabulith.sources.workspace import checkpoint, scratch_path
 
 SEED = 42
@@ -49,9 +49,8 @@ def _no_prediction() -> Column:
 
 def _with_tree_predictions(hours: DataFrame) -> DataFrame:
     """Add the predictions ``tree`` and ``forest`` of models fitted on the training rows."""
-    # A fixed order makes the bootstrap samples the same on every run and on every retry.
-    examples = with_features(checkpoint(deal(hours, "row_key").sortWithinPartitions("row_key")), FEATURES)
-    training = _training_rows(examples).select("features", F.col(TARGET).alias("label"))
+    examples = with_features(spread(hours, "row_key"), FEATURES)
+    training = _training_rows(examples).select("row_key", "features", F.col(TARGET).alias("label"))
     if training.isEmpty():
         return hours.withColumns({"tree": _no_prediction(), "forest": _no_prediction()})
     tree, forest = side_by_side(
@@ -59,7 +58,7 @@ def _with_tree_predictions(hours: DataFrame) -> DataFrame:
         lambda: fit_tree_regressor(training, TREE_DEPTH, MIN_LEAF_ROWS),
         lambda: fit_forest_regressor(training, FOREST_TREES, FOREST_DEPTH, MIN_LEAF_ROWS),
     )
-    return predict(forest, predict(tree, examples, "tree"), "forest").drop("features")
+    return predict_mean(forest, predict(tree, examples, "tree"), "forest").drop("features")
 
 
 def penalised_coefficients(rentals: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's table of decoded images."""
-    return spread(read_table(spark, data_dir, "digit_images"))
+    return spread(read_table(spark, data_dir, "digit_images"), "image_id")
 
 
 def read_image_folder(spark: SparkSession, folder: str, decoder: ImageDecoder, extension: str = ".png") -> DataFrame:

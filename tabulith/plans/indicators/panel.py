@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.numeric import finite, is_finite
+from tabulith.functions.numeric import is_finite
 from tabulith.operators.reshape import column_run, fan_out
 from tabulith.operators.statistics import QUARTILES, describe
 from tabulith.plans.indicators.sheets import read_continents, read_indicator, year_columns
@@ -41,19 +41,20 @@ def build_panel(
     def series(name: str) -> DataFrame:
         sheet = sheets[name] if countries is None else sheets[name].where(F.col("country").isin(*countries))
         headings = year_columns(sheet)
-        cells = [F.col(headings[year]) if year in headings else F.lit(None) for year in years]
+        cells = [headings.get(year) or F.lit(None) for year in years]
         return sheet.select("country", F.array(*cells).cast("array<double>").alias(name))
 
     joined = functools.reduce(lambda left, right: left.join(right, "country"), map(series, sheets))
-    panel = joined.withColumn("year_no", F.lit(list(years))).select(
+    panel = joined.withColumn("year_no", F.sequence(F.lit(years[0]), F.lit(years[-1]), F.lit(years.step))).select(
         "country", F.inline(F.arrays_zip("year_no", *sheets))
     )
     return functools.reduce(DataFrame.where, map(is_finite, sheets), panel)
 
 
 def with_continent(sheet: DataFrame, continents: DataFrame) -> DataFrame:
-    """The sheet's rows once for each listing of their country under a continent."""
-    return sheet.join(continents.where(F.isnotnull("continent")), "country")
+    """The sheet's rows once for each continent of their country, with its number of ``listings`` there."""
+    listed = continents.where(F.isnotnull("continent")).groupBy("country", "continent")
+    return sheet.join(listed.agg(F.count("*").alias("listings")), "country")
 
 
 def yearly_extremes(sheet: DataFrame, continents: DataFrame) -> DataFrame:
@@ -61,24 +62,26 @@ def yearly_extremes(sheet: DataFrame, continents: DataFrame) -> DataFrame:
 
     Repeated listings change none of these, so both sides are reduced before they are joined.
     """
-    cells = fan_out({"year_no": year, "value": finite(name)} for year, name in year_columns(sheet).items())
     per_country = (
-        sheet.select("country", cells)
-        .where(F.isnotnull("value"))
-        .groupBy("country", "year_no")
+        sheet.unpivot("country", list(year_columns(sheet).values()), "heading", "value")
+        .where(is_finite("value"))
+        .groupBy("country", F.substring("heading", -4, 4).cast("int").alias("year_no"))
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
     return (
-        with_continent(per_country, continents.distinct())
+        with_continent(per_country, continents)
         .groupBy("continent", "year_no")
         .agg(F.count("*").alias("countries"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
 
 
 def summarise_years(sheet: DataFrame, continents: DataFrame, first: str, last: str) -> DataFrame:
-    """Describe a run of year columns per continent, with the statistics as rows and years as columns."""
+    """Describe a run of year columns per continent, with the statistics as rows and years as columns.
+
+    A country counts as often as it is listed under the continent.
+    """
     years = column_run(sheet, first, last)
-    described = describe(with_continent(sheet, continents), years, QUARTILES, by=["continent"])
+    described = describe(with_continent(sheet, continents), years, QUARTILES, ["continent"], F.col("listings"))
     statistics = fan_out(
         {"statistic": label, "value": F.col(name).cast("double")} for label, name in SUMMARY_ROWS.items()
     )

@@ -34,7 +34,7 @@ def read_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     else:
         sheet = _stacked_sheet(spark, data_dir, name)
     years = sorted(year_columns(sheet).items())
-    return sheet.select("country", *[F.col(heading).cast("double").alias(f"y{year}") for year, heading in years])
+    return sheet.selectExpr("country", *[f"CAST(`{heading}` AS DOUBLE) AS y{year}" for year, heading in years])
 
 
 def read_continents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.text import clean_post, contains_phrase
+from tabulith.functions.text import clean_post, first_listed_phrase
 from tabulith.operators.ordering import first_per_group
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table, spread
@@ -47,12 +47,11 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
 
 def matching_posts(posts: DataFrame, terms: Sequence[str] = SEARCH_TERMS, language: str = "en") -> DataFrame:
     """The flattened posts in a language that hold a term, with that ``hashtag`` and its ``term_no``."""
-    term_no = F.coalesce(*[F.when(contains_phrase("full_text", term), no) for no, term in enumerate(terms)])
-    matching = posts.where((F.col("lang") == language) & contains_phrase("full_text", *terms))
     return (
-        flatten_posts(matching)
-        .withColumn("term_no", term_no)
-        .withColumn("hashtag", F.lit(list(terms))[F.col("term_no")])
+        flatten_posts(posts.where(F.col("lang") == language))
+        .withColumn("term_no", first_listed_phrase("full_text", terms))
+        .where(F.isnotnull("term_no"))
+        .withColumn("hashtag", F.element_at(F.lit(list(terms)), F.col("term_no")))
     )
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tabulith.operators.factorization import Factorization, factorize, fold_in, recommend
 from tabulith.operators.reshape import stack
-from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, valid_ratings
+from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
-from tabulith.sources.workspace import scratch_path
+from tabulith.sources.workspace import checkpoint, scratch_path
 
 RECOMMENDATIONS = 10
 FIRST_YEAR_OF_NEW_USERS = 2023
@@ -25,17 +25,18 @@ def _best_titles(users: DataFrame, titles: DataFrame, cells: DataFrame) -> DataF
     return best.select("user", "place", "item", "score").withColumnsRenamed(FILM_NAMES)
 
 
-def recommend_to_new_users(store: Store, new_ratings: DataFrame) -> DataFrame:
-    """Ten unrated titles for each user in ``new_ratings``, from the saved model and without refitting it."""
-    titles, cells = store.read("title_factors"), rating_cells(new_ratings)
-    return _best_titles(fold_in(cells, titles, Factorization.rank), titles, cells)
+def recommend_to_new_users(store: Store, cells: DataFrame) -> DataFrame:
+    """Ten unrated titles for each user of ``rating_cells``, from the saved model and without refitting it."""
+    titles = store.read("title_factors")
+    return _best_titles(checkpoint(fold_in(cells, titles, Factorization.rank)), titles, cells)
 
 
 def split_by_first_rating(ratings: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    """The valid ratings of the users who began to rate before that year, and those of the others."""
-    ratings = valid_ratings(ratings)
-    earlier_users = ratings.where(F.year("rated_at") < year).select("user_id").distinct()
-    return ratings.join(earlier_users, "user_id", "left_semi"), ratings.join(earlier_users, "user_id", "left_anti")
+    """The cells of the users who began to rate before that year, and those of the others."""
+    cells = rating_cells(ratings, F.bool_or(F.year("rated_at") < year).alias("early"))
+    early_users = cells.groupBy("user").agg(F.bool_or("early").alias("early"))
+    marked = checkpoint(cells.drop("early").join(early_users, "user"))
+    return marked.where("early").drop("early"), marked.where("NOT early").drop("early")
 
 
 def run_recommendations(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -53,9 +54,17 @@ def run_new_user_recommendations(
     """
     store, ratings = Store(spark, output_dir), read_table(spark, input_dir, "ratings")
     if new_ratings is None:
-        ratings, new_ratings = split_by_first_rating(ratings, FIRST_YEAR_OF_NEW_USERS)
-    fit_and_save(store, rating_cells(ratings))
-    return store.replace("new_user_recommendations", recommend_to_new_users(store, new_ratings))
+        known, new = split_by_first_rating(ratings, FIRST_YEAR_OF_NEW_USERS)
+    else:
+        known, new = rating_cells(ratings), rating_cells(new_ratings)
+    fit_and_save(store, known)
+    return store.replace("new_user_recommendations", recommend_to_new_users(store, new))
+
+
+def run_newcomer_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Publish ``new_user_recommendations`` for the input's users from the model in the output folder."""
+    store, cells = Store(spark, output_dir), rating_cells(read_table(spark, input_dir, "ratings"))
+    return store.replace("new_user_recommendations", recommend_to_new_users(store, cells))
 
 
 def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The user by title rating matrix, in long form.
 
-A *cell* is the mean of one user's valid ratings of one title. Titles compare exactly, so different
-films with one title share their cells.
+A *cell* is the mean of one user's ratings of one title, from 0 to 5. Titles compare exactly, so
+different films with one title share their cells.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulith.operators.joins import broadcast_if_small
 from tabulith.sources.tables import read_table
 from tabulith.sources.workspace import checkpoint
 
@@ -18,25 +19,22 @@ def _on_scale() -> Column:
     return F.col("rating").between(0, 5)
 
 
-def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """The rows that have a title and a rating from 0 to 5."""
-    return ratings.where(F.isnotnull("title") & _on_scale())
-
-
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """The cells as ``(user, item, rating)``, checkpointed because every model reads them repeatedly."""
-    pairs = valid_ratings(ratings).groupBy(F.col("user_id").alias("user"), F.col("title").alias("item"))
-    return checkpoint(pairs.agg(F.avg("rating").alias("rating")))
+def rating_cells(ratings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The cells as ``(user, item, rating, *aggregates)``, checkpointed because models read them repeatedly."""
+    valid = ratings.where(F.isnotnull("title") & _on_scale())
+    pairs = valid.groupBy(F.col("user_id").alias("user"), F.col("title").alias("item"))
+    return checkpoint(pairs.agg(F.avg("rating").alias("rating"), *aggregates))
 
 
 def filled_ratings(ratings: DataFrame) -> DataFrame:
     """Every pair of user and title that occurs, with the title's mean cell standing in for a missing one."""
-    cells = (
+    cells = checkpoint(
         ratings.where(F.isnotnull("title"))
         .groupBy("user_id", "title")
         .agg(F.avg(F.when(_on_scale(), F.col("rating"))).alias("rating"))
     )
-    return cells.join(cells.groupBy("title").agg(F.avg("rating").alias("title_mean")), "title").select(
+    means = broadcast_if_small(cells.groupBy("title").agg(F.avg("rating").alias("title_mean")))
+    return cells.join(means, "title").select(
         "user_id", "title", "rating", "title_mean", F.coalesce("rating", "title_mean").alias("filled_rating")
     )
 

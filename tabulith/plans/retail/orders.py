@@ -1,14 +1,12 @@
-"""Reports on orders and their lines.
-
-Lines join to tables with unique keys, so no line is multiplied, and adaptive execution splits the
-partitions of an order or product with very many lines.
-"""
+"""Reports on orders and their lines. Lines join only to tables with unique keys, so none is multiplied."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import finite
+from tabulith.operators.joins import look_up
 from tabulith.sources.tables import read_table, read_tables
+from tabulith.sources.workspace import checkpoint
 
 RETURNED = "R"
 
@@ -30,24 +28,25 @@ def line_totals(
     lineitem: DataFrame, orders: DataFrame, customer: DataFrame, part: DataFrame, supplier: DataFrame
 ) -> DataFrame:
     """Every line with its customer, supplier and list price times quantity: unknown totals, then largest."""
-    buyers = orders.join(customer, F.col("o_custkey") == F.col("c_custkey")).select("o_orderkey", "c_name")
-    line_total = finite("p_retailprice") * finite("l_quantity")
-    return (
-        lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
-        .join(supplier, F.col("l_suppkey") == F.col("s_suppkey"), "left")
-        .join(buyers, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-        .select("l_orderkey", "l_linenumber", "l_partkey", "c_name", "s_name", line_total.alias("line_total"))
-        # The further keys let the sort split a very common total over several partitions.
-        .orderBy(F.desc_nulls_first("line_total"), "l_orderkey", "l_linenumber", "l_partkey")
-    )
+    names = {"o_custkey": customer.select("c_custkey", "c_name")}
+    lookups = {
+        "l_partkey": part.select("p_partkey", "p_retailprice"),
+        "l_suppkey": supplier.select("s_suppkey", "s_name"),
+        "l_orderkey": look_up(orders.select("o_orderkey", "o_custkey"), names, "inner").select("o_orderkey", "c_name"),
+    }
+    lines = look_up(lineitem.select(*lookups, "l_linenumber", "l_quantity"), lookups, "left")
+    line_total = (finite("p_retailprice") * finite("l_quantity")).alias("line_total")
+    # A sort reads its input twice, so the joins are checkpointed. The further keys split a very common total.
+    totals = checkpoint(lines.select("l_orderkey", "l_linenumber", "l_partkey", "c_name", "s_name", line_total))
+    return totals.orderBy(F.desc_nulls_first("line_total"), "l_orderkey", "l_linenumber", "l_partkey")
 
 
 def early_shipments(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """Unreturned lines shipped before they were ordered, with the gap in calendar years and days."""
     ordered_on, shipped_on = F.col("o_orderdate").cast("date"), F.col("l_shipdate").cast("date")
+    kept = lineitem.where(F.col("l_returnflag") != RETURNED).select("l_orderkey", "l_linenumber", "l_shipdate")
     return (
-        lineitem.where(F.col("l_returnflag") != RETURNED)
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        look_up(kept, {"l_orderkey": orders.select("o_orderkey", "o_orderdate")}, "inner")
         .where(F.col("l_shipdate") < F.col("o_orderdate"))
         .select(
             "l_orderkey",

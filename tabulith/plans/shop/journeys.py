@@ -9,8 +9,8 @@ from tabulith.functions.categories import recode
 from tabulith.functions.times import minutes_between, start_of_minute, weekday_name, whole_seconds_between
 from tabulith.operators.joins import attach
 from tabulith.operators.markov import propagate, transition_probabilities
-from tabulith.operators.ordering import with_successor
 from tabulith.operators.reshape import literal_table
+from tabulith.operators.sequences import with_successor
 from tabulith.plans.shop.events import VISIT, read_events, visit_events
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import scratch_path
@@ -88,9 +88,9 @@ def merge_visits(parts: DataFrame) -> DataFrame:
 def visit_steps(events: DataFrame) -> DataFrame:
     """The distinct events, each with the ``successor`` that follows it in its visit.
 
-    Events of one second are ordered by aisle. A tag that is in use all day is worked on hour by hour.
+    Events of one second are ordered by aisle. A tag that many people share is worked on minute by minute.
     """
-    return with_successor(visit_events(events).distinct(), VISIT, ["ts", "aisle"], F.hour("ts"))
+    return with_successor(visit_events(events), VISIT, ["ts", "aisle"], start_of_minute("ts"))
 
 
 def minutes_per_aisle(events: DataFrame, aisles: Sequence[str] = AISLES) -> DataFrame:

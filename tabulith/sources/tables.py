@@ -28,13 +28,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small scan over all cores ahead of costly per-row work.
 
     A few well-compressed row groups would leave most cores idle. A scan that already has more
     partitions than there are cores is returned as it is, so large inputs are not shuffled.
+    Dealing by a unique key spares Spark the sort that dealing in turn needs.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, *unique_key)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabulith.operators import ordering
+from tabulith.operators import ordering, sequences, skew
 from tests.comparing import assert_rows
 
 SCHEMA = "team string, step int, amount int"
@@ -50,8 +50,11 @@ def test_top_rows_per_group(rows, k):
     assert_rows(ordering.top_per_group(rows, ["team"], [F.desc("step")], k), expected)
 
 
-def test_successors_cross_slices_and_gaps(rows):
-    paired = ordering.with_successor(rows, ["team"], ["step"], F.floor(F.col("step") / 7))
+@pytest.mark.parametrize("hot_share", [0.0, 0.5, 2.0], ids=["all hot", "one hot", "none hot"])
+def test_successors_skip_copies_and_cross_slices(rows, monkeypatch, hot_share):
+    monkeypatch.setattr(skew, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(skew, "_PROBED_SHARE", 0.5)
+    paired = sequences.with_successor(rows.union(rows), ["team"], ["step"], F.floor(F.col("step") / 7))
     expected = [(row[1], after and after[1]) for team in TEAMS for row, after in zip(team, [*team[1:], None])]
     assert_rows(paired.select("step", "successor.step"), expected)
 
