@@ -9,8 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few Python functions that run inside tasks travel with them, so executors need no copy of
 # this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ Cross-validation and grid search fit dozens of models that differ only in their
 penalty. Here each pass over the rows advances all of them, and a handful of passes reaches the optimum.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,18 @@ def probability(model: LinearModel | None) -> Column:
     return F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-model.predict()))
 
 
+def score_with_each(rows: DataFrame, features: Sequence[str], models: Sequence[LinearModel | None]) -> DataFrame:
+    """Every row once per model, with the model's ``model_no`` and its ``probability`` of class 1."""
+    terms = json.dumps([list(model.terms.values()) if model else None for model in models])
+    products = F.zip_with("_terms", F.array(*features, F.lit(1)), lambda coefficient, value: coefficient * value)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return (
+        rows.select("*", F.posexplode(F.from_json(F.lit(terms), "array<array<double>>")).alias("model_no", "_terms"))
+        .withColumn("probability", 1 / (1 + F.exp(-margin)))
+        .drop("_terms")
+    )
+
+
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, tasks: Sequence[LogisticTask]
 ) -> list[LinearModel | None]:

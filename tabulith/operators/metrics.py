@@ -46,6 +46,11 @@ def regression_metrics(rows: DataFrame, actual: str, predicted: str, by: Sequenc
     )
 
 
+def on_split(split: str, metric: str) -> Column:
+    """An aggregate ``<split>_<metric>`` that picks a metric from the group's row with that ``split_name``."""
+    return F.max(F.when(F.col("split_name") == split, F.col(metric))).alias(f"{split}_{metric}")
+
+
 def surprise(probability: Column) -> Column:
     """Minus the log of the probability given to what happened. Its mean is the log loss."""
     return -F.log(F.least(F.greatest(probability, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP)))
@@ -81,8 +86,8 @@ def classification_report(confusion: DataFrame, classes: Sequence[str | int] = (
     occur, and a column ``predicted_<class>`` that splits each row's support. A division by zero gives 0.
     """
     if classes:
-        unseen = [(name, name, 0) for name in classes]
-        confusion = confusion.union(literal_table(confusion.sparkSession, unseen, confusion.schema.toNullable().toDDL()))
+        unseen, schema = [(name, name, 0) for name in classes], confusion.schema.toNullable().toDDL()
+        confusion = confusion.union(literal_table(confusion.sparkSession, unseen, schema))
     cases, is_actual = F.col("cases"), F.col("is_actual")
     sides = fan_out(
         {"class_name": F.col(side).cast("string"), "is_actual": side == "actual"} for side in ("actual", "predicted")

@@ -94,7 +94,8 @@ def top_per_group(
 def rank_few(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
     """Number a table of a few rows, such as one per model, from 1 by ascending ``order`` values."""
     keys = [as_column(value).alias(f"_key{index}") for index, value in enumerate(order)]
-    ranking = rows.agg(F.sort_array(F.collect_list(F.struct(*keys, F.struct(*rows.columns).alias("row")))).alias("ranking"))
+    entry = F.struct(*keys, F.struct(*rows.columns).alias("row"))
+    ranking = rows.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
     return ranking.select(F.posexplode("ranking")).select("col.row.*", (F.col("pos") + 1).alias(name))
 
 

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket, uniform
 from tabulith.operators.batches import PairWork, apply_to_pairs, unchunk, work_units
-from tabulith.operators.joins import broadcast_if_small
+from tabulith.operators.joins import broadcast_if_small, look_up
 from tabulith.operators.ordering import number_rows, top_per_group
+from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.sources.workspace import checkpoint
 
+MAX_ITEMS_PER_USER = 10_000
 USERS_PER_BLOCK = 1024
 CANDIDATES_PER_TASK = 8192
 USERS_PER_SKETCH_WINDOW = 512
@@ -48,9 +50,10 @@ def similar_pairs(cells: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> D
 
     The result itself grows with the square of an item's raters. Prefer ``nearest_neighbours``.
     """
+    cells, of_wide_users = _set_wide_users_aside(cells)
     profiles, _ = _in_blocks(_profiles(cells), users_per_block)
     candidates = _candidates(profiles.withColumn("floor", F.lit(0.0)), F.col("own_block") >= F.col("block"))
-    return _compare(profiles, candidates, _pairs_in_task, _PAIR_SCHEMA)
+    return _compare(profiles, candidates, _pairs_in_task, _PAIR_SCHEMA).unionByName(of_wide_users)
 
 
 def nearest_neighbours(
@@ -62,9 +65,10 @@ def nearest_neighbours(
     is a floor for the true one, and users who provably cannot reach that floor are never compared.
     That removes nearly all pairs that share only popular items.
     """
+    cells, of_wide_users = _set_wide_users_aside(cells)
     profiles, users = _in_blocks(_profiles(cells), users_per_block)
     if users > prune_above:
-        kth = _sketched_neighbours(profiles, k).where(F.col("place") == k)
+        kth = _best(_sketched_neighbours(profiles, k), of_wide_users, k).where(F.col("place") == k)
         floors = kth.select("user", (F.col("similarity") - _ROUNDING).alias("floor"))
         profiles = checkpoint(profiles.join(floors, "user", "left").fillna({"floor": 0.0}))
     else:
@@ -73,7 +77,8 @@ def nearest_neighbours(
     def best_in_task(queries: pa.Table, others: pa.Table) -> pa.Table:
         return _nearest_in_task(queries, others, k)
 
-    return _best(_compare(profiles, _candidates(profiles, F.lit(True)), best_in_task, _NEIGHBOUR_SCHEMA), k)
+    found = _compare(profiles, _candidates(profiles, F.lit(True)), best_in_task, _NEIGHBOUR_SCHEMA)
+    return _best(found, of_wide_users, k)
 
 
 def approximate_neighbours(cells: DataFrame, k: int) -> DataFrame:
@@ -82,11 +87,40 @@ def approximate_neighbours(cells: DataFrame, k: int) -> DataFrame:
     Each of several sketches picks one item per user, so that users with much in common tend to pick
     the same. Users are sorted by their pick and compared within windows of a fixed size.
     """
-    return _sketched_neighbours(checkpoint(_profiles(cells)), k)
+    cells, of_wide_users = _set_wide_users_aside(cells)
+    return _best(_sketched_neighbours(checkpoint(_profiles(cells)), k), of_wide_users, k)
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["user"], [F.desc("similarity"), "neighbour"], k)
+def _best(found: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best among the neighbours ``found`` and their partners in further ``pairs``."""
+    ends = itertools.permutations([F.col("user_a"), F.col("user_b")])
+    both_ways = pairs.select(fan_out({"user": one, "neighbour": other} for one, other in ends), "similarity")
+    return top_per_group(found.unionByName(both_ways), ["user"], [F.desc("similarity"), "neighbour"], k)
+
+
+def _set_wide_users_aside(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of ordinary users, and the similar pairs of those with too many items for one row.
+
+    The few wide users are compared with everybody by a plain join, which spreads over their items.
+    """
+    length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
+    sizes = cells.groupBy("user").agg((F.count("*") > MAX_ITEMS_PER_USER).alias("wide"), length)
+    if sizes.where("wide").isEmpty():
+        return cells, literal_table(cells.sparkSession, [], _PAIR_SCHEMA).limit(0)
+
+    sized = checkpoint(look_up(cells, {"user": sizes.where(F.col("length") > 0)}, "inner"))
+    weighted = sized.select("item", "user", "wide", (F.col("rating") / F.col("length")).alias("weight"))
+    one, other = F.col("one.user"), F.col("other.user")
+    cosine = F.sum(F.col("one.weight") * F.col("other.weight"))
+    pairs = (
+        weighted.where("wide")
+        .alias("one")
+        .join(weighted.alias("other"), "item")
+        .where(~F.col("other.wide") | (one < other))
+        .groupBy(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"))
+        .agg(F.count("*").alias("shared_items"), (F.rint(F.rint(cosine * 1e9) / 1e7) / 100).alias("similarity"))
+    )
+    return sized.where("NOT wide").select(*cells.columns), checkpoint(pairs.where(F.col("similarity") > 0))
 
 
 def _profiles(cells: DataFrame) -> DataFrame:
@@ -131,7 +165,7 @@ def _sketched_neighbours(profiles: DataFrame, k: int) -> DataFrame:
         return _nearest_in_task(members, members, k)
 
     members = work_units(windows.join(profiles.select(*_VECTOR), "user"), "sketch", "window")
-    return _best(members.applyInArrow(best_in_window, _NEIGHBOUR_SCHEMA).repartition("user").distinct(), k)
+    return members.applyInArrow(best_in_window, _NEIGHBOUR_SCHEMA).repartition("user").distinct()
 
 
 def _in_blocks(profiles: DataFrame, users_per_block: int) -> tuple[DataFrame, int]:
@@ -161,7 +195,7 @@ def _candidates(profiles: DataFrame, wanted: Column) -> DataFrame:
         .agg(F.min(F.try_divide("floor", "reaches")).alias("needed"))
         .select("block", "items", "needed", F.explode(F.sequence(level("needed"), levels - 1)).alias("level"))
     )
-    offers = entries.select("user", F.col("block").alias("own_block"), "items", "reaches", level("reaches").alias("level"))
+    offers = entries.withColumnRenamed("block", "own_block").withColumn("level", level("reaches"))
     matched = offers.join(requests, ["items", "level"]).where((F.col("reaches") >= F.col("needed")) & wanted)
     return matched.select("block", "user").distinct()
 
@@ -251,7 +285,8 @@ def _nearest_in_task(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
         best = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (values[order] > 0)]
         found.append((rows[best] + start, columns[best], values[best]))
     rows, columns, values = map(np.concatenate, zip(*found))
-    return pa.table({"user": queries["user"].take(rows), "neighbour": others["user"].take(columns), "similarity": values})
+    users, neighbours = queries["user"].take(rows), others["user"].take(columns)
+    return pa.table({"user": users, "neighbour": neighbours, "similarity": values})
 
 
 def _pairs_in_task(queries: pa.Table, others: pa.Table) -> pa.Table:

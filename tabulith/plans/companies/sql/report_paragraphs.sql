@@ -21,6 +21,8 @@ cleaned AS (
                 .trim() AS paragraph
     FROM (SELECT file_name, unnest(pieces) AS piece, unnest(range(len(pieces))) AS piece_no FROM reports)
 )
-SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY piece_no) - 1 AS INT) AS paragraph_no, paragraph
+SELECT file_name,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY piece_no) - 1 AS INT) AS paragraph_no,
+       paragraph
 FROM cleaned
 WHERE paragraph <> ''

@@ -38,7 +38,8 @@ def profile_demand(rentals: DataFrame) -> DataFrame:
 
 def pivot_by_weekday(rentals: DataFrame) -> DataFrame:
     """Mean demand per station and hour of the day, with one column per weekday."""
-    means = [F.avg(F.when(F.col("dow") == dow, F.col(TARGET))).alias(day[:3].lower()) for dow, day in enumerate(WEEKDAYS)]
+    days = [day[:3].lower() for day in WEEKDAYS]
+    means = [F.avg(F.when(F.col("dow") == dow, F.col(TARGET))).alias(day) for dow, day in enumerate(days)]
     return (
         rentals.where(F.isnotnull("ts") & F.isnotnull(TARGET))
         .withColumns({"hour_of_day": F.hour("ts"), "dow": F.weekday("ts")})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.draws import gaussian, holdout_split
 from tabulith.operators.linear import Regression, fit_quadratic
-from tabulith.operators.metrics import regression_metrics
+from tabulith.operators.metrics import on_split, regression_metrics
 from tabulith.operators.ordering import number_copies, rank_few
 from tabulith.operators.reshape import literal_table
 from tabulith.operators.trees import fit_forest_regressor, fit_tree_regressor, predict, predict_mean, with_features
@@ -111,17 +111,14 @@ def rank_models(rentals: DataFrame) -> DataFrame:
         }
     ).unpivot(["split_name", TARGET], MODELS, "model_name", "predicted")
 
-    def on(split: str, metric: str) -> Column:
-        return F.max(F.when(F.col("split_name") == split, F.col(metric))).alias(f"{split}_{metric}")
-
     scores = (
         regression_metrics(predictions, TARGET, "predicted", ["model_name", "split_name"])
         .groupBy("model_name")
         .agg(
             F.sum("n").alias("labelled_rows"),
-            F.coalesce(on("test", "n"), F.lit(0)).alias("test_rows"),
-            on("train", "r2"),
-            *[on("test", metric) for metric in ("r2", "rmse", "rmsle")],
+            F.coalesce(on_split("test", "n"), F.lit(0)).alias("test_rows"),
+            on_split("train", "r2"),
+            *[on_split("test", metric) for metric in ("r2", "rmse", "rmsle")],
         )
     )
     return rank_few(scores, ["test_rmse", "model_name"]).select("model_name", "place", *scores.columns[1:])

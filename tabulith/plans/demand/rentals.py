@@ -58,7 +58,8 @@ def derive_features(rentals: DataFrame) -> DataFrame:
     return (
         rentals.select("station_id", "ts", TARGET, "holiday", "workingday", *READINGS, "season", "weather")
         .withColumns({name: finite(name) for name in READINGS} | calendar_parts("ts"))
-        .withColumns({"season_name": label_or_code("season", SEASONS), "weather_name": label_or_code("weather", WEATHER)})
+        .withColumn("season_name", label_or_code("season", SEASONS))
+        .withColumn("weather_name", label_or_code("weather", WEATHER))
         .withColumns(one_hot("season_name", SEASON_INDICATORS) | one_hot("weather_name", WEATHER_INDICATORS))
         .withColumn("usable", ~any_missing(["ts", "holiday", "workingday", *READINGS]))
         .drop("season", "weather")

@@ -51,7 +51,8 @@ def hidden_features(images: DataFrame, network: DenseNetwork, layer: int) -> Dat
 def run_tensor_preparation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Prepare all images, and publish ``digit_tensors`` and ``invalid_images``."""
     images = read_images(spark, input_dir)
-    tables = {"digit_tensors": to_tensors(images, SIDE).select("image_id", "tensor"), "invalid_images": invalid_images(images)}
+    tensors = to_tensors(images, SIDE).select("image_id", "tensor")
+    tables = {"digit_tensors": tensors, "invalid_images": invalid_images(images)}
     return Store(spark, output_dir).replace_all(tables)["digit_tensors"]
 
 

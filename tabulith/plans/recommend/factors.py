@@ -69,7 +69,8 @@ def run_newcomer_scoring(spark: SparkSession, input_dir: str, output_dir: str) -
 
 def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five non-negative factors for each user and each title."""
-    users, titles = fit_and_save(Store(spark, scratch_path(spark)), rating_cells(read_table(spark, data_dir, "ratings")))
+    cells = rating_cells(read_table(spark, data_dir, "ratings"))
+    users, titles = fit_and_save(Store(spark, scratch_path(spark)), cells)
     return stack(
         table.select(F.lit(side).alias("side"), F.col(key).cast("string").alias("entity"), "cells", "factors")
         for side, table, key in (("user", users, "user"), ("title", titles, "item"))

@@ -75,6 +75,6 @@ def survival_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_scaled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a quarter of the passengers by id, and fill and scale age and fare from the rest."""
-    split_name = F.when(digest_below("passenger_id", "4"), "test").otherwise("train")
-    split = read_table(spark, data_dir, "passengers").select("passenger_id", split_name.alias("split_name"), "age", "fare")
+    split_name = F.when(digest_below("passenger_id", "4"), "test").otherwise("train").alias("split_name")
+    split = read_table(spark, data_dir, "passengers").select("passenger_id", split_name, "age", "fare")
     return fill_and_scale(split, split.where(F.col("split_name") == "train"), ["age", "fare"]).drop("age", "fare")

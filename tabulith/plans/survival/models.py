@@ -1,24 +1,28 @@
-"""Logistic, tree and forest models of survival: scoring, ranking, cross-validation and tuning.
+"""Logistic, tree and forest models of survival.
 
 The features are coarse, so any number of passengers falls into a few thousand distinct *cases*. The
 models are fitted on those, each weighted by its number of passengers, and the passenger table itself
 is read only to count them and to score it.
 """
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml import PredictionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import holdout_split, random_bucket, uniform
+from tabulith.functions.draws import holdout_split, random_bucket
 from tabulith.operators.constraints import ConstraintError, any_missing
 from tabulith.operators.linear import LinearModel
 from tabulith.operators.logistic import LogisticTask, fit_logistic, probability
-from tabulith.operators.metrics import area_under_curve, binary_metrics, confusion_matrix, roc_points
-from tabulith.operators.ordering import number_rows, rank_few
-from tabulith.operators.reshape import literal_table, stack
-from tabulith.operators.trees import fit_forest_classifier, fit_tree_classifier, predict_probability, with_features
+from tabulith.operators.reshape import literal_table
+from tabulith.operators.trees import (
+    fit_forest_classifier,
+    fit_tree_classifier,
+    predict_probability,
+    with_classes,
+    with_features,
+)
 from tabulith.plans.survival.features import FEATURES, LABEL, FillValues, encode, is_labelled
 from tabulith.session import run_concurrently
 from tabulith.sources.store import Store
@@ -28,231 +32,85 @@ from tabulith.sources.workspace import checkpoint, scratch_path
 SEED = 42
 TEST_SHARE = 0.25
 FOREST_TREES, FOREST_DEPTH, TREE_DEPTH = 50, 6, 8
-SHUFFLED_FOLDS, STRATIFIED_FOLDS, SEARCH_FOLDS = 10, 15, 5
-PENALTY_GRID = (0.001, 0.01, 0.1, 1.0, 10.0)
 
 # A forest resamples rows. Each case is spread over this many rows so that a tree gets part of it.
 BOOTSTRAP_PARTS = 16
 
 
-def _cases(features: DataFrame, *by: str | Column) -> DataFrame:
+def count_cases(features: DataFrame, *by: str | Column) -> DataFrame:
     """The distinct labelled feature rows per group, each with its number of passengers as ``weight``."""
-    counted = features.where(is_labelled()).groupBy(*by, *FEATURES, F.col(LABEL).alias("label"))
-    cases = checkpoint(counted.agg(F.count("*").alias("weight")))
+    alike = features.where(is_labelled()).groupBy(*by, *FEATURES, F.col(LABEL).alias("label"))
+    counted = alike.agg(F.count("*").alias("weight"))
+    cases = checkpoint(counted.sortWithinPartitions(*counted.columns))
     if not cases.where(any_missing(FEATURES)).isEmpty():
         raise ConstraintError("Some passengers still lack a feature after filling.")
-    return with_features(cases, FEATURES)
+    return with_classes(with_features(cases, FEATURES), 2)
 
 
-def _held_out(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All passengers' features with a ``split_name``, filled from the training rows, and their cases."""
-    split = passengers.withColumn("split_name", holdout_split(is_labelled(), ["passenger_id"], TEST_SHARE, SEED))
-    features = encode(split, FillValues.learn(split.where(_in_split("train"))), keep=["split_name"])
-    return features, _cases(features, "split_name", random_bucket(["passenger_id"], BOOTSTRAP_PARTS).alias("part"))
-
-
-def _folded_cases(passengers: DataFrame, folds: int, stratified: bool) -> DataFrame:
-    """The cases per ``fold``. Passengers are shuffled and dealt in turn, class by class if ``stratified``."""
-    labelled = passengers.where(is_labelled())
-    order = [*([LABEL] if stratified else []), uniform(["passenger_id"], SEED), "passenger_id"]
-    dealt, _ = number_rows(encode(labelled, FillValues.learn(labelled)), order, "turn")
-    return _cases(dealt, ((F.col("turn") - 1) % folds).cast("int").alias("fold"))
-
-
-def _in_split(name: str) -> Column:
+def in_split(name: str) -> Column:
+    """True for the rows of that part of ``split_passengers``."""
     return F.col("split_name") == name
 
 
-def _verdict(chance: str) -> Column:
-    return (F.col(chance) > 0.5).cast("int")
+def split_passengers(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All passengers' features with a ``split_name``, filled from the training rows, and their cases."""
+    split = passengers.withColumn("split_name", holdout_split(is_labelled(), ["passenger_id"], TEST_SHARE, SEED))
+    features = encode(split, FillValues.learn(split.where(in_split("train"))), keep=["split_name"])
+    cases = count_cases(features, "split_name", random_bucket(["passenger_id"], BOOTSTRAP_PARTS).alias("part"))
+    if cases.where(in_split("train")).isEmpty():
+        raise ValueError("There are no labelled passengers to train on.")
+    return features, cases
 
 
-def _fit_trees(model_name: str, training: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit the 'tree' or the 'forest'; returns a function that adds its probability to rows under a name."""
+def fit_trees(model_name: str, cases: DataFrame) -> PredictionModel:
+    """Fit the 'tree' or the 'forest'."""
     if model_name == "tree":
-        model = fit_tree_classifier(training, TREE_DEPTH)
-    else:
-        model = fit_forest_classifier(training, FOREST_TREES, FOREST_DEPTH)
-    return lambda rows, name: predict_probability(model, rows, name)
-
-
-def _as_predictions(scored: DataFrame, *keys: str | Column) -> DataFrame:
-    """Cases with a ``probability``, in the form that the metrics take."""
-    outcome = [F.col("label").alias("actual"), _verdict("probability").alias("predicted")]
-    return scored.select(*keys, *outcome, "probability", "weight")
+        return fit_tree_classifier(cases, TREE_DEPTH)
+    return fit_forest_classifier(cases, FOREST_TREES, FOREST_DEPTH)
 
 
-def _score_with_each(cases: DataFrame, models: Sequence[LinearModel | None]) -> DataFrame:
-    """Every case once per logistic model, with the model's ``model_no`` and its ``probability``."""
-    terms = F.lit([list(model.terms.values()) if model else None for model in models]).cast("array<array<double>>")
-    products = F.zip_with("terms", F.array(*FEATURES, F.lit(1)), lambda coefficient, value: coefficient * value)
-    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return cases.select("*", F.posexplode(terms).alias("model_no", "terms")).withColumn("probability", 1 / (1 + F.exp(-margin)))
+def verdict(chance: str) -> Column:
+    """1 where the chance of survival is above one half, else 0."""
+    return (F.col(chance) > 0.5).cast("int")
 
 
-def _coefficient_table(spark: SparkSession, models: dict[str, LinearModel | None]) -> DataFrame:
+def coefficient_table(spark: SparkSession, models: Mapping[str, LinearModel | None]) -> DataFrame:
+    """The named coefficients and intercepts of logistic models."""
     rows = [(name, *term) for name, model in models.items() if model for term in model.terms.items()]
     return literal_table(spark, rows, "model_name string, term string, coefficient double")
 
 
 def predict_survival(passengers: DataFrame) -> DataFrame:
     """Score every passenger with a tree and a forest that were fitted on three quarters of the labelled."""
-    features, cases = _held_out(passengers)
-    training = cases.where(_in_split("train"))
-    tree, forest = run_concurrently(cases.sparkSession, lambda name: _fit_trees(name, training), ["tree", "forest"])
-    return forest(tree(with_features(features, FEATURES), "tree_probability"), "forest_probability").select(
+    features, cases = split_passengers(passengers)
+    training = cases.where(in_split("train"))
+    tree, forest = run_concurrently(cases.sparkSession, lambda name: fit_trees(name, training), ["tree", "forest"])
+    scored = predict_probability(tree, with_features(features, FEATURES), "tree_probability")
+    return predict_probability(forest, scored, "forest_probability").select(
         "passenger_id",
         "split_name",
-        _verdict("tree_probability").alias("tree_predicted"),
-        _verdict("forest_probability").alias("forest_predicted"),
+        verdict("tree_probability").alias("tree_predicted"),
+        verdict("forest_probability").alias("forest_predicted"),
         "forest_probability",
     )
 
 
-def held_out_predictions(passengers: DataFrame) -> DataFrame:
-    """The three models' predictions for the training and the held-out cases, by ``model_name``."""
-    _, cases = _held_out(passengers)
-
-    def score(model_name: str) -> DataFrame:
-        if model_name == "logistic":
-            scored = _score_with_each(cases, fit_logistic(cases, FEATURES, "label", [LogisticTask(_in_split("train"))]))
-        else:
-            scored = _fit_trees(model_name, cases.where(_in_split("train")))(cases, "probability")
-        return checkpoint(_as_predictions(scored, F.lit(model_name).alias("model_name"), "split_name"))
-
-    return stack(run_concurrently(cases.sparkSession, score, ["logistic", "tree", "forest"]))
-
-
-def rank_models(predictions: DataFrame) -> DataFrame:
-    """One row of metrics per model of ``held_out_predictions``, placed by accuracy on the held-out rows."""
-
-    def on(split: str, metric: str) -> Column:
-        return F.max(F.when(_in_split(split), F.col(metric))).alias(f"{split}_{metric}")
-
-    areas = area_under_curve(roc_points(predictions.where(_in_split("test")), ["model_name"]), ["model_name"])
-    scores = (
-        binary_metrics(predictions, ["model_name", "split_name"])
-        .groupBy("model_name")
-        .agg(
-            F.sum("cases").alias("labelled_rows"),
-            F.coalesce(on("test", "cases"), F.lit(0)).alias("test_rows"),
-            on("train", "accuracy"),
-            *[on("test", metric) for metric in ("accuracy", "precision", "recall")],
-        )
-        .join(areas.withColumnRenamed("auc", "test_auc"), "model_name", "left")
-    )
-    ranked = rank_few(scores, [-F.col("test_accuracy"), "model_name"])
-    return ranked.select("model_name", "place", *scores.columns[1:])
-
-
-def cross_validate(passengers: DataFrame) -> DataFrame:
-    """Accuracy per fold: of all three models over shuffled folds, and of the forest over stratified ones."""
-    spark = passengers.sparkSession
-    folds = {"shuffled": SHUFFLED_FOLDS, "stratified": STRATIFIED_FOLDS}
-    dealt = run_concurrently(spark, lambda name: _folded_cases(passengers, folds[name], name == "stratified"), folds)
-    cases = dict(zip(folds, dealt))
-
-    def validate(trial: tuple[str, str, int | None]) -> DataFrame:
-        scheme, model_name, fold = trial
-        rows = cases[scheme]
-        if model_name == "logistic":
-            tasks = [LogisticTask(F.col("fold") != left_out) for left_out in range(folds[scheme])]
-            scored = _score_with_each(rows, fit_logistic(rows, FEATURES, "label", tasks))
-            scored = scored.where(F.col("model_no") == F.col("fold"))
-        else:
-            left_out = F.col("fold") == fold
-            scored = _fit_trees(model_name, rows.where(~left_out))(rows.where(left_out), "probability")
-        names = [F.lit(scheme).alias("scheme"), F.lit(model_name).alias("model_name")]
-        return checkpoint(_as_predictions(scored, *names, "fold"))
-
-    trials = [
-        ("shuffled", "logistic", None),
-        *itertools.product(["stratified"], ["forest"], range(STRATIFIED_FOLDS)),
-        *itertools.product(["shuffled"], ["forest", "tree"], range(SHUFFLED_FOLDS)),
-    ]
-    predictions = stack(run_concurrently(spark, validate, trials))
-    all_folds = Window.partitionBy("scheme", "model_name")
-    return binary_metrics(predictions, ["scheme", "model_name", "fold"]).select(
-        "scheme",
-        "model_name",
-        "fold",
-        F.sum("cases").over(all_folds).alias("labelled_rows"),
-        F.col("cases").alias("test_rows"),
-        F.col("positives").alias("test_survivors"),
-        "accuracy",
-        F.avg("accuracy").over(all_folds).alias("mean_accuracy"),
-    )
-
-
-def run_survival_leaderboard(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Rank the three classifiers, and publish ``survival_leaderboard`` and ``forest_confusion``."""
-    predictions = held_out_predictions(read_table(spark, input_dir, "passengers"))
-    forest_on_test = predictions.where((F.col("model_name") == "forest") & _in_split("test"))
-    tables = {"survival_leaderboard": rank_models(predictions), "forest_confusion": confusion_matrix(forest_on_test)}
-    return Store(spark, output_dir).replace_all(tables)["survival_leaderboard"]
-
-
 def run_logistic_scores(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit a plain and a class-balanced model, and publish ``logistic_coefficients`` and ``logistic_scores``."""
     passengers = read_table(spark, input_dir, "passengers")
     features = encode(passengers, FillValues.learn(passengers.where(is_labelled())))
-    plain, balanced = fit_logistic(_cases(features), FEATURES, "label", [LogisticTask(), LogisticTask(balanced=True)])
+    tasks = [LogisticTask(), LogisticTask(balanced=True)]
+    plain, balanced = fit_logistic(count_cases(features), FEATURES, "label", tasks)
     scores = features.select(
         "passenger_id", probability(plain).alias("probability"), probability(balanced).alias("balanced_probability")
     )
     tables = {
-        "logistic_scores": scores.withColumn("predicted", _verdict("probability")),
-        "logistic_coefficients": _coefficient_table(spark, {"plain": plain, "balanced": balanced}),
+        "logistic_scores": scores.withColumn("predicted", verdict("probability")),
+        "logistic_coefficients": coefficient_table(spark, {"plain": plain, "balanced": balanced}),
     }
     return Store(spark, output_dir).replace_all(tables)["logistic_scores"]
 
 
-def run_grid_search(
-    spark: SparkSession, input_dir: str, output_dir: str, grid: Sequence[float] = PENALTY_GRID
-) -> DataFrame:
-    """Choose the balanced model's inverse penalty by cross-validation over stratified folds.
-
-    Publishes ``grid_search``, and ``best_model`` with the winner's coefficients on all labelled rows.
-    Every candidate is fitted once per fold and once on all rows, all in the same few passes.
-    """
-    cases = _folded_cases(read_table(spark, input_dir, "passengers"), SEARCH_FOLDS, stratified=True)
-    trials = [LogisticTask(F.col("fold") != fold, c, balanced=True) for c in grid for fold in range(SEARCH_FOLDS)]
-    models = fit_logistic(cases, FEATURES, "label", trials + [LogisticTask(c=c, balanced=True) for c in grid])
-
-    left_out = (F.col("model_no") % SEARCH_FOLDS == F.col("fold")).alias("left_out")
-    predictions = _as_predictions(_score_with_each(cases, models[: len(trials)]), "model_no", left_out)
-
-    def mean_error(part: Column) -> Column:
-        # Rounded, so that candidates with the same mistakes tie whatever the order of summation.
-        return F.round(F.avg(F.when(part, F.col("error"))), 12)
-
-    errors = (
-        binary_metrics(predictions, ["model_no", "left_out"])
-        .groupBy((F.floor(F.col("model_no") / SEARCH_FOLDS) + 1).cast("int").alias("candidate"))
-        .agg(
-            F.sum(F.when(F.col("left_out"), F.col("cases"))).alias("labelled_rows"),
-            mean_error(~F.col("left_out")).alias("train_error"),
-            mean_error(F.col("left_out")).alias("test_error"),
-        )
-    )
-    results = rank_few(errors, ["test_error", "candidate"]).select(
-        "candidate",
-        F.lit([float(c) for c in grid])[F.col("candidate") - 1].alias("c_value"),
-        *errors.columns[1:],
-        (F.col("place") == 1).alias("is_best"),
-    )
-    store = Store(spark, output_dir)
-    results = store.replace("grid_search", results)
-    best = {f"C={row.c_value}": models[len(trials) + row.candidate - 1] for row in results.where("is_best").take(1)}
-    store.replace("best_model", _coefficient_table(spark, best))
-    return results
-
-
-def survival_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which classifier predicts survival best on passengers that it has not seen?"""
-    return run_survival_leaderboard(spark, data_dir, scratch_path(spark))
-
-
 def survival_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree's and the forest's verdict on every passenger."""
     return predict_survival(read_table(spark, data_dir, "passengers"))
@@ -261,13 +119,3 @@ def survival_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's chance of survival under the plain and the class-balanced logistic model."""
     return run_logistic_scores(spark, data_dir, scratch_path(spark))
-
-
-def survival_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much does each classifier's accuracy depend on the split?"""
-    return cross_validate(read_table(spark, data_dir, "passengers"))
-
-
-def survival_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of each candidate penalty, with the best one marked."""
-    return run_grid_search(spark, data_dir, scratch_path(spark))

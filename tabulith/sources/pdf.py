@@ -4,6 +4,7 @@
 with simple fonts, no object streams and no encryption. Others are reported, not guessed at.
 """
 
+import binascii
 import io
 import re
 import zlib
@@ -17,7 +18,12 @@ PageExtractor = Callable[[bytes], list[str]]
 
 _OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
 _BEYOND_PLAIN = re.compile(rb"/(?:Encrypt|ObjStm|Type0|Differences)\b")
-_TEXT_OR_LINE_MOVE = re.compile(rb"\(((?:\\.|[^\\()]|\([^()]*\))*+)\)|\bT[*dD]", re.DOTALL)
+_STRING = rb"\((?:\\.|[^\\()]|\([^()]*\))*+\)"
+_TEXT_OR_LINE_MOVE = re.compile(
+    rb"/ActualText\s*<(?P<actual>\w+)>\s*>>\s*BDC(?:%s|.)*?EMC|(?P<literal>%s)|<(?P<hex>(?:\w\w)+)>|\bT[*dD]"
+    % (_STRING, _STRING),
+    re.DOTALL,
+)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 
@@ -27,13 +33,17 @@ def _unescape(match: re.Match) -> bytes:
 
 
 def _shown_text(drawing: bytes) -> str:
-    pieces: list[bytes] = []
+    pieces: list[str] = []
     for match in _TEXT_OR_LINE_MOVE.finditer(drawing):
-        if match[1] is not None:
-            pieces.append(_ESCAPE.sub(_unescape, match[1]))
+        if match["actual"]:
+            pieces.append(binascii.unhexlify(match["actual"]).decode("utf-16"))
+        elif match["literal"]:
+            pieces.append(_ESCAPE.sub(_unescape, match["literal"][1:-1]).decode("cp1252", "replace"))
+        elif match["hex"]:
+            pieces.append(binascii.unhexlify(match["hex"]).decode("cp1252", "replace"))
         elif pieces:
-            pieces.append(b"\n")
-    return b"".join(pieces).decode("cp1252", errors="replace")
+            pieces.append("\n")
+    return "".join(pieces)
 
 
 def _linked(entries: bytes, key: bytes) -> list[bytes]:

@@ -70,13 +70,9 @@ class Store:
         """Replace the partitions that ``rows`` touch, in a table that is only written this way."""
         rows.write.partitionBy(column).parquet(self._next_folder(name, "patch"))
 
-    def export(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], tag: str | None = None
-    ) -> str:
-        """Publish rows in another file format with ``write(rows, folder)``; return the folder."""
-        folder = self._next_folder(name, "full", tag)
-        write(rows, folder)
-        return folder
+    def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+        """Publish rows in another file format with ``write(rows, folder)``; ``folders`` finds them again."""
+        write(rows, self._next_folder(name, "full"))
 
     def _versions(self, name: str) -> list[re.Match]:
         matches = map(_VERSION.fullmatch, list_folders(self.spark, f"{self.root}/{name}"))

@@ -17,6 +17,9 @@ from tabulith.sources.store import Store
 from tests.comparing import records
 from tests.odd_rows import ODD_ROWS
 
+# Many short queries on little data gain nothing from the optimising compiler or a large heap.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -7,6 +7,7 @@ import pytest
 from tabulith.operators.constraints import conform
 from tabulith.plans.companies import news, reports
 from tabulith.plans.companies.store import STORE_SCHEMAS, apply_company_changes, company_store_load, run_store_load
+from tabulith.sources.pdf import plain_pdf_pages
 from tabulith.sources.tables import read_tables
 from tests import brute_force
 from tests.comparing import assert_query_matches_its_sql, assert_rows, records
@@ -59,8 +60,9 @@ def test_samples_are_whole_repeatable_and_depend_on_the_seed(spark, data_dir):
     tickers = {company["ticker"] for company in records(data_dir, "companies")}
     eligible = defaultdict(set)
     for article in records(data_dir, "news_articles"):
+        shown = (article["article_id"], article["news_date"], article["url"])
         for flag in filter(article.get, "esg" if article["company_id"] in tickers else ""):
-            eligible[article["company_id"], flag.upper()].add((article["article_id"], article["news_date"], article["url"]))
+            eligible[article["company_id"], flag.upper()].add(shown)
 
     drawn = news.news_category_sample(spark, data_dir).collect()
     picks = [(*group, pick + 1, len(pool)) for group, pool in eligible.items() for pick in range(min(5, len(pool)))]
@@ -113,8 +115,9 @@ def test_pdf_intake_accounts_for_every_file(spark, tmp_path, store):
     texts = {1: "Café (open)\nall year", 2: "Second page"}
     owners = {"our report.pdf": "a, inc.", "stray.pdf": None}
     expected = [(name, no, company, text) for name, company in owners.items() for no, text in texts.items()]
-    assert_rows(reports.run_pdf_intake(spark, str(tmp_path), store.root), expected)
-    assert_rows(
-        store.read("intake_problems"),
-        [("gone.pdf", "missing file"), ("stray.pdf", "not in manifest"), ("torn.pdf", "ValueError: not a PDF document")],
-    )
+    assert_rows(reports.run_pdf_intake(spark, str(tmp_path), store.root, plain_pdf_pages), expected)
+    assert dict(store.read("intake_problems").collect()) == {
+        "gone.pdf": "missing file",
+        "stray.pdf": "not in manifest",
+        "torn.pdf": "ValueError: not a PDF document",
+    }

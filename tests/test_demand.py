@@ -107,7 +107,8 @@ def test_polynomial_forecast_reaches_the_least_error(spark, larger_dir):
     assert len(forecast) == len(usable(larger_dir)) and np.isfinite(forecast.predicted).all()
     labelled = forecast.query("split_name != 'unlabelled'")
     noise = labelled.noisy_count - labelled[TARGET]
-    assert (noise.mean(), noise.std(), (labelled.split_name == "test").mean()) == pytest.approx((0, 0.5, 0.25), abs=0.05)
+    assert (noise.mean(), noise.std()) == pytest.approx((0, 0.5), abs=0.05)
+    assert (labelled.split_name == "test").mean() == pytest.approx(0.25, abs=0.05)
 
     train = forecast.query("split_name == 'train'").merge(usable(larger_dir).drop_duplicates(), on=key, validate="m:1")
     basis = [np.ones(len(train)), *(train[FEATURES] - train[FEATURES].mean()).to_numpy(float).T]

@@ -20,7 +20,8 @@ def tensor_of(image: dict) -> list[float] | None:
 
     def grey(row: int, column: int) -> float:
         start = (min(row, height - 1) * width + min(column, width - 1)) * channels
-        return sum(share * pixels[start + i] for i, share in enumerate((0.114, 0.587, 0.299) if channels == 3 else (1,)))
+        shares = (0.114, 0.587, 0.299) if channels == 3 else (1,)
+        return sum(share * pixels[start + channel] for channel, share in enumerate(shares))
 
     def neighbours(cell: int, length: int) -> list[tuple[int, float]]:
         whole, fraction = divmod(min(max((cell + 0.5) * length / 28 - 0.5, 0), length - 1), 1)
@@ -34,7 +35,8 @@ def tensor_of(image: dict) -> list[float] | None:
 
 def random_network(*sizes: int) -> DenseNetwork:
     draw = np.random.default_rng(0).normal
-    return DenseNetwork.from_layers([(draw(0, 0.1, shape), draw(0, 0.1, shape[1])) for shape in itertools.pairwise(sizes)])
+    layers = [(draw(0, 0.1, shape), draw(0, 0.1, shape[1])) for shape in itertools.pairwise(sizes)]
+    return DenseNetwork.from_layers(layers)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ def tensors(data_dir) -> dict[int, list[float] | None]:
 
 def test_tensors_and_invalid_images(spark, data_dir, store, tensors):
     assert_rows(scoring.run_tensor_preparation(spark, data_dir, store.root), [row for row in tensors.items() if row[1]])
-    assert_rows(store.read("invalid_images").select("image_id"), [(key,) for key, tensor in tensors.items() if not tensor])
+    assert_rows(store.read("invalid_images").select("image_id"), [(key,) for key in tensors if not tensors[key]])
 
 
 def test_features_of_a_chosen_layer(spark, data_dir, tensors):

@@ -70,6 +70,12 @@ def test_pruning_and_small_tasks_leave_neighbours_exact(spark, crowded_dir, monk
     assert_rows(found.select("user", "place", "neighbour", "similarity"), run_sql(sql("nearest_users"), crowded_dir)[1])
 
 
+def test_users_with_very_many_titles_are_compared_exactly_too(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_ITEMS_PER_USER", 15)
+    assert_query_matches_its_sql(spark, neighbours.user_similarity, data_dir)
+    assert_query_matches_its_sql(spark, neighbours.nearest_users, data_dir)
+
+
 def test_approximate_neighbours_are_true_and_nearly_the_best(spark, crowded_dir, monkeypatch):
     monkeypatch.setattr(similarity, "USERS_PER_SKETCH_WINDOW", 30)
     found = neighbours.nearest_users_approx(spark, crowded_dir).collect()
@@ -101,7 +107,8 @@ def test_splitting_busy_users_and_titles_keeps_the_fit(spark, crowded_dir):
 def test_recommendations_from_csv_are_the_best_of_the_saved_factors(spark, data_dir, tmp_path, store):
     write_csv(read_table(spark, data_dir, "ratings"), str(tmp_path / "ratings.csv"))
     found = factors.run_recommendations(spark, str(tmp_path), store.root)
-    users, titles = factor_matrix(store.read("user_factors"), "user"), factor_matrix(store.read("title_factors"), "item")
+    users = factor_matrix(store.read("user_factors"), "user")
+    titles = factor_matrix(store.read("title_factors"), "item")
     assert_rows(found, best_unseen(users, titles, rating_matrix(data_dir)))
 
 
@@ -121,7 +128,7 @@ def test_search_over_many_shelves_is_exact_with_ties_and_few_candidates(table):
     assert_rows(found.select("user", "place", "item", "score"), best_unseen(users, items, matrix, k=4))
 
 
-def test_new_users_are_folded_into_a_model_of_the_earlier_ones(spark, data_dir, store):
+def test_new_users_are_folded_into_a_model_of_the_earlier_ones(spark, data_dir, store, folder_of):
     valid = pd.DataFrame(records(data_dir, "ratings")).dropna(subset="title").query("0 <= rating <= 5")
     is_new = valid.groupby("user_id").rated_at.min().dt.year >= 2023
     matrix = rating_matrix(data_dir)
@@ -139,6 +146,9 @@ def test_new_users_are_folded_into_a_model_of_the_earlier_ones(spark, data_dir,
     assert expected
     assert_rows(found, expected, tolerance=1e-7)
 
+    newcomers = folder_of(ratings=[row for row in records(data_dir, "ratings") if is_new.get(row["user_id"])])
+    assert_rows(factors.run_newcomer_scoring(spark, newcomers, store.root), expected, tolerance=1e-7)
+
 
 def test_non_negative_solutions_meet_the_optimality_conditions_with_a_dead_factor():
     draw = np.random.default_rng(2)

@@ -84,7 +84,6 @@ def test_ingest_keeps_unusable_lines_apart(spark, event_folder, store):
 def test_a_state_without_a_way_out_keeps_its_share(table):
     chain = table([("a", "a", 0.5), ("a", "end", 0.5)], "src string, dst string, probability double")
     starts = table([("all", "a", 1.0)], "cohort string, state string, share double")
-    expected = [
-        ("all", step, state, share) for step in range(1, 14) for state, share in (("a", 0.5**step), ("end", 1 - 0.5**step))
-    ]
-    assert_rows(propagate(chain, starts, 13), expected)
+    staying = [("all", step, "a", 0.5**step) for step in range(1, 14)]
+    ended = [("all", step, "end", 1 - 0.5**step) for step in range(1, 14)]
+    assert_rows(propagate(chain, starts, 13), staying + ended)

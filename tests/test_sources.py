@@ -65,7 +65,7 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark, store):
 
 def test_a_failed_write_leaves_the_old_table(spark, store):
     store.replace("numbers", spark.range(1))
-    failing = spark.range(0, 8, 1, 8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(0, 8, 1, 8).selectExpr("if(id < 7, id, raise_error('stop')) AS id")
     for write in (store.replace, store.append):
         with pytest.raises(PySparkException):
             write("numbers", failing)

@@ -6,7 +6,7 @@ import pytest
 
 from tabulith.operators.logistic import LogisticTask, fit_logistic
 from tabulith.plans import expected_sql
-from tabulith.plans.survival import exploration, features, models
+from tabulith.plans.survival import exploration, features, models, selection
 from tabulith.plans.survival.features import FEATURES
 from tabulith.sources.files import write_csv
 from tabulith.sources.tables import read_table
@@ -94,7 +94,7 @@ def test_trees_predict_held_out_passengers(spark, larger_dir, outcomes, to_beat)
 
 def test_leaderboard_from_a_csv_file(spark, larger_dir, tmp_path, store, outcomes, to_beat):
     write_csv(read_table(spark, larger_dir, "passengers"), str(tmp_path / "passengers.csv"))
-    board = models.run_survival_leaderboard(spark, str(tmp_path), store.root).toPandas()
+    board = selection.run_survival_leaderboard(spark, str(tmp_path), store.root).toPandas()
     assert list(board.sort_values(["test_accuracy", "model_name"], ascending=[False, True]).place) == [1, 2, 3]
     assert set(board.labelled_rows) == {len(outcomes)}
     assert board.test_accuracy.min() > to_beat and board.test_auc.min() > 0.75
@@ -106,21 +106,23 @@ def test_leaderboard_from_a_csv_file(spark, larger_dir, tmp_path, store, outcome
 
 
 def test_folds_partition_the_passengers_evenly(spark, larger_dir, outcomes, to_beat):
-    trials = dict(list(models.survival_cross_validation(spark, larger_dir).toPandas().groupby(["scheme", "model_name"])))
-    assert set(trials) == {("shuffled", "logistic"), ("shuffled", "tree"), ("shuffled", "forest"), ("stratified", "forest")}
+    results = selection.survival_cross_validation(spark, larger_dir).toPandas()
+    trials = dict(list(results.groupby(["scheme", "model_name"])))
+    assert set(trials) == {("stratified", "forest"), *[("shuffled", name) for name in ("logistic", "tree", "forest")]}
     for (scheme, _), folds in trials.items():
         assert sorted(folds.fold) == list(range(10 if scheme == "shuffled" else 15))
         assert {folds.test_rows.sum(), *folds.labelled_rows} == {len(outcomes)}
         assert folds.test_survivors.sum() == outcomes.sum() and np.ptp(folds.test_rows) <= 1
-        assert folds.mean_accuracy.to_numpy() == pytest.approx(folds.accuracy.mean()) and folds.accuracy.mean() > to_beat
+        assert folds.mean_accuracy.to_numpy() == pytest.approx(folds.accuracy.mean())
+        assert folds.accuracy.mean() > to_beat
     stratified = trials["stratified", "forest"]
     assert np.ptp(stratified.test_survivors) <= 1 and np.ptp(stratified.test_rows - stratified.test_survivors) <= 1
 
 
 def test_grid_search_refits_its_best_candidate(spark, larger_dir, store, outcomes):
-    grid = models.run_grid_search(spark, larger_dir, store.root).toPandas().sort_values(["test_error", "candidate"])
+    grid = selection.run_grid_search(spark, larger_dir, store.root).toPandas().sort_values(["test_error", "candidate"])
     assert list(grid.is_best) == [True, False, False, False, False]
-    assert tuple(grid.sort_values("candidate").c_value) == models.PENALTY_GRID
+    assert tuple(grid.sort_values("candidate").c_value) == selection.PENALTY_GRID
     assert set(grid.labelled_rows) == {len(outcomes)} and (grid.test_error - grid.train_error).abs().max() < 0.05
     best = store.read("best_model").toPandas().set_index("term").coefficient
     assert_optimal(best, feature_table(larger_dir), grid.c_value.iloc[0], balanced=True)
