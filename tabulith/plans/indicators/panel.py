@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.numeric import is_finite
+from tabulith.operators.distributions import histogram
 from tabulith.operators.reshape import column_run, fan_out
 from tabulith.operators.statistics import QUARTILES, describe
-from tabulith.plans.indicators.sheets import read_continents, read_indicator, year_columns
+from tabulith.plans.indicators.sheets import read_continents, read_indicator, sheet_cells, year_columns
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import scratch_path
 
@@ -63,9 +64,8 @@ def yearly_extremes(sheet: DataFrame, continents: DataFrame) -> DataFrame:
     Repeated listings change none of these, so both sides are reduced before they are joined.
     """
     per_country = (
-        sheet.unpivot("country", list(year_columns(sheet).values()), "heading", "value")
-        .where(is_finite("value"))
-        .groupBy("country", F.substring("heading", -4, 4).cast("int").alias("year_no"))
+        sheet_cells(sheet)
+        .groupBy("country", "year_no")
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
     return (
@@ -115,3 +115,9 @@ def life_expectancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of life expectancy per continent, from 1990 to 2000."""
     sheet = read_indicator(spark, data_dir, "life_expectancy")
     return summarise_years(sheet, read_continents(spark, data_dir), "y1990", "y2000")
+
+
+def life_expectancy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How life expectancy is spread over the countries in each year, in ten equally wide bins."""
+    bins = histogram(sheet_cells(read_indicator(spark, data_dir, "life_expectancy")), "value", 10, by=["year_no"])
+    return bins.withColumnRenamed("n", "listings")

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulith.functions.numeric import is_finite
 from tabulith.sources.files import read_csv
 from tabulith.sources.folders import path_exists
 from tabulith.sources.tables import read_table
@@ -18,6 +19,12 @@ def year_columns(sheet: DataFrame) -> dict[int, str]:
     return {int(heading[1]): heading[0] for heading in headings if heading}
 
 
+def sheet_cells(sheet: DataFrame) -> DataFrame:
+    """The sheet's finite cells in long form: ``(country, year_no, value)``."""
+    cells = sheet.unpivot("country", list(year_columns(sheet).values()), "year_no", "value")
+    return cells.where(is_finite("value")).withColumn("year_no", F.substring("year_no", -4, 4).cast("int"))
+
+
 def _stacked_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "indicator_sheets").where(F.col("sheet") == name)
 

@@ -15,6 +15,14 @@ AGE_BANDS = 20
 SURVIVOR_BINS, VICTIM_BINS = 18, 40
 
 
+def _outcome_counts() -> list[Column]:
+    return [
+        F.count("*").alias("passenger_count"),
+        F.count_if(F.col(LABEL) == 1).alias("survivors"),
+        F.count_if(F.col(LABEL) == 0).alias("perished"),
+    ]
+
+
 def outcomes_by_category(passengers: DataFrame) -> DataFrame:
     """Passengers, survivors and deaths for each value of each categorical column, marking the commonest."""
     types = dict(passengers.dtypes)
@@ -30,11 +38,7 @@ def outcomes_by_category(passengers: DataFrame) -> DataFrame:
         passengers.select(LABEL, categories)
         .where(F.isnotnull("category"))
         .groupBy("column_name", "number", "category")
-        .agg(
-            F.count("*").alias("passenger_count"),
-            F.count_if(F.col(LABEL) == 1).alias("survivors"),
-            F.count_if(F.col(LABEL) == 0).alias("perished"),
-        )
+        .agg(*_outcome_counts())
     )
     commonest = F.min_by("category", F.struct(-F.col("passenger_count"), "number", "category"))
     return (
@@ -69,6 +73,12 @@ def survival_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.withColumnsRenamed({"n": "passenger_count", "mean": "survival_rate"})
 
 
+def survival_by_port_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors and deaths for each port, ticket class and sex, to see whether the port matters by itself."""
+    labelled = read_table(spark, data_dir, "passengers").where(is_labelled())
+    return labelled.groupBy("embarked", "pclass", "sex").agg(*_outcome_counts())
+
+
 def passenger_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age histograms of the women and the men who did and did not survive."""
     known = read_table(spark, data_dir, "passengers").where(is_labelled() & F.col("sex").isin("female", "male"))

@@ -20,7 +20,15 @@ def sheet_folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [panel.indicator_panel, panel.continent_life_extremes, panel.life_expectancy_summary])
+@pytest.mark.parametrize(
+    "query",
+    [
+        panel.indicator_panel,
+        panel.continent_life_extremes,
+        panel.life_expectancy_summary,
+        panel.life_expectancy_histogram,
+    ],
+)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_query_matches_its_sql(spark, query, data_dir)
 

@@ -43,6 +43,7 @@ def to_beat(outcomes) -> float:
         exploration.passenger_column_profile,
         exploration.survival_crosstab,
         exploration.survival_rate_by_class,
+        exploration.survival_by_port_and_class,
         features.survival_features,
         features.passenger_scaled_split,
     ],
