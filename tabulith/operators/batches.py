@@ -16,9 +16,14 @@ def unchunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists of a column, one list after the other."""
+    return unchunk(lists).flatten().to_numpy(zero_copy_only=False)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
-    return unchunk(lists).flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    return flat_values(lists).reshape(len(lists), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

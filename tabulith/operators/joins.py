@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.operators.skew import hot_slots, in_slots
+from tabulith.operators.skew import hottest_keys, is_among
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
 
@@ -48,14 +48,14 @@ def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: Literal["in
 
     ``lookups`` maps a column of ``facts`` to the table whose first column it points at; that table's
     other columns are added. Facts of a hot key are salted by the partition that they come from, and
-    only the lookup rows of hot keys are repeated for each salt.
+    only the lookup rows of hot keys are repeated for each salt. Adaptive execution evens out the rest.
     """
-    probes = run_concurrently(facts.sparkSession, lambda column: hot_slots(facts, [column]), lookups)
-    for (column, lookup), slots in zip(lookups.items(), probes):
+    probes = run_concurrently(facts.sparkSession, lambda column: hottest_keys(facts, [column]), lookups)
+    for (column, lookup), hottest in zip(lookups.items(), probes):
         key, *details = lookup.columns
         lookup = lookup.select(F.col(key).try_cast(facts.schema[column].dataType).alias(column), *details)
-        if slots:
-            salts = F.when(in_slots([column], slots), HOT_KEY_SALTS).otherwise(1)
+        if hottest:
+            salts = F.when(is_among([column], hottest), HOT_KEY_SALTS).otherwise(1)
             salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
             facts = facts.join(salted, [column, "_salt"], how).drop("_salt")

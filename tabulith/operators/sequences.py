@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulith.operators.skew import hot_slots, in_slots
+from tabulith.operators.skew import MAX_HOT_KEYS, hottest_keys, is_among
 
 
 def with_successor(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_by: Column) -> DataFrame:
@@ -17,7 +17,8 @@ def with_successor(rows: DataFrame, by: Sequence[str], order: Sequence[str], sli
     """
     following = F.lead(F.struct(*order))
     in_group = Window.partitionBy(*by).orderBy(*order)
-    hot = in_slots(by, hot_slots(rows, by))
+    hottest = hottest_keys(rows, by)
+    hot = is_among(by, hottest) if len(hottest) < MAX_HOT_KEYS else F.lit(True)
     ordinary = rows.where(~hot).repartition(*by).distinct().withColumn("successor", following.over(in_group))
 
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)

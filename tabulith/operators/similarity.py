@@ -1,94 +1,120 @@
 """Cosine similarity between the users of a sparse ``(user, item, rating)`` table.
 
 Joining the table to itself would shuffle a row for every two raters of every item. Instead, users
-are gathered in blocks of bounded size, each block meets the users that it could be similar to, and
-the products are added up and ranked inside the task. Only results leave it.
+are gathered in blocks of bounded size, each block is sent what it needs to know about its possible
+partners, and the products are added up and ranked inside the task. Only results leave it.
 
 Ratings must not be negative. A similarity is the cosine rounded to nine decimals and then to two,
 halves to even, so that it does not depend on the order of summation.
 """
 
 import itertools
-from collections.abc import Iterator
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket, uniform
-from tabulith.operators.batches import PairWork, apply_to_pairs, unchunk, work_units
+from tabulith.operators import cosines
+from tabulith.operators.batches import PairWork, apply_to_pairs, work_units
 from tabulith.operators.joins import broadcast_if_small, look_up
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.sources.workspace import checkpoint
 
+# An item with more raters than this is *popular*, and any other is *rare*.
+MAX_RATERS_OF_RARE_ITEM = 500
 MAX_ITEMS_PER_USER = 10_000
-USERS_PER_BLOCK = 1024
-CANDIDATES_PER_TASK = 8192
-USERS_PER_SKETCH_WINDOW = 512
-SKETCHES = 8
+PRODUCTS_PER_BLOCK = 5_000_000
+SKETCHES, USERS_PER_SKETCH_WINDOW = 8, 512
 
-# Up to this many users, comparing all who share an item is cheaper than first finding whom to skip.
-PRUNE_ABOVE_USERS = 100_000
+# A task compares this many users with as many candidates; fewer if it may return every pair.
+USERS_PER_BLOCK, USERS_PER_BLOCK_OF_PAIRS = 8192, 2048
 
+_MAX_LEVELS = 100
 _NEIGHBOUR_SCHEMA = "user bigint, neighbour bigint, similarity double"
 _PAIR_SCHEMA = "user_a bigint, user_b bigint, shared_items bigint, similarity double"
 _VECTOR = ["user", "items", "weights"]
 
-# A cosine can lie this far below the similarity that it is rounded to.
-_ROUNDING = 0.005 + 1e-8
-_RATERS_PER_LEVEL, _MAX_LEVELS = 256, 100
-_DENSE_SHARE, _MAX_DENSE_ITEMS = 0.1, 128
-_ENTRIES_PER_STRETCH = 2**18
 
+def nearest_neighbours(cells: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most similar others, exactly: ``(user, neighbour, similarity, place)``.
 
-def similar_pairs(cells: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
-    """Every pair of users with a similarity above 0, once: ``(user_a, user_b, shared_items, similarity)``.
-
-    The result itself grows with the square of an item's raters. Prefer ``nearest_neighbours``.
+    Ties go to the lower id. First every user is compared with all who share a rare item, which takes
+    linear time. The k-th best of those is a floor. What remains are pairs that share only popular
+    items, and they are compared only where those items alone could reach the floor.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
-    profiles, _ = _in_blocks(_profiles(cells), users_per_block)
-    candidates = _candidates(profiles.withColumn("floor", F.lit(0.0)), F.col("own_block") >= F.col("block"))
-    return _compare(profiles, candidates, _pairs_in_task, _PAIR_SCHEMA).unionByName(of_wide_users)
+    profiles = _profiles(cells)
+    contenders = _through_rare_items(profiles, k)
+    popular = profiles.where(F.col("popular") > 0).withColumns(
+        {name: F.slice(name, 1, F.col("popular")) for name in ("items", "weights", "reaches", "raters")}
+    )
+    if popular.isEmpty():
+        return _best(_with_similarity(contenders), of_wide_users, k)
 
+    best = checkpoint(_best(_with_similarity(_add_dot_product(contenders, popular)), of_wide_users, k))
+    floors = best.where(F.col("place") == k).select("user", (F.col("similarity") - cosines.ROUNDING).alias("floor"))
+    seekers = popular.join(floors, "user", "left").fillna({"floor": 0.0}).where(F.col("slack") > F.col("floor"))
+    seekers = _in_blocks(checkpoint(seekers), F.col("floor") / F.col("slack"), USERS_PER_BLOCK)
 
-def nearest_neighbours(
-    cells: DataFrame, k: int, users_per_block: int = USERS_PER_BLOCK, prune_above: int = PRUNE_ABOVE_USERS
-) -> DataFrame:
-    """Each user's ``k`` most similar others, exactly: ``(user, neighbour, similarity, place)``.
+    def nearest(queries: pa.Table, others: pa.Table) -> pa.Table:
+        return cosines.nearest(queries, others, k)
+
+    further = _compare(seekers, popular, _candidates(seekers, popular), USERS_PER_BLOCK, nearest, _NEIGHBOUR_SCHEMA)
+    # A pair that is met twice shares rare items too, and has its full similarity from the first time.
+    merged = further.unionByName(best.drop("place")).repartition("user").groupBy("user", "neighbour")
+    return _best(merged.agg(F.max("similarity").alias("similarity")), of_wide_users.limit(0), k)
+
+
+def approximate_neighbours(cells: DataFrame, k: int) -> DataFrame:
+    """Nearly the ``k`` most similar others of each user, with true similarities, always in linear time.
 
-    Ties go to the lower id. With many users, the approximate search runs first. Its k-th similarity
-    is a floor for the true one, and users who provably cannot reach that floor are never compared.
-    That removes nearly all pairs that share only popular items.
+    Each of several sketches picks one item per user, so that users with much in common tend to pick
+    the same. Users are sorted by their pick and compared within windows of a fixed size.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
-    profiles, users = _in_blocks(_profiles(cells), users_per_block)
-    if users > prune_above:
-        kth = _best(_sketched_neighbours(profiles, k), of_wide_users, k).where(F.col("place") == k)
-        floors = kth.select("user", (F.col("similarity") - _ROUNDING).alias("floor"))
-        profiles = checkpoint(profiles.join(floors, "user", "left").fillna({"floor": 0.0}))
-    else:
-        profiles = profiles.withColumn("floor", F.lit(0.0))
+    vectors = _profiles(cells).select(*_VECTOR)
 
-    def best_in_task(queries: pa.Table, others: pa.Table) -> pa.Table:
-        return _nearest_in_task(queries, others, k)
+    def pick(seed: int) -> Column:
+        # An exponential race: an item wins in proportion to its share of the user's squared length.
+        return F.max_by("items", F.col("weights") ** 2 / -F.log(uniform(["items"], seed)))
+
+    sketch = F.col("sketch")
+    picks = (
+        vectors.select("user", F.inline(F.arrays_zip("items", "weights")))
+        .groupBy("user")
+        .agg(F.array(*map(pick, range(SKETCHES + 1))).alias("picks"))
+        .withColumn("sketch", F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))))
+        .select("user", sketch, F.col("picks")[sketch].alias("pick"), F.col("picks")[sketch + 1].alias("next_pick"))
+    )
+    ordered, _ = number_rows(picks, ["sketch", "pick", "next_pick", "user"], "position")
+    windows = ordered.select("user", sketch, F.floor(F.col("position") / USERS_PER_SKETCH_WINDOW).alias("window"))
 
-    found = _compare(profiles, _candidates(profiles, F.lit(True)), best_in_task, _NEIGHBOUR_SCHEMA)
-    return _best(found, of_wide_users, k)
+    def nearest(members: pa.Table) -> pa.Table:
+        return cosines.nearest(members, members, k)
 
+    found = work_units(windows.join(vectors, "user"), "sketch", "window").applyInArrow(nearest, _NEIGHBOUR_SCHEMA)
+    return _best(found.repartition("user").distinct(), of_wide_users, k)
 
-def approximate_neighbours(cells: DataFrame, k: int) -> DataFrame:
-    """Nearly the ``k`` most similar others of each user, with true similarities, in linear time.
 
-    Each of several sketches picks one item per user, so that users with much in common tend to pick
-    the same. Users are sorted by their pick and compared within windows of a fixed size.
+def similar_pairs(cells: DataFrame) -> DataFrame:
+    """Every pair of users with a similarity above 0, once: ``(user_a, user_b, shared_items, similarity)``.
+
+    The result itself grows with the square of an item's raters. Prefer ``nearest_neighbours``.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
-    return _best(_sketched_neighbours(checkpoint(_profiles(cells)), k), of_wide_users, k)
+    users = _in_blocks(_profiles(cells), _first_rare_item(), USERS_PER_BLOCK_OF_PAIRS)
+    candidates = _candidates(users.withColumn("floor", F.lit(0.0)), users.withColumnRenamed("block", "own_block"))
+    later = candidates.where(F.col("own_block") >= F.col("block"))
+    pairs = _compare(users, users.drop("block"), later, USERS_PER_BLOCK_OF_PAIRS, cosines.pairs, _PAIR_SCHEMA)
+    return pairs.unionByName(of_wide_users)
+
+
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    """Replace ``cosine`` by the similarity, and keep the pairs where that is above 0."""
+    rounded = pairs.withColumn("similarity", F.rint(F.rint(F.col("cosine") * 1e9) / 1e7) / 100)
+    return rounded.where(F.col("similarity") > 0).drop("cosine")
 
 
 def _best(found: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
@@ -111,24 +137,24 @@ def _set_wide_users_aside(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     sized = checkpoint(look_up(cells, {"user": sizes.where(F.col("length") > 0)}, "inner"))
     weighted = sized.select("item", "user", "wide", (F.col("rating") / F.col("length")).alias("weight"))
     one, other = F.col("one.user"), F.col("other.user")
-    cosine = F.sum(F.col("one.weight") * F.col("other.weight"))
     pairs = (
         weighted.where("wide")
         .alias("one")
         .join(weighted.alias("other"), "item")
         .where(~F.col("other.wide") | (one < other))
         .groupBy(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"))
-        .agg(F.count("*").alias("shared_items"), (F.rint(F.rint(cosine * 1e9) / 1e7) / 100).alias("similarity"))
+        .agg(F.count("*").alias("shared_items"), F.sum(F.col("one.weight") * F.col("other.weight")).alias("cosine"))
     )
-    return sized.where("NOT wide").select(*cells.columns), checkpoint(pairs.where(F.col("similarity") > 0))
+    return sized.where("NOT wide").select(*cells.columns), _with_similarity(pairs)
 
 
 def _profiles(cells: DataFrame) -> DataFrame:
-    """One row per user who can be similar to anybody, with parallel arrays over their items.
+    """One checkpointed row per user who can be similar to anybody, with parallel arrays over their items.
 
-    ``items`` are numbered from the most popular, ``weights`` are the ratings scaled to length 1, and
-    ``reaches`` is the length of the weights up to each item. An item with a single rater counts
-    towards the length but is left out of the arrays, as it links nobody.
+    ``items`` are numbered from the one with most ``raters``, ``weights`` are the ratings scaled to
+    length 1, and ``reaches`` is the length of the weights up to each item. The first ``popular`` items
+    are popular, and ``slack`` is their length. An item with a single rater counts towards the length
+    but is left out of the arrays, as it links nobody.
     """
     raters = cells.groupBy("item").agg(F.count("*").alias("raters")).where(F.col("raters") > 1)
     shared_items, item_count = number_rows(raters, [F.desc("raters"), "item"], "item_no")
@@ -137,171 +163,106 @@ def _profiles(cells: DataFrame) -> DataFrame:
     squares = F.sum(F.col("rating") * F.col("rating"))
     length = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     so_far = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, 0)))
-    entries = (
+    is_popular = F.col("raters") > MAX_RATERS_OF_RARE_ITEM
+    arrays = {"items": "item_no", "weights": "weight", "reaches": "reach", "raters": "raters"}
+    return checkpoint(
         cells.join(broadcast_if_small(shared_items, item_count), "item", "left")
         .withColumns({"weight": F.try_divide("rating", length), "reach": F.try_divide(so_far, length)})
         .where(F.isnotnull("item_no") & F.isnotnull("weight"))
+        .groupBy("user")
+        .agg(
+            F.count_if(is_popular).cast("int").alias("popular"),
+            F.max(F.when(is_popular, F.col("reach")).otherwise(0.0)).alias("slack"),
+            F.sort_array(F.collect_list(F.struct(*arrays.values()))).alias("entries"),
+        )
+        .withColumns({name: F.col("entries")[part] for name, part in arrays.items()})
+        .drop("entries")
     )
 
-    def sketch(seed: int) -> Column:
-        # An exponential race: an item wins in proportion to its share of the user's squared length.
-        return F.max_by("item_no", F.col("weight") ** 2 / -F.log(uniform(["item_no"], seed)))
 
-    gathered = entries.groupBy("user").agg(
-        F.sort_array(F.collect_list(F.struct("item_no", "weight", "reach", "raters"))).alias("entries"),
-        F.array(*map(sketch, range(SKETCHES + 1))).alias("sketches"),
+def _first_rare_item() -> Column:
+    """Users who agree on this tend to share partners, so it pays to put them into one block."""
+    return F.get("items", F.col("popular"))
+
+
+def _through_rare_items(profiles: DataFrame, k: int) -> DataFrame:
+    """Of the pairs that share a rare item, those that may be nearest, with their ``cosine`` over rare items."""
+    rare = profiles.where(F.size("items") > F.col("popular")).select(
+        "user",
+        "slack",
+        _first_rare_item().alias("home"),
+        *[F.slice(name, F.col("popular") + 1, F.size(name)).alias(name) for name in ("items", "weights", "raters")],
     )
-    arrays = {"items": "item_no", "weights": "weight", "reaches": "reach", "raters": "raters"}
-    return gathered.select("user", "sketches", *[F.col("entries")[part].alias(name) for name, part in arrays.items()])
+    products = rare.select(F.explode("raters")).agg(F.sum("col")).first()[0] or 0
+    blocks = max(2 * profiles.sparkSession.sparkContext.defaultParallelism, products // PRODUCTS_PER_BLOCK)
+    queries = rare.select(random_bucket(["home"], blocks).alias("block"), *_VECTOR, "slack")
+
+    entries = queries.select("*", F.inline(F.arrays_zip("items", "weights")).alias("item", "weight"))
+    listings = (
+        entries.groupBy("item")
+        .agg(F.collect_list(F.struct("user", "weight", "slack")).alias("raters"))
+        .selectExpr("item", "raters.user AS users", "raters.weight AS weights", "raters.slack AS slacks")
+    )
+    needed = entries.select("block", "item").distinct().join(listings, "item")
 
+    def contenders(queries: pa.Table, listings: pa.Table) -> pa.Table:
+        return cosines.contenders(queries, listings, k)
 
-def _sketched_neighbours(profiles: DataFrame, k: int) -> DataFrame:
-    picks = profiles.select("user", "sketches", F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))).alias("sketch"))
-    picks = picks.select("user", "sketch", F.slice("sketches", F.col("sketch") + 1, 2).alias("pick"))
-    ordered, _ = number_rows(picks, ["sketch", F.col("pick")[0], F.col("pick")[1], "user"], "position")
-    windows = ordered.select("user", "sketch", F.floor(F.col("position") / USERS_PER_SKETCH_WINDOW).alias("window"))
+    return apply_to_pairs(queries, needed, ["block"], contenders, "user bigint, neighbour bigint, cosine double")
 
-    def best_in_window(members: pa.Table) -> pa.Table:
-        return _nearest_in_task(members, members, k)
 
-    members = work_units(windows.join(profiles.select(*_VECTOR), "user"), "sketch", "window")
-    return members.applyInArrow(best_in_window, _NEIGHBOUR_SCHEMA).repartition("user").distinct()
+def _add_dot_product(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to each pair's ``cosine`` the dot product of the two users' vectors, where both have one."""
+    weights = vectors.select("user", F.map_from_arrays("items", "weights"))
+    products = F.map_values(F.map_zip_with("own", "theirs", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
+    dot_product = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return (
+        pairs.join(weights.toDF("neighbour", "theirs"), "neighbour", "left")
+        .join(weights.toDF("user", "own"), "user", "left")
+        .select("user", "neighbour", (F.col("cosine") + F.coalesce(dot_product, F.lit(0.0))).alias("cosine"))
+    )
 
 
-def _in_blocks(profiles: DataFrame, users_per_block: int) -> tuple[DataFrame, int]:
-    """Put users with like sketches into one ``block``, so that they share most of their candidates."""
-    ordered, users = number_rows(checkpoint(profiles), [F.col("sketches")[0], "user"], "position")
-    size = min(users_per_block, 1 + users // profiles.sparkSession.sparkContext.defaultParallelism)
-    return ordered.withColumn("block", F.floor(F.col("position") / size)), users
+def _in_blocks(users: DataFrame, order: Column, max_size: int) -> DataFrame:
+    """Add each user's ``position`` in the order, and cut that into a ``block`` or more per core."""
+    ordered, count = number_rows(users, [order, "user"], "position")
+    size = min(max_size, 1 + count // users.sparkSession.sparkContext.defaultParallelism)
+    return ordered.withColumn("block", F.floor(F.col("position") / size))
 
 
-def _candidates(profiles: DataFrame, wanted: Column) -> DataFrame:
-    """The ``(block, user)`` pairs in which the user might reach the floor of somebody in the block.
+def _candidates(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``others`` with each ``block`` of seekers in which they might reach somebody's ``floor``.
 
     Take the least popular item that two users share. All that they share lies at or before it, so by
     Cauchy-Schwarz their cosine is at most the product of their reaches there. A block therefore asks
     each item only for the raters with enough reach. The raters of a popular item are filed in levels
     of reach, which splits that key and lets the join skip the levels that nobody asks for.
     """
-    levels = F.least(F.ceil(F.col("raters") / _RATERS_PER_LEVEL), F.lit(_MAX_LEVELS))
+    entries = F.inline(F.arrays_zip("items", "reaches", "raters")).alias("item", "reach", "crowd")
+    levels = F.least(F.ceil(F.col("crowd") / MAX_RATERS_OF_RARE_ITEM), F.lit(_MAX_LEVELS))
 
     def level(reach: str) -> Column:
         return F.least(F.floor(F.col(reach) * levels), levels - 1)
 
-    entries = profiles.select("user", "block", "floor", F.inline(F.arrays_zip("items", "reaches", "raters")))
     requests = (
-        entries.where(F.col("reaches") >= F.col("floor"))
-        .groupBy("block", "items", "raters")
-        .agg(F.min(F.try_divide("floor", "reaches")).alias("needed"))
-        .select("block", "items", "needed", F.explode(F.sequence(level("needed"), levels - 1)).alias("level"))
+        seekers.select("block", "floor", entries)
+        .where(F.col("reach") > F.col("floor"))
+        .groupBy("block", "item", "crowd")
+        .agg(F.min(F.col("floor") / F.col("reach")).alias("needed"))
+        .select("block", "item", "needed", F.explode(F.sequence(level("needed"), levels - 1)).alias("level"))
     )
-    offers = entries.withColumnRenamed("block", "own_block").withColumn("level", level("reaches"))
-    matched = offers.join(requests, ["items", "level"]).where((F.col("reaches") >= F.col("needed")) & wanted)
-    return matched.select("block", "user").distinct()
+    offers = others.select("*", entries).withColumn("level", level("reach"))
+    return offers.join(requests, ["item", "level"]).where(F.col("reach") >= F.col("needed"))
 
 
-def _compare(profiles: DataFrame, candidates: DataFrame, compare: PairWork, schema: str) -> DataFrame:
+def _compare(
+    seekers: DataFrame, others: DataFrame, candidates: DataFrame, part_size: int, compare: PairWork, schema: str
+) -> DataFrame:
     """Call ``compare`` with each block's vectors and each bounded part of its candidates' vectors."""
-    candidates = checkpoint(candidates)
-    parts = F.ceil(F.count("*") / CANDIDATES_PER_TASK).cast("int").alias("parts")
+    candidates = checkpoint(candidates.select("block", "user").distinct())
+    parts = F.ceil(F.count("*") / part_size).cast("int").alias("parts")
     blocks = broadcast_if_small(candidates.groupBy("block").agg(parts))
-    columns = ["block", "part", "position", *_VECTOR]
-    queries = profiles.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    others = (
-        candidates.join(blocks, "block")
-        .withColumn("part", random_bucket(["user"], F.col("parts")))
-        .join(profiles.drop("block"), "user")
-    )
-    return apply_to_pairs(queries.select(*columns), others.select(*columns), ["block", "part"], compare, schema)
-
-
-class _Entries(NamedTuple):
-    """The vectors of some users as parallel arrays."""
-
-    rows: np.ndarray
-    items: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: pa.Table, unweighted: bool) -> "_Entries":
-        lists = unchunk(vectors["items"])
-        items = lists.flatten().to_numpy()
-        weights = np.ones(len(items)) if unweighted else unchunk(vectors["weights"]).flatten().to_numpy()
-        return cls(pc.list_parent_indices(lists).to_numpy(), items, weights)
-
-    def take(self, selection: np.ndarray | slice) -> "_Entries":
-        return _Entries(*(part[selection] for part in self))
-
-    def split(self, users: int, popular: np.ndarray) -> tuple[np.ndarray, "_Entries"]:
-        """The weights of the sorted ``popular`` items as a dense matrix, and all other entries."""
-        is_popular = np.isin(self.items, popular)
-        dense, chosen = np.zeros((users, len(popular))), self.take(is_popular)
-        dense[chosen.rows, np.searchsorted(popular, chosen.items)] = chosen.weights
-        return dense, self.take(~is_popular)
-
-
-def _dot_products(queries: pa.Table, others: pa.Table, unweighted: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-    """The matrix of queries by others in cache-sized stretches, each with the number of its first row.
-
-    Items that very many of the others have go through a dense product, and the rest through an index.
-    """
-    left, right = _Entries.of(queries, unweighted), _Entries.of(others, unweighted)
-    right = right.take(np.isin(right.items, left.items))
-    items, holders = np.unique(right.items, return_counts=True)
-    popular = items[holders > len(others) * _DENSE_SHARE][:_MAX_DENSE_ITEMS]
-    (left_dense, left), (right_dense, right) = left.split(len(queries), popular), right.split(len(others), popular)
-    right_dense, right = right_dense.T.copy(), right.take(np.argsort(right.items, kind="stable"))
-    first = np.searchsorted(right.items, left.items)
-    partners = np.searchsorted(right.items, left.items, side="right") - first
-
-    work = np.cumsum(np.bincount(left.rows, partners, len(queries)) + len(others)) // _ENTRIES_PER_STRETCH
-    for start, stop in itertools.pairwise([0, *(np.flatnonzero(np.diff(work)) + 1), len(queries)]):
-        span = slice(*np.searchsorted(left.rows, [start, stop]))
-        own, counts = left.take(span), partners[span]
-        partner = np.arange(counts.sum()) + np.repeat(first[span] - (np.cumsum(counts) - counts), counts)
-        positions = np.repeat((own.rows - start) * len(others), counts) + right.rows[partner]
-        products = np.dot(left_dense[start:stop], right_dense)
-        np.add.at(products.reshape(-1), positions, np.repeat(own.weights, counts) * right.weights[partner])
-        yield start, products
-
-
-def _rounded(cosines: np.ndarray) -> np.ndarray:
-    return np.rint(np.rint(cosines * 1e9) / 1e7) / 100
-
-
-def _nearest_in_task(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
-    others = others.sort_by("user")
-    own_columns = pc.index_in(queries["user"], value_set=others["user"]).fill_null(-1).to_numpy()
-    segments = np.arange(0, len(others), 1 + len(others) // (4 * k))
-    found = []
-    for start, cosines in _dot_products(queries, others):
-        own = own_columns[start : start + len(cosines)]
-        cosines[own >= 0, own[own >= 0]] = 0
-        # The k-th largest of a row's segment maxima is a cheap lower bound for its k-th largest entry.
-        bounds = np.sort(np.maximum.reduceat(cosines, segments, axis=1))[:, -k:].min(axis=1, keepdims=True)
-        rows, columns = np.divmod(np.flatnonzero(cosines > np.maximum(_rounded(bounds) - _ROUNDING, 0)), len(others))
-        values = _rounded(cosines[rows, columns])
-        order = np.lexsort((-values, rows))
-        best = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (values[order] > 0)]
-        found.append((rows[best] + start, columns[best], values[best]))
-    rows, columns, values = map(np.concatenate, zip(*found))
-    users, neighbours = queries["user"].take(rows), others["user"].take(columns)
-    return pa.table({"user": users, "neighbour": neighbours, "similarity": values})
-
-
-def _pairs_in_task(queries: pa.Table, others: pa.Table) -> pa.Table:
-    users, partners = queries["user"].to_numpy(), others["user"].to_numpy()
-    earlier, later = queries["position"].to_numpy(), others["position"].to_numpy()
-    found = []
-    for (start, cosines), (_, shared) in zip(_dot_products(queries, others), _dot_products(queries, others, True)):
-        is_first = earlier[start : start + len(cosines), None] < later
-        rows, columns = np.divmod(np.flatnonzero((cosines > 0) & is_first), len(others))
-        one, other, values = users[rows + start], partners[columns], _rounded(cosines[rows, columns])
-        pairs = {
-            "user_a": np.minimum(one, other),
-            "user_b": np.maximum(one, other),
-            "shared_items": shared[rows, columns].astype(np.int64),
-            "similarity": values,
-        }
-        found.append(pa.table(pairs).filter(values > 0))
-    return pa.concat_tables(found)
+    queries = seekers.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = candidates.join(blocks, "block").withColumn("part", random_bucket(["user"], F.col("parts")))
+    sides = (side.drop("reaches", "raters") for side in (queries, dealt.join(others, "user")))
+    return apply_to_pairs(*sides, ["block", "part"], compare, schema)

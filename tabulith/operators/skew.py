@@ -7,30 +7,24 @@ from pyspark.sql import functions as F
 
 # A key is hot if it has this many rows, or this share of all rows.
 HOT_ROWS, HOT_SHARE = 5_000_000, 0.02
+MAX_HOT_KEYS = 1000
 
 _PROBED_SHARE = 0.002
 _MIN_EVIDENCE = 5
 
-# Keys are hashed into this many slots, which bounds the answer however many keys are hot.
-_SLOTS = 2**16
 
+def hottest_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of up to ``MAX_HOT_KEYS`` hot keys, estimated from a probe of the key columns.
 
-def _slot(key: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(f'`{name}`' for name in key)}), {_SLOTS})"
-
-
-def hot_slots(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hash slots of the hot keys, estimated from a probe of the key columns.
-
-    Use the answer only to choose between exact methods: it may miss a borderline key, and an
-    ordinary key may share a slot with a hot one.
+    Use the answer only to choose between exact methods, as it may miss a borderline key.
     """
-    sizes = rows.select(*key).sample(_PROBED_SHARE, seed=0).groupBy(*key).count()
-    limit = sizes.agg(F.least(F.lit(HOT_ROWS * _PROBED_SHARE), HOT_SHARE * F.sum("count"))).scalar()
-    hot = sizes.where(F.col("count") >= F.greatest(limit, F.lit(_MIN_EVIDENCE)))
-    return hot.agg(F.collect_set(F.expr(_slot(key)))).first()[0]
+    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(_PROBED_SHARE, seed=0)
+    counted = probe.rollup("hash").count().where(F.col("count") >= _MIN_EVIDENCE)
+    sizes = dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    limit = min(HOT_ROWS * _PROBED_SHARE, HOT_SHARE * sizes.pop(None, 0))
+    return [key_hash for key_hash, size in sizes.items() if size >= limit]
 
 
-def in_slots(key: Sequence[str], slots: Sequence[int]) -> Column:
-    """True for rows whose key lies in one of the slots. The key must have the types that were probed."""
-    return F.expr(f"{_slot(key)} IN ({', '.join(map(str, slots))})") if slots else F.lit(False)
+def is_among(key: Sequence[str], hashes: Sequence[int]) -> Column:
+    """True for rows with one of the ``hottest_keys``. The key must have the types that were probed."""
+    return F.xxhash64(*key).isin(hashes) if hashes else F.lit(False)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabulith.operators.batches import unchunk
 from tabulith.operators.joins import attach
 from tabulith.operators.ordering import top_per_group
+from tabulith.sources.workspace import checkpoint
 
 MAX_BROADCAST_WORDS = 1_000_000
 
@@ -31,7 +32,7 @@ def replace_words(
     replacements = replacements.select("word", F.col("replacement").cast("string"))
     table = replacements.limit(max_broadcast_words + 1).toArrow()
     if table.num_rows > max_broadcast_words:
-        return _replace_by_join(rows, key, column, replacements)
+        return _replace_by_join(checkpoint(rows), key, column, replacements)
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("array<string>")

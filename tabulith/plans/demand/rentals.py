@@ -16,6 +16,7 @@ from tabulith.sources.folders import path_exists
 from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.tables import read_table
 
+# The labels of the season and weather codes.
 SEASONS = {1: "Winter", 2: "Spring", 3: "Summer", 4: "Autumn"}
 WEATHER = {1: "Fair", 2: "Misty", 3: "Rainy", 4: "Stormy"}
 

@@ -28,12 +28,16 @@ MAX_TEXT_LENGTH = 100
 
 @dataclass(frozen=True)
 class Export:
-    """A declared table. ``parents`` maps each foreign key to the table that it points into."""
+    """A declared table. ``parents`` maps each foreign key to the table that it points into.
+
+    Files are ``splittable`` over several tasks only if no field holds a line break.
+    """
 
     name: str
     schema: str
     primary_key: str | None = None
     parents: Mapping[str, "Export"] = field(default_factory=dict)
+    splittable: bool = False
 
     @property
     def depth(self) -> int:
@@ -89,7 +93,8 @@ def load_export(export: Export, input_dir: str, store: Store) -> DataFrame:
 
     A field of the wrong type or a broken primary key fails the load and leaves both tables as they were.
     """
-    rows = read_csv(store.spark, f"{input_dir}/{export.name}.csv", export.schema, nullValue=NULL_TOKEN)
+    path = f"{input_dir}/{export.name}.csv"
+    rows = read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN, multiLine=not export.splittable)
     checked = checkpoint(_with_reason(rows, export, store))
     if export.primary_key is not None:
         require_primary_key(checked, export.primary_key, export.name)

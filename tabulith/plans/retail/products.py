@@ -10,6 +10,7 @@ from tabulith.operators.ordering import rank_few
 from tabulith.operators.reshape import stack
 from tabulith.sources.tables import read_table, read_tables
 
+# The price limits of the product lists, and the categories that are no longer sold.
 CHEAP_BELOW = 920
 MID_RANGE = (915, 925)
 DISCONTINUED_TYPES = ("PROMO", "ECONOMY")

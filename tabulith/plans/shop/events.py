@@ -46,9 +46,12 @@ def usable_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason")).select("ts", "customer_no", "aisle")
 
 
-def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The checked lines of every semicolon-separated CSV file in a folder, with their ``file_name``."""
-    lines = spark.read.schema(EVENT_FILE_SCHEMA).options(**EVENT_FILE_OPTIONS).csv(folder)
+def read_event_files(spark: SparkSession, folder: str, **csv_options) -> DataFrame:
+    """The checked lines of every semicolon-separated CSV file in a folder, with their ``file_name``.
+
+    Pass ``multiLine=False`` if no field holds a line break, so that Spark can split very large files.
+    """
+    lines = spark.read.schema(EVENT_FILE_SCHEMA).options(**EVENT_FILE_OPTIONS | csv_options).csv(folder)
     return check_event_lines(lines.withColumn("file_name", F.col("_metadata.file_name")))
 
 
@@ -65,12 +68,12 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_events(read_event_files(spark, data_dir))
 
 
-def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str, **csv_options) -> DataFrame:
     """Load a folder of daily event files as one typed table with visit keys and time parts.
 
     Publishes ``shop_events``, and ``rejected_events`` with the file and reason of each other line.
     """
-    checked = read_event_files(spark, input_dir)
+    checked = read_event_files(spark, input_dir, **csv_options)
     typed = visit_events(usable_events(checked)).withColumns(
         {"hour_of_day": F.hour("ts"), "minute_of_hour": F.minute("ts"), "weekday_name": weekday_name("ts")}
     )

@@ -40,8 +40,9 @@ def first_sightings(posts: DataFrame) -> DataFrame:
     """One row of a stream for each ``clean_text``, from the first batch that holds it.
 
     A text must be recognised however late it returns, so there is no watermark; the state holds
-    a 32-byte digest per stored text. Spark does not thin out a stream before it shuffles for
-    deduplication, so the copies of a viral text are first dropped inside each task.
+    a 32-byte digest per stored text, which the recommended RocksDB store keeps on disk. Spark does not
+    thin out a stream before it shuffles for deduplication, so the copies of a viral text are first
+    dropped inside each task.
     """
     return (
         posts.mapInArrow(_drop_nearby_copies, posts.schema)

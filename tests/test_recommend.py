@@ -62,12 +62,11 @@ def test_neighbour_predictions_match_their_sql_and_come_best_first(spark, data_d
     assert order == sorted(order)
 
 
-def test_pruning_and_small_tasks_leave_neighbours_exact(spark, crowded_dir, monkeypatch):
-    monkeypatch.setattr(similarity, "CANDIDATES_PER_TASK", 100)
-    monkeypatch.setattr(similarity, "USERS_PER_SKETCH_WINDOW", 30)
-    cells = ratings.rating_cells(read_table(spark, crowded_dir, "ratings"))
-    found = similarity.nearest_neighbours(cells, 5, users_per_block=3, prune_above=0)
-    assert_rows(found.select("user", "place", "neighbour", "similarity"), run_sql(sql("nearest_users"), crowded_dir)[1])
+@pytest.mark.parametrize("max_raters", [1, 30, 200], ids=["all popular", "many popular", "one popular"])
+def test_pruning_and_small_tasks_leave_neighbours_exact(spark, crowded_dir, monkeypatch, max_raters):
+    monkeypatch.setattr(similarity, "MAX_RATERS_OF_RARE_ITEM", max_raters)
+    monkeypatch.setattr(similarity, "USERS_PER_BLOCK", 25)
+    assert_query_matches_its_sql(spark, neighbours.nearest_users, crowded_dir)
 
 
 def test_users_with_very_many_titles_are_compared_exactly_too(spark, data_dir, monkeypatch):
