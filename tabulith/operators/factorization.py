@@ -41,8 +41,8 @@ def factorize(
     """Fit the observed cells by alternating least squares.
 
     Returns ``(user, cells, mean, factors)`` and ``(item, cells, mean, factors)``. ALS keeps all of an
-    entity's ratings in one block. So a very busy user or item is split at random into
-    stand-ins, which learn nearly the same factors and are averaged afterwards.
+    entity's ratings in one block. So a very busy user or item is split at random into stand-ins,
+    which learn nearly the same factors and are averaged afterwards.
     """
     spark = cells.sparkSession
 

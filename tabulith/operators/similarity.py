@@ -42,7 +42,8 @@ def nearest_neighbours(cells: DataFrame, k: int) -> DataFrame:
 
     Ties go to the lower id. First every user is compared with all who share a rare item, which takes
     linear time. The k-th best of those is a floor. What remains are pairs that share only popular
-    items, and they are compared only where those items alone could reach the floor.
+    items, and they are compared only where those items alone could reach the floor. No partner is
+    ever left out for any other reason.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
     profiles = _profiles(cells)

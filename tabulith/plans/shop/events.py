@@ -4,7 +4,7 @@ A *visit* is one customer on one calendar date. Customer numbers are tags that a
 on other days, so the date is part of the key.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.times import parse_timestamp, weekday_name
@@ -22,37 +22,39 @@ EVENT_FILE_SCHEMA = "ts string, customer_no bigint, aisle string, bad_line strin
 EVENT_FILE_OPTIONS = {
     **CSV_DIALECT,
     "sep": ";",
+    # An empty field is null anyway. A token that text never holds keeps a quoted empty aisle apart from it.
+    "nullValue": "\ufffe",
     "pathGlobFilter": "*.csv",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "bad_line",
 }
 
 
-def check_event_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines of event files, batch or stream, and give each unusable one a ``reason``."""
-    typed = lines.withColumns({"ts_text": F.col("ts"), "ts": parse_timestamp("ts")})
-    rules = {
-        "unreadable_line": F.isnotnull("bad_line"),
-        "missing_time": F.isnull("ts_text"),
-        "unreadable_time": F.isnull("ts"),
-        "missing_customer": F.isnull("customer_no"),
-        "missing_aisle": F.isnull("aisle") | (F.col("aisle") == ""),
-    }
-    return typed.withColumn("reason", first_broken(rules))
+def readable_events(lines: DataFrame) -> DataFrame:
+    """The events on the lines that fit the schema, batch or stream. An unreadable time becomes null."""
+    return lines.where(F.isnull("bad_line")).select(parse_timestamp("ts").alias("ts"), "customer_no", "aisle")
 
 
-def usable_events(checked: DataFrame) -> DataFrame:
-    """The events of the lines that ``check_event_lines`` accepted."""
-    return checked.where(F.isnull("reason")).select("ts", "customer_no", "aisle")
+def _line_defect() -> Column:
+    """Why a line cannot be loaded as a complete event, or null if it can."""
+    return first_broken(
+        {
+            "unreadable_line": F.isnotnull("bad_line"),
+            "missing_time": F.isnull("ts"),
+            "unreadable_time": F.isnull(parse_timestamp("ts")),
+            "missing_customer": F.isnull("customer_no"),
+            "missing_aisle": F.isnull("aisle") | (F.col("aisle") == ""),
+        }
+    )
 
 
 def read_event_files(spark: SparkSession, folder: str, **csv_options) -> DataFrame:
-    """The checked lines of every semicolon-separated CSV file in a folder, with their ``file_name``.
+    """The lines of every semicolon-separated CSV file in a folder, with their ``file_name``.
 
     Pass ``multiLine=False`` if no field holds a line break, so that Spark can split very large files.
     """
     lines = spark.read.schema(EVENT_FILE_SCHEMA).options(**EVENT_FILE_OPTIONS | csv_options).csv(folder)
-    return check_event_lines(lines.withColumn("file_name", F.col("_metadata.file_name")))
+    return lines.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def visit_events(events: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ``shop_events.parquet`` or, without one, the events of its daily CSV files."""
     if path_exists(spark, f"{data_dir}/shop_events.parquet"):
         return read_table(spark, data_dir, "shop_events")
-    return usable_events(read_event_files(spark, data_dir))
+    return readable_events(read_event_files(spark, data_dir))
 
 
 def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str, **csv_options) -> DataFrame:
@@ -73,11 +75,9 @@ def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str, **csv
 
     Publishes ``shop_events``, and ``rejected_events`` with the file and reason of each other line.
     """
-    checked = read_event_files(spark, input_dir, **csv_options)
-    typed = visit_events(usable_events(checked)).withColumns(
+    checked = read_event_files(spark, input_dir, **csv_options).withColumn("reason", _line_defect())
+    typed = visit_events(readable_events(checked.where(F.isnull("reason")))).withColumns(
         {"hour_of_day": F.hour("ts"), "minute_of_hour": F.minute("ts"), "weekday_name": weekday_name("ts")}
     )
-    rejected = checked.where(F.isnotnull("reason")).select(
-        "file_name", "ts_text", "customer_no", "aisle", "bad_line", "reason"
-    )
+    rejected = checked.where(F.isnotnull("reason"))
     return Store(spark, output_dir).replace_all({"shop_events": typed, "rejected_events": rejected})["shop_events"]

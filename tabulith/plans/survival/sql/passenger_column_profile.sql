@@ -1,6 +1,8 @@
 WITH cells AS (
     SELECT column_name, cell.type_name,
-           CASE WHEN NOT (cell.type_name = 'DOUBLE' AND cell.text LIKE '%nan') THEN cell.text END AS text
+           CASE WHEN cell.type_name <> 'DOUBLE' THEN cell.text
+                WHEN cell.text = '-0.0' THEN '0.0'
+                WHEN cell.text NOT LIKE '%nan' THEN cell.text END AS text
     FROM (SELECT {type_name: typeof(COLUMNS(*)), text: CAST(COLUMNS(*) AS VARCHAR)} FROM passengers)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 )

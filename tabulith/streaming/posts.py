@@ -36,20 +36,21 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(pc.index_in(pc.unique(texts), value_set=texts))
 
 
-def first_sightings(posts: DataFrame) -> DataFrame:
+def first_sightings(posts: DataFrame, forget_after: str | None = None) -> DataFrame:
     """One row of a stream for each ``clean_text``, from the first batch that holds it.
 
-    A text must be recognised however late it returns, so there is no watermark; the state holds
-    a 32-byte digest per stored text, which the recommended RocksDB store keeps on disk. Spark does not
-    thin out a stream before it shuffles for deduplication, so the copies of a viral text are first
-    dropped inside each task.
+    By default a text is recognised however late it returns. The state then holds a 32-byte digest
+    per stored text, which the recommended RocksDB store keeps on disk. ``forget_after``, such as
+    ``"30 days"``, bounds the state instead: older texts count as new, and posts later than that are lost.
+
+    Spark does not thin out a stream before it shuffles for deduplication, so the copies of a viral
+    text are first dropped inside each task.
     """
-    return (
-        posts.mapInArrow(_drop_nearby_copies, posts.schema)
-        .withColumn("digest", F.unhex(F.sha2("clean_text", 256)))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
+    keyed = posts.mapInArrow(_drop_nearby_copies, posts.schema).withColumn("digest", F.unhex(F.sha2("clean_text", 256)))
+    if forget_after is None:
+        return keyed.dropDuplicates(["digest"]).select(*posts.columns)
+    timed = keyed.withColumn("posted", F.col("created_at").cast("timestamp")).withWatermark("posted", forget_after)
+    return timed.dropDuplicatesWithinWatermark(["digest"]).select(*posts.columns)
 
 
 def start_post_ingest(
@@ -70,10 +71,11 @@ def start_post_dedup(
     output_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each cleaned text to ``distinct_posts`` once, across all batches and restarts."""
-    matches = _arriving_matches(spark, input_dir, files_per_batch)
-    return _append(first_sightings(matches.select(*COLLECTION_COLUMNS)), output_dir, DISTINCT_POSTS, interval)
+    matches = _arriving_matches(spark, input_dir, files_per_batch).select(*COLLECTION_COLUMNS)
+    return _append(first_sightings(matches, forget_after), output_dir, DISTINCT_POSTS, interval)
 
 
 def run_post_ingest(

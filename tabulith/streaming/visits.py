@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulith.plans.shop.events import EVENT_FILE_OPTIONS, EVENT_FILE_SCHEMA, check_event_lines, usable_events
+from tabulith.plans.shop.events import EVENT_FILE_OPTIONS, EVENT_FILE_SCHEMA, readable_events
 from tabulith.plans.shop.journeys import merge_visits, single_event_visits
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import checkpoint
@@ -40,7 +40,7 @@ def start_visit_updates(
     """Follow a folder of semicolon-separated event files, and keep ``visits`` up to date."""
     store = Store(spark, output_dir)
     reader = arriving_files(spark, EVENT_FILE_SCHEMA, files_per_batch).options(**EVENT_FILE_OPTIONS)
-    events = usable_events(check_event_lines(reader.csv(input_dir)))
+    events = readable_events(reader.csv(input_dir))
     writer = events.writeStream.foreachBatch(lambda batch, _: upsert_visits(store, batch))
     return resumable(writer, output_dir, VISITS, interval).start()
 
@@ -51,6 +51,6 @@ def run_visit_updates(
     """Bring ``visits`` up to date with the event files that have arrived since the last run."""
     start_visit_updates(spark, input_dir, output_dir, files_per_batch).awaitTermination()
     store = Store(spark, output_dir)
-    no_events = usable_events(check_event_lines(spark.createDataFrame([], EVENT_FILE_SCHEMA)))
+    no_events = readable_events(spark.createDataFrame([], EVENT_FILE_SCHEMA))
     no_visits = merge_visits(single_event_visits(no_events))
     return store.read(VISITS).select(*no_visits.columns) if store.has(VISITS) else no_visits

@@ -1,0 +1 @@
+"""Tests of the library. ``TEST_DATA_DIR`` names the folder of the sample tables."""

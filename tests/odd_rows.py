@@ -80,6 +80,7 @@ ODD_ROWS = {
             (datetime(2024, 3, 11), -1, "spices"),
             (datetime(2024, 3, 11), None, "drinks"),
             (datetime(2024, 3, 11), -2, None),
+            (datetime(2024, 3, 12), -2, ""),
             (None, -2, "fruit"),
         ]
     ],
@@ -101,6 +102,7 @@ ODD_ROWS = {
     "passengers": [
         _PASSENGER | {"passenger_id": -1, "survived": 1, "age": nan, "fare": inf, "sex": "Male", "embarked": ""},
         _PASSENGER | {"passenger_id": -2, "survived": 0, "age": 10.9, "fare": 30.99, "sex": "female"},
+        _PASSENGER | {"passenger_id": -4, "survived": 0, "fare": -0.0},
         _PASSENGER | {"passenger_id": -3, "survived": 2, "age": 1e300, "fare": -0.5, "passenger_name": 'A, "B"'},
     ],
     "rentals": [

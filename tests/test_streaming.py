@@ -1,5 +1,7 @@
 """Streams give what the batch jobs give, over several batches, restarts and a replayed batch."""
 
+import json
+import os
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from tabulith.plans import expected_sql
 from tabulith.sources.files import write_csv, write_json
 from tabulith.sources.tables import read_table
 from tabulith.streaming import posts, visits
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 MATCHING_POSTS = expected_sql("tabulith.plans.posts", "matching_posts")
 
@@ -49,6 +51,17 @@ def test_dedup_remembers_texts_across_a_restart(spark, data_dir, tmp_path, store
     assert sorted(row[0] for row in snapshots[1]) == sorted({row[0] for row in matching})
 
 
+def test_dedup_with_bounded_memory_admits_a_long_forgotten_text(spark, tmp_path, store):
+    for post_id, (day, text) in enumerate([(1, "a"), (1, "a"), (20, "b"), (20, "b"), (21, "a")]):
+        # A post made up for the test.
+        post = {"post_id": post_id, "created_at": f"2024-03-{day:02}T12:00:00", "lang": "en"}
+        arrival = tmp_path / f"{post_id}.json"
+        arrival.write_text(json.dumps(post | {"full_text": f"climate change {text}"}))
+        os.utime(arrival, (1000 + post_id, 1000 + post_id))
+    posts.start_post_dedup(spark, str(tmp_path), store.root, files_per_batch=1, forget_after="1 day").awaitTermination()
+    assert_rows(spark.read.parquet(f"{store.root}/{posts.DISTINCT_POSTS}").select("post_id"), [(0,), (2,), (4,)])
+
+
 def test_late_events_correct_their_visits(spark, data_dir, tmp_path, store):
     arrivals = f"{tmp_path}/*"
     (tmp_path / "nothing_yet").mkdir()
