@@ -17,8 +17,8 @@ def _public_functions() -> Iterator[tuple[str, list[str], Callable]]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 if function.__module__ == found.name and not name.startswith("_"):
-                    parameters = inspect.signature(function).parameters.values()
-                    yield name, [each.name for each in parameters if each.default is each.empty], function
+                    arguments = inspect.getfullargspec(function)
+                    yield name, arguments.args[: len(arguments.args) - len(arguments.defaults or ())], function
 
 
 def jobs() -> dict[str, Callable]:

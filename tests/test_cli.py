@@ -8,7 +8,7 @@ from tabulith import cli
 def test_every_job_and_query_is_listed_with_a_description(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
-    assert {"refresh", "post_dedup", "nearest_users", "daily_tone"} <= set(listed)
+    assert {"refresh", "event_ingest", "post_dedup", "nearest_users", "daily_tone"} <= set(listed)
     assert not any(name.startswith(("read_", "start_")) for name in listed)
 
 

@@ -63,6 +63,7 @@ def test_transitions_from_a_folder_of_files(spark, event_folder, store):
             ("fruit", "checkout", 1, 0.5),
             ("dairy", "checkout", 2, 1.0),
             ("checkout", "checkout", 2, 1.0),
+            ("", "checkout", 1, 1.0),
         ],
     )
 
