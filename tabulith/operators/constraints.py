@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulith.operators.joins import broadcast_if_small
+from tabulith.session import run_concurrently
+
 
 class ConstraintError(ValueError):
     """A table breaks a rule that cannot be mended by setting single rows aside."""
@@ -42,12 +45,6 @@ def first_broken(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
 
 
-def flag_orphans(child: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's non-null ``column`` is missing from the unique ``parent_keys``."""
-    joined = child.join(parent_keys.toDF("_parent"), F.col(column) == F.col("_parent"), "left")
-    return joined.withColumn(flag, F.isnotnull(column) & F.isnull("_parent")).drop("_parent")
-
-
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every value of the key."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
@@ -59,6 +56,23 @@ def orphaned_keys(child: DataFrame, column: str, parent_keys: DataFrame) -> Data
     return counted.join(parent_keys.toDF(column), column, "left_anti")
 
 
+def flag_orphans(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``unknown_<column>`` for each foreign key: whether its non-null value is missing from the parent's keys.
+
+    Only distinct keys are compared with the parents. The rows then meet just the orphaned keys, which
+    are usually few enough to broadcast, so the rows are not shuffled. They are read once per key.
+    """
+
+    def orphans_of(column: str) -> DataFrame:
+        orphans = orphaned_keys(child, column, parent_keys[column])
+        return broadcast_if_small(orphans.select(column, F.lit(True).alias(f"unknown_{column}")))
+
+    flagged = child
+    for column, orphans in zip(parent_keys, run_concurrently(child.sparkSession, orphans_of, parent_keys)):
+        flagged = flagged.join(orphans, column, "left").fillna({f"unknown_{column}": False})
+    return flagged
+
+
 def require_primary_key(rows: DataFrame, key: str, table: str) -> None:
     """Raise ``ConstraintError`` if the key is null or repeated anywhere."""
     offender = key_counts(rows, [key]).where(F.isnull(key) | (F.col("row_count") > 1)).first()

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.functions.draws import random_bucket
 from tabulith.operators.skew import hottest_keys, is_among
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
@@ -47,8 +48,8 @@ def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: Literal["in
     """Join facts to large tables with unique keys, spreading the facts of hot keys over many tasks.
 
     ``lookups`` maps a column of ``facts`` to the table whose first column it points at; that table's
-    other columns are added. Facts of a hot key are salted by the partition that they come from, and
-    only the lookup rows of hot keys are repeated for each salt. Adaptive execution evens out the rest.
+    other columns are added. Facts of a hot key are salted by their values and their partition, which
+    spreads even exact copies. Only the lookup rows of hot keys are repeated for each salt.
     """
     probes = run_concurrently(facts.sparkSession, lambda column: hottest_keys(facts, [column]), lookups)
     for (column, lookup), hottest in zip(lookups.items(), probes):
@@ -57,7 +58,7 @@ def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: Literal["in
         if hottest:
             salts = F.when(is_among([column], hottest), HOT_KEY_SALTS).otherwise(1)
             salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+            facts = facts.withColumn("_salt", random_bucket([*facts.columns, F.spark_partition_id()], salts))
             facts = facts.join(salted, [column, "_salt"], how).drop("_salt")
         else:
             facts = facts.join(lookup, column, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName, as_column
 from tabulith.functions.draws import random_bucket
-from tabulith.operators.joins import attach
+from tabulith.operators.joins import attach, broadcast_if_small
 from tabulith.sources.workspace import checkpoint
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
@@ -73,7 +73,9 @@ def running_totals(
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of every group from 1, however large the group is."""
-    return running_totals(rows, by, order, {name: F.lit(1)}).drop(f"{name}_total")
+    numbered, _ = number_rows(rows, [*by, *order], name)
+    firsts = broadcast_if_small(numbered.groupBy(*by).agg(F.min(name).alias("_first")))
+    return attach(numbered, firsts, by).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def top_per_group(

@@ -20,7 +20,7 @@ from tabulith.sources.files import read_csv
 from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_tables
-from tabulith.sources.workspace import checkpoint
+from tabulith.sources.workspace import stage
 
 NULL_TOKEN = "NULL"
 MAX_TEXT_LENGTH = 100
@@ -66,12 +66,9 @@ def _text_columns(rows: DataFrame) -> list[str]:
 def _with_reason(rows: DataFrame, export: Export, store: Store) -> DataFrame:
     """Add the ``reason`` for rejecting each row, judging foreign keys by the loaded parents."""
     rules = {"too_long": too_long(dict.fromkeys(_text_columns(rows), MAX_TEXT_LENGTH))}
-    flagged = rows
-    for column, parent in export.parents.items():
-        rule = f"unknown_{column}"
-        flagged = flag_orphans(flagged, column, store.read(parent.name).select(parent.primary_key), rule)
-        rules[rule] = F.col(rule)
-    return flagged.select(*rows.columns, first_broken(rules).alias("reason"))
+    rules |= {f"unknown_{column}": F.col(f"unknown_{column}") for column in export.parents}
+    loaded = {column: store.read(parent.name).select(parent.primary_key) for column, parent in export.parents.items()}
+    return flag_orphans(rows, loaded).select(*rows.columns, first_broken(rules).alias("reason"))
 
 
 def _account_for(checked: DataFrame, name: str) -> DataFrame:
@@ -94,10 +91,10 @@ def load_export(export: Export, input_dir: str, store: Store) -> DataFrame:
     A field of the wrong type or a broken primary key fails the load and leaves both tables as they were.
     """
     path = f"{input_dir}/{export.name}.csv"
-    rows = read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN, multiLine=not export.splittable)
-    checked = checkpoint(_with_reason(rows, export, store))
+    rows = stage(read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN, multiLine=not export.splittable))
     if export.primary_key is not None:
-        require_primary_key(checked, export.primary_key, export.name)
+        require_primary_key(rows, export.primary_key, export.name)
+    checked = _with_reason(rows, export, store)
     store.replace_all(
         {
             export.name: checked.where(F.isnull("reason")).drop("reason"),

@@ -44,6 +44,11 @@ def test_running_totals_carry_over_slices(rows):
     assert_rows(ordering.running_totals(rows, ["team"], ["step"], {"sum": F.col("amount")}), expected)
 
 
+def test_rows_are_numbered_within_their_group(rows):
+    expected = [(*row, place) for team in TEAMS for place, row in enumerate(team, start=1)]
+    assert_rows(ordering.number_within(rows, ["team"], ["step"], "place"), expected)
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_rows_per_group(rows, k):
     expected = [(*row, place) for team in TEAMS for place, row in enumerate(team[::-1][:k], start=1)]
