@@ -70,7 +70,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     if arguments.command == "run":
-        job, options = jobs()[arguments.job], {"run_id": arguments.run_id} if arguments.run_id else {}
+        job = jobs()[arguments.job]
+        options = {"run_id": arguments.run_id} if arguments.run_id else {}
         if options and "run_id" not in inspect.signature(job).parameters:
             parser.error(f"the job {arguments.job} takes no --run-id")
         spark = build_session(arguments.job, arguments.master)

@@ -37,7 +37,8 @@ def log1p_or_zero(value: ColumnOrName) -> Column:
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """The quotient of two non-negative whole numbers, rounded half up with no intermediate error."""
-    top, bottom = numerator.cast("decimal(35,0)"), denominator.cast("decimal(35,0)")
+    top = numerator.cast("decimal(35,0)")
+    bottom = denominator.cast("decimal(35,0)")
     return F.when(bottom > 0, F.call_function("div", 2 * top + bottom, 2 * bottom))
 
 

@@ -16,7 +16,8 @@ from tabulith.operators.batches import flat_values, unchunk
 # A cosine can lie this far below the similarity that it is rounded to.
 ROUNDING = 0.005 + 1e-8
 
-_DENSE_SHARE, _MAX_DENSE_ITEMS = 0.02, 64
+_DENSE_SHARE = 0.02
+_MAX_DENSE_ITEMS = 64
 _PRODUCTS_PER_STRETCH = 2**17
 
 
@@ -39,7 +40,8 @@ class _Entries(NamedTuple):
     def split(self, users: int, common: np.ndarray) -> tuple[np.ndarray, "_Entries"]:
         """The weights of the sorted ``common`` items as a dense matrix, and all other entries."""
         is_common = np.isin(self.items, common)
-        dense, chosen = np.zeros((users, len(common))), self.take(is_common)
+        dense = np.zeros((users, len(common)))
+        chosen = self.take(is_common)
         dense[chosen.rows, np.searchsorted(common, chosen.items)] = chosen.weights
         return dense, self.take(~is_common)
 
@@ -67,10 +69,12 @@ def _products(left: _Entries, right: _Entries, users: int, cost_per_user: int) -
 
 def _dot_products(queries: pa.Table, others: pa.Table, unweighted: bool = False) -> Iterator[tuple[slice, np.ndarray]]:
     """The matrix of queries by others, stretch by stretch. Items that many have go through a dense product."""
-    left, right = _Entries.of(queries, unweighted), _Entries.of(others, unweighted)
+    left = _Entries.of(queries, unweighted)
+    right = _Entries.of(others, unweighted)
     items, holders = np.unique(right.items, return_counts=True)
     common = items[holders > len(others) * _DENSE_SHARE][:_MAX_DENSE_ITEMS]
-    (left_dense, left), (right_dense, right) = left.split(len(queries), common), right.split(len(others), common)
+    left_dense, left = left.split(len(queries), common)
+    right_dense, right = right.split(len(others), common)
     for stretch, rows, columns, products in _products(left, right, len(queries), len(others) // 4):
         matrix = np.dot(left_dense[stretch], right_dense.T)
         np.add.at(matrix.reshape(-1), rows * len(others) + columns, products)
@@ -94,18 +98,23 @@ def nearest(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
         best = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (values[order] > 0)]
         found.append((rows[best] + stretch.start, columns[best], values[best] / 100))
     rows, columns, values = map(np.concatenate, zip(*found))
-    users, neighbours = queries["user"].take(rows), others["user"].take(columns)
+    users = queries["user"].take(rows)
+    neighbours = others["user"].take(columns)
     return pa.table({"user": users, "neighbour": neighbours, "similarity": values})
 
 
 def pairs(queries: pa.Table, others: pa.Table) -> pa.Table:
     """The similar pairs whose query has the lower ``position``: ``(user_a, user_b, shared_items, similarity)``."""
-    users, partners = queries["user"].to_numpy(), others["user"].to_numpy()
-    earlier, later = queries["position"].to_numpy(), others["position"].to_numpy()
+    users = queries["user"].to_numpy()
+    partners = others["user"].to_numpy()
+    earlier = queries["position"].to_numpy()
+    later = others["position"].to_numpy()
     found = []
     for (stretch, cosines), (_, shared) in zip(_dot_products(queries, others), _dot_products(queries, others, True)):
         rows, columns = np.divmod(np.flatnonzero((cosines > 0) & (earlier[stretch, None] < later)), len(others))
-        one, other, values = users[stretch][rows], partners[columns], _hundredths(cosines[rows, columns])
+        one = users[stretch][rows]
+        other = partners[columns]
+        values = _hundredths(cosines[rows, columns])
         result = {
             "user_a": np.minimum(one, other),
             "user_b": np.maximum(one, other),
@@ -125,12 +134,14 @@ def contenders(queries: pa.Table, listings: pa.Table, k: int) -> pa.Table:
     ids, first, column_of = np.unique(flat_values(listings["users"]), return_index=True, return_inverse=True)
     items = np.repeat(listings["item"].to_numpy(), pc.list_value_length(listings["users"]).to_numpy())
     listed = _Entries(column_of, items, flat_values(listings["weights"]))
-    users, own_slacks = queries["user"].to_numpy(), queries["slack"].to_numpy()
+    users = queries["user"].to_numpy()
+    own_slacks = queries["slack"].to_numpy()
     slacks = flat_values(listings["slacks"])[first]
     found = []
     for stretch, rows, columns, products in _products(_Entries.of(queries), listed, len(queries), 100):
         positions, position_of = np.unique(rows * len(ids) + columns, return_inverse=True)
-        (rows, columns), cosines = np.divmod(positions, len(ids)), np.bincount(position_of, products)
+        rows, columns = np.divmod(positions, len(ids))
+        cosines = np.bincount(position_of, products)
         is_other = users[stretch][rows] != ids[columns]
         # Counting each row's similarities by value gives its k-th best without a sort.
         tally = np.bincount(rows * 101 + _hundredths(cosines), is_other, len(users[stretch]) * 101).reshape(-1, 101)

@@ -148,7 +148,8 @@ def recommend(
     )
 
     searching, best = users.select("user", "factors"), None
-    shelves, shelf_count = range(1), -(-item_count // items_per_shelf)
+    shelves = range(1)
+    shelf_count = -(-item_count // items_per_shelf)
     while True:
         found = _search_shelves(searching, shelved, seen_slots, shelves, k)
         found = found if best is None else found.unionByName(best.drop("place"))
@@ -190,7 +191,8 @@ def _search_shelves(users: DataFrame, shelved: DataFrame, seen_slots: DataFrame,
 def _best_unseen(visitors: pa.Table, stock: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(visitors) == 0 or len(stock) == 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    user_factors, item_factors = to_matrix(visitors["factors"]), to_matrix(stock["factors"]).T.copy()
+    user_factors = to_matrix(visitors["factors"])
+    item_factors = to_matrix(stock["factors"]).T.copy()
     seen = unchunk(visitors["seen"])
     seen_rows = pc.list_parent_indices(seen).to_numpy()
     seen_columns = pc.index_in(seen.flatten(), value_set=stock["slot"]).to_numpy()

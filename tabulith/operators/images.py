@@ -38,7 +38,8 @@ def _resample(images: np.ndarray, side: int) -> np.ndarray:
     length = images.shape[-1]
     source = np.clip((np.arange(side) + 0.5) * length / side - 0.5, 0, length - 1)
     before = source.astype(int)
-    after, fraction = np.minimum(before + 1, length - 1), source - before
+    after = np.minimum(before + 1, length - 1)
+    fraction = source - before
     return images[..., before] * (1 - fraction) + images[..., after] * fraction
 
 

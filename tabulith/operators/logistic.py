@@ -102,7 +102,8 @@ def _class_sums(examples: DataFrame, solutions: np.ndarray) -> tuple[np.ndarray,
         for batch in batches:
             for label in (0, 1):
                 chosen = batch["y"].to_numpy() == label
-                x, weights = to_matrix(batch["x"])[chosen], to_matrix(batch["weights"])[chosen].T
+                x = to_matrix(batch["x"])[chosen]
+                weights = to_matrix(batch["weights"])[chosen].T
                 margins = solutions @ x.T
                 chances = np.exp(-np.logaddexp(0, -margins))
                 sums[:, label] += np.column_stack(
@@ -116,5 +117,6 @@ def _class_sums(examples: DataFrame, solutions: np.ndarray) -> tuple[np.ndarray,
         return sums
 
     sums = sum_over_partitions(examples, summarise, (tasks, 2, 2 + width + width * width))
-    gradient, hessian = sums[..., 2 : 2 + width], sums[..., 2 + width :]
+    gradient = sums[..., 2 : 2 + width]
+    hessian = sums[..., 2 + width :]
     return sums[..., 0], sums[..., 1], gradient, hessian.reshape(tasks, 2, width, width)

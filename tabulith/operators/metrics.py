@@ -59,7 +59,9 @@ def surprise(probability: Column) -> Column:
 def binary_metrics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``cases``, ``positives``, ``accuracy``, ``error``, ``precision`` and ``recall`` per group of 0/1 rows."""
     weight = _weight(rows)
-    right, positive, flagged = F.col("actual") == F.col("predicted"), F.col("actual") == 1, F.col("predicted") == 1
+    right = F.col("actual") == F.col("predicted")
+    positive = F.col("actual") == 1
+    flagged = F.col("predicted") == 1
 
     def total(condition: Column) -> Column:
         return F.sum(_amount_if(condition, weight))
@@ -86,13 +88,15 @@ def classification_report(confusion: DataFrame, classes: Sequence[str | int] = (
     occur, and a column ``predicted_<class>`` that splits each row's support. A division by zero gives 0.
     """
     if classes:
-        unseen, schema = [(name, name, 0) for name in classes], confusion.schema.toNullable().toDDL()
+        unseen = [(name, name, 0) for name in classes]
+        schema = confusion.schema.toNullable().toDDL()
         confusion = confusion.union(literal_table(confusion.sparkSession, unseen, schema))
     cases, is_actual = F.col("cases"), F.col("is_actual")
     sides = fan_out(
         {"class_name": F.col(side).cast("string"), "is_actual": side == "actual"} for side in ("actual", "predicted")
     )
-    support, claimed = F.sum(_amount_if(is_actual, cases)), F.sum(_amount_if(~is_actual, cases))
+    support = F.sum(_amount_if(is_actual, cases))
+    claimed = F.sum(_amount_if(~is_actual, cases))
 
     def predicted_as(value: Column | str | int) -> Column:
         return F.sum(_amount_if(is_actual & (F.col("predicted") == value), cases))

@@ -165,7 +165,8 @@ def _local_training(start: DenseNetwork, training: Training, pass_no: int):
         momentum, magnitude = np.zeros((2, parameters.size), np.float32)
         seen = steps = 0
         for batch in batches:
-            inputs, labels = to_matrix(batch["tensor"]).astype(np.float32), batch["label"].to_numpy()
+            inputs = to_matrix(batch["tensor"]).astype(np.float32)
+            labels = batch["label"].to_numpy()
             seen += len(labels)
             order = np.concatenate([random.permutation(len(labels)) for _ in range(training.epochs_per_pass)])
             for chosen in np.array_split(order, max(1, len(order) // training.batch_size)):

@@ -26,10 +26,12 @@ from tabulith.sources.workspace import checkpoint
 MAX_RATERS_OF_RARE_ITEM = 500
 MAX_ITEMS_PER_USER = 10_000
 PRODUCTS_PER_BLOCK = 5_000_000
-SKETCHES, USERS_PER_SKETCH_WINDOW = 8, 512
+SKETCHES = 8
+USERS_PER_SKETCH_WINDOW = 512
 
 # A task compares this many users with as many candidates; fewer if it may return every pair.
-USERS_PER_BLOCK, USERS_PER_BLOCK_OF_PAIRS = 8192, 2048
+USERS_PER_BLOCK = 8192
+USERS_PER_BLOCK_OF_PAIRS = 2048
 
 _MAX_LEVELS = 100
 _NEIGHBOUR_SCHEMA = "user bigint, neighbour bigint, similarity double"

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it has this many rows, or this share of all rows.
-HOT_ROWS, HOT_SHARE = 5_000_000, 0.02
+HOT_ROWS = 5_000_000
+HOT_SHARE = 0.02
 MAX_HOT_KEYS = 1000
 
 _PROBED_SHARE = 0.002

@@ -51,7 +51,10 @@ def describe(
 
     A row counts ``copies`` times. The table is read once, and a column without values keeps its row.
     """
-    keys, value, frequency, n = [*by, "column_name"], F.col("value"), F.col("frequency"), F.max("rank_total")
+    keys = [*by, "column_name"]
+    value = F.col("value")
+    frequency = F.col("frequency")
+    n = F.max("rank_total")
     counts = (
         measurements(rows.withColumn("copies", F.lit(copies)), columns, [*by, "copies"])
         .groupBy(*keys, "value")
@@ -114,7 +117,9 @@ def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     inside it; ``outliers`` counts the rows beyond.
     """
     counts = checkpoint(value_counts(rows, by))
-    value, q1, q3 = F.col("value").cast("double"), F.col("q1"), F.col("q3")
+    value = F.col("value").cast("double")
+    q1 = F.col("q1")
+    q3 = F.col("q3")
     inside = value.between(q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1))
     return (
         attach(counts, broadcast_if_small(exact_quantiles(counts, by, QUARTILES)), by)

@@ -16,9 +16,13 @@ from tabulith.sources.tables import spread
 from tabulith.sources.workspace import checkpoint, scratch_path
 
 SEED = 42
-RIDGE_ALPHA, LASSO_ALPHA = 0.1, 0.01
+RIDGE_ALPHA = 0.1
+LASSO_ALPHA = 0.01
 NOISE_DEVIATION = 0.5
-FOREST_TREES, FOREST_DEPTH, TREE_DEPTH, MIN_LEAF_ROWS = 100, 10, 12, 5
+FOREST_TREES = 100
+FOREST_DEPTH = 10
+TREE_DEPTH = 12
+MIN_LEAF_ROWS = 5
 
 HOUR_COLUMNS = ["station_id", "ts", TARGET]
 MODELS = ["linear", "polynomial", "ridge", "lasso", "tree", "forest"]

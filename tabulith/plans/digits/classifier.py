@@ -17,12 +17,14 @@ VALIDATION_SHARE = 0.3
 LAYER_SIZES = (SIDE * SIDE, 64, len(DIGIT_NAMES))
 
 # A task needs some hundreds of images to learn from, and should not be left with a large share of them.
-MIN_IMAGES_PER_TASK, MAX_IMAGES_PER_TASK = 500, 200_000
+MIN_IMAGES_PER_TASK = 500
+MAX_IMAGES_PER_TASK = 200_000
 
 
 def train_classifier(images: DataFrame) -> DenseNetwork:
     """Fit the network on labelled images."""
-    count, cores = images.count(), images.sparkSession.sparkContext.defaultParallelism
+    count = images.count()
+    cores = images.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, count // MIN_IMAGES_PER_TASK), count // MAX_IMAGES_PER_TASK)
     dealt = images.repartition(tasks, "image_id").sortWithinPartitions(uniform(["image_id"], SEED))
     examples = to_tensors(dealt, SIDE).select(F.col("tensor").cast("array<float>"), F.col("digit").alias("label"))

@@ -41,7 +41,8 @@ def split_by_first_rating(ratings: DataFrame, year: int) -> tuple[DataFrame, Dat
 
 def run_recommendations(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit and save the model, and publish ten unrated titles for every user as ``recommendations``."""
-    store, cells = Store(spark, output_dir), rating_cells(read_table(spark, input_dir, "ratings"))
+    store = Store(spark, output_dir)
+    cells = rating_cells(read_table(spark, input_dir, "ratings"))
     return store.replace("recommendations", _best_titles(*fit_and_save(store, cells), cells))
 
 
@@ -52,7 +53,8 @@ def run_new_user_recommendations(
 
     Without ``new_ratings``, the new users are those in the input who began to rate in 2023 or later.
     """
-    store, ratings = Store(spark, output_dir), read_table(spark, input_dir, "ratings")
+    store = Store(spark, output_dir)
+    ratings = read_table(spark, input_dir, "ratings")
     if new_ratings is None:
         known, new = split_by_first_rating(ratings, FIRST_YEAR_OF_NEW_USERS)
     else:
@@ -63,7 +65,8 @@ def run_new_user_recommendations(
 
 def run_newcomer_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish ``new_user_recommendations`` for the input's users from the model in the output folder."""
-    store, cells = Store(spark, output_dir), rating_cells(read_table(spark, input_dir, "ratings"))
+    store = Store(spark, output_dir)
+    cells = rating_cells(read_table(spark, input_dir, "ratings"))
     return store.replace("new_user_recommendations", recommend_to_new_users(store, cells))
 
 

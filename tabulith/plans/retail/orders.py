@@ -43,7 +43,8 @@ def line_totals(
 
 def early_shipments(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """Unreturned lines shipped before they were ordered, with the gap in calendar years and days."""
-    ordered_on, shipped_on = F.col("o_orderdate").cast("date"), F.col("l_shipdate").cast("date")
+    ordered_on = F.col("o_orderdate").cast("date")
+    shipped_on = F.col("l_shipdate").cast("date")
     kept = lineitem.where(F.col("l_returnflag") != RETURNED).select("l_orderkey", "l_linenumber", "l_shipdate")
     return (
         look_up(kept, {"l_orderkey": orders.select("o_orderkey", "o_orderdate")}, "inner")

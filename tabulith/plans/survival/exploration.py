@@ -12,7 +12,8 @@ from tabulith.sources.tables import read_table
 
 CATEGORIES = ("pclass", "sex", "sibsp", "parch", "embarked")
 AGE_BANDS = 20
-SURVIVOR_BINS, VICTIM_BINS = 18, 40
+SURVIVOR_BINS = 18
+VICTIM_BINS = 40
 
 
 def _outcome_counts() -> list[Column]:

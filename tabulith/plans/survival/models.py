@@ -31,7 +31,9 @@ from tabulith.sources.workspace import checkpoint, scratch_path
 
 SEED = 42
 TEST_SHARE = 0.25
-FOREST_TREES, FOREST_DEPTH, TREE_DEPTH = 50, 6, 8
+FOREST_TREES = 50
+FOREST_DEPTH = 6
+TREE_DEPTH = 8
 
 # A forest resamples rows. Each case is spread over this many rows so that a tree gets part of it.
 BOOTSTRAP_PARTS = 16

@@ -58,9 +58,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(trim_white_space("value").alias("line"))
 
 
-def write_lines(rows: DataFrame, path: str) -> None:
+def write_lines(rows: DataFrame, path: str, **options) -> None:
     """Write a table of one text column into a new folder, one value per line."""
-    rows.write.text(path)
+    rows.write.options(**options).text(path)
 
 
 def read_binary_files(spark: SparkSession, path: str, extension: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulith.session import run_concurrently
 from tabulith.sources.folders import list_folders, path_exists
 
+# Some clusters turn the marker off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 _VERSION = re.compile(r"version=(?P<number>\d+)-(?P<kind>full|append|patch)(?:-(?P<tag>[\w.-]+))?")
 
 
@@ -52,7 +55,7 @@ class Store:
     def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         folder = self._next_folder(name, "full", tag)
-        rows.write.parquet(folder)
+        rows.write.options(**_MARK_SUCCESS).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace_all(self, tables: Mapping[str, DataFrame], tag: str | None = None) -> dict[str, DataFrame]:
@@ -63,16 +66,16 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return the added rows as stored."""
         folder = self._next_folder(name, "append")
-        rows.write.parquet(folder)
+        rows.write.options(**_MARK_SUCCESS).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` touch, in a table that is only written this way."""
-        rows.write.partitionBy(column).parquet(self._next_folder(name, "patch"))
+        rows.write.options(**_MARK_SUCCESS).partitionBy(column).parquet(self._next_folder(name, "patch"))
 
-    def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
-        """Publish rows in another file format with ``write(rows, folder)``; ``folders`` finds them again."""
-        write(rows, self._next_folder(name, "full"))
+    def export(self, name: str, rows: DataFrame, write: Callable[..., None]) -> None:
+        """Publish rows in another file format with a writer of ``files``; ``folders`` finds them again."""
+        write(rows, self._next_folder(name, "full"), **_MARK_SUCCESS)
 
     def _versions(self, name: str) -> list[re.Match]:
         matches = map(_VERSION.fullmatch, list_folders(self.spark, f"{self.root}/{name}"))

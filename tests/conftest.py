@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any result that wrongly depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
