@@ -53,8 +53,9 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would merge small but slow ones into one task.
     """
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def work_units(rows: DataFrame, *keys: str) -> GroupedData:

@@ -136,7 +136,8 @@ def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def mean_intervals(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``n``, ``mean`` and ``margin``, the half width of the normal 95% interval."""
-    margin = NORMAL_95_PERCENT * F.stddev_samp(value) / F.sqrt(F.count("*"))
+    varies = (F.min(value) < F.max(value)).cast("int")  # Rounding can leave equal values a tiny deviation.
+    margin = NORMAL_95_PERCENT * varies * F.stddev_samp(value) / F.sqrt(F.count("*"))
     return (
         rows.where(is_finite(value))
         .groupBy(*by)
@@ -203,9 +204,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             return F.when(~F.isnan(name), F.col(name) + 0.0)  # Adding zero folds -0.0 into 0.0.
         return F.col(name)
 
-    cells = rows.select(
-        F.posexplode(F.array(*[present(name, kind).cast("string") for name, kind in rows.dtypes]))
-    )
+    cells = rows.select(F.posexplode(F.array(*[present(name, kind).cast("string") for name, kind in rows.dtypes])))
     filled = F.isnotnull("col")
     counted = (
         cells.groupBy("pos", "col")

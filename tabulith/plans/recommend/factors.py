@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tabulith.operators.factorization import Factorization, factorize, fold_in, recommend
 from tabulith.operators.reshape import stack
-from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells
+from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, read_ratings
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table
 from tabulith.sources.workspace import checkpoint, scratch_path
 
 RECOMMENDATIONS = 10
@@ -42,7 +41,7 @@ def split_by_first_rating(ratings: DataFrame, year: int) -> tuple[DataFrame, Dat
 def run_recommendations(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit and save the model, and publish ten unrated titles for every user as ``recommendations``."""
     store = Store(spark, output_dir)
-    cells = rating_cells(read_table(spark, input_dir, "ratings"))
+    cells = rating_cells(read_ratings(spark, input_dir))
     return store.replace("recommendations", _best_titles(*fit_and_save(store, cells), cells))
 
 
@@ -54,7 +53,7 @@ def run_new_user_recommendations(
     Without ``new_ratings``, the new users are those in the input who began to rate in 2023 or later.
     """
     store = Store(spark, output_dir)
-    ratings = read_table(spark, input_dir, "ratings")
+    ratings = read_ratings(spark, input_dir)
     if new_ratings is None:
         known, new = split_by_first_rating(ratings, FIRST_YEAR_OF_NEW_USERS)
     else:
@@ -66,13 +65,13 @@ def run_new_user_recommendations(
 def run_newcomer_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish ``new_user_recommendations`` for the input's users from the model in the output folder."""
     store = Store(spark, output_dir)
-    cells = rating_cells(read_table(spark, input_dir, "ratings"))
+    cells = rating_cells(read_ratings(spark, input_dir))
     return store.replace("new_user_recommendations", recommend_to_new_users(store, cells))
 
 
 def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five non-negative factors for each user and each title."""
-    cells = rating_cells(read_table(spark, data_dir, "ratings"))
+    cells = rating_cells(read_ratings(spark, data_dir))
     users, titles = fit_and_save(Store(spark, scratch_path(spark)), cells)
     return stack(
         table.select(F.lit(side).alias("side"), F.col(key).cast("string").alias("entity"), "cells", "factors")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.similarity import approximate_neighbours, nearest_neighbours, similar_pairs
-from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells
+from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, read_ratings
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table
 from tabulith.sources.workspace import checkpoint, scratch_path
 
 NEIGHBOURS = 5
@@ -28,7 +27,7 @@ def predict_from_neighbours(cells: DataFrame, neighbours: DataFrame) -> DataFram
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_cells(read_table(spark, data_dir, "ratings"))
+    return rating_cells(read_ratings(spark, data_dir))
 
 
 def run_neighbour_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

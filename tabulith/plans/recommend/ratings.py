@@ -8,13 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.joins import broadcast_if_small
+from tabulith.sources.files import read_csv
+from tabulith.sources.folders import path_exists
 from tabulith.sources.tables import read_table
 from tabulith.sources.workspace import checkpoint
 
+UNTITLED_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+MOVIES_SCHEMA = "movie_id bigint, title string"
+
 # The names that the operators' ``user``, ``item`` and ``neighbour`` have here.
 FILM_NAMES = {"user": "user_id", "item": "title", "neighbour": "neighbour_id", "shared_items": "shared_titles"}
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``ratings``. If there is a ``movies.csv``, ``ratings.csv`` has no titles and gets them from it."""
+    if not path_exists(spark, f"{data_dir}/movies.csv"):
+        return read_table(spark, data_dir, "ratings")
+    untitled = read_csv(spark, f"{data_dir}/ratings.csv", UNTITLED_RATINGS_SCHEMA, multiLine=False)
+    movies = read_csv(spark, f"{data_dir}/movies.csv", MOVIES_SCHEMA)
+    return untitled.join(broadcast_if_small(movies), "movie_id", "left")
+
+
 def _on_scale() -> Column:
     return F.col("rating").between(0, 5)
 
@@ -41,4 +55,4 @@ def filled_ratings(ratings: DataFrame) -> DataFrame:
 
 def rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating matrix, with gaps filled by title means."""
-    return filled_ratings(read_table(spark, data_dir, "ratings"))
+    return filled_ratings(read_ratings(spark, data_dir))

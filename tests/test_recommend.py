@@ -55,6 +55,15 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_query_matches_its_sql(spark, query, data_dir)
 
 
+def test_a_worked_case_from_separate_rating_and_movie_files(spark, tmp_path):
+    given = [(1, 1, 4), (1, 2, 3), (2, 1, 4), (2, 3, 3), (3, 2, 3), (3, 3, 4), (4, 4, 5), (4, 99, 1)]
+    lines = [f"{user},{movie},{rating},2020-01-01 00:00:00\n" for user, movie, rating in given]
+    (tmp_path / "ratings.csv").write_text("".join(["user_id,movie_id,rating,rated_at\n", *lines]))
+    (tmp_path / "movies.csv").write_text('movie_id,title\n1,A\n2,B\n3,"C, ""The"""\n4,D\n')
+    expected = [(1, 'C, "The"', 3.36, 2), (2, "B", 3.0, 2), (3, "A", 4.0, 2)]
+    assert_rows(neighbours.neighbour_predictions(spark, str(tmp_path)), expected)
+
+
 def test_neighbour_predictions_match_their_sql_and_come_best_first(spark, data_dir):
     predictions = neighbours.neighbour_predictions(spark, data_dir)
     assert_matches_sql(predictions, sql("neighbour_predictions"), data_dir)
