@@ -48,11 +48,18 @@ def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert scratch_path(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def session_without_shared_folder(master: str) -> SimpleNamespace:
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    assert Path(shared_folder(session_without_shared_folder("local[2]"))).is_dir()
 
 
 def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark, store):
