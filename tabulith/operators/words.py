@@ -13,6 +13,7 @@ from tabulith.operators.joins import attach
 from tabulith.operators.ordering import top_per_group
 from tabulith.sources.workspace import checkpoint
 
+MAX_INLINE_WORDS = 2000
 MAX_BROADCAST_WORDS = 1_000_000
 
 
@@ -61,8 +62,16 @@ def _replace_by_join(rows: DataFrame, key: Sequence[str], column: str, replaceme
     return attach(rows, rewritten, key).withColumn(column, words).drop("_words")
 
 
-def remove_words(rows: DataFrame, key: Sequence[str], column: str, unwanted: DataFrame) -> DataFrame:
-    """Drop from the array ``column`` every word that ``unwanted`` lists in its column ``word``."""
+def remove_words(
+    rows: DataFrame, key: Sequence[str], column: str, unwanted: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
+) -> DataFrame:
+    """Drop from the array ``column`` every word that ``unwanted`` lists in its column ``word``.
+
+    A list of up to ``max_inline_words`` becomes part of the plan, which keeps the text out of Python.
+    """
+    words = [row.word for row in unwanted.select("word").take(max_inline_words + 1)]
+    if len(words) <= max_inline_words:
+        return rows.withColumn(column, F.filter(column, lambda word: ~word.isin(words)))
     return replace_words(rows, key, column, unwanted.withColumn("replacement", F.lit(None)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulith.operators.documents import number_in_reading_order, reflow
 from tabulith.operators.tfidf import sparse_vectors
-from tabulith.operators.words import replace_words
+from tabulith.operators.words import remove_words, replace_words
 from tests.comparing import assert_rows
 
 
@@ -20,6 +20,13 @@ def test_words_are_replaced_alike_by_broadcast_and_by_join(table, max_broadcast_
     assert_rows(replaced, [(1, ["run", "far", "run"]), (2, []), (3, [])])
 
 
+@pytest.mark.parametrize("max_inline_words", [100, 1])
+def test_words_are_removed_alike_by_short_and_long_lists(table, max_inline_words):
+    rows = table([(1, ["a", "far", "the", "far"]), (2, ["a"])], "id int, words array<string>")
+    unwanted = table([("a",), ("the",)], "word string")
+    assert_rows(remove_words(rows, ["id"], "words", unwanted, max_inline_words), [(1, ["far", "far"]), (2, [])])
+
+
 def test_an_empty_word_list_changes_nothing(table):
     rows = table([(1, ["a"])], "id int, words array<string>")
     assert_rows(replace_words(rows, ["id"], "words", table([], "word string, replacement string")), [(1, ["a"])])
