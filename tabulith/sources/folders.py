@@ -21,3 +21,9 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     entries = file_system.listStatus(location)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, for libraries that do not know Spark's default one."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
