@@ -85,8 +85,9 @@ def _content(words: list[str], padding: bytes = b"?") -> bytes:
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
+    """At a negative level literals are not entropy-coded, whose noise would drown a short notice's saving."""
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=raw, write_dict_id=False, write_content_size=False)
+    return zstandard.ZstdCompressor(level=-1, dict_data=raw, write_dict_id=False, write_content_size=False)
 
 
 class _Template:
