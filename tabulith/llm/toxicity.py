@@ -45,7 +45,7 @@ def fit_toxicity_model(
     max_training_rows: int = MAX_TRAINING_ROWS,
     terms_per_category: int = TERMS_PER_CATEGORY,
     folds: int = 3,
-    penalty: float = 0.05,
+    penalty: float = 0.01,
 ) -> ToxicityModel:
     """Fit a chain over ``categories``, the 0/1 columns of ``labels``, which join documents on ``doc_id``.
 
@@ -146,7 +146,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame, n_categories: int, per_category: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely commoner in a category than outside it, and by how much in each.
+    """The terms that are most surely commoner or rarer in a category than outside it, and by how much in each.
 
     That log ratio of counts becomes the prior spread of the term's weight (Wang and Manning, 2012).
     """
@@ -160,10 +160,10 @@ def _telling_terms(sample: DataFrame, n_categories: int, per_category: int) -> t
     for outside, inside in zip(range(n_categories), range(n_categories, 2 * n_categories)):
         share = totals[inside] / (totals[inside] + totals[outside])
         holders = F.col(names[inside]) + F.col(names[outside]) + 1
-        surprise = (F.col(names[inside]) - 1 - holders * share) / F.sqrt(holders * share * (1 - share))
+        surprise = (F.abs(F.col(names[inside]) - holders * share) - 1) / F.sqrt(holders * share * (1 - share))
         best = counts.where(surprise > 3).orderBy(surprise.desc(), "term").limit(per_category)
         picked |= {term: row for term, *row in best.collect()}
     terms = sorted(picked)
     outside, inside = np.split(np.array([picked[term] for term in terms]).reshape(-1, len(names)).T, 2)
     odds = (totals[n_categories:] / totals[:n_categories])[:, None]
-    return np.array(terms, np.int64), np.maximum(np.log((inside + odds) / (outside + 1) / odds), 0)
+    return np.array(terms, np.int64), np.abs(np.log((inside + odds) / (outside + 1) / odds))
