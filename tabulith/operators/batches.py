@@ -1,6 +1,6 @@
 """Handing Arrow batches to NumPy inside tasks, and adding up what the tasks compute."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
 
 
+def at_least(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of so many rows, or of what is left, to share a cost that each table has once."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def top_columns(scores: np.ndarray, k: int, excluded: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and score of each row's ``k`` best entries; the leftmost wins a tie.
 

@@ -14,6 +14,8 @@ from tabulith.sources.workspace import checkpoint
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_SALTS = 4096
 
+How = Literal["inner", "left"]
+
 
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
     """Compute a table of narrow rows once, and mark it for broadcast if it is counted to be small.
@@ -44,22 +46,43 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     return rows.join(renamed, same_group, "left").select(*rows.columns, *added)
 
 
-def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: Literal["inner", "left"]) -> DataFrame:
+def join_balanced(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: How = "inner", row_count: int | None = None
+) -> DataFrame:
+    """Join facts to narrow rows: by broadcast if those are counted to be few, or else with hot keys salted.
+
+    A caller who has already computed and counted the ``lookup`` passes its ``row_count``.
+    """
+    if row_count is None:
+        lookup = checkpoint(lookup)
+        row_count = lookup.count()
+    if row_count <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(key), how)
+    return _salted_join(facts, lookup, key, hottest_keys(facts, key), how)
+
+
+def look_up(facts: DataFrame, lookups: Mapping[str, DataFrame], how: How) -> DataFrame:
     """Join facts to large tables with unique keys, spreading the facts of hot keys over many tasks.
 
     ``lookups`` maps a column of ``facts`` to the table whose first column it points at; that table's
-    other columns are added. Facts of a hot key are salted by their values and their partition, which
-    spreads even exact copies. Only the lookup rows of hot keys are repeated for each salt.
+    other columns are added.
     """
     probes = run_concurrently(facts.sparkSession, lambda column: hottest_keys(facts, [column]), lookups)
     for (column, lookup), hottest in zip(lookups.items(), probes):
         key, *details = lookup.columns
         lookup = lookup.select(F.col(key).try_cast(facts.schema[column].dataType).alias(column), *details)
-        if hottest:
-            salts = F.when(is_among([column], hottest), HOT_KEY_SALTS).otherwise(1)
-            salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            facts = facts.withColumn("_salt", random_bucket([*facts.columns, F.spark_partition_id()], salts))
-            facts = facts.join(salted, [column, "_salt"], how).drop("_salt")
-        else:
-            facts = facts.join(lookup, column, how)
+        facts = _salted_join(facts, lookup, [column], hottest, how)
     return facts
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], hottest: list[int], how: How) -> DataFrame:
+    """Facts of a hot key are salted by their values and their partition, which spreads even exact copies.
+
+    Only the lookup rows of hot keys are repeated for each salt.
+    """
+    if not hottest:
+        return facts.join(lookup, list(key), how)
+    salts = F.when(is_among(key, hottest), HOT_KEY_SALTS).otherwise(1)
+    salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    facts = facts.withColumn("_salt", random_bucket([*facts.columns, F.spark_partition_id()], salts))
+    return facts.join(salted, [*key, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.operators.batches import unchunk
-from tabulith.operators.joins import attach
+from tabulith.operators.joins import attach, join_balanced
 from tabulith.operators.ordering import top_per_group
 from tabulith.sources.workspace import checkpoint
 
@@ -31,17 +31,15 @@ def replace_words(
     no text is shuffled. A longer one is joined, and ``key`` then tells the rows apart.
     """
     replacements = replacements.select("word", F.col("replacement").cast("string"))
-    table = replacements.limit(max_broadcast_words + 1).toArrow()
-    if table.num_rows > max_broadcast_words:
-        return _replace_by_join(checkpoint(rows), key, column, replacements)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    if (count := replacements.count()) > max_broadcast_words:
+        return _replace_by_join(checkpoint(rows), key, column, replacements, count)
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(*replacements.toArrow().to_pydict().values())))
 
     @F.arrow_udf("array<string>")
     def rewrite(lists: pa.Array) -> pa.Array:
-        words = lists.flatten()
-        entries = pc.index_in(words, value_set=shared.value["word"])
-        listed = unchunk(shared.value["replacement"].take(entries)).cast(words.type)
-        results = pc.if_else(entries.is_valid(), listed, words)
+        words, listed = lists.flatten().dictionary_encode(), shared.value
+        rewritten = pa.array([listed.get(word, word) for word in words.dictionary.to_pylist()], words.dictionary.type)
+        results = rewritten.take(words.indices)
         kept_before = np.append(0, np.cumsum(results.is_valid().to_numpy(zero_copy_only=False)))
         offsets = lists.offsets.to_numpy()
         return pa.ListArray.from_arrays(kept_before[offsets - offsets[0]].astype(np.int32), results.drop_null())
@@ -49,11 +47,13 @@ def replace_words(
     return rows.withColumn(column, rewrite(column))
 
 
-def _replace_by_join(rows: DataFrame, key: Sequence[str], column: str, replacements: DataFrame) -> DataFrame:
+def _replace_by_join(
+    rows: DataFrame, key: Sequence[str], column: str, replacements: DataFrame, count: int
+) -> DataFrame:
+    tokens = rows.select(*key, F.posexplode(column).alias("_position", "_token"))
     result = F.when(F.isnull("word"), F.col("_token")).otherwise(F.col("replacement"))
     rewritten = (
-        rows.select(*key, F.posexplode(column).alias("_position", "_token"))
-        .join(replacements, F.col("_token") == F.col("word"), "left")
+        join_balanced(tokens, replacements.withColumn("_token", F.col("word")), ["_token"], "left", count)
         .where(result.isNotNull())
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("_position", result.alias("word"))))["word"].alias("_words"))

@@ -7,7 +7,7 @@ different films with one title share their cells.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.operators.joins import broadcast_if_small
+from tabulith.operators.joins import join_balanced
 from tabulith.sources.files import read_csv
 from tabulith.sources.folders import path_exists
 from tabulith.sources.tables import read_table
@@ -26,7 +26,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, "ratings")
     untitled = read_csv(spark, f"{data_dir}/ratings.csv", UNTITLED_RATINGS_SCHEMA, multiLine=False)
     movies = read_csv(spark, f"{data_dir}/movies.csv", MOVIES_SCHEMA)
-    return untitled.join(broadcast_if_small(movies), "movie_id", "left")
+    return join_balanced(untitled, movies, ["movie_id"], "left")
 
 
 def _on_scale() -> Column:
@@ -47,8 +47,8 @@ def filled_ratings(ratings: DataFrame) -> DataFrame:
         .groupBy("user_id", "title")
         .agg(F.avg(F.when(_on_scale(), F.col("rating"))).alias("rating"))
     )
-    means = broadcast_if_small(cells.groupBy("title").agg(F.avg("rating").alias("title_mean")))
-    return cells.join(means, "title").select(
+    means = cells.groupBy("title").agg(F.avg("rating").alias("title_mean"))
+    return join_balanced(cells, means, ["title"]).select(
         "user_id", "title", "rating", "title_mean", F.coalesce("rating", "title_mean").alias("filled_rating")
     )
 
