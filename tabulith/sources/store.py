@@ -7,7 +7,8 @@ table that it is reading, and nothing is ever deleted. A table has one writer at
 """
 
 import re
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,24 +31,32 @@ class Store:
 
     def has(self, name: str, tag: str | None = None) -> bool:
         """Whether the table exists or, given a tag, whether a write with that tag was finished."""
-        return any(tag in (None, version["tag"]) for version in self._finished(name))
+        return any(self._finished(name, tag))
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         return reader.parquet(*self.folders(name)).drop("version")
 
+    def read_together(self, names: Sequence[str]) -> list[DataFrame]:
+        """The tables of the latest ``replace_together`` that finished all of them."""
+        for candidate in self._finished(names[0]):
+            versions = [next(self._finished(name, candidate["tag"]), None) for name in names]
+            if candidate["tag"] and all(versions):
+                return [self.spark.read.parquet(self._folder(*own)) for own in zip(names, versions)]
+        raise FileNotFoundError(f"There is no complete set of {', '.join(names)} in {self.root}.")
+
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's current rows. All others may be expired."""
+        """The folders that hold the table's current rows, oldest first."""
         current: dict[str, str] = {}
         for version in self._finished(name):
-            folder = f"{self.root}/{name}/{version.string}"
-            if version["kind"] == "full":
-                current = {folder: folder}
-            elif version["kind"] == "append":
-                current[folder] = folder
+            folder = self._folder(name, version)
+            if version["kind"] == "patch":
+                current = {part: f"{folder}/{part}" for part in list_folders(self.spark, folder)} | current
             else:
-                current |= {part: f"{folder}/{part}" for part in list_folders(self.spark, folder)}
+                current = {folder: folder} | current
+            if version["kind"] == "full":
+                break
         if not current:
             raise FileNotFoundError(f"There is no table {name!r} in {self.root}.")
         return list(current.values())
@@ -63,9 +72,13 @@ class Store:
         stored = run_concurrently(self.spark, lambda name: self.replace(name, tables[name], tag), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace tables that only make sense as a set, such as the parts of a model; see ``read_together``."""
+        return self.replace_all(tables, tag=uuid.uuid4().hex)
+
+    def append(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return the added rows as stored."""
-        folder = self._next_folder(name, "append")
+        folder = self._next_folder(name, "append", tag)
         rows.write.options(**_MARK_SUCCESS).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -81,12 +94,14 @@ class Store:
         matches = map(_VERSION.fullmatch, list_folders(self.spark, f"{self.root}/{name}"))
         return sorted(filter(None, matches), key=lambda version: int(version["number"]))
 
-    def _finished(self, name: str) -> list[re.Match]:
-        return [
-            version
-            for version in self._versions(name)
-            if path_exists(self.spark, f"{self.root}/{name}/{version.string}/_SUCCESS")
-        ]
+    def _folder(self, name: str, version: re.Match) -> str:
+        return f"{self.root}/{name}/{version.string}"
+
+    def _finished(self, name: str, tag: str | None = None) -> Iterator[re.Match]:
+        """The finished versions, newest first. Each one is probed only when it is asked for."""
+        for version in reversed(self._versions(name)):
+            if tag in (None, version["tag"]) and path_exists(self.spark, f"{self._folder(name, version)}/_SUCCESS"):
+                yield version
 
     def _next_folder(self, name: str, kind: str, tag: str | None = None) -> str:
         number = 1 + max((int(version["number"]) for version in self._versions(name)), default=0)
