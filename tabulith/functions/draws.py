@@ -32,12 +32,12 @@ def random_bucket(keys: Sequence[ColumnOrName], buckets: int | Column, seed: int
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(buckets)).cast("int")
 
 
-def digest_below(key: ColumnOrName, digit: str) -> Column:
-    """True if the MD5 digest of the key's text starts below a hexadecimal digit; "8" picks half.
+def digest_below(key: ColumnOrName, digits: str) -> Column:
+    """True if the MD5 digest of the key's text starts below these hexadecimal digits; "8" picks half.
 
     Any other tool can repeat a split that is made this way.
     """
-    return F.md5(as_column(key).cast("string")) < digit
+    return F.md5(as_column(key).cast("string")) < digits
 
 
 def holdout_split(

@@ -65,11 +65,12 @@ def histogram(
     return attach(grid, filled, [*by, "bin"]).fillna({"n": 0})
 
 
-def kernel_density(rows: DataFrame, columns: Sequence[str], points: int = 100) -> DataFrame:
-    """A Gaussian density estimate of each column: ``(column_name, point_no, x, density)``.
+def kernel_density(rows: DataFrame, columns: Sequence[str], points: int = 100, min_span: float = 0.0) -> DataFrame:
+    """A Gaussian density estimate of each column: ``(column_name, point_no, n, bandwidth, x, density)``.
 
     The bandwidth follows Scott's rule, and the grid reaches three bandwidths beyond the extremes.
-    Kernels are evaluated once per distinct value. A column that does not vary gives no rows.
+    Kernels are evaluated once per distinct value. A column that does not vary, or by less than
+    ``min_span``, gives no rows.
     """
 
     def summary(values: Column) -> dict[str, Column]:
@@ -79,7 +80,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int = 100) -
     bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
     grids = (
         per_column(rows, columns, summary)
-        .where(F.col("minimum") < F.col("maximum"))
+        .where((F.col("minimum") < F.col("maximum")) & (F.col("maximum") - F.col("minimum") >= min_span))
         .withColumn("start", F.col("minimum") - 3 * bandwidth)
         .withColumn("step", (F.col("maximum") + 3 * bandwidth - start) / (points - 1))
         .select("column_name", "n", "bandwidth", "start", "step")
@@ -105,6 +106,8 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int = 100) -
         .select(
             "column_name",
             "point_no",
+            "n",
+            "bandwidth",
             x.alias("x"),
             snap_to_zero(F.coalesce("density", F.lit(0.0)), 1e-12).alias("density"),
         )

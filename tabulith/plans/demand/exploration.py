@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.categories import label_or_code
 from tabulith.functions.times import WEEKDAYS, weekday_name
+from tabulith.operators.correlations import correlation_matrix
 from tabulith.operators.distributions import kernel_density
 from tabulith.operators.reshape import fan_out
 from tabulith.operators.statistics import (
@@ -14,7 +15,7 @@ from tabulith.operators.statistics import (
     mean_intervals,
     pairwise_trends,
 )
-from tabulith.plans.demand.rentals import READINGS, SEASONS, TARGET, WEATHER, read_rentals
+from tabulith.plans.demand.rentals import FEATURES, READINGS, SEASONS, TARGET, WEATHER, derive_features, read_rentals
 
 MEASURES = ["temp_c", "atemp_c", "humidity", "windspeed", "casual", "registered", TARGET]
 PERCENTS = (10, 25, 50, 75, 90)
@@ -83,9 +84,15 @@ def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of demand and of the weather readings."""
-    return kernel_density(read_rentals(spark, data_dir), [TARGET, *READINGS])
+    return kernel_density(read_rentals(spark, data_dir), [TARGET, *READINGS]).drop("n", "bandwidth")
 
 
 def demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation and trend line of every pair among demand and the weather readings."""
     return pairwise_trends(read_rentals(spark, data_dir), [TARGET, *READINGS])
+
+
+def demand_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features say little about demand, and which repeat each other?"""
+    hours = derive_features(read_rentals(spark, data_dir)).where(F.isnotnull(TARGET))
+    return correlation_matrix(hours, [TARGET, *FEATURES])

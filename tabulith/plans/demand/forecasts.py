@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import gaussian, holdout_split
+from tabulith.functions.draws import digest_below, gaussian, holdout_split
+from tabulith.operators.distributions import kernel_density
 from tabulith.operators.linear import Regression, fit_quadratic
 from tabulith.operators.metrics import on_split, regression_metrics
 from tabulith.operators.ordering import number_copies, rank_few
 from tabulith.operators.reshape import literal_table
-from tabulith.operators.trees import fit_forest_regressor, fit_tree_regressor, predict, predict_mean, with_features
+from tabulith.operators.trees import (
+    Growth,
+    TreeSettings,
+    fit_forest_regressor,
+    fit_tree_regressor,
+    predict,
+    with_features,
+)
 from tabulith.plans.demand.rentals import FEATURES, TARGET, derive_features, read_rentals
 from tabulith.session import side_by_side
 from tabulith.sources.store import Store
@@ -19,10 +27,10 @@ SEED = 42
 RIDGE_ALPHA = 0.1
 LASSO_ALPHA = 0.01
 NOISE_DEVIATION = 0.5
-FOREST_TREES = 100
-FOREST_DEPTH = 10
-TREE_DEPTH = 12
-MIN_LEAF_ROWS = 5
+TREES = TreeSettings(tree=Growth(depth=12, min_leaf_rows=5), forest=Growth(depth=10, min_leaf_rows=5))
+
+# A curve is drawn only for values that span this much, which rounding errors of a constant fit do not.
+MIN_CURVE_SPAN = 1e-6
 
 HOUR_COLUMNS = ["station_id", "ts", TARGET]
 MODELS = ["linear", "polynomial", "ridge", "lasso", "tree", "forest"]
@@ -51,7 +59,7 @@ def _no_prediction() -> Column:
     return F.lit(None).cast("double")
 
 
-def _with_tree_predictions(hours: DataFrame) -> DataFrame:
+def _with_tree_predictions(hours: DataFrame, trees: TreeSettings) -> DataFrame:
     """Add the predictions ``tree`` and ``forest`` of models fitted on the training rows."""
     examples = with_features(spread(hours, "row_key"), FEATURES)
     training = _training_rows(examples).select("row_key", "features", F.col(TARGET).alias("label"))
@@ -59,10 +67,10 @@ def _with_tree_predictions(hours: DataFrame) -> DataFrame:
         return hours.withColumns({"tree": _no_prediction(), "forest": _no_prediction()})
     tree, forest = side_by_side(
         hours.sparkSession,
-        lambda: fit_tree_regressor(training, TREE_DEPTH, MIN_LEAF_ROWS),
-        lambda: fit_forest_regressor(training, FOREST_TREES, FOREST_DEPTH, MIN_LEAF_ROWS),
+        lambda: fit_tree_regressor(training, trees),
+        lambda: fit_forest_regressor(training, trees),
     )
-    return predict_mean(forest, predict(tree, examples, "tree"), "forest").drop("features")
+    return predict(forest, predict(tree, examples, "tree"), "forest").drop("features")
 
 
 def penalised_coefficients(rentals: DataFrame) -> DataFrame:
@@ -78,6 +86,18 @@ def penalised_coefficients(rentals: DataFrame) -> DataFrame:
     return literal_table(rentals.sparkSession, rows, schema)
 
 
+def fit_densities(rentals: DataFrame) -> DataFrame:
+    """Density curves of 'actual' and of 'fitted' demand, on a fifth of the hours that the linear model has not seen."""
+    hours = usable_hours(rentals).where(F.isnotnull(TARGET))
+    held_out = digest_below(F.concat_ws(" ", "station_id", F.col("ts").cast("string").substr(1, 19)), "33")
+    regression = Regression.summarise(hours.where(~held_out), FEATURES, TARGET)
+    fitted = F.greatest(regression.least_squares().predict(), F.lit(0.0)) if regression else _no_prediction()
+    tested = hours.where(held_out & F.lit(regression is not None))
+    series = tested.select(F.col(TARGET).alias("actual"), fitted.alias("fitted"))
+    curves = kernel_density(checkpoint(series), series.columns, min_span=MIN_CURVE_SPAN)
+    return curves.withColumnRenamed("column_name", "series")
+
+
 def polynomial_forecast(rentals: DataFrame) -> DataFrame:
     """Predict every usable hour with a quadratic model of a jittered target, holding out a quarter."""
     noisy_count = F.col(TARGET) + NOISE_DEVIATION * gaussian(["row_key"], SEED)
@@ -87,14 +107,14 @@ def polynomial_forecast(rentals: DataFrame) -> DataFrame:
     return hours.select(*HOUR_COLUMNS, "split_name", "noisy_count", predicted.alias("predicted"))
 
 
-def tree_forecast(rentals: DataFrame) -> DataFrame:
+def tree_forecast(rentals: DataFrame, trees: TreeSettings = TREES) -> DataFrame:
     """Predict every usable hour with a regression tree and a random forest, holding out a fifth."""
-    return _with_tree_predictions(split_hours(rentals, 0.2)).select(
+    return _with_tree_predictions(split_hours(rentals, 0.2), trees).select(
         *HOUR_COLUMNS, "split_name", F.col("tree").alias("tree_predicted"), F.col("forest").alias("forest_predicted")
     )
 
 
-def rank_models(rentals: DataFrame) -> DataFrame:
+def rank_models(rentals: DataFrame, trees: TreeSettings = TREES) -> DataFrame:
     """Fit all six models on four fifths of the labelled hours, and rank them by their error on the rest."""
     hours = split_hours(rentals.where(F.isnotnull(TARGET)), 0.2)
     training = _training_rows(hours)
@@ -102,7 +122,7 @@ def rank_models(rentals: DataFrame) -> DataFrame:
         hours.sparkSession,
         lambda: Regression.summarise(training, FEATURES, TARGET),
         lambda: fit_quadratic(training, FEATURES, TARGET),
-        lambda: _with_tree_predictions(hours),
+        lambda: _with_tree_predictions(hours, trees),
     )
     if regression is None:
         raise ValueError("There are no usable, labelled hours to train on.")
@@ -142,7 +162,9 @@ def run_linear_forecast(spark: SparkSession, input_dir: str, output_dir: str) ->
     return Store(spark, output_dir).replace_all(tables)["linear_forecast"]
 
 
-def run_demand_leaderboard(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_demand_leaderboard(
+    spark: SparkSession, input_dir: str, output_dir: str, trees: TreeSettings = TREES
+) -> DataFrame:
     """Rank the demand models, and publish ``demand_leaderboard`` and the row counts in ``rental_usability``."""
     rentals = read_rentals(spark, input_dir)
     usability = derive_features(rentals).agg(
@@ -150,7 +172,7 @@ def run_demand_leaderboard(spark: SparkSession, input_dir: str, output_dir: str)
         F.count_if(~F.col("usable")).alias("unusable_rows"),
         F.count_if(F.col("usable") & F.isnull(TARGET)).alias("unlabelled_rows"),
     )
-    tables = {"demand_leaderboard": rank_models(rentals), "rental_usability": usability}
+    tables = {"demand_leaderboard": rank_models(rentals, trees), "rental_usability": usability}
     return Store(spark, output_dir).replace_all(tables)["demand_leaderboard"]
 
 
@@ -169,9 +191,14 @@ def demand_polynomial_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return polynomial_forecast(read_rentals(spark, data_dir))
 
 
-def demand_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_fit_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the linear model spread demand as widely as it really is spread?"""
+    return fit_densities(read_rentals(spark, data_dir))
+
+
+def demand_tree_forecast(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The tree's and the forest's prediction for every usable hour."""
-    return tree_forecast(read_rentals(spark, data_dir))
+    return tree_forecast(read_rentals(spark, data_dir), trees)
 
 
 def demand_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Logistic, tree and forest models of survival.
 
 The features are coarse, so any number of passengers falls into a few thousand distinct *cases*. The
-models are fitted on those, each weighted by its number of passengers, and the passenger table itself
-is read only to count them and to score it.
+logistic models and the tree are fitted on those, each weighted by its number of passengers. The forest
+resamples single passengers.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import PredictionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import holdout_split, random_bucket
+from tabulith.functions.draws import holdout_split
 from tabulith.operators.constraints import ConstraintError, any_missing
 from tabulith.operators.linear import LinearModel
 from tabulith.operators.logistic import LogisticTask, fit_logistic, probability
 from tabulith.operators.reshape import literal_table
 from tabulith.operators.trees import (
+    Growth,
+    TreeSettings,
     fit_forest_classifier,
     fit_tree_classifier,
     predict_probability,
@@ -31,22 +34,24 @@ from tabulith.sources.workspace import checkpoint, scratch_path
 
 SEED = 42
 TEST_SHARE = 0.25
-FOREST_TREES = 50
-FOREST_DEPTH = 6
-TREE_DEPTH = 8
+TREES = TreeSettings(tree=Growth(depth=8), forest=Growth(depth=8), forest_size=50)
 
-# A forest resamples rows. Each case is spread over this many rows so that a tree gets part of it.
-BOOTSTRAP_PARTS = 16
 
+def count_cases(features: DataFrame, *by: str | Column, training: Column | None = None) -> DataFrame:
+    """The distinct labelled feature rows per group, each with its number of passengers as ``weight``.
 
-def count_cases(features: DataFrame, *by: str | Column) -> DataFrame:
-    """The distinct labelled feature rows per group, each with its number of passengers as ``weight``."""
+    Raises if a feature is missing, or if ``training`` is given and holds for no case.
+    """
     alike = features.where(is_labelled()).groupBy(*by, *FEATURES, F.col(LABEL).alias("label"))
     counted = alike.agg(F.count("*").alias("weight"))
     cases = checkpoint(counted.sortWithinPartitions(*counted.columns))
-    if not cases.where(any_missing(FEATURES)).isEmpty():
+    trainable = F.lit(True) if training is None else F.bool_or(training)
+    incomplete, can_train = cases.agg(F.bool_or(any_missing(FEATURES)), trainable).first()
+    if incomplete:
         raise ConstraintError("Some passengers still lack a feature after filling.")
-    return with_classes(with_features(cases, FEATURES), 2)
+    if not can_train:
+        raise ValueError("There are no labelled passengers to train on.")
+    return with_classes(with_features(cases.withColumn("row_key", F.xxhash64(*counted.columns)), FEATURES), 2)
 
 
 def in_split(name: str) -> Column:
@@ -58,17 +63,12 @@ def split_passengers(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All passengers' features with a ``split_name``, filled from the training rows, and their cases."""
     split = passengers.withColumn("split_name", holdout_split(is_labelled(), ["passenger_id"], TEST_SHARE, SEED))
     features = encode(split, FillValues.learn(split.where(in_split("train"))), keep=["split_name"])
-    cases = count_cases(features, "split_name", random_bucket(["passenger_id"], BOOTSTRAP_PARTS).alias("part"))
-    if cases.where(in_split("train")).isEmpty():
-        raise ValueError("There are no labelled passengers to train on.")
-    return features, cases
+    return features, count_cases(features, "split_name", training=in_split("train"))
 
 
-def fit_trees(model_name: str, cases: DataFrame) -> PredictionModel:
+def fit_trees(model_name: str, cases: DataFrame, trees: TreeSettings) -> PredictionModel:
     """Fit the 'tree' or the 'forest'."""
-    if model_name == "tree":
-        return fit_tree_classifier(cases, TREE_DEPTH)
-    return fit_forest_classifier(cases, FOREST_TREES, FOREST_DEPTH)
+    return fit_tree_classifier(cases, trees) if model_name == "tree" else fit_forest_classifier(cases, trees)
 
 
 def verdict(chance: str) -> Column:
@@ -82,11 +82,11 @@ def coefficient_table(spark: SparkSession, models: Mapping[str, LinearModel | No
     return literal_table(spark, rows, "model_name string, term string, coefficient double")
 
 
-def predict_survival(passengers: DataFrame) -> DataFrame:
+def predict_survival(passengers: DataFrame, trees: TreeSettings = TREES) -> DataFrame:
     """Score every passenger with a tree and a forest that were fitted on three quarters of the labelled."""
     features, cases = split_passengers(passengers)
-    training = cases.where(in_split("train"))
-    tree, forest = run_concurrently(cases.sparkSession, lambda name: fit_trees(name, training), ["tree", "forest"])
+    fit = partial(fit_trees, cases=cases.where(in_split("train")), trees=trees)
+    tree, forest = run_concurrently(cases.sparkSession, fit, ["tree", "forest"])
     scored = predict_probability(tree, with_features(features, FEATURES), "tree_probability")
     return predict_probability(forest, scored, "forest_probability").select(
         "passenger_id",
@@ -113,9 +113,9 @@ def run_logistic_scores(spark: SparkSession, input_dir: str, output_dir: str) ->
     return Store(spark, output_dir).replace_all(tables)["logistic_scores"]
 
 
-def survival_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_predictions(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The tree's and the forest's verdict on every passenger."""
-    return predict_survival(read_table(spark, data_dir, "passengers"))
+    return predict_survival(read_table(spark, data_dir, "passengers"), trees)
 
 
 def survival_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from tabulith.operators.logistic import LogisticTask, fit_logistic, score_with_e
 from tabulith.operators.metrics import area_under_curve, binary_metrics, confusion_matrix, on_split, roc_points
 from tabulith.operators.ordering import number_rows, rank_few
 from tabulith.operators.reshape import stack
-from tabulith.operators.trees import predict_probability
+from tabulith.operators.trees import TreeSettings, predict_probability
 from tabulith.plans.survival.features import FEATURES, LABEL, FillValues, encode, is_labelled
 from tabulith.plans.survival.models import (
     SEED,
+    TREES,
     coefficient_table,
     count_cases,
     fit_trees,
@@ -48,7 +49,7 @@ def _as_predictions(scored: DataFrame, *keys: str | Column) -> DataFrame:
     return scored.select(*keys, *outcome, "probability", "weight")
 
 
-def held_out_predictions(passengers: DataFrame) -> DataFrame:
+def held_out_predictions(passengers: DataFrame, trees: TreeSettings = TREES) -> DataFrame:
     """The three models' predictions for the training and the held-out cases, by ``model_name``."""
     _, cases = split_passengers(passengers)
 
@@ -57,7 +58,7 @@ def held_out_predictions(passengers: DataFrame) -> DataFrame:
         if model_name == "logistic":
             scored = score_with_each(cases, FEATURES, fit_logistic(training, FEATURES, "label", [LogisticTask()]))
         else:
-            scored = predict_probability(fit_trees(model_name, training), cases, "probability")
+            scored = predict_probability(fit_trees(model_name, training, trees), cases, "probability")
         return checkpoint(_as_predictions(scored, F.lit(model_name).alias("model_name"), "split_name"))
 
     return stack(run_concurrently(cases.sparkSession, score, ["logistic", "tree", "forest"]))
@@ -81,7 +82,7 @@ def rank_models(predictions: DataFrame) -> DataFrame:
     return ranked.select("model_name", "place", *scores.columns[1:])
 
 
-def cross_validate(passengers: DataFrame) -> DataFrame:
+def cross_validate(passengers: DataFrame, trees: TreeSettings = TREES) -> DataFrame:
     """Accuracy per fold: of all three models over shuffled folds, and of the forest over stratified ones."""
     spark = passengers.sparkSession
     dealt = run_concurrently(spark, lambda name: _folded_cases(passengers, FOLDS[name], name == "stratified"), FOLDS)
@@ -95,7 +96,7 @@ def cross_validate(passengers: DataFrame) -> DataFrame:
             scored = score_with_each(cases, FEATURES, fit_logistic(cases, FEATURES, "label", tasks))
             scored = scored.where(F.col("model_no") == F.col("fold"))
         else:
-            model = fit_trees(model_name, cases.where(F.col("fold") != fold))
+            model = fit_trees(model_name, cases.where(F.col("fold") != fold), trees)
             scored = predict_probability(model, cases.where(F.col("fold") == fold), "probability")
         names = [F.lit(scheme).alias("scheme"), F.lit(model_name).alias("model_name")]
         return checkpoint(_as_predictions(scored, *names, "fold"))
@@ -150,9 +151,11 @@ def search_penalty(cases: DataFrame, grid: Sequence[float]) -> DataFrame:
     )
 
 
-def run_survival_leaderboard(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_survival_leaderboard(
+    spark: SparkSession, input_dir: str, output_dir: str, trees: TreeSettings = TREES
+) -> DataFrame:
     """Rank the three classifiers, and publish ``survival_leaderboard`` and ``forest_confusion``."""
-    predictions = held_out_predictions(read_table(spark, input_dir, "passengers"))
+    predictions = held_out_predictions(read_table(spark, input_dir, "passengers"), trees)
     forest_on_test = predictions.where((F.col("model_name") == "forest") & in_split("test"))
     tables = {"survival_leaderboard": rank_models(predictions), "forest_confusion": confusion_matrix(forest_on_test)}
     return Store(spark, output_dir).replace_all(tables)["survival_leaderboard"]
@@ -179,9 +182,9 @@ def survival_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_survival_leaderboard(spark, data_dir, scratch_path(spark))
 
 
-def survival_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_cross_validation(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """How much does each classifier's accuracy depend on the split?"""
-    return cross_validate(read_table(spark, data_dir, "passengers"))
+    return cross_validate(read_table(spark, data_dir, "passengers"), trees)
 
 
 def survival_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

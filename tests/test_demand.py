@@ -1,5 +1,6 @@
 """Rental statistics against SQL, and the demand models against NumPy and held-out hours."""
 
+import hashlib
 import itertools
 import math
 from datetime import datetime
@@ -37,6 +38,7 @@ def centred(hours: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         exploration.demand_box_stats,
         exploration.demand_density,
         exploration.demand_correlations,
+        exploration.demand_feature_correlations,
     ],
 )
 def test_query_matches_its_sql(spark, data_dir, query):
@@ -142,3 +144,26 @@ def test_leaderboard_from_csv_files(spark, larger_dir, tmp_path, store):
     kept = usable(larger_dir)
     assert set(board.labelled_rows) == {kept[TARGET].count()}
     assert_rows(store.read("rental_usability"), [(len(hours), len(hours) - len(kept), kept[TARGET].isna().sum())])
+
+
+def test_the_densities_of_actual_and_fitted_demand(spark, data_dir):
+    hours = usable(data_dir).dropna(subset=TARGET)
+    keys = [f"{station} {ts:%Y-%m-%d %H:%M:%S}" for station, ts in zip(hours.station_id, hours.ts)]
+    held_out = np.array([hashlib.md5(key.encode()).digest()[0] <= 50 for key in keys])
+    training, tested = hours[~held_out], hours[held_out]
+    slopes = np.linalg.lstsq(*centred(training), rcond=1e-10)[0]
+    fitted = (tested[FEATURES] - training[FEATURES].mean()).to_numpy(float) @ slopes + training[TARGET].mean()
+
+    expected = []
+    for series, values in (("actual", tested[TARGET].to_numpy(float)), ("fitted", fitted.clip(0))):
+        width = values.std(ddof=1) * len(values) ** -0.2
+        for no, x in enumerate(np.linspace(values.min() - 3 * width, values.max() + 3 * width, 100)):
+            density = np.exp(-0.5 * ((x - values) / width) ** 2).mean() / (width * math.sqrt(2 * math.pi))
+            expected.append((series, no, len(values), width, x, density))
+    assert_rows(forecasts.demand_fit_density(spark, data_dir), expected, tolerance=1e-6)
+
+
+def test_without_hours_there_are_no_curves_but_all_pairs_of_features(spark, folder_of):
+    folder = folder_of(rentals=[])
+    assert forecasts.demand_fit_density(spark, folder).collect() == []
+    assert_rows(exploration.demand_feature_correlations(spark, folder).select("n", "correlation"), [(0, None)] * 361)

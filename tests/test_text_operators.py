@@ -4,10 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from tabulith.operators import joins
 from tabulith.operators.documents import number_in_reading_order, reflow
-from tabulith.operators.tfidf import sparse_vectors
+from tabulith.operators.tfidf import fit_idf, sparse_vectors, tfidf
 from tabulith.operators.words import remove_words, replace_words
 from tests.comparing import assert_rows
 
@@ -49,7 +51,15 @@ def test_reflow_equals_splitting_the_whole_document(table, pages_per_block):
     assert_rows(number_in_reading_order(runs, "name", F.col("paragraphs"), "paragraph"), expected)
 
 
-def test_terms_beyond_the_vector_size_share_its_second_half(table):
-    weights = table([(1, term_no, 10.0**term_no) for term_no in (1, 3, 5, 6)], "id int, term_no bigint, weight double")
-    vectors = sparse_vectors(table([(1,), (2,)], "id int"), ["id"], weights, 4).collect()
-    assert {row.id: list(row.features.toArray()) for row in vectors} == {1: [10, 0, 101_000, 1e6], 2: [0, 0, 0, 0]}
+def test_vectors_have_one_position_for_every_term_of_the_vocabulary(table):
+    vocabulary = table([(f"{no:06}",) for no in range(300_000)], "term string")
+    weights = table([(1, "299999", 0.5), (1, "000002", 0.25)], "id int, term string, weight double")
+    vectors = dict(sparse_vectors(table([(1,), (2,)], "id int"), ["id"], weights, vocabulary).collect())
+    assert vectors == {1: SparseVector(300_000, {2: 0.25, 299_999: 0.5}), 2: SparseVector(300_000, {})}
+
+
+def test_term_weights_are_the_same_when_a_hot_term_is_salted(table, monkeypatch):
+    documents = table([(no, ["hot", f"own{no % 50}", "hot"]) for no in range(6000)], "id int, terms array<string>")
+    broadcast = tfidf(documents, ["id"], fit_idf(documents))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_rows(tfidf(documents, ["id"], fit_idf(documents)), broadcast.collect())
