@@ -1,26 +1,25 @@
 """Non-negative factor models of a ``(user, item, rating)`` table, and recommending from them."""
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import random_bucket
+from tabulith.functions.draws import random_bucket, uniform
 from tabulith.operators.batches import apply_to_pairs, from_matrix, to_matrix, top_columns, unchunk
-from tabulith.operators.joins import broadcast_if_small
+from tabulith.operators.joins import join_balanced
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
 
-CELLS_PER_BLOCK = 5_000_000
-CELLS_PER_STAND_IN = 100_000
 ITEMS_PER_SHELF = 4096
 USERS_PER_TASK = 50_000
+_BROADCAST_SHELVES = 8
 _SHELF_GROWTH = 8
 _USERS_PER_PRODUCT = 64
 
@@ -35,55 +34,58 @@ class Factorization:
     seed: int = 10
 
 
-def factorize(
-    cells: DataFrame, settings: Factorization = Factorization(), cells_per_stand_in: int = CELLS_PER_STAND_IN
-) -> tuple[DataFrame, DataFrame]:
-    """Fit the observed cells by alternating least squares.
+def factorize(cells: DataFrame, settings: Factorization = Factorization()) -> tuple[DataFrame, DataFrame]:
+    """Fit the observed cells by alternating non-negative least squares.
 
-    Returns ``(user, cells, mean, factors)`` and ``(item, cells, mean, factors)``. ALS keeps all of an
-    entity's ratings in one block. So a very busy user or item is split at random into stand-ins,
-    which learn nearly the same factors and are averaged afterwards.
+    Returns ``(user, cells, mean, factors)`` and ``(item, cells, mean, factors)``. An entity's normal
+    equations are sums over its cells, which Spark adds up partition by partition. So a title that
+    everybody has rated is solved exactly, once, and no task has to hold its ratings.
     """
-    spark = cells.sparkSession
-
-    def stand_ins(side: str) -> DataFrame:
-        counted = cells.groupBy(side).agg(F.count("*").alias("cells"), F.avg("rating").alias("mean"))
-        split = counted.withColumn("parts", F.ceil(F.col("cells") / cells_per_stand_in))
-        split = split.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return number_rows(split, [side, "part"], "id")[0]
-
-    users, items = run_concurrently(spark, stand_ins, ["user", "item"])
-    total = users.where(F.col("part") == 0).agg(F.sum("cells")).first()[0]
-    if total is None:
-        no_factors = F.array().cast("array<double>").alias("factors")
-        return users.select("user", "cells", "mean", no_factors), items.select("item", "cells", "mean", no_factors)
-
-    numbered = cells
-    for side, index in (("user", users), ("item", items)):
-        first = index.where(F.col("part") == 0).select(side, "id", "parts")
-        stand_in = F.col("id") + random_bucket(["user", "item"], F.col("parts"))
-        numbered = numbered.join(broadcast_if_small(first), side).withColumn(f"{side}_id", stand_in).drop("id", "parts")
-
-    blocks = max(2, min(spark.sparkContext.defaultParallelism, total // 25_000), total // CELLS_PER_BLOCK)
-    model = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        seed=settings.seed,
-        nonnegative=True,
-        userCol="user_id",
-        itemCol="item_id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(checkpoint(numbered.select("user_id", "item_id", "rating")))
-
-    def merged(side: str) -> DataFrame:
-        index, learned = (users, model.userFactors) if side == "user" else (items, model.itemFactors)
-        factors = F.array(*[F.avg(F.col("features")[position]) for position in range(settings.rank)])
-        return checkpoint(index.join(learned, "id").groupBy(side, "cells", "mean").agg(factors.alias("factors")))
-
-    return tuple(run_concurrently(spark, merged, ["user", "item"]))
+    sides = ["user", "item"]
+    counts = dict(zip(sides, run_concurrently(cells.sparkSession, lambda s: cells.select(s).distinct().count(), sides)))
+    start = F.array(*[uniform(["item", F.lit(position)], settings.seed) for position in range(settings.rank)])
+    fitted = {"item": cells.select("item").distinct().withColumn("factors", start)}
+    summary = [F.count("*").alias("cells"), F.avg("rating").alias("mean"), _best_factors(settings).alias("factors")]
+    for side, other in [sides, sides[::-1]] * settings.iterations:
+        paired = join_balanced(cells, fitted[other].select(other, "factors"), [other], row_count=counts[other])
+        fitted[side] = checkpoint(paired.groupBy(side).agg(*summary))
+    return fitted["user"], fitted["item"]
+
+
+def _best_factors(settings: Factorization) -> Column:
+    """An aggregate: the penalised non-negative least-squares fit of a group's ``rating`` by its ``factors``."""
+    rank, upper = settings.rank, np.triu_indices(settings.rank)
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array, cells: pa.Array) -> pa.Array:
+        targets, products = np.hsplit(to_matrix(sums), [rank])
+        grams = np.zeros((len(cells), rank, rank))
+        grams[:, upper[0], upper[1]] = grams[:, upper[1], upper[0]] = products
+        ridges = settings.penalty * cells.to_numpy()[:, None, None] * np.eye(rank)
+        return from_matrix(solve_each(grams + ridges, targets))
+
+    terms = [f"rating * factors[{i}]" for i in range(rank)] + [f"factors[{i}] * factors[{j}]" for i, j in zip(*upper)]
+    return solve(F.array(*[F.expr(f"sum({term})") for term in terms]), F.count("*"))
+
+
+def solve_each(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each positive definite G and its b, the x >= 0 that minimises ``x'Gx / 2 - b'x``.
+
+    Murty's pivoting frees or fixes the first factor that breaks the optimality conditions. It never
+    meets the same set of free factors twice.
+    """
+    solutions, free = np.zeros_like(targets), np.ones(targets.shape, dtype=bool)
+    waiting = np.arange(len(targets))
+    for _ in range(2 ** targets.shape[1]):
+        gram, target, chosen = grams[waiting], targets[waiting], free[waiting]
+        reduced = np.where(chosen[:, :, None] & chosen[:, None, :], gram, np.eye(targets.shape[1]))
+        solutions[waiting] = found = np.linalg.solve(reduced, (target * chosen)[..., None])[..., 0]
+        broken = np.where(chosen, found, np.einsum("eij,ej->ei", gram, found) - target) < -1e-12
+        waiting, broken = waiting[broken.any(axis=1)], broken[broken.any(axis=1)]
+        if not len(waiting):
+            break
+        free[waiting, broken.argmax(axis=1)] ^= True
+    return solutions.clip(0)
 
 
 def non_negative_solutions(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -119,7 +121,7 @@ def fold_in(cells: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         return from_matrix(non_negative_solutions(np.array(gram), shared + to_matrix(corrections)))
 
     return (
-        cells.join(broadcast_if_small(items), "item", "left")
+        join_balanced(cells, items, ["item"], "left")
         .groupBy("user")
         .agg(weighted_sums(F.col("rating") - F.col("mean")).alias("corrections"))
         .select("user", solve("corrections").alias("factors"))
@@ -131,21 +133,20 @@ def recommend(
 ) -> DataFrame:
     """Each user's ``k`` unseen items with the largest dot product, exactly: ``(user, item, score, place)``.
 
-    Ties go to the least item. Items are put on shelves by falling length of their factors. A score
-    cannot exceed the product of the two lengths, so a user stops visiting further shelves once their
-    k-th best score is out of reach there. Most users never leave the first few.
+    Ties go to the least item. A catalogue that is counted to be small is broadcast. A larger one is
+    put on shelves by falling length of the items' factors. A score cannot exceed the product of the two
+    lengths, so a user stops visiting further shelves once their k-th best score is out of reach there.
     """
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor * factor))
     ranked, item_count = number_rows(
         items.select("item", "factors", length.alias("length")), [F.desc("length"), "item"], "slot"
     )
     shelved = ranked.withColumn("shelf", F.floor((F.col("slot") - 1) / items_per_shelf).cast("int"))
-    seen_slots = (
-        seen.select("user", "item")
-        .join(broadcast_if_small(shelved.select("item", "slot", "shelf"), item_count), "item")
-        .groupBy("user", "shelf")
-        .agg(F.collect_set("slot").alias("seen"))
-    )
+    places = shelved.select("item", "slot", "shelf")
+    seen = join_balanced(seen.select("user", "item"), places, ["item"], row_count=item_count)
+    if item_count <= _BROADCAST_SHELVES * items_per_shelf:
+        return _search_all(users, ranked, seen, k)
+    seen_slots = seen.groupBy("user", "shelf").agg(F.collect_set("slot").alias("seen"))
 
     searching, best = users.select("user", "factors"), None
     shelves = range(1)
@@ -166,6 +167,29 @@ def recommend(
         )
 
 
+def _scores_schema(users: DataFrame, items: DataFrame) -> str:
+    types = dict(users.dtypes + items.dtypes)
+    return f"user {types['user']}, item {types['item']}, score double"
+
+
+def _search_all(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best unseen items of each user, with their place, in one pass."""
+    stock = users.sparkSession.sparkContext.broadcast(items.toArrow().sort_by("item"))
+
+    def best_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for visitors in batches:
+            rows, columns, scores = _best_unseen(visitors, stock.value, k)
+            order = np.argsort(rows, kind="stable")
+            rows, columns, scores = rows[order], columns[order], scores[order]
+            places = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+            found = [visitors["user"].take(rows), unchunk(stock.value["item"].take(columns)), scores, places]
+            yield pa.record_batch(found, ["user", "item", "score", "place"])
+
+    slots = seen.groupBy("user").agg(F.collect_set("slot").alias("seen"))
+    visitors = users.select("user", "factors").join(slots, "user", "left")
+    return visitors.mapInArrow(best_of_all, f"{_scores_schema(users, items)}, place int")
+
+
 def _search_shelves(users: DataFrame, shelved: DataFrame, seen_slots: DataFrame, shelves: range, k: int) -> DataFrame:
     """The ``k`` best unseen items of each user on each of the shelves."""
     cores = users.sparkSession.sparkContext.defaultParallelism
@@ -183,9 +207,7 @@ def _search_shelves(users: DataFrame, shelved: DataFrame, seen_slots: DataFrame,
         rows, columns, scores = _best_unseen(visitors, stock, k)
         return pa.table({"user": visitors["user"].take(rows), "item": stock["item"].take(columns), "score": scores})
 
-    types = dict(users.dtypes + shelved.dtypes)
-    schema = f"user {types['user']}, item {types['item']}, score double"
-    return apply_to_pairs(visitors, stock, ["shelf", "team"], best_on_shelf, schema)
+    return apply_to_pairs(visitors, stock, ["shelf", "team"], best_on_shelf, _scores_schema(users, shelved))
 
 
 def _best_unseen(visitors: pa.Table, stock: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

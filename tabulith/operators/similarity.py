@@ -11,13 +11,14 @@ halves to even, so that it does not depend on the order of summation.
 import itertools
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket, uniform
 from tabulith.operators import cosines
 from tabulith.operators.batches import PairWork, apply_to_pairs, work_units
-from tabulith.operators.joins import broadcast_if_small, look_up
+from tabulith.operators.joins import broadcast_if_small, join_balanced, look_up
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.sources.workspace import checkpoint
@@ -39,13 +40,13 @@ _PAIR_SCHEMA = "user_a bigint, user_b bigint, shared_items bigint, similarity do
 _VECTOR = ["user", "items", "weights"]
 
 
-def nearest_neighbours(cells: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(cells: DataFrame, k: int, compared: Accumulator | None = None) -> DataFrame:
     """Each user's ``k`` most similar others, exactly: ``(user, neighbour, similarity, place)``.
 
     Ties go to the lower id. First every user is compared with all who share a rare item, which takes
     linear time. The k-th best of those is a floor. What remains are pairs that share only popular
     items, and they are compared only where those items alone could reach the floor. No partner is
-    ever left out for any other reason.
+    ever left out for any other reason. ``compared`` counts the pairs of that second part.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
     profiles = _profiles(cells)
@@ -59,22 +60,18 @@ def nearest_neighbours(cells: DataFrame, k: int) -> DataFrame:
     best = checkpoint(_best(_with_similarity(_add_dot_product(contenders, popular)), of_wide_users, k))
     floors = best.where(F.col("place") == k).select("user", (F.col("similarity") - cosines.ROUNDING).alias("floor"))
     seekers = popular.join(floors, "user", "left").fillna({"floor": 0.0}).where(F.col("slack") > F.col("floor"))
-    seekers = _in_blocks(checkpoint(seekers), F.col("floor") / F.col("slack"), USERS_PER_BLOCK)
-
-    def nearest(queries: pa.Table, others: pa.Table) -> pa.Table:
-        return cosines.nearest(queries, others, k)
-
-    further = _compare(seekers, popular, _candidates(seekers, popular), USERS_PER_BLOCK, nearest, _NEIGHBOUR_SCHEMA)
+    further = _through_popular_items(seekers, popular, k, compared)
     # A pair that is met twice shares rare items too, and has its full similarity from the first time.
     merged = further.unionByName(best.drop("place")).repartition("user").groupBy("user", "neighbour")
     return _best(merged.agg(F.max("similarity").alias("similarity")), of_wide_users.limit(0), k)
 
 
 def approximate_neighbours(cells: DataFrame, k: int) -> DataFrame:
-    """Nearly the ``k`` most similar others of each user, with true similarities, always in linear time.
+    """Nearly the ``k`` most similar others of each user, with true similarities.
 
     Each of several sketches picks one item per user, so that users with much in common tend to pick
-    the same. Users are sorted by their pick and compared within windows of a fixed size.
+    the same. Users are sorted by their pick and compared within windows of a fixed size. That takes
+    linear time, but for the few users with very many items, who are compared with everybody.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
     vectors = _profiles(cells).select(*_VECTOR)
@@ -139,14 +136,13 @@ def _set_wide_users_aside(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     sized = checkpoint(look_up(cells, {"user": sizes.where(F.col("length") > 0)}, "inner"))
     weighted = sized.select("item", "user", "wide", (F.col("rating") / F.col("length")).alias("weight"))
-    one, other = F.col("one.user"), F.col("other.user")
+    wide = weighted.where("wide").select("item", F.col("user").alias("wide_user"), F.col("weight").alias("wide_weight"))
+    one, other = F.col("wide_user"), F.col("user")
     pairs = (
-        weighted.where("wide")
-        .alias("one")
-        .join(weighted.alias("other"), "item")
-        .where(~F.col("other.wide") | (one < other))
+        join_balanced(weighted, wide, ["item"])
+        .where(~F.col("wide") | (one < other))
         .groupBy(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"))
-        .agg(F.count("*").alias("shared_items"), F.sum(F.col("one.weight") * F.col("other.weight")).alias("cosine"))
+        .agg(F.count("*").alias("shared_items"), F.sum(F.col("wide_weight") * F.col("weight")).alias("cosine"))
     )
     return sized.where("NOT wide").select(*cells.columns), _with_similarity(pairs)
 
@@ -169,7 +165,7 @@ def _profiles(cells: DataFrame) -> DataFrame:
     is_popular = F.col("raters") > MAX_RATERS_OF_RARE_ITEM
     arrays = {"items": "item_no", "weights": "weight", "reaches": "reach", "raters": "raters"}
     return checkpoint(
-        cells.join(broadcast_if_small(shared_items, item_count), "item", "left")
+        join_balanced(cells, shared_items, ["item"], "left", item_count)
         .withColumns({"weight": F.try_divide("rating", length), "reach": F.try_divide(so_far, length)})
         .where(F.isnotnull("item_no") & F.isnotnull("weight"))
         .groupBy("user")
@@ -214,13 +210,46 @@ def _through_rare_items(profiles: DataFrame, k: int) -> DataFrame:
     return apply_to_pairs(queries, needed, ["block"], contenders, "user bigint, neighbour bigint, cosine double")
 
 
+def _through_popular_items(seekers: DataFrame, popular: DataFrame, k: int, compared: Accumulator | None) -> DataFrame:
+    """Each seeker's best partners by popular items alone, of those that may reach the seeker's ``floor``.
+
+    Equal vectors are compared once: one of them seeks for all, and only their lowest ids can be
+    found. Vectors are ordered by their heaviest items, so that neighbours in that order are alike.
+    Those raise each other's floors, and then search together.
+    """
+    vector, wanted = ["items", "weights"], k + 1
+    offers = checkpoint(top_per_group(popular, vector, ["user"], wanted).drop("place"))
+    shared = [F.min("user").alias("user"), F.min("floor").alias("floor"), F.first("reaches"), F.first("raters")]
+    leaders = seekers.groupBy(*vector).agg(*shared).toDF(*vector, "user", "floor", "reaches", "raters")
+    heaviest_first = F.sort_array(F.arrays_zip("weights", "items"), asc=False)["items"]
+    leaders = _in_blocks(leaders, heaviest_first, USERS_PER_BLOCK)
+
+    def raise_floors(block: pa.Table) -> pa.Table:
+        return cosines.with_raised_floors(block.sort_by("position"), k)
+
+    def search(queries: pa.Table, others: pa.Table) -> pa.Table:
+        found, pairs = cosines.nearest_above_floors(queries.sort_by("position"), others, wanted)
+        if compared is not None:
+            compared.add(pairs)
+        return found
+
+    leaders = checkpoint(work_units(leaders, "block").applyInArrow(raise_floors, leaders.schema.toNullable()))
+    found = _compare(leaders, offers, _candidates(leaders, offers), USERS_PER_BLOCK, search, _NEIGHBOUR_SCHEMA)
+    best = top_per_group(found, ["user"], [F.desc("similarity"), "neighbour"], wanted)
+    lists = best.groupBy("user").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("found"))
+    digest = F.md5(F.to_json(F.struct(*vector))).alias("digest")
+    answers = leaders.join(lists, "user").select(digest, "found")
+    answered = join_balanced(seekers.select("user", digest), answers, ["digest"])
+    return answered.select("user", F.inline("found")).where(F.col("user") != F.col("neighbour"))
+
+
 def _add_dot_product(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add to each pair's ``cosine`` the dot product of the two users' vectors, where both have one."""
     weights = vectors.select("user", F.map_from_arrays("items", "weights"))
     products = F.map_values(F.map_zip_with("own", "theirs", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
     dot_product = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     return (
-        pairs.join(weights.toDF("neighbour", "theirs"), "neighbour", "left")
+        look_up(checkpoint(pairs), {"neighbour": weights.toDF("neighbour", "theirs")}, "left")
         .join(weights.toDF("user", "own"), "user", "left")
         .select("user", "neighbour", (F.col("cosine") + F.coalesce(dot_product, F.lit(0.0))).alias("cosine"))
     )

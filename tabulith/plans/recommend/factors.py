@@ -11,12 +11,12 @@ from tabulith.sources.workspace import checkpoint, scratch_path
 
 RECOMMENDATIONS = 10
 FIRST_YEAR_OF_NEW_USERS = 2023
+MODEL_TABLES = ("user_factors", "title_factors")
 
 
 def fit_and_save(store: Store, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Factorise the cells, and publish ``user_factors`` and ``title_factors`` with their means."""
-    users, titles = factorize(cells)
-    return tuple(store.replace_all({"user_factors": users, "title_factors": titles}).values())
+    return tuple(store.replace_together(dict(zip(MODEL_TABLES, factorize(cells)))).values())
 
 
 def _best_titles(users: DataFrame, titles: DataFrame, cells: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _best_titles(users: DataFrame, titles: DataFrame, cells: DataFrame) -> DataF
 
 def recommend_to_new_users(store: Store, cells: DataFrame) -> DataFrame:
     """Ten unrated titles for each user of ``rating_cells``, from the saved model and without refitting it."""
-    titles = store.read("title_factors")
+    _, titles = store.read_together(MODEL_TABLES)
     return _best_titles(checkpoint(fold_in(cells, titles, Factorization.rank)), titles, cells)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulith.operators.joins import join_balanced
 from tabulith.operators.similarity import approximate_neighbours, nearest_neighbours, similar_pairs
 from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, read_ratings
 from tabulith.sources.store import Store
@@ -14,8 +15,9 @@ NEIGHBOURS = 5
 def predict_from_neighbours(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For each item that a user has not rated, their neighbours' mean rating weighted by similarity."""
     mean = F.sum(F.col("rating") * F.col("similarity")) / F.sum("similarity")
+    theirs = cells.withColumnRenamed("user", "neighbour")
     return (
-        neighbours.join(cells.withColumnRenamed("user", "neighbour"), "neighbour")
+        join_balanced(checkpoint(neighbours), theirs, ["neighbour"], row_count=cells.count())
         .groupBy("user", "item")
         .agg(
             # Rounding must not carry a mean outside the ratings that it was taken from.

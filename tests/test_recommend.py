@@ -9,6 +9,7 @@ from tabulith.plans import expected_sql
 from tabulith.plans.recommend import factors, neighbours, ratings
 from tabulith.sources.files import write_csv
 from tabulith.sources.tables import read_table
+from tabulith.sources.workspace import checkpoint
 from tests.comparing import assert_matches_sql, assert_query_matches_its_sql, assert_rows, records, run_sql
 
 CELLS = "user bigint, item string, rating double"
@@ -106,10 +107,41 @@ def test_factors_fit_and_count_their_cells(spark, data_dir):
     assert_rows(found.select("entity", "cells"), [*matrix.count(axis=1).items(), *matrix.count().items()])
 
 
-def test_splitting_busy_users_and_titles_keeps_the_fit(spark, crowded_dir):
+def test_the_factors_do_not_depend_on_how_a_title_is_split_over_tasks(spark, crowded_dir):
     cells = ratings.rating_cells(read_table(spark, crowded_dir, "ratings"))
-    users, items = factorization.factorize(cells, cells_per_stand_in=100)
-    assert_fits(rating_matrix(crowded_dir), factor_matrix(users, "user"), factor_matrix(items, "item"))
+    settings = factorization.Factorization(iterations=3)
+    whole, split = (factorization.factorize(checkpoint(cells.repartition(tasks)), settings) for tasks in (1, 7))
+    for one, other in zip(whole, split):
+        assert_rows(one, other.collect(), tolerance=1e-7)
+    assert_fits(rating_matrix(crowded_dir), factor_matrix(split[0], "user"), factor_matrix(split[1], "item"))
+
+
+def test_pivoting_finds_what_trying_every_subset_finds():
+    draw = np.random.default_rng(3)
+    bases, targets = draw.random((200, 8, 5)), draw.normal(size=(200, 5))
+    grams = bases.transpose(0, 2, 1) @ bases
+    expected = [factorization.non_negative_solutions(gram, target[None])[0] for gram, target in zip(grams, targets)]
+    assert factorization.solve_each(grams, targets) == pytest.approx(np.array(expected), abs=1e-8)
+
+
+def test_twice_as_many_users_of_hits_alone_need_far_less_than_four_times_the_comparisons(spark, table, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_RATERS_OF_RARE_ITEM", 100)
+    draw, counts = np.random.default_rng(4), []
+    for users in (4000, 8000):
+        matrix = draw.integers(1, 11, (users, 30)) / 2
+        matrix *= draw.random((users, 30)).argsort(axis=1) < draw.integers(1, 6, (users, 1))
+        cells = table([(user, str(item), matrix[user, item]) for user, item in np.argwhere(matrix)], CELLS)
+        compared = spark.sparkContext.accumulator(0)
+        found = similarity.nearest_neighbours(checkpoint(cells), 5, compared).collect()
+        counts.append(compared.value)
+    assert counts[1] < 3 * counts[0] and counts[1] < users**2 / 10
+
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    hundredths = np.rint(np.rint(unit[::20] @ unit.T * 1e9) / 1e7)
+    hundredths[np.arange(len(hundredths)), np.arange(0, users, 20)] = 0
+    best = np.argsort(-hundredths, axis=1, kind="stable")[:, :5]
+    expected = [(20 * row, other, hundredths[row, other] / 100, at + 1) for (row, at), other in np.ndenumerate(best)]
+    assert_rows([row for row in found if row.user % 20 == 0], expected)
 
 
 def test_recommendations_from_csv_are_the_best_of_the_saved_factors(spark, data_dir, tmp_path, store):
@@ -120,7 +152,8 @@ def test_recommendations_from_csv_are_the_best_of_the_saved_factors(spark, data_
     assert_rows(found, best_unseen(users, titles, rating_matrix(data_dir)))
 
 
-def test_search_over_many_shelves_is_exact_with_ties_and_few_candidates(table):
+@pytest.mark.parametrize("items_per_shelf", [7, 100], ids=["shelves", "broadcast"])
+def test_the_search_is_exact_with_ties_and_few_candidates(table, items_per_shelf):
     draw = np.random.default_rng(5)
     users = pd.DataFrame(draw.integers(0, 3, (60, 3)).astype(float))
     items = pd.DataFrame(draw.integers(0, 4, (90, 3)).astype(float), index=[f"é{no}" for no in range(90)])
@@ -131,7 +164,7 @@ def test_search_over_many_shelves_is_exact_with_ties_and_few_candidates(table):
         table(list(zip(items.index, items.values)), "item string, factors array<double>"),
         table([(user, items.index[item]) for user, item in np.argwhere(seen)], CELLS),
         k=4,
-        items_per_shelf=7,
+        items_per_shelf=items_per_shelf,
     )
     assert_rows(found.select("user", "place", "item", "score"), best_unseen(users, items, matrix, k=4))
 
