@@ -1,25 +1,25 @@
-"""Dense neural networks: data-parallel training, and batch scoring with any model.
-
-Training follows local SGD. In each pass every partition improves the current weights on its own
-rows with Adam, and Spark averages the results. That needs a few passes over the data, where a
-full-batch optimiser needs one per step.
-"""
+"""Dense neural networks: training on gradients that Spark sums, and batch scoring with any model."""
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName
-from tabulith.operators.batches import from_matrix, sum_over_partitions, to_matrix
+from tabulith.operators.batches import from_matrix, to_matrix
 
 # Maps a matrix with one input per row to a matrix with one output per row.
 BatchModel = Callable[[np.ndarray], np.ndarray]
 
+_ACTIVATIONS = {"relu": lambda raw: np.maximum(raw, 0), "sigmoid": lambda raw: (1 + np.tanh(raw / 2)) / 2}
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Turn each row of scores into probabilities."""
@@ -58,13 +58,14 @@ def likeliest_classes(model: BatchModel, inputs: ColumnOrName, class_names: Sequ
 
 @dataclass(frozen=True)
 class DenseNetwork:
-    """Fully connected layers of the given ``sizes``, inputs first, with ReLU after all but the last.
+    """Fully connected layers of the given ``sizes``, inputs first, with an ``activation`` after all but the last.
 
     ``parameters`` holds each layer's weights, row by row, followed by its biases.
     """
 
     sizes: tuple[int, ...]
     parameters: np.ndarray
+    activation: Literal["relu", "sigmoid"] = "relu"
 
     @classmethod
     def from_layers(cls, layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> "DenseNetwork":
@@ -76,11 +77,11 @@ class DenseNetwork:
     def from_table(cls, table: DataFrame) -> "DenseNetwork":
         """Load a network that ``to_table`` made."""
         row = table.first()
-        return cls(tuple(row.sizes), np.array(row.parameters))
+        return cls(tuple(row.sizes), np.array(row.parameters), row.activation)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The network as a table of one row."""
-        return spark.createDataFrame(pa.table({"sizes": [self.sizes], "parameters": [self.parameters]}))
+        return spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()}))
 
     def layers(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each layer's weights and biases, as views of ``parameters``."""
@@ -95,24 +96,13 @@ class DenseNetwork:
         outputs = [inputs]
         for number, (weights, biases) in enumerate(self.layers(), start=1):
             raw = outputs[-1] @ weights + biases
-            outputs.append(raw if number == len(self.sizes) - 1 else np.maximum(raw, 0))
+            outputs.append(raw if number == len(self.sizes) - 1 else _ACTIVATIONS[self.activation](raw))
         return outputs
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         """The logits."""
         return self.activations(inputs)[-1]
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy, laid out like ``parameters``."""
-        *fed, logits = self.activations(inputs)
-        error = (softmax(logits) - np.eye(self.sizes[-1], dtype=logits.dtype)[labels]) / len(labels)
-        parts: list[np.ndarray] = []
-        for depth, (weights, _) in reversed(list(enumerate(self.layers()))):
-            parts = [np.ravel(fed[depth].T @ error), error.sum(axis=0), *parts]
-            if depth > 0:
-                error = (error @ weights.T) * (fed[depth] > 0)
-        return np.concatenate(parts)
-
 
 def layer_output(network: DenseNetwork, layer: int, inputs: ColumnOrName) -> Column:
     """The output of a layer, counted from 1, with rounding noise around 0 removed."""
@@ -126,56 +116,24 @@ def layer_output(network: DenseNetwork, layer: int, inputs: ColumnOrName) -> Col
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. Every example is seen ``passes * epochs_per_pass`` times."""
+    """How to train. Every iteration is one step of L-BFGS on the gradient over all examples."""
 
-    passes: int = 4
-    epochs_per_pass: int = 5
-    batch_size: int = 32
-    learning_rate: float = 0.003
+    iterations: int = 60
+    tolerance: float = 1e-4
     seed: int = 42
 
 
 def train_network(examples: DataFrame, sizes: Sequence[int], training: Training = Training()) -> DenseNetwork:
-    """Fit a classifier on ``(tensor, label)`` rows, where labels count from 0.
+    """Fit a classifier with sigmoid units on ``(tensor, label)`` rows, where labels count from 0.
 
-    The rows are read once per pass, and should be dealt over their partitions at random.
+    Without examples, all classes are equally likely.
     """
-    random = np.random.default_rng(training.seed)
-    network = DenseNetwork.from_layers(
-        [
-            (random.normal(0, np.sqrt(2 / inputs), (inputs, outputs)), np.zeros(outputs))
-            for inputs, outputs in itertools.pairwise(sizes)
-        ]
-    )
-    for number in range(training.passes):
-        improve = _local_training(network, training, number)
-        sums = sum_over_partitions(examples.select("tensor", "label"), improve, (1 + network.parameters.size,))
-        if sums[0] > 0:
-            network = DenseNetwork(network.sizes, sums[1:] / sums[0])
-    return network
-
-
-def _local_training(start: DenseNetwork, training: Training, pass_no: int):
-    """A function that gives a partition's row count, and its improved parameters times that count."""
-
-    def improve(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        random = np.random.default_rng([training.seed, pass_no])
-        parameters = start.parameters.astype(np.float32)
-        network = DenseNetwork(start.sizes, parameters)
-        momentum, magnitude = np.zeros((2, parameters.size), np.float32)
-        seen = steps = 0
-        for batch in batches:
-            inputs = to_matrix(batch["tensor"]).astype(np.float32)
-            labels = batch["label"].to_numpy()
-            seen += len(labels)
-            order = np.concatenate([random.permutation(len(labels)) for _ in range(training.epochs_per_pass)])
-            for chosen in np.array_split(order, max(1, len(order) // training.batch_size)):
-                gradient = network.gradient(inputs[chosen], labels[chosen])
-                steps += 1
-                momentum += 0.1 * (gradient - momentum)
-                magnitude += 0.001 * (gradient * gradient - magnitude)
-                rate = training.learning_rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
-                parameters -= rate * momentum / (np.sqrt(magnitude) + 1e-7)
-        return np.append(1.0, parameters) * seen
-
-    return improve
+    if examples.isEmpty():
+        parameters = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in itertools.pairwise(sizes)))
+    else:
+        trainer = MultilayerPerceptronClassifier(
+            layers=list(sizes), maxIter=training.iterations, tol=training.tolerance, seed=training.seed
+        )
+        model = trainer.fit(examples.select(array_to_vector(F.col("tensor")).alias("features"), "label"))
+        parameters = model.weights.toArray()
+    return DenseNetwork(tuple(sizes), parameters, "sigmoid")

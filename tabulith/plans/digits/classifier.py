@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import holdout_split, uniform
+from tabulith.functions.draws import holdout_split
 from tabulith.functions.numeric import argmax
 from tabulith.operators.images import to_tensors
-from tabulith.operators.metrics import surprise
+from tabulith.operators.joins import attach
+from tabulith.operators.metrics import on_split, surprise
 from tabulith.operators.networks import DenseNetwork, apply_model, softmax, train_network
+from tabulith.operators.reshape import literal_table
 from tabulith.plans.digits.scoring import DIGIT_NAMES, SIDE, read_images
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import checkpoint, scratch_path
@@ -15,27 +17,36 @@ from tabulith.sources.workspace import checkpoint, scratch_path
 SEED = 42
 VALIDATION_SHARE = 0.3
 LAYER_SIZES = (SIDE * SIDE, 64, len(DIGIT_NAMES))
+MIN_TASKS = 8
+IMAGES_PER_TASK = 50_000
 
-# A task needs some hundreds of images to learn from, and should not be left with a large share of them.
-MIN_IMAGES_PER_TASK = 500
-MAX_IMAGES_PER_TASK = 200_000
 
-
-def train_classifier(images: DataFrame) -> DenseNetwork:
-    """Fit the network on labelled images."""
-    count = images.count()
-    cores = images.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // MIN_IMAGES_PER_TASK), count // MAX_IMAGES_PER_TASK)
-    dealt = images.repartition(tasks, "image_id").sortWithinPartitions(uniform(["image_id"], SEED))
-    examples = to_tensors(dealt, SIDE).select(F.col("tensor").cast("array<float>"), F.col("digit").alias("label"))
-    return train_network(checkpoint(examples), LAYER_SIZES)
+def classify(tensors: DataFrame, network: DenseNetwork) -> DataFrame:
+    """Replace each image's ``tensor`` by its ``predicted`` digit and the ``probabilities`` of all ten."""
+    probabilities = apply_model(lambda batch: softmax(network(batch)), "tensor")
+    scored = tensors.withColumn("probabilities", probabilities).drop("tensor")
+    return scored.select(*scored.columns[:-1], argmax("probabilities").alias("predicted"), "probabilities")
 
 
-def classify(images: DataFrame, network: DenseNetwork) -> DataFrame:
-    """The valid images with their ``predicted`` digit and the ``probabilities`` of all ten."""
-    probabilities = apply_model(lambda tensors: softmax(network(tensors)), "tensor")
-    scored = to_tensors(images, SIDE).withColumn("probabilities", probabilities).drop("tensor")
-    return scored.select(*scored.columns[:-1], argmax("probabilities").alias("predicted"), "probabilities")
+def split_metrics(predictions: DataFrame) -> DataFrame:
+    """Accuracy and mean cross-entropy of the 'train' and the 'validation' images; null without training images."""
+    measured = predictions.where(F.col("split_name") != "unlabelled").groupBy("split_name")
+    measured = measured.agg(
+        F.count("*").alias("images"),
+        F.count_if(F.col("predicted") == F.col("digit")).alias("correct"),
+        F.avg(surprise(F.col("probabilities")[F.col("digit")])).alias("cross_entropy"),
+    )
+    names = literal_table(predictions.sparkSession, [["train"], ["validation"]], "split_name string")
+    splits = checkpoint(names.join(measured, "split_name", "left").fillna(0, ["images", "correct"]))
+    trained = F.col("train_images") > 0
+    return attach(splits, splits.agg(F.sum("images").alias("labelled_images"), on_split("train", "images"))).select(
+        "split_name",
+        "labelled_images",
+        "images",
+        "correct",
+        F.when(trained, F.try_divide("correct", "images")).alias("accuracy"),
+        F.when(trained, F.col("cross_entropy")).alias("cross_entropy"),
+    )
 
 
 def run_digit_training(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -47,17 +58,16 @@ def run_digit_training(spark: SparkSession, input_dir: str, output_dir: str) ->
     labelled = F.col("digit").between(0, len(DIGIT_NAMES) - 1)
     split_name = holdout_split(labelled, ["image_id"], VALIDATION_SHARE, SEED, held_out="validation")
     images = read_images(spark, input_dir).drop("file_name").withColumn("split_name", split_name)
-    network = train_classifier(images.where(F.col("split_name") == "train"))
+    # MLlib averages the gradient over blocks of rows, so their layout must not depend on the cluster.
+    tasks = max(MIN_TASKS, images.count() // IMAGES_PER_TASK)
+    tensors = checkpoint(to_tensors(images.repartition(tasks, "image_id").sortWithinPartitions("image_id"), SIDE))
+    training = tensors.where(F.col("split_name") == "train").withColumnRenamed("digit", "label")
+    network = train_network(training, LAYER_SIZES)
 
     store = Store(spark, output_dir)
-    tables = {"digit_model": network.to_table(spark), "digit_predictions": classify(images, network)}
+    tables = {"digit_model": network.to_table(spark), "digit_predictions": classify(tensors, network)}
     predictions = store.replace_all(tables)["digit_predictions"]
-    metrics = predictions.where(labelled).groupBy("split_name").agg(
-        F.count("*").alias("images"),
-        F.avg((F.col("predicted") == F.col("digit")).cast("double")).alias("accuracy"),
-        F.avg(surprise(F.col("probabilities")[F.col("digit")])).alias("cross_entropy"),
-    )
-    store.replace("digit_metrics", metrics)
+    store.replace("digit_metrics", split_metrics(predictions))
     return predictions.drop("digit")
 
 
@@ -65,9 +75,17 @@ def run_digit_labelling(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Classify new images with the ``digit_model`` in the output folder, and publish ``labelled_digits``."""
     store = Store(spark, output_dir)
     network = DenseNetwork.from_table(store.read("digit_model"))
-    return store.replace("labelled_digits", classify(read_images(spark, input_dir).drop("digit"), network))
+    tensors = to_tensors(read_images(spark, input_dir).drop("digit"), SIDE)
+    return store.replace("labelled_digits", classify(tensors, network))
 
 
 def digit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit that a freshly trained network sees in each image, unlabelled scans included."""
     return run_digit_training(spark, data_dir, scratch_path(spark))
+
+
+def digit_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well does the digit network do on the images that it has and has not seen?"""
+    store = Store(spark, scratch_path(spark))
+    run_digit_training(spark, data_dir, store.root)
+    return store.read("digit_metrics")

@@ -17,8 +17,8 @@ from tabulith.sources.store import Store
 from tests.comparing import records
 from tests.odd_rows import ODD_ROWS
 
-# Many short queries on little data gain nothing from the optimising compiler or a large heap.
-JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Many short queries on little data gain nothing from a large heap.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -87,6 +87,20 @@ def folder_of(spark, tmp_path_factory):
     return write
 
 
+@pytest.fixture
+def settings(spark):
+    """Set session settings that are otherwise unset, for one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def store(spark, tmp_path_factory) -> Store:
     return Store(spark, str(tmp_path_factory.mktemp("output")))

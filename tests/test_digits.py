@@ -75,15 +75,17 @@ def test_a_folder_is_scored_with_a_supplied_decoder_and_ties_go_to_the_first_cla
     assert_rows(scoring.invalid_images(images).drop("image_id"), [("damaged.npy", "no_pixels")])
 
 
-def test_the_gradient_matches_finite_differences():
-    network, inputs, labels = random_network(4, 5, 3), np.random.default_rng(1).normal(size=(6, 4)), np.arange(6) % 3
+def test_the_network_is_right_on_most_of_five_thousand_images(spark, sample_root):
+    train, validation = sorted(classifier.digit_training_metrics(spark, str(sample_root / "sf0.1")).collect())
+    assert train.images + validation.images == train.labelled_images == validation.labelled_images >= 5000
+    for split in (train, validation):
+        assert split.correct / split.images == split.accuracy >= 0.85
+        assert (1 - split.accuracy) * np.log(2) <= split.cross_entropy < np.log(10)
 
-    def loss(parameters: np.ndarray) -> float:
-        return -np.log(softmax(DenseNetwork(network.sizes, parameters)(inputs))[np.arange(6), labels]).mean()
 
-    nudges = 1e-6 * np.eye(network.parameters.size)
-    slopes = [(loss(network.parameters + nudge) - loss(network.parameters - nudge)) / 2e-6 for nudge in nudges]
-    assert network.gradient(inputs, labels) == pytest.approx(slopes, abs=1e-7)
+def test_without_training_images_there_are_no_measures(spark, folder_of):
+    found = classifier.digit_training_metrics(spark, folder_of(digit_images=[]))
+    assert_rows(found, [(name, 0, 0, 0, None, None) for name in ("train", "validation")])
 
 
 def test_the_classifier_learns_and_its_saved_model_scores_alike(spark, larger_dir, store):
