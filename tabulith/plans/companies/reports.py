@@ -7,25 +7,31 @@ from tabulith.functions import ColumnOrName
 from tabulith.functions.text import clean_paragraph, printable_ascii
 from tabulith.operators.documents import number_in_reading_order, reflow
 from tabulith.operators.lookup import resolve_patterns
-from tabulith.sources.files import read_binary_files, read_csv
-from tabulith.sources.pdf import PageExtractor, extract_pages, pdf_pages
+from tabulith.sources.files import PageExtractor, extract_pages, read_binary_files, read_csv
+from tabulith.sources.folders import path_exists
+from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_table, read_tables
+from tabulith.sources.tables import read_table, read_tables, spread
 from tabulith.sources.workspace import checkpoint
 
-MANIFEST_SCHEMA = "file_name string, company string"
+MANIFEST_SCHEMA = INPUT_SCHEMAS["report_manifest"]
 
 
-def run_pdf_intake(
-    spark: SparkSession, input_dir: str, output_dir: str, extractor: PageExtractor = pdf_pages
-) -> DataFrame:
-    """Extract the pages of a folder's PDF files, with the company that its ``manifest.csv`` names.
+def read_report_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The folder's PDF files and its ``manifest.csv`` or, without that, ``report_files`` and ``report_manifest``."""
+    if not path_exists(spark, f"{data_dir}/manifest.csv"):
+        return read_tables(spark, data_dir, "report_files", "report_manifest")
+    return [read_binary_files(spark, data_dir, ".pdf"), read_csv(spark, f"{data_dir}/manifest.csv", MANIFEST_SCHEMA)]
+
+
+def run_pdf_intake(spark: SparkSession, input_dir: str, output_dir: str, extractor: PageExtractor) -> DataFrame:
+    """Extract the pages of a folder's PDF files with the caller's library, and add the manifest's company.
 
     Publishes ``report_pages``, and ``intake_problems`` with every file that is unreadable, is not
-    in the manifest, or is in the manifest but missing.
+    in the manifest, or is in the manifest but missing. Of several companies for a file, the least counts.
     """
-    files = checkpoint(extract_pages(read_binary_files(spark, input_dir, ".pdf").drop("folder"), extractor))
-    manifest = read_csv(spark, f"{input_dir}/manifest.csv", MANIFEST_SCHEMA)
+    contents, manifest = read_report_files(spark, input_dir)
+    files = checkpoint(extract_pages(spread(contents.select("file_name", "content"), "file_name"), extractor))
     owners = manifest.groupBy("file_name").agg(F.min("company").alias("company"), F.lit(True).alias("listed"))
     pages = (
         files.join(owners, "file_name", "left")

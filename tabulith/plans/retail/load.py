@@ -28,16 +28,12 @@ MAX_TEXT_LENGTH = 100
 
 @dataclass(frozen=True)
 class Export:
-    """A declared table. ``parents`` maps each foreign key to the table that it points into.
-
-    Files are ``splittable`` over several tasks only if no field holds a line break.
-    """
+    """A declared table. ``parents`` maps each foreign key to the table that it points into."""
 
     name: str
     schema: str
     primary_key: str | None = None
     parents: Mapping[str, "Export"] = field(default_factory=dict)
-    splittable: bool = False
 
     @property
     def depth(self) -> int:
@@ -91,7 +87,7 @@ def load_export(export: Export, input_dir: str, store: Store) -> DataFrame:
     A field of the wrong type or a broken primary key fails the load and leaves both tables as they were.
     """
     path = f"{input_dir}/{export.name}.csv"
-    rows = stage(read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN, multiLine=not export.splittable))
+    rows = stage(read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN))
     if export.primary_key is not None:
         require_primary_key(rows, export.primary_key, export.name)
     checked = _with_reason(rows, export, store)

@@ -4,17 +4,21 @@ A *visit* is one customer on one calendar date. Customer numbers are tags that a
 on other days, so the date is part of the key.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.functions.times import parse_timestamp, weekday_name
 from tabulith.operators.constraints import first_broken
-from tabulith.sources.files import CSV_DIALECT
+from tabulith.sources.files import CSV_DIALECT, has_line_breaks
 from tabulith.sources.folders import path_exists
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
+from tabulith.sources.workspace import stage
 
 VISIT = ["visit_date", "customer_no"]
+REJECTED_EVENTS = "rejected_events"
 
 # The time is read as text so that it can be held to the one format. Spark puts a line that does not
 # fit the schema into ``bad_line``.
@@ -48,13 +52,20 @@ def _line_defect() -> Column:
     )
 
 
-def read_event_files(spark: SparkSession, folder: str, **csv_options) -> DataFrame:
-    """The lines of every semicolon-separated CSV file in a folder, with their ``file_name``.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add to the lines of event files, batch or stream, their ``file_name`` and the ``reason`` for rejecting them."""
+    return lines.withColumns({"file_name": F.col("_metadata.file_name"), "reason": _line_defect()})
+
+
+def unreadable_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that hold something which cannot be read, as opposed to an empty field."""
+    return checked.where(F.col("reason").startswith("unreadable"))
 
-    Pass ``multiLine=False`` if no field holds a line break, so that Spark can split very large files.
-    """
-    lines = spark.read.schema(EVENT_FILE_SCHEMA).options(**EVENT_FILE_OPTIONS | csv_options).csv(folder)
-    return lines.withColumn("file_name", F.col("_metadata.file_name"))
+
+def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The checked lines of every semicolon-separated CSV file in a folder, parsed once for all later reads."""
+    options = EVENT_FILE_OPTIONS | {"multiLine": has_line_breaks(spark, folder, EVENT_FILE_OPTIONS["pathGlobFilter"])}
+    return stage(check_lines(spark.read.schema(EVENT_FILE_SCHEMA).options(**options).csv(folder)))
 
 
 def visit_events(events: DataFrame) -> DataFrame:
@@ -63,21 +74,28 @@ def visit_events(events: DataFrame) -> DataFrame:
     return complete.select(F.col("ts").cast("date").alias("visit_date"), "customer_no", "ts", "aisle")
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``shop_events.parquet`` or, without one, the events of its daily CSV files."""
+def read_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The folder's ``shop_events.parquet`` or, without one, the events of its daily CSV files.
+
+    Unreadable lines are counted in a warning and, given a ``store``, published as ``rejected_events``.
+    """
     if path_exists(spark, f"{data_dir}/shop_events.parquet"):
         return read_table(spark, data_dir, "shop_events")
-    return readable_events(read_event_files(spark, data_dir))
+    checked = read_event_files(spark, data_dir)
+    rejected = store.replace(REJECTED_EVENTS, unreadable_lines(checked)) if store else unreadable_lines(checked)
+    if count := rejected.count():
+        logging.getLogger(__name__).warning("Left out %d unreadable lines of the event files in %s.", count, data_dir)
+    return readable_events(checked)
 
 
-def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str, **csv_options) -> DataFrame:
+def run_event_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load a folder of daily event files as one typed table with visit keys and time parts.
 
     Publishes ``shop_events``, and ``rejected_events`` with the file and reason of each other line.
     """
-    checked = read_event_files(spark, input_dir, **csv_options).withColumn("reason", _line_defect())
+    checked = read_event_files(spark, input_dir)
     typed = visit_events(readable_events(checked.where(F.isnull("reason")))).withColumns(
         {"hour_of_day": F.hour("ts"), "minute_of_hour": F.minute("ts"), "weekday_name": weekday_name("ts")}
     )
     rejected = checked.where(F.isnotnull("reason"))
-    return Store(spark, output_dir).replace_all({"shop_events": typed, "rejected_events": rejected})["shop_events"]
+    return Store(spark, output_dir).replace_all({"shop_events": typed, REJECTED_EVENTS: rejected})["shop_events"]

@@ -150,14 +150,14 @@ def project_shares(
 
 def run_transition_matrix(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Estimate the moves between aisles from event files, and publish ``transition_matrix``."""
-    transitions = estimate_transitions(read_events(spark, input_dir))
-    return Store(spark, output_dir).replace("transition_matrix", transitions)
+    store = Store(spark, output_dir)
+    return store.replace("transition_matrix", estimate_transitions(read_events(spark, input_dir, store)))
 
 
 def run_aisle_revenue(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Estimate what the aisles earn, and publish ``revenue_by_minute`` and ``aisle_revenue``."""
     store = Store(spark, output_dir)
-    minutes = store.replace("revenue_by_minute", revenue_by_minute(read_events(spark, input_dir)))
+    minutes = store.replace("revenue_by_minute", revenue_by_minute(read_events(spark, input_dir, store)))
     totals = minutes.groupBy("aisle").agg(
         F.count("*").alias("occupied_minutes"), F.sum("revenue").alias("revenue")
     )

@@ -1,16 +1,24 @@
 """CSV, JSON, text and binary files."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulith.functions.text import trim_white_space
 
-# RFC 4180 quoting, with white space and quoted line breaks kept as they are.
+# Set this to true or false to spare every job the scan of ``has_line_breaks``.
+LINE_BREAKS_SETTING = "spark.tabulith.csv.multiLine"
+
+# Gives the text of each page of a file, for example with a PDF library.
+PageExtractor = Callable[[bytes], list[str]]
+
+# RFC 4180 quoting, with white space kept as it is.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -23,15 +31,33 @@ TIMES_AS_TEXT = {"preferDate": False, "timestampFormat": "'never'", "timestampNT
 _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def declared_line_breaks(spark: SparkSession) -> bool | None:
+    """Whether the session says that CSV fields may hold line breaks, or None if it leaves that open."""
+    return {"true": True, "false": False, "auto": None}[spark.conf.get(LINE_BREAKS_SETTING, "auto").lower()]
+
+
+def has_line_breaks(spark: SparkSession, path: str, name_pattern: str = "*") -> bool:
+    """Whether a field of these CSV files may hold a line break, in which case Spark cannot split them.
+
+    Unless the session declares it, a parallel scan looks for a line with an odd number of quotes.
+    """
+    if (declared := declared_line_breaks(spark)) is not None:
+        return declared
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.text(path, pathGlobFilter=name_pattern).where(quotes % 2 == 1).count() > 0
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options
 ) -> DataFrame:
     """Read a headed CSV file, folder or glob as one table.
 
     With a schema, a header that names other columns or a field of the wrong type fails the read.
-    Without one, types are inferred from the files. ``options`` override the dialect; pass
-    ``multiLine=False`` for large files without quoted line breaks, so that Spark can split them.
+    Without one, types are inferred from the files. ``options`` override the dialect. Large files are
+    split over many tasks unless they are found to need ``multiLine``.
     """
+    if "multiLine" not in options:
+        options["multiLine"] = has_line_breaks(spark, path)
     if schema is None:
         return spark.read.options(**{**CSV_DIALECT, "inferSchema": True, **options}).csv(path)
     strict = {"mode": "FAILFAST", "enforceSchema": False}
@@ -81,3 +107,21 @@ def read_text_files(spark: SparkSession, path: str, extension: str) -> DataFrame
     """Like ``read_binary_files``, with ``content`` read as UTF-8 and bad bytes replaced."""
     files = read_binary_files(spark, path, extension)
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def extract_pages(files: DataFrame, extractor: PageExtractor) -> DataFrame:
+    """Replace each file's ``content`` by its ``pages``, or by the ``error`` that reading it raised. Null is empty."""
+
+    def attempt(content: bytes) -> dict:
+        try:
+            return {"pages": extractor(content), "error": None}
+        except Exception as error:  # A damaged file can make a decoder raise anything.
+            return {"pages": None, "error": f"{type(error).__name__}: {error}"}
+
+    @F.arrow_udf("struct<pages: array<string>, error: string>")
+    def extract(contents: pa.Array) -> pa.Array:
+        result = pa.struct({"pages": pa.list_(pa.string()), "error": pa.string()})
+        return pa.array([attempt(content.as_py() or b"") for content in contents], result)
+
+    others = [name for name in files.columns if name != "content"]
+    return files.withColumn("_extracted", extract("content")).select(*others, "_extracted.*")

@@ -11,6 +11,8 @@ INPUT_SCHEMAS = {
         negative_tone double, polarity double, activity_density double, self_density double,
         word_count double, html string""",
     "report_pages": "file_name string, page_no int, company string, page_text string",
+    "report_files": "file_name string, content binary",
+    "report_manifest": "file_name string, company string",
     "lexicon": "word string, lemma string, is_stop boolean, is_pronoun boolean",
     "posts": """
         post_id bigint, created_at timestamp_ntz, collected_on date, lang string, full_text string,

@@ -68,6 +68,16 @@ def test_transitions_from_a_folder_of_files(spark, event_folder, store):
     )
 
 
+def test_one_large_file_is_read_by_several_tasks_and_its_bad_line_is_reported(spark, tmp_path, store, settings, caplog):
+    settings("spark.sql.files.maxPartitionBytes", "8k")
+    lines = [f"2024-01-01 08:00:00;{no};fruit" for no in range(1000)]
+    (tmp_path / "all.csv").write_text("\n".join(["ts;customer_no;aisle", *lines, "yesterday;1;fruit"]))
+    assert len(events.read_events(spark, str(tmp_path)).inputFiles()) > 2
+    assert_rows(journeys.run_transition_matrix(spark, str(tmp_path), store.root), [("fruit", "checkout", 1000, 1.0)])
+    assert_rows(store.read("rejected_events").select("ts", "reason"), [("yesterday", "unreadable_time")])
+    assert "1 unreadable lines" in caplog.text
+
+
 def test_a_shared_minute_earns_once(spark, event_folder, store):
     assert_rows(journeys.run_aisle_revenue(spark, event_folder, store.root), [("fruit", 1, 4), ("dairy", 2, 10)])
     assert (datetime(2024, 1, 1, 8), "fruit", 4) in map(tuple, store.read("revenue_by_minute").collect())

@@ -1,6 +1,5 @@
 """Files, the database, the shared folder and the store."""
 
-import zlib
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 
 from tabulith.sources import files
 from tabulith.sources.database import text_equals
-from tabulith.sources.pdf import plain_pdf_pages
 from tabulith.sources.tables import read_table, spread
 from tabulith.sources.workspace import scratch_path, shared_folder
 from tests.comparing import assert_rows
-from tests.sample_pdf import sample_pdf
 
 
 def test_csv_round_trip_keeps_awkward_values(spark, table, tmp_path):
@@ -110,11 +107,24 @@ def test_database_inserts_are_repeatable_and_filters_exact(spark, table, databas
         assert_rows(stored.where(text_equals("name", row[1])), [row])
 
 
-def test_plain_pdf_pages_come_in_the_order_of_the_page_tree():
-    assert plain_pdf_pages(sample_pdf()) == ["Café (open)\nall year", "Second page"]
+def test_tables_saved_together_are_read_from_the_last_complete_set(spark, store):
+    with pytest.raises(FileNotFoundError):
+        store.read_together(["left", "right"])
+    for size in (1, 2):
+        store.replace_together({"left": spark.range(size), "right": spark.range(size)})
+    assert [part.count() for part in store.read_together(["left", "right"])] == [2, 2]
+    (Path(store.folders("right")[0]) / "_SUCCESS").unlink()
+    assert [part.count() for part in store.read_together(["left", "right"])] == [1, 1]
 
 
-@pytest.mark.parametrize("content", [b"", zlib.compress(b"no"), sample_pdf().replace(b"/Type1", b"/Type0")])
-def test_other_content_is_refused_rather_than_garbled(content):
-    with pytest.raises(ValueError):
-        plain_pdf_pages(content)
+@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, settings, last, is_split):
+    settings("spark.sql.files.maxPartitionBytes", "2k")
+    (tmp_path / "large.csv").write_text("id,text\n" + "1,plain\n" * 1000 + f"2,{last}\n")
+    rows = files.read_csv(spark, str(tmp_path / "large.csv"), "id int, text string")
+    assert (rows.rdd.getNumPartitions() > 1) == is_split and len(rows.collect()) == 1001
+
+
+def test_the_session_can_spare_the_scan_for_line_breaks(spark, settings):
+    settings(files.LINE_BREAKS_SETTING, "false")
+    assert not files.has_line_breaks(spark, "never read")
