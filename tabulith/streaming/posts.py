@@ -1,7 +1,8 @@
 """Storing posts as their JSON files arrive.
 
 Both jobs append through Spark's file sink, whose log makes each batch count exactly once. Read
-their tables with ``spark.read.parquet``, which follows that log.
+their tables with ``spark.read.parquet``, which follows that log. Lines that are no posts go to
+``rejected_posts``.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,20 @@ from tabulith.streaming import arriving_files, resumable
 
 MATCHING_POSTS = "matching_posts"
 DISTINCT_POSTS = "distinct_posts"
+REJECTED_POSTS = "rejected_posts"
+
+
+def _arriving_records(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of a folder as posts with their ``file_name``. One that does not fit the schema is in ``bad_line``."""
+    lines = arriving_files(spark, "value string", files_per_batch).text(input_dir).where(F.trim("value") != "")
+    schema = f"{INPUT_SCHEMAS['posts']}, bad_line string"
+    record = F.from_json("value", schema, {"columnNameOfCorruptRecord": "bad_line"})
+    # A generator keeps Spark from parsing a line again for each filter.
+    return lines.select("_metadata.file_name", F.inline(F.array(record)))
 
 
 def _arriving_matches(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
-    """The matching posts of a folder. A line that is not JSON has no language, so it never matches."""
-    return matching_posts(arriving_files(spark, INPUT_SCHEMAS["posts"], files_per_batch).json(input_dir))
+    return matching_posts(_arriving_records(spark, input_dir, files_per_batch).where(F.isnull("bad_line")))
 
 
 def _append(rows: DataFrame, output_dir: str, table: str, interval: str | None) -> StreamingQuery:
@@ -78,11 +88,21 @@ def start_post_dedup(
     return _append(first_sightings(matches, forget_after), output_dir, DISTINCT_POSTS, interval)
 
 
+def start_reject_capture(
+    spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append every arriving line that is no post, with its file, to ``rejected_posts``. Run it beside the others."""
+    rejected = _arriving_records(spark, input_dir, None).where(F.isnotnull("bad_line"))
+    return _append(rejected.select("file_name", "bad_line"), output_dir, REJECTED_POSTS, interval)
+
+
 def run_post_ingest(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the posts that have arrived since the last run to ``matching_posts``."""
+    rejects = start_reject_capture(spark, input_dir, output_dir)
     start_post_ingest(spark, input_dir, output_dir, files_per_batch).awaitTermination()
+    rejects.awaitTermination()
     return spark.read.parquet(f"{output_dir}/{MATCHING_POSTS}")
 
 
@@ -90,5 +110,7 @@ def run_post_dedup(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the unseen texts that have arrived since the last run to ``distinct_posts``."""
+    rejects = start_reject_capture(spark, input_dir, output_dir)
     start_post_dedup(spark, input_dir, output_dir, files_per_batch).awaitTermination()
+    rejects.awaitTermination()
     return spark.read.parquet(f"{output_dir}/{DISTINCT_POSTS}")

@@ -1,33 +1,66 @@
 """Keeping the table of shop visits up to date as event files arrive.
 
 A row may be any number of days late, so no watermark could ever release streaming state. The
-stored table is the state instead: it is partitioned by date, and a batch rewrites only the dates
-that it touches. Merging takes extremes, so a batch that is replayed after a stop changes nothing.
+stored tables are the state instead. A batch only appends its parts of visits to ``visit_updates``,
+and ``read_visits`` merges those with ``visits``. Now and then the updates are folded into the dates
+of ``visits`` that they touch. Merging takes extremes, so a part that is stored twice after a stop
+changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulith.plans.shop.events import EVENT_FILE_OPTIONS, EVENT_FILE_SCHEMA, readable_events
+from tabulith.operators.reshape import literal_table, stack
+from tabulith.plans.shop.events import (
+    EVENT_FILE_OPTIONS,
+    EVENT_FILE_SCHEMA,
+    REJECTED_EVENTS,
+    check_lines,
+    readable_events,
+    unreadable_lines,
+)
 from tabulith.plans.shop.journeys import merge_visits, single_event_visits
+from tabulith.sources.files import declared_line_breaks
 from tabulith.sources.store import Store
-from tabulith.sources.workspace import checkpoint
+from tabulith.sources.workspace import stage
 from tabulith.streaming import arriving_files, resumable
 
 VISITS = "visits"
+UPDATES = "visit_updates"
+BATCHES_PER_COMPACTION = 16
+# Dates are rewritten only for updates of this share of their size, so rewriting costs a constant per update.
+MIN_UPDATE_SHARE = 0.25
 
 
-def upsert_visits(store: Store, events: DataFrame) -> None:
-    """Insert the new visits among ``events`` into the stored table, and extend the known ones."""
-    visits = checkpoint(merge_visits(single_event_visits(events)))
-    dates = visits.agg(F.collect_set("visit_date")).first()[0]
-    if not dates:
-        return
-    if store.has(VISITS):
-        stored = store.read(VISITS).where(F.col("visit_date").isin(dates))
-        visits = merge_visits(visits.unionByName(stored))
-    store.replace_partitions(VISITS, visits.hint("rebalance", "visit_date"), "visit_date")
+def read_visits(store: Store) -> DataFrame:
+    """The visits as of the last finished batch."""
+    no_events = readable_events(literal_table(store.spark, [], EVENT_FILE_SCHEMA))
+    # Updates are listed first: a compaction in between then shows them twice rather than not at all.
+    stored = [store.read(name) for name in (UPDATES, VISITS) if store.has(name)]
+    return merge_visits(stack([single_event_visits(no_events), *stored]))
+
+
+def record_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
+    """Append a batch's parts of visits and its rejected lines, each once however often the batch is replayed."""
+    checked, tag = stage(lines), f"batch{batch_id}"
+    visits = merge_visits(single_event_visits(readable_events(checked)))
+    for name, rows in ((REJECTED_EVENTS, unreadable_lines(checked)), (UPDATES, visits)):
+        if not store.has(name, tag) and (name == UPDATES or not rows.isEmpty()):
+            store.append(name, rows, tag)
+    if len(store.folders(UPDATES)) > BATCHES_PER_COMPACTION:
+        compact_visits(store)
+
+
+def compact_visits(store: Store) -> None:
+    """Merge the updates into one version, and into ``visits`` if there are enough of them to pay for that."""
+    updates = store.replace(UPDATES, merge_visits(store.read(UPDATES)))
+    count, dates = updates.agg(F.count("*"), F.collect_set("visit_date")).first()
+    touched = store.read(VISITS).where(F.col("visit_date").isin(dates)) if store.has(VISITS) else updates.limit(0)
+    if count and count >= MIN_UPDATE_SHARE * touched.count():
+        merged = merge_visits(updates.unionByName(touched))
+        store.replace_partitions(VISITS, merged.hint("rebalance", "visit_date"), "visit_date")
+        store.replace(UPDATES, updates.limit(0))
 
 
 def start_visit_updates(
@@ -37,20 +70,17 @@ def start_visit_updates(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Follow a folder of semicolon-separated event files, and keep ``visits`` up to date."""
+    """Follow a folder of semicolon-separated event files; keep the visits and ``rejected_events`` up to date."""
     store = Store(spark, output_dir)
-    reader = arriving_files(spark, EVENT_FILE_SCHEMA, files_per_batch).options(**EVENT_FILE_OPTIONS)
-    events = readable_events(reader.csv(input_dir))
-    writer = events.writeStream.foreachBatch(lambda batch, _: upsert_visits(store, batch))
+    options = EVENT_FILE_OPTIONS | {"multiLine": declared_line_breaks(spark) is not False}
+    lines = check_lines(arriving_files(spark, EVENT_FILE_SCHEMA, files_per_batch).options(**options).csv(input_dir))
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: record_batch(store, batch, batch_id))
     return resumable(writer, output_dir, VISITS, interval).start()
 
 
 def run_visit_updates(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Bring ``visits`` up to date with the event files that have arrived since the last run."""
+    """Bring the visits up to date with the event files that have arrived since the last run."""
     start_visit_updates(spark, input_dir, output_dir, files_per_batch).awaitTermination()
-    store = Store(spark, output_dir)
-    no_events = readable_events(spark.createDataFrame([], EVENT_FILE_SCHEMA))
-    no_visits = merge_visits(single_event_visits(no_events))
-    return store.read(VISITS).select(*no_visits.columns) if store.has(VISITS) else no_visits
+    return read_visits(Store(spark, output_dir))

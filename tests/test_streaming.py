@@ -37,6 +37,8 @@ def test_ingest_stores_every_matching_row_once(spark, data_dir, tmp_path, store)
         stored = posts.run_post_ingest(spark, str(tmp_path), store.root, files_per_batch=1)
         forget_last_commit(store.root, posts.MATCHING_POSTS)
     assert_matches_sql(stored, f"SELECT {', '.join(stored.columns)} FROM ({MATCHING_POSTS})", data_dir)
+    rejected = spark.read.parquet(f"{store.root}/{posts.REJECTED_POSTS}")
+    assert_rows(rejected, [("broken.json", '{"lang": "en", "full_text": "climate change')])
 
 
 def test_dedup_remembers_texts_across_a_restart(spark, data_dir, tmp_path, store):
@@ -62,7 +64,8 @@ def test_dedup_with_bounded_memory_admits_a_long_forgotten_text(spark, tmp_path,
     assert_rows(spark.read.parquet(f"{store.root}/{posts.DISTINCT_POSTS}").select("post_id"), [(0,), (2,), (4,)])
 
 
-def test_late_events_correct_their_visits(spark, data_dir, tmp_path, store):
+def test_late_events_correct_their_visits_across_compactions(spark, data_dir, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(visits, "BATCHES_PER_COMPACTION", 1)
     arrivals = f"{tmp_path}/*"
     (tmp_path / "nothing_yet").mkdir()
     assert visits.run_visit_updates(spark, arrivals, store.root).isEmpty()
@@ -71,3 +74,22 @@ def test_late_events_correct_their_visits(spark, data_dir, tmp_path, store):
         stored = visits.run_visit_updates(spark, arrivals, store.root, files_per_batch=1)
         forget_last_commit(store.root, visits.VISITS)
     assert_matches_sql(stored, expected_sql("tabulith.plans.shop", "visit_duration"), data_dir)
+
+
+def test_a_small_batch_leaves_its_day_unwritten_and_its_bad_line_is_kept_once(spark, tmp_path, store):
+    header = "ts;customer_no;aisle\n"
+    (tmp_path / "day.csv").write_text(header + "".join(f"2024-01-01 09:00:00;{no};fruit\n" for no in range(100)))
+    visits.run_visit_updates(spark, str(tmp_path), store.root)
+    visits.compact_visits(store)
+    day = store.folders(visits.VISITS)
+
+    # A late event and a corrupt line, made up for the test.
+    (tmp_path / "late.csv").write_text(header + "2024-01-01 08:59:00;7;dairy\n2024-01-01 09:00:00;seven;dairy\n")
+    for _ in range(2):
+        visits.run_visit_updates(spark, str(tmp_path), store.root)
+        forget_last_commit(store.root, visits.VISITS)
+    visits.compact_visits(store)
+    assert store.folders(visits.VISITS) == day and store.read(visits.UPDATES).count() == 1
+    found = visits.read_visits(store).select("duration_seconds", "entry_aisle")
+    assert_rows(found, [(60, "dairy"), *[(0, "fruit")] * 99])
+    assert_rows(store.read("rejected_events").select("file_name", "reason"), [("late.csv", "unreadable_line")])
