@@ -24,6 +24,12 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}(?: {_TIME})?\z"), text.substr(1, 10).try_cast("date"))
 
 
+def parse_time_or_day(text: ColumnOrName) -> Column:
+    """Read a real ``yyyy-MM-dd HH:mm:ss``, or ``yyyy-MM-dd`` as its midnight; anything else gives null."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DATE}(?: {_TIME})?\z"), text.try_cast("timestamp_ntz"))
+
+
 def weekday_name(moment: ColumnOrName) -> Column:
     """The full English name of the day of the week."""
     return F.lit(list(WEEKDAYS))[F.weekday(moment)]

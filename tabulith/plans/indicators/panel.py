@@ -12,7 +12,7 @@ from tabulith.operators.reshape import column_run, fan_out
 from tabulith.operators.statistics import QUARTILES, describe
 from tabulith.plans.indicators.sheets import read_continents, read_indicator, sheet_cells, year_columns
 from tabulith.sources.store import Store
-from tabulith.sources.workspace import scratch_path
+from tabulith.sources.workspace import checkpoint, scratch_path
 
 PANEL_INDICATORS = ("fertility_rate", "population", "life_expectancy")
 PANEL_YEARS = range(1950, 2016)
@@ -118,6 +118,10 @@ def life_expectancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def life_expectancy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How life expectancy is spread over the countries in each year, in ten equally wide bins."""
-    bins = histogram(sheet_cells(read_indicator(spark, data_dir, "life_expectancy")), "value", 10, by=["year_no"])
-    return bins.withColumnRenamed("n", "listings")
+    """How life expectancy is spread over the countries in each year, in ten equally wide bins.
+
+    A country that is listed several times counts once, with the mean of its values.
+    """
+    cells = sheet_cells(read_indicator(spark, data_dir, "life_expectancy")).where(F.isnotnull("country"))
+    values = checkpoint(cells.groupBy("country", "year_no").agg(F.avg("value").alias("value")))
+    return histogram(values, "value", 10, by=["year_no"]).withColumnRenamed("n", "countries")

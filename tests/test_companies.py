@@ -7,11 +7,9 @@ import pytest
 from tabulith.operators.constraints import conform
 from tabulith.plans.companies import news, reports
 from tabulith.plans.companies.store import STORE_SCHEMAS, apply_company_changes, company_store_load, run_store_load
-from tabulith.sources.pdf import plain_pdf_pages
 from tabulith.sources.tables import read_tables
 from tests import brute_force
 from tests.comparing import assert_query_matches_its_sql, assert_rows, records
-from tests.sample_pdf import sample_pdf
 
 
 @pytest.mark.parametrize(
@@ -21,6 +19,7 @@ from tests.sample_pdf import sample_pdf
         news.company_scorecard,
         news.daily_tone,
         news.news_source_tones,
+        news.news_article_tones,
         news.news_serial_numbers,
         reports.company_name_lookup,
         reports.report_paragraphs,
@@ -106,18 +105,18 @@ def test_tones_come_back_from_a_database_unchanged(spark, folder_of, database):
 
 
 def test_pdf_intake_accounts_for_every_file(spark, tmp_path, store):
-    (tmp_path / "manifest.csv").write_text('file_name,company\nour report.pdf,"a, inc."\ngone.pdf,b\ntorn.pdf,c\n')
+    def extract(content: bytes) -> list[str]:
+        return content.decode("ascii").split("\f")
+
+    # The files are made up for the test: pages divided by form feeds, and one with bytes that cannot be read.
+    texts = {no: f"Page {no}" for no in range(1, 1003)}
     for name in ("our report.pdf", "stray.pdf"):
-        (tmp_path / name).write_bytes(sample_pdf())
-    # A file cut off on purpose, made up for the test.
-    (tmp_path / "torn.pdf").write_bytes(sample_pdf()[:20])
+        (tmp_path / name).write_text("\f".join(texts.values()))
+    (tmp_path / "torn.pdf").write_bytes(b"\xff")
+    (tmp_path / "manifest.csv").write_text('file_name,company\nour report.pdf,"a, inc."\ngone.pdf,b\ntorn.pdf,c\n')
 
-    texts = {1: "Café (open)\nall year", 2: "Second page"}
     owners = {"our report.pdf": "a, inc.", "stray.pdf": None}
     expected = [(name, no, company, text) for name, company in owners.items() for no, text in texts.items()]
-    assert_rows(reports.run_pdf_intake(spark, str(tmp_path), store.root, plain_pdf_pages), expected)
-    assert dict(store.read("intake_problems").collect()) == {
-        "gone.pdf": "missing file",
-        "stray.pdf": "not in manifest",
-        "torn.pdf": "ValueError: not a PDF document",
-    }
+    assert_rows(reports.run_pdf_intake(spark, str(tmp_path), store.root, extract), expected)
+    problems = {name: problem.partition(":")[0] for name, problem in store.read("intake_problems").collect()}
+    assert problems == {"gone.pdf": "missing file", "stray.pdf": "not in manifest", "torn.pdf": "UnicodeDecodeError"}
