@@ -27,7 +27,11 @@ def folder(folder_of) -> str:
     prices = {"A": [90] * 8, "B": [20] * 7 + [20.04], "C": [30] * 7 + [10], None: [15] * 8}
     parts = [(kind, price) for kind, own in prices.items() for price in own]
     return folder_of(
-        companies=[("A", "Acme", None, 25, 5, 21, None, 2), ("B", "Acorn", None, 30, 1, 2, 3, 2.5), ("C", "Ely", None, 59)],
+        companies=[
+            ("A", "Acme", None, 25, 5, 21, None, 2),
+            ("B", "Acorn", None, 30, 1, 2, 3, 2.5),
+            ("C", "Ely", None, 59),
+        ],
         news_articles=[
             {"article_id": 1, "company_id": "A", "news_date": "2024-01-01 09:00:00", "source_name": "x", "tone": 1},
             {"article_id": 2, "company_id": "A", "news_date": "2024-01-01", "source_name": "x", "tone": 4},
