@@ -75,7 +75,8 @@ def write_index(lines: DataFrame, folder_uri: str, block_lines: int = BLOCK_LINE
         yield pa.record_batch({"first_key": [first[0][0]], "file": [name], "offset": [offset], "length": [length]})
 
     # The entry breaks ties, so that the captures of one key can span shards.
-    return lines.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry").mapInArrow(write_shard, _SHARDS)
+    ordered = lines.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry")
+    return ordered.mapInArrow(write_shard, _SHARDS)
 
 
 class IndexReader:

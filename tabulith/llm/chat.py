@@ -74,8 +74,8 @@ def format_windows(
     )
 
     def windows(turns: Column) -> Column:
-        tokens = F.transform(turns, lambda turn: count_tokens(turn["text"]) + TEMPLATE_TOKENS)
-        return let(_prefix_sums(tokens), lambda sums: _Segment(turns, sums, F.col("carried"), budget, history).windows())
+        token_sums = _prefix_sums(F.transform(turns, lambda turn: count_tokens(turn["text"]) + TEMPLATE_TOKENS))
+        return let(token_sums, lambda sums: _Segment(turns, sums, F.col("carried"), budget, history).windows())
 
     escaped = F.transform("turns", lambda turn: _turn(turn["role"], escape(turn["text"])))
     formatted = segments.select("conversation.conv_id", "segment", F.inline(let(escaped, windows)))
@@ -150,7 +150,8 @@ class _Segment:
 
             return F.transform(openings, lambda opening, number: self._render(opening, end(number), number))
 
-        return F.aggregate(counting(first + 1, F.size(self._turns)), F.array(self._opening(first)), add_turn, render_all)
+        later_turns = counting(first + 1, F.size(self._turns))
+        return F.aggregate(later_turns, F.array(self._opening(first)), add_turn, render_all)
 
     def _tokens(self, first: Column, end: Column) -> Column:
         """The size of a window of the system turn and these turns."""

@@ -140,11 +140,9 @@ class _Scanner:
 
     def scan(self, text: str) -> list[_Finding]:
         """The findings of a text, none overlapping another."""
-        candidates = sorted(
-            (found for block in self._blocks(text) for found in self._confirmed(block)), key=lambda found: found[1].start
-        )
+        candidates = [found for block in self._blocks(text) for found in self._confirmed(block)]
         kept: list[tuple[int, _Finding]] = []
-        for agreeing, finding in candidates:
+        for agreeing, finding in sorted(candidates, key=lambda found: found[1].start):
             if not kept or finding.start >= kept[-1][1].end:
                 kept.append((agreeing, finding))
             elif (agreeing, finding.saving) > (kept[-1][0], kept[-1][1].saving):

@@ -133,7 +133,8 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
 def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of documents in each ``block`` of each ``stream``, shuffled anew for every epoch."""
     documents = join_lookup(sizes.where("size > 0").select(F.struct("source").alias("stream"), "key", "size"), quotas)
-    passes = documents.withColumn("epoch", F.explode(counting(0, F.ceil(F.col("words") / F.col("source_size")).cast("int"))))
+    epochs = F.ceil(F.col("words") / F.col("source_size")).cast("int")
+    passes = documents.withColumn("epoch", F.explode(counting(0, epochs)))
     shuffled = passes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
     lined_up = running_totals(shuffled, ["stream"], ["epoch", "draw", "key"], {"end": F.col("size")})
 

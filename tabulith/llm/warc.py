@@ -211,4 +211,5 @@ def _range(row: dict) -> tuple[str, int, int]:
 def _response_of(revisit: dict, index: IndexReader) -> dict:
     key = revisit["original_key"]
     captures = (capture for block in index.blocks(key) for capture in index.entries(block, key))
-    return next(capture for capture in captures if capture["digest"] == revisit["digest"] and "original_key" not in capture)
+    responses = (capture for capture in captures if "original_key" not in capture)
+    return next(response for response in responses if response["digest"] == revisit["digest"])

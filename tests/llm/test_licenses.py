@@ -24,7 +24,7 @@ def test_every_template_is_found_exactly_inside_other_text(table):
 def test_wording_decides_between_lookalikes(table):
     expected = {
         "# LICENSED UNDER THE APACHE\n#   LICENCE, VERSION 2": ["Apache-2.0"],
-        "Licensed under CC BY-NC-SA 4.0. Logo: all rights reserved.": ["CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"],
+        "Under CC BY-NC-SA 4.0. Logo: all rights reserved.": ["CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"],
         "Released under the MIT License. " * 3: ["MIT"] * 3,
         "This is not licensed under the MIT License.": [],
         "Licensed under the Apache License, Version 1.1.": [],

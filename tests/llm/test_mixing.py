@@ -27,7 +27,8 @@ ROWS = [
 def reshared_targets(sizes: dict, weights: dict) -> dict:
     full = {}
     while True:
-        rest, open_weight = sum(sizes.values()) - sum(full.values()), sum(weights[s] for s in sizes.keys() - full.keys())
+        rest = sum(sizes.values()) - sum(full.values())
+        open_weight = sum(weights[source] for source in sizes.keys() - full.keys())
         targets = {source: full.get(source, rest * weights[source] / open_weight) for source in sizes}
         if not (over := {source: 3.0 * size for source, size in sizes.items() if targets[source] > 3 * size}):
             return targets

@@ -36,7 +36,7 @@ def write_tables(table, folder, **tables):
 
 @pytest.fixture(scope="module")
 def outputs(spark, table, tmp_path_factory):
-    documents = [(n, text, None, ["a", "b", None][place % 3], text and len(text) or None) for place, (n, text) in enumerate(TEXTS)]
+    documents = [(n, text, None, ["a", "b", None][at % 3], len(text or "")) for at, (n, text) in enumerate(TEXTS)]
     labels = [(n, 1, int(n % 5 == 0)) for n in range(200)]
     folder = write_tables(
         table, tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels, benchmark=[(1, QUESTION)]
@@ -54,7 +54,12 @@ def test_all_stages_but_the_last_return_the_columns_of_documents(table, outputs)
 
 def test_each_filter_drops_its_cases_and_nothing_else(outputs):
     left = [doc_id for doc_id, _ in TEXTS]
-    dropped = {"toxicity": range(0, 300, 5), "near_duplicates": [401, 402, 406, 408], "decontamination": [403], "pii": []}
+    dropped = {
+        "toxicity": range(0, 300, 5),
+        "near_duplicates": [401, 402, 406, 408],
+        "decontamination": [403],
+        "pii": [],
+    }
     for name, ids in dropped.items():
         for doc_id in ids:
             left.remove(doc_id)

@@ -25,10 +25,11 @@ def brute_force(rows, window):
 
 
 def test_odd_rows_match_brute_force(table):
-    exact, short, halves = prose("exact", 60).encode()[:200].decode(errors="ignore"), "s" + "0123456789" * 19, prose("h", 40)
+    exact, short = (prose(size, 60).replace("é", "")[:size] for size in (200, 199))
+    halves = prose("halves", 34)
     rows = [
-        (1, f"<{exact:.<200}>"),
-        (2, f"[{exact:.<200}]"),
+        (1, f"<{exact}>"),
+        (2, f"[{exact}]"),
         (3, f"<{short}>"),
         (4, f"[{short}]"),
         (5, halves[:120]),

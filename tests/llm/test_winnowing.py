@@ -37,7 +37,7 @@ def test_a_passage_of_the_guaranteed_length_is_always_found_where_it_is(table):
     draw, length = random.Random(0), GRAM_TOKENS + WINDOW_GRAMS - 1
     starts = [(draw.randrange(30), draw.randrange(30)) for _ in range(200)]
     pairs = [
-        tuple(f"{prose((n, side), start)} {prose(n, length)} {prose((side, n, 0), 9)}" for side, start in enumerate(own))
+        tuple(f"{prose((n, side), at)} {prose(n, length)} {prose((side, n, 0), 9)}" for side, at in enumerate(own))
         for n, own in enumerate(starts)
     ]
     found = table(pairs, PAIRS).select(shared_marks(fingerprint("one"), fingerprint("other"))).collect()
