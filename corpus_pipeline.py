@@ -5,11 +5,15 @@ and ``benchmark`` tables. All but the last return the columns of ``documents`` a
 behind. A null text counts as empty and is passed on as null, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.llm import decontamination, mixing, near_duplicates, queries, surrogates, toxicity
 from tabulith.llm.frames import settle
+from tabulith.session import build_session
+from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = settle(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and publish the result as ``training_mix``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    spark = build_session("corpus_pipeline")
+    Store(spark, arguments.output_dir).replace("training_mix", run(spark, arguments.input_dir))
+
+
+if __name__ == "__main__":
+    main()
