@@ -27,7 +27,7 @@ SEED = 42
 RIDGE_ALPHA = 0.1
 LASSO_ALPHA = 0.01
 NOISE_DEVIATION = 0.5
-TREES = TreeSettings(tree=Growth(depth=12, min_leaf_rows=5), forest=Growth(depth=10, min_leaf_rows=5))
+TREES = TreeSettings(tree=Growth(depth=12, min_leaf_rows=5), forest=Growth(depth=12, min_leaf_rows=5))
 
 # A curve is drawn only for values that span this much, which rounding errors of a constant fit do not.
 MIN_CURVE_SPAN = 1e-6
