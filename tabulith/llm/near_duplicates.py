@@ -3,8 +3,10 @@
 1. Documents with the same shingles fold into one *node*, named by their least id.
 2. Nodes that agree in a band of their MinHash signatures are candidates. Tasks compare their
    signatures step by step and give a pair up once it is very unlikely to reach the threshold.
-3. Similar nodes are gathered in *blocks* of bounded size. A node's text is sent once to each
-   block in which it kept a partner, and there the remaining pairs are verified exactly.
+   Nodes with the same least candidate share a *home*, as nearly all of a tight group do. They are
+   compared once, at home, rather than in each of the many bands in which they agree.
+3. Homes are cut into *blocks* of bounded size. A node's text is sent once to each block in which
+   it kept a partner, and there the remaining pairs are verified exactly.
 
 Pairs exist only inside tasks, a bounded number at a time: a large bucket or group is cut into
 parts, and each *tile* of two parts is a unit of work. Only counts and spanning edges leave a tile.
@@ -17,11 +19,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket
-from tabulith.llm.arrays import distinct, portions, ranges, run_bounds, structs, whole_groups
+from tabulith.llm.arrays import distinct, lists_by_owner, portions, ranges, run_bounds, structs, whole_groups
 from tabulith.llm.components import least_connected
 from tabulith.llm.frames import join_lookup, or_empty, settle
 from tabulith.llm.minhash import MinHashTest, overlaps, shingle_sets
@@ -126,34 +128,58 @@ def _sketch(text: Column, shingle_words: int, test: MinHashTest) -> Column:
 
 def _promising_blocks(nodes: DataFrame, test: MinHashTest, part_size: int) -> DataFrame:
     """For each node with a promising candidate: its ``block``, and the blocks of those ``partners``."""
+    members = _shared_buckets(nodes, test)
+    homed = settle(members.select("node", "home").distinct().join(nodes.drop("digest"), "node"))
+    load = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
+    homes = homed.groupBy("home").agg(F.ceil(load / part_size).alias("parts")).where(F.col("parts") > 1)
+    candidates = (
+        join_lookup(homed, settle(homes), "left")
+        .fillna({"parts": 1})
+        .withColumn("part", random_bucket(["node"], F.col("parts")))
+        .withColumn("block", F.xxhash64("home", "part"))
+    )
+
+    all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    at_home = candidates.select("node", "block", "signature", F.xxhash64("home").alias("bucket"), "part", all_parts)
+    abroad = _across_homes(members, part_size).join(candidates.select("node", "block", "signature"), "node")
+    tiled = _in_tiles(at_home.unionByName(abroad.withColumn("other", F.explode("other"))), "bucket")
+    kept = tiled.mapInArrow(partial(_prune_tiles, test=test), "node bigint, partners array<bigint>")
+    partners = kept.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    return settle(partners.join(candidates.select("node", "variant", "copies", "block"), "node"))
+
+
+def _shared_buckets(nodes: DataFrame, test: MinHashTest) -> DataFrame:
+    """Each ``bucket`` that a ``node`` shares with others, and the node's ``home``: its least candidate."""
     width = 2 * test.band_size
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(test.n_values // test.band_size)
     ]
     entries = nodes.where(F.col("n_shingles") > 0).select("node", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-    members = settle(join_lookup(entries, settle(buckets.where(F.col("size") > 1))))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    members = join_lookup(entries, settle(buckets.where(F.col("size") > 1).drop("size")))
+    return settle(members.select("bucket", "node", F.min("least").over(Window.partitionBy("node")).alias("home")))
 
-    # Nearly all nodes of a tight group have the same least candidate, so their pairs meet in few tiles.
-    homed = settle(members.groupBy("node").agg(F.min("least").alias("home")).join(nodes.drop("digest"), "node"))
-    load = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
-    homes = homed.groupBy("home").agg(F.ceil(load / part_size).alias("blocks")).where(F.col("blocks") > 1)
-    block = F.xxhash64("home", random_bucket(["node"], F.coalesce("blocks", F.lit(1))))
-    candidates = join_lookup(homed, settle(homes), "left").withColumn("block", block)
-
-    parts = F.ceil(F.col("size") / part_size).cast("int")
-    tiled = members.join(candidates.select("node", "block", "signature"), "node").select(
-        "bucket",
-        "node",
-        "block",
-        "signature",
-        random_bucket(["node"], parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+
+def _across_homes(members: DataFrame, part_size: int) -> DataFrame:
+    """For the buckets that span several homes: each member's ``part``, and the ``other`` parts that it must meet.
+
+    The parts of a bucket's largest home come first and need not meet each other, as they do so at home.
+    """
+    largest, size = F.col("largest.count"), F.col("size")
+    layouts = (
+        members.groupBy("bucket", "home")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "home")).alias("largest"), F.sum("count").alias("size"))
+        .where(size > largest)
+        .select("bucket", "largest.home", F.ceil(largest / part_size), F.ceil((size - largest) / part_size))
+        .toDF("bucket", "host", "host_parts", "guest_parts")
     )
-    kept = _in_tiles(tiled, "bucket").mapInArrow(partial(_prune_tiles, test=test), "node bigint, partner bigint")
-    partners = kept.groupBy("node").agg(F.collect_set("partner").alias("partners"))
-    return settle(partners.join(candidates.select("node", "variant", "copies", "block"), "node"))
+    is_host, hosts, guests = F.col("home") == F.col("host"), F.col("host_parts"), F.col("guest_parts")
+    part = F.when(is_host, random_bucket(["node"], hosts)).otherwise(hosts + random_bucket(["node"], guests))
+    others = F.sequence(F.when(is_host, hosts).otherwise(0), hosts + guests - 1)
+    return join_lookup(members, settle(layouts)).select("node", "bucket", part.alias("part"), others.alias("other"))
 
 
 def _verified_links(texts: DataFrame, requests: DataFrame, shingle_words: int, test: MinHashTest) -> DataFrame:
@@ -196,7 +222,8 @@ def _prune_tiles(batches: Batches, test: MinHashTest) -> Batches:
             for left, right in _promising_pairs(tiles, bounds, signatures, test)
         ]
         node, partner = np.divmod(distinct(np.concatenate(found)), len(blocks))
-        yield pa.record_batch({"node": nodes[node], "partner": blocks[partner]})
+        partners = lists_by_owner(node, pa.array(blocks[partner]), len(nodes))
+        yield pa.record_batch({"node": nodes, "partners": partners}).take(distinct(node))
 
 
 def _verify_tiles(batches: Batches, shingle_words: int, test: MinHashTest) -> Batches:
