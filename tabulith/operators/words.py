@@ -4,11 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulith.operators.batches import unchunk
 from tabulith.operators.joins import attach, join_balanced
 from tabulith.operators.ordering import top_per_group
 from tabulith.sources.workspace import checkpoint
