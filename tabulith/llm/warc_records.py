@@ -46,14 +46,14 @@ def page_record(page: Mapping, date: str) -> bytes:
     head = _HTTP_HEAD % len(page["payload"])
     if not original:
         return _record(fields, head + page["payload"])
-    reference = {
+    revisit_fields = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["uri"], page["digest"]),
         "WARC-Refers-To-Target-URI": original["uri"],
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return _record(fields | reference, head)
+    return _record(fields | revisit_fields, head)
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
