@@ -33,7 +33,7 @@ _UNUSUAL = r"(?=[^\s\d@:]{0,17}+\S)"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _NAME = r"\p{Lu}\p{Ll}\p{L}{0,38}+"
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?={_NAME}\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) ))++"
+    rf"(?=\p{{Lu}}){_START}(?={_NAME}\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) )){{1,3}}+"
     rf"((?:(?:{_GIVEN}) ){{0,3}}{_NAME}(?:-{_NAME})?){_END}"
 )
 

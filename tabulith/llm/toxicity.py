@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import random_bucket
+from tabulith.functions.draws import random_bucket, uniform
 from tabulith.llm.arrays import lists_by_owner, run_bounds, structs
 from tabulith.llm.chains import SparseRows, fit_chain, predict_chain
 from tabulith.llm.frames import or_empty, settle
@@ -60,7 +60,10 @@ def fit_toxicity_model(
     targets = [f"label{number}" for number in range(len(categories))]
     merged = [F.max(name).alias(name) for name in targets]
     given = labels.select("doc_id", *[F.col(name).cast("double") for name in categories]).toDF("doc_id", *targets)
-    chosen = given.groupBy("doc_id").agg(*merged).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
+    # Thinning out first leaves few rows for the one task that picks the least.
+    draw, n_ids = uniform(["doc_id"], seed=0), given.agg(F.approx_count_distinct("doc_id")).first()[0]
+    thinned = given.where(draw * n_ids < 2 * max_training_rows + 100).groupBy("doc_id").agg(*merged)
+    chosen = thinned.orderBy(draw, "doc_id").limit(max_training_rows)
     texts = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = settle(texts.groupBy("text").agg(F.array(*merged).alias("labels")))
 
