@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tabulith.operators import similarity
 from tabulith.plans.companies import news, reports, statements
 from tabulith.plans.demand import exploration
 from tabulith.plans.recommend import neighbours
@@ -32,7 +33,11 @@ def plan_of(spark, data_dir, capsys):
         products.product_order_shares,
     ],
 )
-def test_no_cross_join_row_function_or_unpartitioned_window(plan_of, query):
+def test_no_step_has_a_cross_join_row_function_or_unpartitioned_window(spark, plan_of, query, monkeypatch):
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    monkeypatch.setattr(similarity, "MAX_RATERS_OF_RARE_ITEM", 5)
     plan = plan_of(query)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     for arguments in re.findall(r"^\(\d+\) Window\n.*\nArguments: (.*)", plan, re.MULTILINE):
