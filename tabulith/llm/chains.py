@@ -1,7 +1,7 @@
 """Classifier chains (Read and others, 2011) of logistic models, fitted on a bounded sample."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -76,13 +76,18 @@ def _fit_link(
         constant[len(scale)] = np.inf if positive.any() else -np.inf
         return constant
 
+    # Measuring each weight by its rough curvature lets rare and common features converge together.
+    squares = replace(features, values=features.values**2).transposed_times(known)
+    stiffness = 1 + spread**2 * np.concatenate([squares, known @ earlier**2]) * np.var(positive[known])
+    units = spread / np.sqrt(stiffness)
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = _margins(features, earlier, point * spread)
+        margins, pull = _margins(features, earlier, point * units), point / stiffness
         errors = known * (_logistic(margins) - positive)
-        gradient = np.concatenate([features.transposed_times(errors), errors @ earlier]) * spread
-        return known @ (np.logaddexp(0, margins) - positive * margins) + point @ point / 2, gradient + point
+        gradient = np.concatenate([features.transposed_times(errors), errors @ earlier]) * units
+        return known @ (np.logaddexp(0, margins) - positive * margins) + point @ pull / 2, gradient + pull
 
-    return _minimise(objective, np.zeros(len(spread))) * spread
+    return _minimise(objective, np.zeros(len(spread))) * units
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

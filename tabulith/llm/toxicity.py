@@ -123,13 +123,12 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 
 
 def _feature_lists(text: Column, terms: np.ndarray) -> Column:
-    @F.arrow_udf("array<struct<term: int, value: float>>")
+    @F.arrow_udf("array<struct<term: bigint, value: double>>")
     def list_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in portions_by_bytes(texts, _SCAN_BYTES):
                 found = _features(texts[part], terms)
-                cells = structs(term=found.columns.astype(np.int32), value=found.values.astype(np.float32))
-                yield lists_by_owner(found.rows, cells, found.shape[0])
+                yield lists_by_owner(found.rows, structs(term=found.columns, value=found.values), found.shape[0])
 
     return list_features(text)
 
