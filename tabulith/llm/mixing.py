@@ -57,7 +57,7 @@ def source_targets(
     ordered = settle(running_totals(sources, [], [F.try_divide(cap, weight).asc_nulls_last(), "source"], amounts))
     words_left = F.col("words_total") * share - (F.col("caps") - cap)
     weight_left = F.col("weights_total") - F.col("weights") + weight
-    level = ordered.where(weight > 0).agg(F.max(words_left / weight_left)).first()[0] or 0.0
+    level = ordered.where(weight > 0).agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
     return ordered.select("source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
