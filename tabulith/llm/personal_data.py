@@ -56,6 +56,12 @@ ALPHABETS = {
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _TEN_DIGIT_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _TOKEN_PREFIX = r"AKIA|gh[opsru]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
+_TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[\w-]{{0,127}}[\dA-Z])[\w-]{{15,127}}\p{{Alnum}}"
+# After a colon, which prose uses too, only a value with a digit counts.
+_ASSIGNMENT = (
+    r"(?i:password|passwd|pwd|secret|token|(?:api|access|private)[_-]?key)"
+    r"""["']? ?(?:=|:(?= ?\S{0,127}\d)) ?["']?"""
+)
 
 # Where several kinds match at one place, the first wins.
 KINDS = {
@@ -71,7 +77,12 @@ KINDS = {
         head=r"\+1|1[.-]|\+\d{1,3}(?!\d)|\+\d\d",
     ),
     "hex": Kind(r"\p{XDigit}{32,128}|(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
-    "token": Kind(rf"(?:{_TOKEN_PREFIX})(?=[\w-]{{0,127}}[\dA-Z])[\w-]{{15,127}}\p{{Alnum}}", head=_TOKEN_PREFIX),
+    "token": Kind(_TOKEN, head=_TOKEN_PREFIX),
+    # A value that its own form gives away is left to that kind, so it has one surrogate wherever it stands.
+    "credential": Kind(
+        rf"""{_ASSIGNMENT}(?!\p{{XDigit}}{{32,128}}+(?![\p{{L}}\d])|{_TOKEN})[^\s"']{{5,127}}[\p{{L}}\d]""",
+        head=_ASSIGNMENT,
+    ),
 }
 
 # Endings that show the gender of a Slavic or Greek surname.

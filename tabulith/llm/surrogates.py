@@ -24,12 +24,13 @@ MAX_ATTEMPTS = 64
 # After every so many collisions in a row, the format is taken to be crowded and is widened.
 _ATTEMPTS_PER_FORMAT = 4
 _NUMERIC_KINDS = ("card", "social_security", "phone")
+_CASE_SENSITIVE_KINDS = ("token", "credential")
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _STRUCTURED = "|".join(kind.form for kind in KINDS.values())
-# Every structured kind has a digit, "@" or ":" before the next space, or is a long word. This turns
-# ordinary words away before all the kinds are tried.
-_UNUSUAL = r"(?=[^\s\d@:]{0,17}+\S)"
+# Every structured kind is a long word, or has a digit, "@", ":" or "=" in or just after its first word.
+# This turns ordinary words away before all the kinds are tried.
+_UNUSUAL = r"(?=[^\s\d@:=]{0,17}+(?:\S| [=:]))"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _NAME = r"\p{Lu}\p{Ll}\p{L}{0,38}+"
 _PERSON = (
@@ -42,7 +43,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text`` with surrogates, and add ``n_replaced``, its number of mentions.
 
     Finds the kinds in ``personal_data``: e-mail and IP addresses, card, phone and social security
-    numbers, keys and tokens. A person is a capitalised word after a title or a listed given name, and
+    numbers, keys, tokens and passwords. A person is a capitalised word after a title or a listed given name, and
     the words of that name count wherever they recur in the same text. Given names trade places
     within their gender and script. Everything else keeps its length, script, case and punctuation,
     unless its format has run out of free values. Cards keep their first digit and pass the Luhn test.
@@ -109,7 +110,7 @@ def _parse(found: DataFrame) -> DataFrame:
         ]
         parts[part] = _choose(extracts, otherwise)
 
-    values = [(kind.isin(*_NUMERIC_KINDS), F.regexp_replace(core, r"\D", "")), (kind == "token", core)]
+    values = [(kind.isin(*_NUMERIC_KINDS), F.regexp_replace(core, r"\D", "")), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
     entity = F.struct("kind", _choose(values, F.lower(core)).alias("value"))
     return kinds.withColumns(parts).select("place", "number", *parts, entity.alias("entity"))
 
@@ -121,7 +122,7 @@ def _dressed() -> Column:
     punctuated = F.zip_with(F.split(core, r"\d"), letters, lambda gap, digit: F.concat_ws("", gap, digit))
     cases = [
         (kind.isin(*_NUMERIC_KINDS), F.array_join(punctuated, "")),
-        (kind == "token", surrogate),
+        (kind.isin(*_CASE_SENSITIVE_KINDS), surrogate),
         (core == F.upper(core), F.upper(surrogate)),
     ]
     cased = F.array_join(F.zip_with(F.split(core, ""), letters, _in_case_of), "")
@@ -171,12 +172,13 @@ def _given_name_swaps(key: str) -> Mapping[str, str]:
 def _draw(secret: str, attempt: Column) -> Column:
     """A keyed candidate with the shape of the entity's value."""
     kind, value = F.col("entity.kind"), F.col("entity.value")
+    is_hex = kind.isin("hex", *_CASE_SENSITIVE_KINDS) & value.rlike(r"^[\p{XDigit}:]+$")
     widening = F.floor(attempt / _ATTEMPTS_PER_FORMAT).cast("int")
     inner = F.sha2(F.concat_ws(":", F.lit(secret), attempt.cast("string"), kind, value), 256)
 
     def candidate(seed: Column) -> Column:
         shape = F.split(F.concat(value, F.right(F.repeat(value, widening), widening)), "")
-        characters = F.transform(shape, lambda old, at: _similar(old, kind, F.xxhash64(seed, at)))
+        characters = F.transform(shape, lambda old, at: _similar(old, is_hex, F.xxhash64(seed, at)))
         octets = F.transform(F.split(value, r"\."), lambda old, at: _octet(old, F.xxhash64(seed, at), widening > 0))
         return F.when(kind == "address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
 
@@ -187,12 +189,12 @@ def _draw(secret: str, attempt: Column) -> Column:
     return let(let(F.sha2(F.concat(F.lit(secret), inner), 256), candidate), valid)
 
 
-def _similar(character: Column, kind: Column, draw: Column) -> Column:
+def _similar(character: Column, is_hex: Column, draw: Column) -> Column:
     """A character of the same alphabet and case; signs stay as they are."""
 
     def alphabet(lower: Column) -> Column:
         choices = [(lower.rlike(members), letters) for members, letters in ALPHABETS.items()]
-        return _choose([((kind == "hex") & lower.between("a", "f"), "abcdef"), *choices], character)
+        return _choose([(lower.between("a", "f") & is_hex, "abcdef"), *choices], character)
 
     def pick(letters: Column) -> Column:
         return _in_case_of(character, F.substr(letters, F.pmod(draw, F.length(letters)) + 1, F.lit(1)))

@@ -11,6 +11,7 @@ from tabulith.llm.surrogates import replace_personal_data
 from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING_NAMES, TEXTS, prose, with_clashing_columns
 
+HEX_KEY = "0123456789abcdef" * 2
 FORMATS = {
     "jo.doe7@mail.example.com": r"[a-z]{2}\.[a-z]{3}\d@[a-z]{4}\.[a-z]{7}\.com",
     "JO.DOE7@MAIL.EXAMPLE.COM": r"[A-Z]{2}\.[A-Z]{3}\d@[A-Z]{4}\.[A-Z]{7}\.COM",
@@ -22,10 +23,18 @@ FORMATS = {
     "4111111111111111": r"4\d{15}",
     "4111-1111-1111-1111": r"4\d{3}(-\d{4}){3}",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
-    "0123456789abcdef" * 2: r"(\d{10}[a-f]{6}){2}",
+    HEX_KEY: r"(\d{10}[a-f]{6}){2}",
     "ghp_madeUP0madeUP0madeUP0": r"ghp_([a-z]{4}[A-Z]{2}\d){3}",
+    "password=00aa11bb22cc": r"password=(?!00aa11)(\d\d[a-f]{2}){3}",
+    '"DB_PASSWORD": "Made-Up7"': r'"DB_PASSWORD": "[A-Z][a-z]{3}-[A-Z][a-z]\d"',
+    f'token = "{HEX_KEY}"': r'token = "[\da-f]{32}"',
 }
-CLEAN = [None, "", "Version 2.0 of 2021-03-04 costs 1,234.56; see 1.2.3.4.5, 999.1.1.1 and @home.", "Anna came. Berg"]
+CLEAN = [
+    None,
+    "",
+    "Version 2.0 of 2021-03-04 costs 1,234.56; see 1.2.3.4.5, 999.1.1.1 and @home.",
+    "Anna came. Berg knew the secret: patience.",
+]
 STORIES = [
     "Anna Berg met Peter Berg. Ms. Berg left, and ANNA stayed.",
     "Иван Петров и Мария Петрова",
@@ -64,6 +73,7 @@ def test_clean_texts_are_left_alone(replaced):
 def test_one_entity_has_one_surrogate_in_all_its_formats(new):
     assert new["JO.DOE7@MAIL.EXAMPLE.COM"] == new["jo.doe7@mail.example.com"].upper()
     assert re.sub(r"\D", "", new["+1 (212) 555-0100"]) == "1" + new["212.555.0100"].replace(".", "")
+    assert new[f'token = "{HEX_KEY}"'] == f'token = "{new[HEX_KEY]}"'
     assert new["4111-1111-1111-1111"].replace("-", "") == new["4111111111111111"]
     assert new[STORIES[3]] == f"{new['+1 (212) 555-0100']} {new['203.0.113.45']} {new['jo.doe7@mail.example.com']}"
     assert new[STORIES[4]] == STORIES[4].replace("212.555.0100", new["212.555.0100"])
