@@ -52,10 +52,11 @@ def fit_toxicity_model(
     Training uses the ``max_training_rows`` labelled ids with the least hashes. That bound times the
     number of terms also bounds what is collected for the fit.
 
-    Equal texts count once, so that a much-copied text neither dominates nor sits in two folds. If
-    labels of one id or text disagree, 1 wins. A null label is unknown for its category alone, a null
-    text is empty, and a null id matches nothing. A category that lacks positive examples, as on an
-    empty table, gets probability 0 everywhere; one with only positive examples gets 1.
+    Equal texts count once, so that a much-copied text neither dominates nor sits in two folds. Of
+    rows that share an id the least text counts, and if labels of one id or text disagree, 1 wins. A
+    null label is unknown for its category alone, a null text is empty, and a null id matches nothing.
+    A category that lacks positive examples, as on an empty table, gets probability 0 everywhere; one
+    with only positive examples gets 1.
     """
     targets = [f"label{number}" for number in range(len(categories))]
     merged = [F.max(name).alias(name) for name in targets]
@@ -65,7 +66,8 @@ def fit_toxicity_model(
     thinned = given.where(draw * n_ids < 2 * max_training_rows + 100).groupBy("doc_id").agg(*merged)
     chosen = thinned.orderBy(draw, "doc_id").limit(max_training_rows)
     texts = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = settle(texts.groupBy("text").agg(F.array(*merged).alias("labels")))
+    one_per_id = texts.groupBy("doc_id").agg(F.min("text").alias("text"), *merged)
+    sample = settle(one_per_id.groupBy("text").agg(F.array(*merged).alias("labels")))
 
     terms, scales = _telling_terms(sample, len(categories), terms_per_category)
     described = sample.select(
