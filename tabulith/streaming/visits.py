@@ -42,12 +42,11 @@ def read_visits(store: Store) -> DataFrame:
 
 
 def record_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
-    """Append a batch's parts of visits and its rejected lines, each once however often the batch is replayed."""
+    """Append a batch's parts of visits, and its rejected lines unless an earlier attempt has done that."""
     checked, tag = stage(lines), f"batch{batch_id}"
-    visits = merge_visits(single_event_visits(readable_events(checked)))
-    for name, rows in ((REJECTED_EVENTS, unreadable_lines(checked)), (UPDATES, visits)):
-        if not store.has(name, tag) and (name == UPDATES or not rows.isEmpty()):
-            store.append(name, rows, tag)
+    if not store.has(REJECTED_EVENTS, tag) and not unreadable_lines(checked).isEmpty():
+        store.append(REJECTED_EVENTS, unreadable_lines(checked), tag)
+    store.append(UPDATES, merge_visits(single_event_visits(readable_events(checked))))
     if len(store.folders(UPDATES)) > BATCHES_PER_COMPACTION:
         compact_visits(store)
 
