@@ -51,7 +51,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 )
 
 # Every template holds one of these, in RE2 syntax; only the text around them is compressed.
-CUES = r"licen[sc]e|copyright|rights\s+reserved|permission|public\s+domain|\bcc[ -]?(?:by|0)\b"
+CUES = r"licen[sc]e|copyright|rights\W+reserved|permission|public\W+domain|\bcc[ -]?(?:by|0)\b"
 
 # Words that, like numbers, change which terms apply. A match must not differ from its template in one.
 DECISIVE_WORDS = frozenset(
