@@ -59,7 +59,7 @@ def format_windows(
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are repeated turns.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation. An empty
-    table gives no windows.
+    table gives no windows, and other columns are ignored.
     """
     if not 0 <= history < segment_turns:
         raise ValueError("history must be at least 0 and below segment_turns.")

@@ -53,9 +53,10 @@ def find_contamination(
     The benchmark is broadcast in blocks of about ``block_bytes``, and each block takes one pass over
     the corpus. Neither that size nor ``shard_bytes`` changes the result.
 
-    Null texts have no words, on either side. Every document row is judged alone. An item id is
+    Null texts have no words, on either side. Every row is searched alone and whole. An item id is
     listed once however often it is repeated; items without one hit words but are not listed. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing, and an empty corpus stays empty. Other columns pass through, except an
+    old ``contamination``.
     """
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1

@@ -49,6 +49,7 @@ def scan_licenses(
 
     Every row is scanned alone and over its whole text. A null or empty text has no findings. Of
     overlapping findings, the one with most agreeing words stays, and then the one that saves most.
+    All rows and other columns pass through, except an old ``licenses``; an empty table stays empty.
     """
     if uncued := [name for name, wording in templates if not re.search(cues, wording, re.IGNORECASE)]:
         raise ValueError(f"No cue would lead to the templates of {', '.join(uncued)}.")

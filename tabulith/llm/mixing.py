@@ -29,7 +29,8 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     """The ``doc_id``, ``source`` and ``size`` in words, split at ASCII white space, of each document.
 
     A null text has size 0, and null is a source like any other. Rows that agree in id, source and
-    text are one document; all others, null ids included, are told apart by their ``key``.
+    text are one document; all others, null ids included, are told apart by their ``key``. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
     size = F.regexp_count(or_empty("text"), F.lit(f"[^{_SPACE}]+")).cast("bigint")
     return settle(documents.select(_key().alias("key"), "doc_id", "source", size.alias("size")).distinct())
@@ -66,8 +67,8 @@ def schedule_mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
 
     A piece is ``n_words`` words from ``first_word`` of the document with that ``key``, in its pass
     number ``epoch``. Each source gives exactly its rounded target, and only its last block can be
-    short. Slots ascend with gaps. Documents without words have no piece. The layout depends on the
-    rows and the seed alone.
+    short. Slots ascend with gaps. Documents without words have no piece, and a long one spans several
+    blocks. The layout depends on the rows and the seed alone; the key breaks ties in the shuffle.
     """
     words = F.round("target").cast("bigint").alias("words")
     quotas = settle(targets.select(F.struct("source").alias("stream"), "source_size", words).where("words > 0"))
@@ -79,7 +80,8 @@ def schedule_mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
 def mixed_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     """One row per piece of ``schedule_mix``: its document's columns with ``text`` cut to the piece, and its place.
 
-    The pieces of one epoch of a document, joined in order, give back its text exactly.
+    The pieces of one epoch of a document, joined in order, give back its text exactly. A column
+    named like one of the place's is replaced.
     """
     places = [name for name in pieces.columns if name != "key"]
     wanted = pieces.groupBy("key").agg(F.collect_list(F.struct(*places)).alias("pieces"))

@@ -57,7 +57,8 @@ def jaccard_classes(
     Case of A-Z and ASCII punctuation are ignored. A text of fewer than ``shingle_words`` words is
     one shingle. A text without words is linked to equal texts only, with null as empty. Rows that
     share an id are one document, represented by the text with the least hash. Rows without an id
-    cannot be linked and give no row, and an empty table gives none.
+    cannot be linked and give no row, and an empty table gives none. Long texts are shingled whole,
+    and other columns are ignored.
     """
     texts = documents.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), _variant().alias("variant")

@@ -51,7 +51,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Whoever knows ``key``, or can read the job's query plans, can test guesses at the originals.
 
     A text without mentions, a null or empty one included, comes back unchanged with 0. All rows stay,
-    whether their ``doc_id`` is null or repeated. An empty table gives no rows.
+    whether their ``doc_id`` is null or repeated. Long texts are searched whole. Other columns pass
+    through, except an old ``n_replaced``, and an empty table gives no rows.
     """
     place = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), "text")))
     rows = documents.select(place.alias("place"), F.struct("*").alias("row"))

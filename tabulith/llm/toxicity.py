@@ -87,7 +87,8 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct ``toxicity``, with each category's probability, to documents with a ``text``.
 
-    Every row is scored alone and over its whole text. A null text is scored as an empty one.
+    Every row is scored alone and over its whole text. A null text is scored as an empty one. All rows
+    and other columns pass through, except an old ``toxicity``; an empty table stays empty.
     """
 
     @F.arrow_udf("array<double>")

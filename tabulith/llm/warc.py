@@ -52,7 +52,8 @@ def write_archive(
 
     A null html is an empty payload, and a null or empty URL is ``about:blank``; spaces and control
     characters in a URL are percent-encoded. A null id ranks below all others, and the URL breaks a tie.
-    Repeated rows give repeated records of one type. An empty table gives an empty archive.
+    Repeated rows give repeated records of one type. A long page stays one record, even beyond
+    ``max_file_bytes``. Other columns are ignored, and an empty table gives an empty archive.
     """
     spark, uri = pages.sparkSession, full_uri(pages.sparkSession, folder)
     payload = or_empty("html").cast("binary")

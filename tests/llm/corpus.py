@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 TEXTS = "doc_id bigint, text string"
 
-# Names that the operators use for their own intermediate columns.
-CLASHING_NAMES = "row key variant bucket node place size block digest entry segment first end leads uri".split()
+# Names that the operators use for their own intermediate and added columns.
+CLASHING_NAMES = """row key variant bucket node place size block digest entry segment first end leads uri
+    slot offset toxicity licenses contamination""".split()
 
 
 def prose(seed: object, n_words: int, vocabulary: int = 5000) -> str:

@@ -12,6 +12,7 @@ from tests.comparing import assert_rows, records
 from tests.llm.corpus import TEXTS, prose, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
+# The questions are made up for these tests.
 QUESTION = "Which river flows through the old town and past the mill into the sea?"
 BENCHMARK = [
     (2, QUESTION),

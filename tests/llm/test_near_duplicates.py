@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from tabulith.llm import queries
+from tabulith.llm import frames, queries
 from tabulith.llm.components import least_connected
 from tabulith.llm.minhash import STEP, MinHashTest
 from tabulith.llm.near_duplicates import jaccard_classes, keep_one_per_class
@@ -74,7 +74,8 @@ def test_an_empty_table_gives_no_rows(table):
     assert jaccard_classes(table([], TEXTS)).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, sample_root):
+def test_the_query_matches_brute_force_without_broadcasts(spark, sample_root, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     folder = str(sample_root / "sf0.001")
     expected = brute_force({row["doc_id"]: row["text"] for row in records(folder, "documents")})
     assert_rows(queries.near_duplicate_classes(spark, folder), expected)

@@ -103,3 +103,8 @@ def test_a_crowded_format_stays_distinct_without_broadcasts_and_another_key_draw
     *surrogates, phone = [row.text for row in rows.orderBy("doc_id").collect()]
     assert len({*surrogates, *names}) == 2 * len(names)
     assert phone != new["212.555.0100"]
+
+
+def test_an_empty_table_stays_empty_and_an_old_count_is_replaced(table):
+    replaced = replace_personal_data(table([], f"{TEXTS}, n_replaced string"), "key")
+    assert replaced.dtypes[2:] == [("n_replaced", "int")] and replaced.collect() == []

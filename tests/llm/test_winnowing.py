@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulith.llm.winnowing import GRAM_TOKENS, WINDOW_GRAMS, fingerprint, likeness, shared_marks
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_clashing_columns
 
 PAIRS = "one string, other string"
 
@@ -61,3 +61,10 @@ def test_text_without_spaces_is_winnowed_by_character(table):
     text = "".join(chr(0x4E00 + code) for code in random.Random(0).sample(range(9000), 400))
     found = table([(text, text[:300])], PAIRS).select(likeness(fingerprint("one"), fingerprint("other"))).first()[0]
     assert 0.65 < found < 0.85
+
+
+def test_rows_are_fingerprinted_alone_whatever_else_the_table_holds(table):
+    rows = with_clashing_columns(table([(prose(1, 30),)] * 2, PAIRS)).withColumn("hash", F.lit("extra"))
+    first, second = rows.select(fingerprint("one")).collect()
+    assert first == second and first[0]
+    assert rows.limit(0).select(fingerprint("one")).collect() == []
