@@ -3,7 +3,7 @@
 A *window* is the first ``min_bytes`` bytes of a suffix. Equal windows are neighbours in a suffix
 array, but one array over a whole corpus would move many bytes for each byte of text. So:
 
-1. Every suffix starts in the bucket of its window's least q-gram, by hash. Equal windows share
+1. Every suffix starts in the bucket of a q-gram that its window picks by hash. Equal windows share
    that bucket, and so do runs of consecutive suffixes, which travel together as one *piece*.
 2. Buckets are counted without their text. Most hold a single piece and are finished at once.
 3. Equal pieces collapse before the shuffle. A bucket that is still too large is split by longer
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.llm.arrays import (
+    bounds_of,
     lists_by_owner,
     merge_spans,
     portions,
@@ -44,6 +45,7 @@ MAX_BUCKET_BYTES = 2**19
 _SCAN_BYTES = 2**16
 _SORT_BYTES = 2**18
 _COMPARED_WINDOWS = 2**12
+_PLACE_MASK = 2**32 - 1
 
 # A row is known by its id and the hash of its text, so ids may be null or repeated.
 _ROW = ["doc_id", "variant"]
@@ -85,14 +87,16 @@ def remove_repeats(
 
 
 def _lone_runs(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """The runs whose q-gram occurs nowhere else as a least one, so that all their windows are unique."""
-    runs = rows.mapInArrow(partial(_bucketed_runs, window=window, gram=gram), f"{_RUN}, bucket bigint, grams int")
+    """The runs whose q-gram is an anchor nowhere else, so that all their windows are unique."""
+    runs = rows.mapInArrow(partial(_bucketed_runs, window=window, gram=gram), f"{_RUN}, bucket bigint, anchors int")
     only = [F.first(name).alias(name) for name in (*_ROW, "first", "end")]
-    return runs.groupBy("bucket").agg(F.sum("grams").alias("grams"), *only).where(F.col("grams") == 1)
+    return runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors"), *only).where(F.col("anchors") == 1)
 
 
 def _runs_per_row(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(F.struct(*_ROW).alias("row")).agg(F.collect_list(F.struct("first", "end")).alias("runs"))
+    """The runs as one list per row. Lists do not shrink by being built in parts, so the shuffle comes first."""
+    lists = runs.repartition(*_ROW).groupBy(*_ROW).agg(F.collect_list(F.struct("first", "end")).alias("runs"))
+    return lists.select(F.struct(*_ROW).alias("row"), "runs")
 
 
 def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -118,24 +122,16 @@ def _in_bounded_buckets(pieces: DataFrame, window: int, gram: int, limit: int) -
         pieces = marked.where(F.isnotnull("bytes")).mapInArrow(split, _PIECE)
 
 
-def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes at each position, built by joining the hashes of shorter strings."""
-    hashes, covered = eight_bytes_at(data).copy(), 8
-    while covered < gram:
-        step = min(covered, gram - covered)
-        hashes = scramble(hashes[:-step]) + hashes[step:]
-        covered += step
-    return scramble(hashes).view(np.int64)
-
-
 def _runs(texts: Texts, window: int, gram: int) -> dict[str, np.ndarray]:
-    """Divide the windows of all texts into runs with the same least q-gram.
+    """Divide the windows of all texts into runs that are anchored at the same q-gram.
 
-    ``grams`` counts the occurrences of that q-gram in the run's piece. If there is only one, it
-    lies at another offset in each window, so the run's windows differ from each other.
+    A window's anchor is the leftmost of its q-grams whose first eight bytes have the least hash.
+    ``anchors`` counts the places at which a run is anchored. A single one lies at another offset
+    in each window, so then the run's windows differ from each other.
     """
-    hashes = _gram_hashes(texts.data + bytes(window), gram)
-    least, covered, width = hashes, 1, window - gram + 1
+    loads = eight_bytes_at(texts.data + bytes(window)).copy()
+    least = (loads * np.uint64(0x9E3779B97F4A7C15)).view(np.int64) & ~_PLACE_MASK | np.arange(len(loads))
+    covered, width = 1, window - gram + 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -147,11 +143,13 @@ def _runs(texts: Texts, window: int, gram: int) -> dict[str, np.ndarray]:
     real = (first < end) & (end <= window_ends[texts.owners(first)])
     first, end = first[real], end[real]
 
-    # A sole occurrence lies in every window of the run, so the first and last windows show any other.
-    views = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    leftmost = first + views[first].argmin(axis=1)
-    rightmost = end + width - 2 - views[end - 1, ::-1].argmin(axis=1)
-    return {"first": first, "end": end, "bucket": least[first], "grams": np.where(leftmost == rightmost, 1, 2)}
+    offsets = np.append(np.arange(0, gram - 8, 8), gram - 8)
+    limbs = scramble(loads[(least[first] & _PLACE_MASK)[:, None] + offsets])
+    buckets = (limbs @ (scramble(offsets.astype(np.uint64)) | 1)).view(np.int64)
+    # In periodic text the anchor moves on while its q-gram stays the same.
+    merged = run_bounds(buckets, texts.owners(first))
+    heads = merged[:-1]
+    return {"first": first[heads], "end": end[merged[1:] - 1], "bucket": buckets[heads], "anchors": np.diff(merged)}
 
 
 def _located(batch: pa.RecordBatch, texts: Texts, first: np.ndarray, end: np.ndarray) -> dict:
@@ -182,7 +180,7 @@ def _in_portions(work: Callable[..., dict]) -> Callable[..., Batches]:
 @_in_portions
 def _bucketed_runs(batch: pa.RecordBatch, texts: Texts, window: int, gram: int) -> dict:
     runs = _runs(texts, window, gram)
-    counted = {"bucket": runs["bucket"], "grams": runs["grams"].astype(np.int32)}
+    counted = {"bucket": runs["bucket"], "anchors": runs["anchors"].astype(np.int32)}
     return _located(batch, texts, runs["first"], runs["end"]) | counted
 
 
@@ -215,8 +213,11 @@ def _split_pieces(batch: pa.RecordBatch, texts: Texts, window: int, gram: int) -
 def _unmatched_runs(batches: Batches, window: int) -> Batches:
     """Sort the suffixes of whole buckets, and give the runs of windows that equal no other."""
     for batch, bounds in whole_groups(batches, ["bucket"]):
-        sizes = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), bounds[:-1])
-        for buckets in portions(sizes, _SORT_BYTES):
+        # A bucket whose pieces all have copies holds no unique window.
+        unsettled = ~np.logical_and.reduceat(batch["copied"].to_numpy(zero_copy_only=False), bounds[:-1])
+        sizes, counts = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), bounds[:-1]), np.diff(bounds)
+        batch, bounds = batch.filter(np.repeat(unsettled, counts)), bounds_of(counts[unsettled])
+        for buckets in portions(sizes[unsettled], _SORT_BYTES):
             pieces = batch[bounds[buckets.start] : bounds[buckets.stop]]
             texts = Texts(pieces["text"])
             unique = _unique_windows(texts, window)

@@ -18,10 +18,10 @@ def sort_suffixes(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     """
     size = len(symbols)
     grams, offset = _leading_grams(symbols)
-    order = np.argsort(grams)
+    order, grams = _sort(grams)
     # The extra pointer stands for the empty suffix, which precedes all others.
     pointers = np.full(size + 1, -1)
-    slots = _split_buckets(order, pointers, np.arange(size), grams[order])
+    slots = _split_buckets(order, pointers, np.arange(size), grams)
 
     buckets = run_bounds(pointers[order[slots]])
     unfinished = [slots[buckets[part.start] : buckets[part.stop]] for part in portions(np.diff(buckets), _PORTION)]
@@ -32,9 +32,9 @@ def sort_suffixes(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 
 def _leading_grams(symbols: np.ndarray) -> tuple[np.ndarray, int]:
-    """As many leading symbols of each suffix as fit one number, and how many those are."""
+    """As many leading symbols of each suffix as fit one number beside a position, and how many those are."""
     bits = (int(symbols.max(initial=0)) + 1).bit_length()
-    length = 63 // bits
+    length = max(1, (63 - len(symbols).bit_length()) // bits)
     padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(length, np.int64)])
     grams = np.zeros(len(symbols), np.int64)
     for offset in range(length):
@@ -46,15 +46,25 @@ def _leading_grams(symbols: np.ndarray) -> tuple[np.ndarray, int]:
 def _refine(order: np.ndarray, pointers: np.ndarray, slots: np.ndarray, offset: int) -> np.ndarray:
     """Sort the buckets in these slots by the pointers at ``offset``; return the slots that stay unfinished."""
     suffixes = order[slots]
-    keys = pointers[suffixes] * len(pointers) + pointers.take(suffixes + offset, mode="clip")
-    by_key = np.argsort(keys, kind="stable")
+    by_key, keys = _sort(pointers[suffixes] * len(pointers) + (pointers.take(suffixes + offset, mode="clip") + 1))
     order[slots] = suffixes[by_key]
-    return _split_buckets(order, pointers, slots, keys[by_key])
+    return _split_buckets(order, pointers, slots, keys)
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of non-negative keys, and the sorted keys. Sorting key and place as one number is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed & (2**bits - 1), packed >> bits
 
 
 def _split_buckets(order: np.ndarray, pointers: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Make each run of equal keys a bucket; return the slots of the buckets with several suffixes."""
-    bounds = run_bounds(keys)
-    sizes = np.diff(bounds)
-    pointers[order[slots]] = np.repeat(slots[bounds[:-1]], sizes)
-    return slots[np.repeat(sizes > 1, sizes)]
+    opens = np.ones(len(keys) + 1, dtype=bool)
+    opens[1:-1] = keys[1:] != keys[:-1]
+    pointers[order[slots]] = np.maximum.accumulate(slots * opens[:-1])
+    return slots.compress(~(opens[:-1] & opens[1:]))
