@@ -111,7 +111,8 @@ def _parse(found: DataFrame) -> DataFrame:
         ]
         parts[part] = _choose(extracts, otherwise)
 
-    values = [(kind.isin(*_NUMERIC_KINDS), F.regexp_replace(core, r"\D", "")), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
+    digits = F.regexp_replace(core, r"\D", "")
+    values = [(kind.isin(*_NUMERIC_KINDS), digits), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
     entity = F.struct("kind", _choose(values, F.lower(core)).alias("value"))
     return kinds.withColumns(parts).select("place", "number", *parts, entity.alias("entity"))
 
