@@ -40,7 +40,7 @@ def fingerprint(text: ColumnOrName, k: int = GRAM_TOKENS, w: int = WINDOW_GRAMS)
 
 def rolling_hashes(values: Column, k: int) -> Column:
     """The cyclic-polynomial hash of every ``k`` consecutive 64-bit values, each derived from the one before."""
-    n_grams = F.greatest(F.size(values) - (k - 1), F.least(F.size(values), F.lit(1)))
+    n_grams = _n_runs(values, k)
 
     def roll(hashes: Column, leaving: Column) -> Column:
         change = _rotate(values[leaving], k).bitwiseXOR(values[leaving + k])
@@ -56,17 +56,13 @@ def rolling_hashes(values: Column, k: int) -> Column:
 
 def winnow(hashes: Column, w: int) -> Column:
     """The position and value of each window's rightmost least hash, each position once."""
-    size = F.size(hashes)
-    width = F.least(size, F.lit(w))
 
-    def marked_positions(backwards: Column) -> Column:
-        def rightmost_least(end: Column) -> Column:
-            window = F.slice(backwards, size - end + 1, width)
-            return end - F.array_position(window, F.array_min(window)).cast("int")
+    def rightmost_least(first: Column) -> Column:
+        # ``slice`` would copy the whole array for every window.
+        backwards = F.array(*[F.get(hashes, first + offset) for offset in reversed(range(w))])
+        return first + w - let(backwards, lambda window: F.array_position(window, F.array_min(window))).cast("int")
 
-        return F.array_distinct(F.transform(counting(F.greatest(width, F.lit(1)), size + 1), rightmost_least))
-
-    positions = let(F.reverse(hashes), marked_positions)
+    positions = F.array_distinct(F.transform(counting(0, _n_runs(hashes, w)), rightmost_least))
     return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
 
 
@@ -96,5 +92,10 @@ def shared_marks(left: ColumnOrName, right: ColumnOrName) -> Column:
     return let(F.sort_array(F.concat(lefts, rights)), matches)
 
 
+def _n_runs(values: Column, length: int) -> Column:
+    """How many runs of that length an array has; a shorter array is one run, unless it is empty."""
+    return F.greatest(F.size(values) - (length - 1), F.least(F.size(values), F.lit(1)))
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
