@@ -32,6 +32,16 @@ GIVEN_NAMES = {
 # Forms of address after which a surname follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# Words that end an English street address.
+STREET_TYPES = "Street Avenue Road Lane Drive Boulevard Terrace Crescent Ave Rd Blvd".split()
+
+# The length of an international bank account number in each country.
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22,
+    "GR": 27, "HU": 28, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24,
+    "TR": 26, "UA": 29,
+}
+
 # The letters that may stand for one another, so that a surrogate keeps its script and can be pronounced.
 ALPHABETS = {
     r"\d": "0123456789",
@@ -55,6 +65,8 @@ ALPHABETS = {
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _TEN_DIGIT_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_IBAN = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in IBAN_LENGTHS.items())
+_STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
 _TOKEN_PREFIX = r"AKIA|gh[opsru]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
 _TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[\w-]{{0,127}}[\dA-Z])[\w-]{{15,127}}\p{{Alnum}}"
 # After a colon, which prose uses too, only a value with a digit counts.
@@ -69,13 +81,15 @@ KINDS = {
         r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         tail=r"\.\p{L}+",
     ),
-    "address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "ip_address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "bank_account": Kind(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
     "card": Kind(r"(?<!\d\.)\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}"),
     "phone": Kind(
         rf"(?:\+\d{{1,3}}[ .-]?|1[.-])?{_TEN_DIGIT_PHONE}|\+\d{{1,3}}(?: ?\(\d{{1,4}}\))?(?:[ -]?\d){{7,12}}(?!\.\d)",
         head=r"\+1|1[.-]|\+\d{1,3}(?!\d)|\+\d\d",
     ),
+    "street": Kind(r"\d{1,5}\p{Alpha}?(?: \p{Lu}\p{Ll}{1,24}+){1,3}" + _STREET_TYPE, tail=_STREET_TYPE),
     "hex": Kind(r"\p{XDigit}{32,128}|(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
     "token": Kind(_TOKEN, head=_TOKEN_PREFIX),
     # A value that its own form gives away is left to that kind, so it has one surrogate wherever it stands.

@@ -23,7 +23,7 @@ MAX_ATTEMPTS = 64
 
 # After every so many collisions in a row, the format is taken to be crowded and is widened.
 _ATTEMPTS_PER_FORMAT = 4
-_NUMERIC_KINDS = ("card", "social_security", "phone")
+_NUMERIC_KINDS = ("bank_account", "card", "social_security", "phone")
 _CASE_SENSITIVE_KINDS = ("token", "credential")
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
@@ -42,11 +42,12 @@ _PERSON = (
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text`` with surrogates, and add ``n_replaced``, its number of mentions.
 
-    Finds the kinds in ``personal_data``: e-mail and IP addresses, card, phone and social security
-    numbers, keys, tokens and passwords. A person is a capitalised word after a title or a listed given name, and
-    the words of that name count wherever they recur in the same text. Given names trade places
-    within their gender and script. Everything else keeps its length, script, case and punctuation,
-    unless its format has run out of free values. Cards keep their first digit and pass the Luhn test.
+    Finds the kinds in ``personal_data``: e-mail, IP and street addresses; bank account, card, phone
+    and social security numbers; keys, tokens and passwords. A person is a capitalised word after a
+    title or a listed given name, and the words of that name count wherever they recur in the same
+    text. Given names trade places within their gender and script. Everything else keeps its length,
+    script, case and punctuation, unless its format has run out of free values. Cards keep their first
+    digit and bank accounts their country, and both get valid check digits.
 
     Whoever knows ``key``, or can read the job's query plans, can test guesses at the originals.
 
@@ -111,8 +112,8 @@ def _parse(found: DataFrame) -> DataFrame:
         ]
         parts[part] = _choose(extracts, otherwise)
 
-    digits = F.regexp_replace(core, r"\D", "")
-    values = [(kind.isin(*_NUMERIC_KINDS), digits), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
+    bare = F.regexp_replace(core, r"\P{Alnum}", "")
+    values = [(kind.isin(*_NUMERIC_KINDS), bare), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
     entity = F.struct("kind", _choose(values, F.lower(core)).alias("value"))
     return kinds.withColumns(parts).select("place", "number", *parts, entity.alias("entity"))
 
@@ -121,7 +122,7 @@ def _dressed() -> Column:
     """The ``surrogate`` in the format of the mention that it replaces."""
     kind, core, surrogate = F.col("entity.kind"), F.col("core"), F.col("surrogate")
     letters = F.split(surrogate, "")
-    punctuated = F.zip_with(F.split(core, r"\d"), letters, lambda gap, digit: F.concat_ws("", gap, digit))
+    punctuated = F.zip_with(F.split(core, r"\p{Alnum}"), letters, lambda gap, digit: F.concat_ws("", gap, digit))
     cases = [
         (kind.isin(*_NUMERIC_KINDS), F.array_join(punctuated, "")),
         (kind.isin(*_CASE_SENSITIVE_KINDS), surrogate),
@@ -182,11 +183,12 @@ def _draw(secret: str, attempt: Column) -> Column:
         shape = F.split(F.concat(value, F.right(F.repeat(value, widening), widening)), "")
         characters = F.transform(shape, lambda old, at: _similar(old, is_hex, F.xxhash64(seed, at)))
         octets = F.transform(F.split(value, r"\."), lambda old, at: _octet(old, F.xxhash64(seed, at), widening > 0))
-        return F.when(kind == "address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
+        return F.when(kind == "ip_address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
 
     def valid(drawn: Column) -> Column:
         card = _with_check_digit(F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3))))
-        return F.when(kind == "card", card).otherwise(drawn)
+        account = _iban(F.left(value, F.lit(2)), F.substr(drawn, F.lit(5)))
+        return _choose([(kind == "card", card), (kind == "bank_account", account)], drawn)
 
     return let(let(F.sha2(F.concat(F.lit(secret), inner), 256), candidate), valid)
 
@@ -214,6 +216,16 @@ def _octet(old: Column, draw: Column, any_length: Column) -> Column:
     return _choose(choices, 100 + F.pmod(draw, 155)).cast("string")
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """An international account number, whose check digits make it leave 1 when divided by 97."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _with_check_digit(digits: Column) -> Column:
     """Append the digit that makes a number pass the Luhn test."""
 

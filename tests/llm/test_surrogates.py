@@ -22,6 +22,11 @@ FORMATS = {
     "203.0.113.45": r"[12]\d\d\.\d\.[12]\d\d\.\d\d",
     "4111111111111111": r"4\d{15}",
     "4111-1111-1111-1111": r"4\d{3}(-\d{4}){3}",
+    "GB00 TEST 1234 5600 0000 01": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
+    "GB00TEST12345600000001": r"GB\d\d[A-Z]{4}\d{14}",
+    "BE00 1234 5678 9012 AND MORE": r"BE\d\d( \d{4}){3} AND MORE",
+    "12b Old Example Road": r"\d\d[a-z] (?!Old)[A-Z][a-z]{2} (?!Example)[A-Z][a-z]{6} Road",
+    "12b Old Example Rd": r"\d\d[a-z] [A-Z][a-z]{2} [A-Z][a-z]{6} Rd",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
     HEX_KEY: r"(\d{10}[a-f]{6}){2}",
     "ghp_madeUP0madeUP0madeUP0": r"ghp_([a-z]{4}[A-Z]{2}\d){3}",
@@ -34,6 +39,7 @@ CLEAN = [
     "",
     "Version 2.0 of 2021-03-04 costs 1,234.56; see 1.2.3.4.5, 999.1.1.1 and @home.",
     "Anna came. Berg knew the secret: patience.",
+    "Flight DE12 3456 took 3 Roadies and 2 Big Streetcars down the road.",
 ]
 STORIES = [
     "Anna Berg met Peter Berg. Ms. Berg left, and ANNA stayed.",
@@ -75,6 +81,8 @@ def test_one_entity_has_one_surrogate_in_all_its_formats(new):
     assert re.sub(r"\D", "", new["+1 (212) 555-0100"]) == "1" + new["212.555.0100"].replace(".", "")
     assert new[f'token = "{HEX_KEY}"'] == f'token = "{new[HEX_KEY]}"'
     assert new["4111-1111-1111-1111"].replace("-", "") == new["4111111111111111"]
+    assert new["GB00 TEST 1234 5600 0000 01"].replace(" ", "") == new["GB00TEST12345600000001"]
+    assert new["12b Old Example Road"].removesuffix("Road") == new["12b Old Example Rd"].removesuffix("Rd")
     assert new[STORIES[3]] == f"{new['+1 (212) 555-0100']} {new['203.0.113.45']} {new['jo.doe7@mail.example.com']}"
     assert new[STORIES[4]] == STORIES[4].replace("212.555.0100", new["212.555.0100"])
 
@@ -84,6 +92,11 @@ def test_a_card_passes_the_luhn_test(new):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def test_a_bank_account_has_valid_check_digits(new):
+    account = new["GB00TEST12345600000001"]
+    assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
 def test_names_keep_gender_script_and_coreference(new):
     anna, berg, _, peter = new[STORIES[0]].split()[:4]
     assert new[STORIES[0]] == f"{anna} {berg} met {peter} {berg}. Ms. {berg} left, and {anna.upper()} stayed."
