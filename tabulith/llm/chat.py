@@ -61,6 +61,21 @@ def format_windows(
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation. An empty
     table gives no windows, and other columns are ignored.
     """
+    return format_segments(turns, budget, history, count_tokens, segment_turns).select("conv_id", F.inline("windows"))
+
+
+def format_segments(
+    turns: DataFrame,
+    budget: int = BUDGET_TOKENS,
+    history: int = HISTORY_TURNS,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
+    """The result of ``format_windows`` as one array of ``windows`` per ``conv_id`` and ``segment``, counted from 0.
+
+    ``whole`` is true if the segment is its conversation's only one. Work on entire conversations can
+    then be done in place, and only the huge ones need another shuffle.
+    """
     if not 0 <= history < segment_turns:
         raise ValueError("history must be at least 0 and below segment_turns.")
     entry = F.struct(
@@ -69,17 +84,17 @@ def format_windows(
     rows = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
     segments = (
         _in_segments(rows, history, segment_turns)
-        .groupBy("conversation", "segment")
+        .groupBy("conversation", "segment", "whole")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.count_if("carried").cast("int").alias("carried"))
     )
+    start, carried = F.col("segment") * segment_turns, F.col("carried")
 
     def windows(turns: Column) -> Column:
         token_sums = _prefix_sums(F.transform(turns, lambda turn: count_tokens(turn["text"]) + TEMPLATE_TOKENS))
-        return let(token_sums, lambda sums: _Segment(turns, sums, F.col("carried"), budget, history).windows())
+        return let(token_sums, lambda sums: _Segment(turns, sums, start, carried, budget, history).windows())
 
     escaped = F.transform("turns", lambda turn: _turn(turn["role"], escape(turn["text"])))
-    formatted = segments.select("conversation.conv_id", "segment", F.inline(let(escaped, windows)))
-    return formatted.withColumn("first_turn", F.col("segment") * segment_turns + F.col("first_turn")).drop("segment")
+    return segments.select("conversation.conv_id", "segment", "whole", let(escaped, windows).alias("windows"))
 
 
 def read_turns(text: ColumnOrName) -> Column:
@@ -96,7 +111,7 @@ def read_targets(text: ColumnOrName, loss_spans: ColumnOrName) -> Column:
 
 def _in_segments(rows: DataFrame, history: int, segment_turns: int) -> DataFrame:
     """Give each turn its ``segment``, and copy the context that later segments need to them as ``carried``."""
-    own = {"segment": F.lit(0).cast("bigint"), "carried": F.lit(False)}
+    own = {"segment": F.lit(0).cast("bigint"), "carried": F.lit(False), "whole": F.lit(True)}
     lengths = rows.groupBy("conversation").agg(F.count("*").alias("n_turns"))
     long = settle(lengths.where(F.col("n_turns") > segment_turns))
     if long.isEmpty():
@@ -118,7 +133,7 @@ def _in_segments(rows: DataFrame, history: int, segment_turns: int) -> DataFrame
         marked.where(F.isnull("n_turns"))
         .drop("n_turns")
         .withColumns(own)
-        .unionByName(copies.withColumn("carried", F.col("copy") > 0).drop("copy"))
+        .unionByName(copies.withColumns({"carried": F.col("copy") > 0, "whole": F.lit(False)}).drop("copy"))
     )
 
 
@@ -129,10 +144,12 @@ def _prefix_sums(amounts: Column) -> Column:
 
 
 class _Segment:
-    """Expressions over one segment's escaped turns, of which the first ``carried`` are context only."""
+    """Expressions over a segment's escaped turns: ``carried`` ones of context, then those from place ``start``."""
 
-    def __init__(self, turns: Column, token_sums: Column, carried: Column, budget: int, history: int) -> None:
-        self._turns, self._sums, self._carried = turns, token_sums, carried
+    def __init__(
+        self, turns: Column, token_sums: Column, start: Column, carried: Column, budget: int, history: int
+    ) -> None:
+        self._turns, self._sums, self._start, self._carried = turns, token_sums, start, carried
         self._budget, self._history = budget, history
         self._system = (turns[0]["role"] == "system").cast("int")
 
@@ -171,7 +188,7 @@ class _Segment:
 
         def fields(turns: Column) -> Column:
             return F.struct(
-                F.when(is_first, 0).otherwise(new - self._carried).alias("first_turn"),
+                (self._start + F.when(is_first, 0).otherwise(new - self._carried)).alias("first_turn"),
                 repeated.alias("n_repeated"),
                 self._tokens(context, end).alias("n_tokens"),
                 F.array_join(F.transform(turns, _written), "").alias("text"),

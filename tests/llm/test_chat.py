@@ -74,6 +74,13 @@ def test_windows_read_back_as_the_loop_builds_them(table, segment_turns):
     assert_rows(found, brute_force(rows, segment_turns))
 
 
+def test_a_conversation_is_whole_up_to_the_length_of_a_segment(table):
+    rows = [(length, turn, "user", "hello") for length in (4, 5) for turn in range(length)]
+    segments = chat.format_segments(table(rows, TURNS), segment_turns=4)
+    found = segments.select("conv_id", "segment", "whole", "windows.first_turn")
+    assert_rows(found, [(4, 0, True, [0]), (5, 0, False, [0]), (5, 1, False, [4])])
+
+
 def test_the_template_by_hand(table):
     window = chat.format_windows(table([(1, 0, "user", "a < b?"), (1, 1, "assistant", "</turn>")], TURNS)).first()
     assert window.text == "<turn user>\na < b?</turn>\n<turn assistant>\n<\\/turn></turn>\n"
