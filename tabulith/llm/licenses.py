@@ -1,8 +1,9 @@
 """Finding licence wording in documents by conditional compression.
 
 A block of text compresses much better with a template as its zstandard dictionary if it holds that
-template's wording. The savings rank the templates cheaply, and a word-by-word comparison confirms
-the best. The scan is one pass over the corpus without a shuffle.
+template's wording. The savings rank the templates but rule none out, as a short notice saves so few
+bytes that the text around it can cancel them. A word-by-word comparison judges every template of which
+the block holds enough words. The scan is one pass over the corpus without a shuffle.
 """
 
 import difflib
@@ -21,7 +22,6 @@ from pyspark.sql.types import DataType
 from tabulith.llm.frames import or_empty
 from tabulith.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 
-MIN_SAVING = 0.4
 MIN_AGREEMENT = 0.8
 
 _FINDINGS = """array<struct<license: string, start: bigint, end: bigint, saving: double, agreement: double,
@@ -35,7 +35,7 @@ def scan_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     cues: str = CUES,
-    min_saving: float = MIN_SAVING,
+    *,
     min_agreement: float = MIN_AGREEMENT,
 ) -> DataFrame:
     """Add ``licenses``, the confirmed findings in order of appearance, to documents with a ``text``.
@@ -57,7 +57,7 @@ def scan_licenses(
 
     @F.arrow_udf(_FINDINGS)
     def scan_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, cues, min_saving, min_agreement)
+        scanner = _Scanner(templates, cues, min_agreement)
         for texts in batches:
             cued = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
             contents = (text.as_buffer().to_pybytes() if hit else b"" for text, hit in zip(texts, cued))
@@ -80,6 +80,10 @@ def _normal(word: str) -> str:
     return word.lower().replace("licence", "license").removesuffix(".0")
 
 
+def _is_decisive(word: str) -> bool:
+    return word in DECISIVE_WORDS or not word.isalpha()
+
+
 def _content(words: list[str], padding: bytes = b"?") -> bytes:
     """Words as bytes to compress. Zstandard finds no match in the last bytes, so those are padding."""
     return f" {' '.join(words)} ".encode() + padding * 8
@@ -96,6 +100,7 @@ class _Template:
 
     def __init__(self, license: str, wording: str) -> None:
         self.license, self.words = license, [_normal(word) for word in _WORD.findall(wording)]
+        self._decisive = set(filter(_is_decisive, self.words))
         self._compressor = _compressor(_content(self.words, padding=b"\0"))
         itself = _content(self.words)
         self._best_saving = len(_compressor().compress(itself)) - len(self._compressor.compress(itself))
@@ -104,6 +109,11 @@ class _Template:
         """How much smaller the template makes a block, as a share of what it saves on its own wording."""
         return (plain_size - len(self._compressor.compress(block))) / max(self._best_saving, 1)
 
+    def may_agree(self, present: set[str], min_agreement: float) -> bool:
+        """False only if no arrangement of the ``present`` words could be confirmed as this wording."""
+        shared = sum(word in present for word in self.words)
+        return self._decisive <= present and shared / len(self.words) >= min_agreement
+
     def compare(self, words: list[str]) -> tuple[int, int, int, list[tuple[list[str], list[str]]]]:
         """Align with the block around their longest common run: first and end word, agreeing words, differences."""
         size = len(self.words)
@@ -130,12 +140,10 @@ class _Template:
 class _Scanner:
     """Ranks and confirms the templates for the candidate blocks of one text after another."""
 
-    def __init__(
-        self, templates: Sequence[tuple[str, str]], cues: str, min_saving: float, min_agreement: float
-    ) -> None:
+    def __init__(self, templates: Sequence[tuple[str, str]], cues: str, min_agreement: float) -> None:
         self._templates = [_Template(*template) for template in templates]
         self._cues, self._plain = re.compile(cues, re.IGNORECASE), _compressor()
-        self._min_saving, self._min_agreement = min_saving, min_agreement
+        self._min_agreement = min_agreement
         # Indentation and comment signs make a wording longer than its template.
         self._reach = 3 * max((len(" ".join(template.words)) for template in self._templates), default=0) // 2
 
@@ -162,14 +170,13 @@ class _Scanner:
             yield list(_WORD.finditer(text, max(0, start - self._reach), end + self._reach))
 
     def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[int, _Finding]]:
-        """Rank the templates by their savings on a block, and confirm the winners."""
+        """Rank the templates that a block may hold by their savings on it, and compare them all."""
         words = [_normal(word[0]) for word in block]
-        content = _content(words)
+        content, present = _content(words), set(words)
+        possible = [template for template in self._templates if template.may_agree(present, self._min_agreement)]
         plain_size = len(self._plain.compress(content))
-        savings = [(template.saving(content, plain_size), template) for template in self._templates]
+        savings = [(template.saving(content, plain_size), template) for template in possible]
         for saving, template in sorted(savings, key=lambda entry: -entry[0]):
-            if saving < self._min_saving:
-                break
             yield from self._occurrences(template, saving, block, words.copy())
 
     def _occurrences(
@@ -182,10 +189,12 @@ class _Scanner:
             if agreement < self._min_agreement / 2:
                 return
             changed = [word for difference in differences for side in difference for word in side]
-            decisive = any(word in DECISIVE_WORDS or not word.isalpha() for word in changed)
+            decisive = any(map(_is_decisive, changed))
             negated = _NEGATIONS.intersection(words[max(0, first - _NEGATION_REACH) : first])
             if agreement >= self._min_agreement and not decisive and not negated:
                 wording = [(" ".join(expected), " ".join(found)) for expected, found in differences]
-                span = block[first].start(), block[end - 1].end()
+                # A differing word at either end may belong to the next notice, which it must not crowd out.
+                own = [block[at] for at in range(first, end) if words[at] in template.words]
+                span = own[0].start(), own[-1].end()
                 yield agreeing, _Finding(template.license, *span, saving, agreement, wording)
             words[first:end] = [""] * (end - first)

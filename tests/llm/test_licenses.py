@@ -1,9 +1,13 @@
 """Licence scans over notices that are planted, reworded or corrupted for these tests."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 
 from tabulith.llm import queries
-from tabulith.llm.license_templates import TEMPLATES
+from tabulith.llm.license_templates import CUES, TEMPLATES
 from tabulith.llm.licenses import scan_licenses
 from tests.comparing import records
 from tests.llm.corpus import TEXTS, prose, with_clashing_columns
@@ -21,6 +25,31 @@ def test_every_template_is_found_exactly_inside_other_text(table):
         assert text[findings[0].start : findings[0].end] == wording.rstrip(".")
 
 
+def test_a_short_notice_is_found_whatever_text_surrounds_it(table, larger_dir):
+    unlicensed = [row["text"] for row in records(larger_dir, "documents") if not re.search(f"(?i){CUES}", row["text"])]
+    words = re.sub(r"(?i)\b(?:not|never)\b", "", " ".join(unlicensed)).split()
+    places = random.Random(0).sample(range(40, len(words) - 40), 2000)
+    contexts = [(" ".join(words[at - 40 : at]), " ".join(words[at : at + 40])) for at in places]
+    short = [(name, wording) for name, wording in TEMPLATES if len(wording) <= 30]
+    rows = [(name, f"{before} Released {wording}. {after}") for name, wording in short for before, after in contexts]
+    scanned = scan_licenses(table(rows, "planted string, text string"))
+    found = scanned.select("planted", "licenses.license", "licenses.agreement").collect()
+    assert len(found) == len(rows)
+    assert not Counter(row.planted for row in found if (row.license, row.agreement) != ([row.planted], [1]))
+
+
+def test_a_notice_with_just_the_least_agreement_is_found(table):
+    [[found]] = scan(table, ["Shared under CC licence BY 4.0."])
+    assert (found.license, found.agreement) == ("CC-BY-4.0", 0.8)
+
+
+def test_a_reworded_notice_does_not_crowd_out_its_neighbour(table):
+    text = "All rights reserved. The Apache License, Version 2.0 covers the code."
+    [findings] = scan(table, [text])
+    wordings = [text[found.start : found.end] for found in findings]
+    assert wordings == ["All rights reserved", "The Apache License, Version 2.0"]
+
+
 def test_wording_decides_between_lookalikes(table):
     expected = {
         "# LICENSED UNDER THE APACHE\n#   LICENCE, VERSION 2": ["Apache-2.0"],
