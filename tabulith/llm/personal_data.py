@@ -68,11 +68,13 @@ _TEN_DIGIT_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _IBAN = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in IBAN_LENGTHS.items())
 _STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
 _TOKEN_PREFIX = r"AKIA|gh[opsru]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
-_TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[\w-]{{0,127}}[\dA-Z])[\w-]{{15,127}}\p{{Alnum}}"
+# Secrets have no greatest length. Their runs repeat one character class, which Java matches without recursion.
+_HEX_KEY = r"\p{XDigit}{32,}+"
+_TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[a-z_-]*+[\dA-Z])[\w-]{{15,}}\p{{Alnum}}"
 # After a colon, which prose uses too, only a value with a digit counts.
 _ASSIGNMENT = (
     r"(?i:password|passwd|pwd|secret|token|(?:api|access|private)[_-]?key)"
-    r"""["']? ?(?:=|:(?= ?\S{0,127}\d)) ?["']?"""
+    r"""["']? ?(?:=|:(?= ?[^\s\d]*+\d)) ?["']?"""
 )
 
 # Where several kinds match at one place, the first wins.
@@ -90,11 +92,11 @@ KINDS = {
         head=r"\+1|1[.-]|\+\d{1,3}(?!\d)|\+\d\d",
     ),
     "street": Kind(r"\d{1,5}\p{Alpha}?(?: \p{Lu}\p{Ll}{1,24}+){1,3}" + _STREET_TYPE, tail=_STREET_TYPE),
-    "hex": Kind(r"\p{XDigit}{32,128}|(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
+    "hex": Kind(_HEX_KEY + r"|(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
     "token": Kind(_TOKEN, head=_TOKEN_PREFIX),
     # A value that its own form gives away is left to that kind, so it has one surrogate wherever it stands.
     "credential": Kind(
-        rf"""{_ASSIGNMENT}(?!\p{{XDigit}}{{32,128}}+(?![\p{{L}}\d])|{_TOKEN})[^\s"']{{5,127}}[\p{{L}}\d]""",
+        rf"""{_ASSIGNMENT}(?!{_HEX_KEY}(?![\p{{L}}\d])|{_TOKEN})[^\s"']{{5,}}[\p{{L}}\d]""",
         head=_ASSIGNMENT,
     ),
 }

@@ -181,7 +181,10 @@ def _draw(secret: str, attempt: Column) -> Column:
 
     def candidate(seed: Column) -> Column:
         shape = F.split(F.concat(value, F.right(F.repeat(value, widening), widening)), "")
-        characters = F.transform(shape, lambda old, at: _similar(old, is_hex, F.xxhash64(seed, at)))
+        # Bound once, or the whole value would be read again for each of its characters.
+        characters = let(
+            is_hex, lambda all_hex: F.transform(shape, lambda old, at: _similar(old, all_hex, F.xxhash64(seed, at)))
+        )
         octets = F.transform(F.split(value, r"\."), lambda old, at: _octet(old, F.xxhash64(seed, at), widening > 0))
         return F.when(kind == "ip_address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
 

@@ -87,6 +87,31 @@ def test_one_entity_has_one_surrogate_in_all_its_formats(new):
     assert new[STORIES[4]] == STORIES[4].replace("212.555.0100", new["212.555.0100"])
 
 
+def test_a_secret_of_any_length_is_replaced_to_its_end(table):
+    # Made up for this test: none of these is a real token or key.
+    web_token = ".".join(["eyJ" + "madeUpHead0" * 3, "eyJ" + "madeUpClaims1" * 9, "madeUpSign2" * 4])[:201]
+    secrets = [
+        ("token=", web_token),
+        ("", HEX_KEY * 8),
+        ("secret=", HEX_KEY * 8),
+        ("", "1234567890123456" * 16),
+        ("api_key=", "madeUpKey7" * 20),
+        ("ghp_", "madeUpKey7" * 20),
+        ("sk-", "madeupword" * 20 + "7"),
+        ("password: ", "madeupword" * 20 + "7"),
+        ("", HEX_KEY * 3000),
+        ("token=", "made-Up.7" * 10_000),
+    ]
+    texts = [f"Use {head}{value}, please." for head, value in secrets]
+    rows = replace_personal_data(table(list(enumerate(texts)), TEXTS), "first key").orderBy("doc_id").collect()
+    drawn = [re.fullmatch(rf"Use {head}(\S+), please\.", row.text)[1] for (head, _), row in zip(secrets, rows)]
+    assert [row.n_replaced for row in rows] == [1] * len(secrets)
+    for (_, value), surrogate in zip(secrets, drawn):
+        assert len(surrogate) == len(value)
+        assert not any(surrogate[at : at + 12] == value[at : at + 12] for at in range(len(value) - 11))
+    assert drawn[1] == drawn[2] and re.fullmatch(r"[\da-f]{256}", drawn[1])
+
+
 def test_a_card_passes_the_luhn_test(new):
     digits = [int(digit) for digit in reversed(new["4111111111111111"])]
     assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
