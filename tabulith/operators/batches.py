@@ -1,5 +1,6 @@
 """Handing Arrow batches to NumPy inside tasks, and adding up what the tasks compute."""
 
+import contextlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulith.functions.draws import random_bucket
+from tabulith.operators.joins import broadcast_if_small
+
 PairWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -84,6 +88,35 @@ def apply_to_pairs(
     return left.cogroup(right).applyInArrow(work, schema)
 
 
+def apply_in_teams(
+    visitors: DataFrame, stock: DataFrame, key: str, team_size: int, work: PairWork, schema: StructType | str
+) -> DataFrame:
+    """``apply_to_pairs`` for a bounded ``stock`` per key that any number of distinct ``visitors`` may ask for.
+
+    A key's visitors come in teams of about ``team_size``, and each team gets its own copy of the stock.
+    Stock that nobody asks for is not shuffled. ``visitors`` is read twice, so compute it first.
+    """
+    teams = broadcast_if_small(visitors.groupBy(key).agg(F.ceil(F.count("*") / team_size).cast("int").alias("_team")))
+    dealt = visitors.join(teams, key).withColumn("_team", random_bucket(visitors.columns, F.col("_team")))
+    copies = stock.join(teams, key).withColumn("_team", F.explode(F.sequence(F.lit(0), F.col("_team") - 1)))
+    return apply_to_pairs(dealt, copies, [key, "_team"], work, schema)
+
+
+@contextlib.contextmanager
+def pinned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Deal and sort rows once and cache them so, for a loop that joins or pairs them by these keys again and again.
+
+    Spark knows how cached rows are partitioned, and then shuffles only the other side. Partitions that
+    are lost with an executor are made again from ``rows``.
+    """
+    cached = deal(rows, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def sum_over_partitions(
     rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

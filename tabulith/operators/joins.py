@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket
+from tabulith.operators.broadcasts import MAX_BROADCAST_BYTES, measure
 from tabulith.operators.skew import hottest_keys, is_among
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
@@ -17,8 +18,16 @@ HOT_KEY_SALTS = 4096
 How = Literal["inner", "left"]
 
 
+def fits_broadcast(lookup: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a computed table is measured to be within the bounds on rows and on bytes."""
+    if row_count is not None and row_count > MAX_BROADCAST_ROWS:
+        return False
+    size = measure(lookup, row_count)
+    return size.rows <= MAX_BROADCAST_ROWS and size.bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Compute a table of narrow rows once, and mark it for broadcast if it is counted to be small.
+    """Compute a table once, and mark it for broadcast if it is measured to be small.
 
     Spark cannot know the size of a summary in advance. It would first shuffle the other side of the
     join, often by a key with few values, and find out afterwards. A larger table is joined by
@@ -27,8 +36,7 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
     """
     if row_count is None:
         lookup = checkpoint(lookup)
-        row_count = lookup.count()
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, row_count) else lookup
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,14 +57,13 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def join_balanced(
     facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: How = "inner", row_count: int | None = None
 ) -> DataFrame:
-    """Join facts to narrow rows: by broadcast if those are counted to be few, or else with hot keys salted.
+    """Join facts to a lookup table: by broadcast if that is measured to be small, or else with hot keys salted.
 
     A caller who has already computed and counted the ``lookup`` passes its ``row_count``.
     """
     if row_count is None:
         lookup = checkpoint(lookup)
-        row_count = lookup.count()
-    if row_count <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup, row_count):
         return facts.join(F.broadcast(lookup), list(key), how)
     return _salted_join(facts, lookup, key, hottest_keys(facts, key), how)
 
