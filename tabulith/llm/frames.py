@@ -5,13 +5,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tabulith.operators.joins import MAX_BROADCAST_ROWS, look_up
+from tabulith.operators.joins import fits_broadcast, look_up
 from tabulith.sources.workspace import stage
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,16 +26,6 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a settled table is measured to be within the bounds on rows and bytes."""
-    count = table.count()
-    if count > MAX_BROADCAST_ROWS:
-        return False
-    if count == 0 or all(isinstance(field.dataType, NumericType) for field in table.schema):
-        return True
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= MAX_BROADCAST_BYTES
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
     """Join rows to a settled table on its first column, which is unique there.
 

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.llm import decontamination, licenses, mixing, near_duplicates, repeats, surrogates, toxicity, warc
+from tabulith.llm import (
+    decontamination,
+    lexical_search,
+    licenses,
+    mixing,
+    near_duplicates,
+    repeats,
+    surrogates,
+    toxicity,
+    vector_search,
+    warc,
+)
 from tabulith.llm.frames import join_lookup, settle
 from tabulith.operators.ordering import number_rows
 from tabulith.sources.tables import read_table, read_tables
@@ -17,6 +28,9 @@ TRIAL_KEY = "trial"
 # The weights that the sources get in turn, in the order of their names.
 WEIGHT_CYCLE = (5, 2, 1)
 
+# The embeddings whose id is a multiple of this are the queries of the neighbour search.
+QUERY_ID_STEP = 100
+
 
 def surrogate_key(spark: SparkSession) -> str:
     """The key that the session sets for drawing surrogates."""
@@ -118,5 +132,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(*read_tables(spark, data_dir, "documents", "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each of those that serve as queries."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
 def _count(array: str) -> Column:
     return F.size(array).cast("bigint")

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tabulith.llm import frames, queries, warc
+from tabulith.llm import queries, warc
 from tabulith.llm.capture_index import IndexReader, url_key
 from tabulith.llm.warc_records import SharedFiles, parse_record
+from tabulith.operators import joins
 from tests.comparing import assert_query_matches_its_sql, assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -102,6 +103,6 @@ def test_a_cut_off_record_is_an_error():
 
 @pytest.mark.parametrize("rows", [ROWS[:-1], []], ids=["odd rows", "no rows"])
 def test_the_query_matches_its_sql_without_broadcasts(spark, table, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     table(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert_query_matches_its_sql(spark, queries.archive_round_trip, str(tmp_path))
