@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input_dir")
     run.add_argument("output_dir")
     run.add_argument("--run-id", help="for the refresh job: repeat an id to resume that run")
+    run.add_argument("--strict", action="store_true", help="for the post_delivery job: fail on a damaged file")
 
     query = commands.add_parser("query", help="show the start of a query's result")
     query.add_argument("query", choices=queries(), metavar="query")
@@ -71,9 +72,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if arguments.command == "run":
         job = jobs()[arguments.job]
-        options = {"run_id": arguments.run_id} if arguments.run_id else {}
-        if options and "run_id" not in inspect.signature(job).parameters:
-            parser.error(f"the job {arguments.job} takes no --run-id")
+        options = {name: value for name in ("run_id", "strict") if (value := getattr(arguments, name))}
+        for name in options.keys() - inspect.signature(job).parameters:
+            parser.error(f"the job {arguments.job} takes no --{name.replace('_', '-')}")
         spark = build_session(arguments.job, arguments.master)
         result = job(spark, arguments.input_dir, arguments.output_dir, **options)
     else:

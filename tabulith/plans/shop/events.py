@@ -8,11 +8,13 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulith.functions.times import parse_timestamp, weekday_name
 from tabulith.operators.constraints import first_broken
-from tabulith.sources.files import CSV_DIALECT, has_line_breaks
+from tabulith.sources.files import CSV_DIALECT, EMPTY_TEXT_IS_NOT_NULL, has_line_breaks, read_located_lines
 from tabulith.sources.folders import path_exists
+from tabulith.sources.records import file_name, parse_records, split_records
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
 from tabulith.sources.workspace import stage
@@ -20,22 +22,18 @@ from tabulith.sources.workspace import stage
 VISIT = ["visit_date", "customer_no"]
 REJECTED_EVENTS = "rejected_events"
 
-# The time is read as text so that it can be held to the one format. Spark puts a line that does not
-# fit the schema into ``bad_line``.
-EVENT_FILE_SCHEMA = "ts string, customer_no bigint, aisle string, bad_line string"
-EVENT_FILE_OPTIONS = {
-    **CSV_DIALECT,
-    "sep": ";",
-    # An empty field is null anyway. A token that text never holds keeps a quoted empty aisle apart from it.
-    "nullValue": "\ufffe",
-    "pathGlobFilter": "*.csv",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "bad_line",
-}
+EVENT_FILE_NAMES = "*.csv"
+
+# The time is read as text so that it can be held to the one format.
+_FIELDS = "ts string, customer_no bigint, aisle string"
+_DIALECT = CSV_DIALECT | EMPTY_TEXT_IS_NOT_NULL | {"sep": ";"}
+
+# A line that does not fit those fields goes into ``bad_line``.
+EVENT_FILE_SCHEMA = f"{_FIELDS}, bad_line string"
 
 
 def readable_events(lines: DataFrame) -> DataFrame:
-    """The events on the lines that fit the schema, batch or stream. An unreadable time becomes null."""
+    """The events on the lines that fit the schema. An unreadable time becomes null."""
     return lines.where(F.isnull("bad_line")).select(parse_timestamp("ts").alias("ts"), "customer_no", "aisle")
 
 
@@ -53,8 +51,18 @@ def _line_defect() -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add to the lines of event files, batch or stream, their ``file_name`` and the ``reason`` for rejecting them."""
-    return lines.withColumns({"file_name": F.col("_metadata.file_name"), "reason": _line_defect()})
+    """Parse the ``located_lines`` of event files, and add their ``file_name`` and the ``reason`` for rejecting them.
+
+    A quoted aisle may hold line breaks. A quote that is never closed makes its own line unreadable.
+    """
+    records = split_records(lines, _DIALECT["sep"]).where("NOT is_header")
+    bad_line = F.when(F.isnotnull("defect"), F.col("record"))
+    parsed = parse_records(records, StructType.fromDDL(_FIELDS), _DIALECT)
+    return _with_reason(parsed.select("row.*", bad_line.alias("bad_line"), "file_path"))
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumns({"file_name": file_name("file_path"), "reason": _line_defect()}).drop("file_path")
 
 
 def unreadable_lines(checked: DataFrame) -> DataFrame:
@@ -64,8 +72,11 @@ def unreadable_lines(checked: DataFrame) -> DataFrame:
 
 def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """The checked lines of every semicolon-separated CSV file in a folder, parsed once for all later reads."""
-    options = EVENT_FILE_OPTIONS | {"multiLine": has_line_breaks(spark, folder, EVENT_FILE_OPTIONS["pathGlobFilter"])}
-    return stage(check_lines(spark.read.schema(EVENT_FILE_SCHEMA).options(**options).csv(folder)))
+    if has_line_breaks(spark, folder, EVENT_FILE_NAMES):
+        return stage(check_lines(read_located_lines(spark, folder, EVENT_FILE_NAMES)))
+    options = _DIALECT | {"pathGlobFilter": EVENT_FILE_NAMES, "columnNameOfCorruptRecord": "bad_line"}
+    parsed = spark.read.schema(EVENT_FILE_SCHEMA).options(**options).csv(folder)
+    return stage(_with_reason(parsed.select("*", "_metadata.file_path")))
 
 
 def visit_events(events: DataFrame) -> DataFrame:

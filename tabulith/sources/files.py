@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulith.functions.text import trim_white_space
+from tabulith.operators.joins import join_balanced
+from tabulith.sources import records
+from tabulith.sources.workspace import stage
 
 # Set this to true or false to spare every job the scan of ``has_line_breaks``.
 LINE_BREAKS_SETTING = "spark.tabulith.csv.multiLine"
@@ -23,6 +26,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# An empty field is null anyway. A token that text never holds keeps a quoted empty text apart from it.
+EMPTY_TEXT_IS_NOT_NULL = {"nullValue": "\ufffe"}
+
 # Options under which type inference leaves dates and times as text, for the caller to parse. Inferred
 # times would be read leniently and in the session's time zone.
 TIMES_AS_TEXT = {"preferDate": False, "timestampFormat": "'never'", "timestampNTZFormat": "'never'"}
@@ -31,37 +37,106 @@ TIMES_AS_TEXT = {"preferDate": False, "timestampFormat": "'never'", "timestampNT
 _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def declared_line_breaks(spark: SparkSession) -> bool | None:
-    """Whether the session says that CSV fields may hold line breaks, or None if it leaves that open."""
-    return {"true": True, "false": False, "auto": None}[spark.conf.get(LINE_BREAKS_SETTING, "auto").lower()]
+class DamagedFileError(ValueError):
+    """A file cannot be read without losing or changing rows."""
 
 
 def has_line_breaks(spark: SparkSession, path: str, name_pattern: str = "*") -> bool:
-    """Whether a field of these CSV files may hold a line break, in which case Spark cannot split them.
+    """Whether a quoted field of these CSV files may go on past its line, so that they cannot be read line by line.
 
     Unless the session declares it, a parallel scan looks for a line with an odd number of quotes.
     """
-    if (declared := declared_line_breaks(spark)) is not None:
+    declared = {"true": True, "false": False, "auto": None}[spark.conf.get(LINE_BREAKS_SETTING, "auto").lower()]
+    if declared is not None:
         return declared
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    return spark.read.text(path, pathGlobFilter=name_pattern).where(quotes % 2 == 1).count() > 0
+    return spark.read.text(path, pathGlobFilter=name_pattern).where(records.has_unpaired_quote("value")).count() > 0
+
+
+def read_located_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """The lines of some files, as ``records.split_records`` takes them."""
+    return records.located_lines(spark.read.text(path, pathGlobFilter=name_pattern, **records.LINE_OPTIONS))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options
-) -> DataFrame:
-    """Read a headed CSV file, folder or glob as one table.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+    """Read a headed UTF-8 CSV file, folder or glob as one table. Large files are split over many tasks.
 
     With a schema, a header that names other columns or a field of the wrong type fails the read.
-    Without one, types are inferred from the files. ``options`` override the dialect. Large files are
-    split over many tasks unless they are found to need ``multiLine``.
+    Without one, types are inferred from the files. ``options`` override the dialect. Quoted fields may
+    hold line breaks, and a quote that is never closed raises ``DamagedFileError``. ``multiLine=False``
+    declares that every line is a record, and lets such quotes pass as text.
     """
-    if "multiLine" not in options:
-        options["multiLine"] = has_line_breaks(spark, path)
-    if schema is None:
-        return spark.read.options(**{**CSV_DIALECT, "inferSchema": True, **options}).csv(path)
-    strict = {"mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**{**CSV_DIALECT, **strict, **options}).csv(path)
+    options, name_pattern = CSV_DIALECT | options, options.get("pathGlobFilter", "*")
+    if not (options.pop("multiLine") if "multiLine" in options else has_line_breaks(spark, path, name_pattern)):
+        if schema is None:
+            return spark.read.options(**{"inferSchema": True} | options).csv(path)
+        return spark.read.schema(schema).options(**{"mode": "FAILFAST", "enforceSchema": False} | options).csv(path)
+
+    found = records.split_records(read_located_lines(spark, path, name_pattern), options.get("sep", ","))
+    parsed = _parse(found, _infer_schema(found, options) if schema is None else schema, options)
+    require_sound(_judge_files(parsed))
+    return parsed.where("NOT is_header").select("row.*")
+
+
+def screen_csv_files(
+    spark: SparkSession, folder: str, schema: StructType | str, **options
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the sound ``*.csv`` files of a folder with their ``file_name``, and a verdict on every file.
+
+    A verdict is ``(file_name, reason, line_no)``, with the first line at fault. The reason is the first
+    that applies of 'open_quote' (an odd number of quotes), 'field_count', 'stray_quotes' (an even number
+    of quotes without a partner), 'wrong_header', 'wrong_type' and 'empty', or null for a sound file.
+    """
+    options, lines = CSV_DIALECT | options, read_located_lines(spark, folder, "*.csv")
+    parsed = _parse(records.split_records(lines, options.get("sep", ",")), schema, options)
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())}))
+    verdicts = stage(
+        listed.select(records.file_name("file_path").alias("file_name"))
+        .join(_judge_files(parsed), "file_name", "left")
+        .withColumn("reason", F.when(F.isnull("file_path"), "empty").otherwise(F.col("reason")))
+    )
+    sound = verdicts.where(F.isnull("reason")).select("file_path", "file_name")
+    rows = join_balanced(parsed.where("NOT is_header"), sound, ["file_path"])
+    return rows.select("file_name", "row.*"), verdicts.drop("file_path")
+
+
+def require_sound(verdicts: DataFrame) -> None:
+    """Raise ``DamagedFileError`` if a verdict of ``screen_csv_files`` has a reason."""
+    damaged = verdicts.where(F.isnotnull("reason"))
+    count, first = damaged.agg(F.count("*"), F.min(F.struct("file_name", "reason", "line_no"))).first()
+    if count:
+        place = f" in line {first.line_no}" if first.line_no else ""
+        raise DamagedFileError(f"{first.file_name} is damaged: {first.reason}{place}. Damaged files: {count}.")
+
+
+def _parse(found: DataFrame, schema: StructType | str, options: dict) -> DataFrame:
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return stage(records.parse_records(found, declared, options).drop("record"))
+
+
+def _infer_schema(found: DataFrame, options: dict) -> StructType:
+    """The names in the first file's header, and the types that Spark infers from all records."""
+    header = found.where("is_header").agg(F.min_by("record", "file_path"))
+    # Spark infers types from records that are not in a file only if they come as an RDD.
+    texts = header.dropna().union(found.where("NOT is_header").select("record")).rdd.keys()
+    return found.sparkSession.read.options(**{"inferSchema": True} | options).csv(texts).schema
+
+
+def _judge_files(parsed: DataFrame) -> DataFrame:
+    def count(defect: str) -> Column:
+        return F.count_if(F.col("defect") == defect)
+
+    rules = {
+        "open_quote": count("open_quote") % 2,
+        "field_count": count("field_count"),
+        "stray_quotes": count("open_quote"),
+        "wrong_header": count("wrong_header"),
+        "wrong_type": count("wrong_type"),
+    }
+    return parsed.groupBy("file_path").agg(
+        records.file_name("file_path").alias("file_name"),
+        F.coalesce(*[F.when(cases > 0, reason) for reason, cases in rules.items()]).alias("reason"),
+        F.min(F.when(F.isnotnull("defect"), F.col("line_no"))).alias("line_no"),
+    )
 
 
 def write_csv(rows: DataFrame, path: str, **options) -> None:

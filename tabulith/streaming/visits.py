@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabulith.operators.reshape import literal_table, stack
 from tabulith.plans.shop.events import (
-    EVENT_FILE_OPTIONS,
+    EVENT_FILE_NAMES,
     EVENT_FILE_SCHEMA,
     REJECTED_EVENTS,
     check_lines,
@@ -21,7 +21,7 @@ from tabulith.plans.shop.events import (
     unreadable_lines,
 )
 from tabulith.plans.shop.journeys import merge_visits, single_event_visits
-from tabulith.sources.files import declared_line_breaks
+from tabulith.sources.records import LINE_OPTIONS, located_lines
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import stage
 from tabulith.streaming import arriving_files, resumable
@@ -43,7 +43,7 @@ def read_visits(store: Store) -> DataFrame:
 
 def record_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
     """Append a batch's parts of visits, and its rejected lines unless an earlier attempt has done that."""
-    checked, tag = stage(lines), f"batch{batch_id}"
+    checked, tag = stage(check_lines(lines)), f"batch{batch_id}"
     if not store.has(REJECTED_EVENTS, tag) and not unreadable_lines(checked).isEmpty():
         store.append(REJECTED_EVENTS, unreadable_lines(checked), tag)
     store.append(UPDATES, merge_visits(single_event_visits(readable_events(checked))))
@@ -71,8 +71,8 @@ def start_visit_updates(
 ) -> StreamingQuery:
     """Follow a folder of semicolon-separated event files; keep the visits and ``rejected_events`` up to date."""
     store = Store(spark, output_dir)
-    options = EVENT_FILE_OPTIONS | {"multiLine": declared_line_breaks(spark) is not False}
-    lines = check_lines(arriving_files(spark, EVENT_FILE_SCHEMA, files_per_batch).options(**options).csv(input_dir))
+    reader = arriving_files(spark, "value string", files_per_batch)
+    lines = located_lines(reader.text(input_dir, pathGlobFilter=EVENT_FILE_NAMES, **LINE_OPTIONS))
     writer = lines.writeStream.foreachBatch(lambda batch, batch_id: record_batch(store, batch, batch_id))
     return resumable(writer, output_dir, VISITS, interval).start()
 

@@ -6,6 +6,7 @@ import pytest
 
 from tabulith.operators.markov import propagate
 from tabulith.plans.shop import events, journeys
+from tabulith.streaming import visits
 from tests.comparing import assert_query_matches_its_sql, assert_rows
 
 # The second file's broken lines are made up for the tests.
@@ -78,6 +79,22 @@ def test_one_large_file_is_read_by_several_tasks_and_its_bad_line_is_reported(sp
     assert "1 unreadable lines" in caplog.text
 
 
+@pytest.mark.parametrize("job", [journeys.run_transition_matrix, events.run_event_ingest, visits.run_visit_updates])
+def test_an_unclosed_quote_costs_one_line_even_beside_real_line_breaks(spark, tmp_path, store, settings, job):
+    settings("spark.sql.files.maxPartitionBytes", "8k")
+    lines = [f"2024-01-01 08:00:00;{no};fruit" for no in range(999)]
+    # Damaged on purpose.
+    unclosed = '2024-01-01 08:00:00;5000;"dairy'
+    content = ["ts;customer_no;aisle", *lines[:10], unclosed, *lines[10:], '2024-01-01 08:00:00;6000;"two\r\nlines"']
+    (tmp_path / "all day.csv").write_bytes("\n".join(content).encode())
+    loaded = job(spark, str(tmp_path), store.root)
+    [aisle] = {"src", "aisle", "entry_aisle"} & set(loaded.columns)
+    counted = loaded.select(aisle, "transitions") if aisle == "src" else loaded.groupBy(aisle).count()
+    assert_rows(counted, [("fruit", 999), ("two\r\nlines", 1)])
+    rejected = store.read("rejected_events").select("file_name", "bad_line", "reason")
+    assert_rows(rejected, [("all day.csv", unclosed, "unreadable_line")])
+
+
 def test_a_shared_minute_earns_once(spark, event_folder, store):
     assert_rows(journeys.run_aisle_revenue(spark, event_folder, store.root), [("fruit", 1, 4), ("dairy", 2, 10)])
     assert (datetime(2024, 1, 1, 8), "fruit", 4) in map(tuple, store.read("revenue_by_minute").collect())

@@ -117,12 +117,13 @@ def test_tables_saved_together_are_read_from_the_last_complete_set(spark, store)
     assert [part.count() for part in store.read_together(["left", "right"])] == [1, 1]
 
 
-@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, settings, last, is_split):
+@pytest.mark.parametrize("last", ['"a, ""b"""', '"two\nlines"'])
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path, settings, last):
     settings("spark.sql.files.maxPartitionBytes", "2k")
     (tmp_path / "large.csv").write_text("id,text\n" + "1,plain\n" * 1000 + f"2,{last}\n")
     rows = files.read_csv(spark, str(tmp_path / "large.csv"), "id int, text string")
-    assert (rows.rdd.getNumPartitions() > 1) == is_split and len(rows.collect()) == 1001
+    shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1001 and max(shares) < 300
 
 
 def test_the_session_can_spare_the_scan_for_line_breaks(spark, settings):
