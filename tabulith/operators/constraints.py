@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulith.operators.joins import broadcast_if_small
+from tabulith.operators.hierarchy import chain_ends
+from tabulith.operators.joins import broadcast_if_small, join_balanced
 from tabulith.session import run_concurrently
+from tabulith.sources.workspace import stage
 
 
 class ConstraintError(ValueError):
@@ -73,6 +75,28 @@ def flag_orphans(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> Data
     return flagged
 
 
+def enforce_self_reference(checked: DataFrame, key: str, column: str, role: str = "parent") -> DataFrame:
+    """Extend the ``reason`` of checked rows by a foreign key into their own unique ``key``, and add ``cause_id``.
+
+    A row without a reason gets 'unknown_<role>' if ``column`` points at no row, and 'rejected_<role>' if
+    following ``column`` leads to a row with another reason. ``cause_id`` is the key of the first such row,
+    which may be the row itself. So the rows that stay without a reason point only at each other or at
+    nothing. A ring breaks no rule.
+    """
+    flagged = flag_orphans(checked, {column: checked.select(key)})
+    own_reason = F.coalesce("reason", F.when(F.col(f"unknown_{column}"), f"unknown_{role}"))
+    judged = stage(flagged.withColumn("reason", own_reason).select(*checked.columns))
+
+    links = judged.where(F.isnull("reason") & F.isnotnull(column)).select(key, column).toDF("node", "parent")
+    faulty = judged.where(F.isnotnull("reason")).select(F.col(key).alias("end"))
+    causes = join_balanced(chain_ends(links), faulty, ["end"]).select("node", "end").toDF(key, "cause_id")
+    outcome = {
+        "reason": F.coalesce("reason", F.when(F.isnotnull("cause_id"), f"rejected_{role}")),
+        "cause_id": F.when(F.isnotnull("reason"), F.col(key)).otherwise(F.col("cause_id")),
+    }
+    return judged.join(broadcast_if_small(causes), key, "left").withColumns(outcome).select(*judged.columns, "cause_id")
+
+
 def require_primary_key(rows: DataFrame, key: str, table: str) -> None:
     """Raise ``ConstraintError`` if the key is null or repeated anywhere."""
     offender = key_counts(rows, [key]).where(F.isnull(key) | (F.col("row_count") > 1)).first()

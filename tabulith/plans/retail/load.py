@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.constraints import (
+    conform,
+    enforce_self_reference,
     first_broken,
     flag_orphans,
     key_counts,
@@ -17,9 +19,10 @@ from tabulith.operators.constraints import (
 from tabulith.operators.reshape import stack
 from tabulith.session import run_concurrently
 from tabulith.sources.files import read_csv
+from tabulith.sources.folders import path_exists
 from tabulith.sources.schemas import INPUT_SCHEMAS
 from tabulith.sources.store import Store
-from tabulith.sources.tables import read_tables
+from tabulith.sources.tables import read_table, read_tables
 from tabulith.sources.workspace import stage
 
 NULL_TOKEN = "NULL"
@@ -28,12 +31,16 @@ MAX_TEXT_LENGTH = 100
 
 @dataclass(frozen=True)
 class Export:
-    """A declared table. ``parents`` maps each foreign key to the table that it points into."""
+    """A declared table. ``parents`` maps each foreign key to the table that it points into.
+
+    ``self_reference`` is a column that points into the table itself, and a word for the row that it means.
+    """
 
     name: str
     schema: str
     primary_key: str | None = None
     parents: Mapping[str, "Export"] = field(default_factory=dict)
+    self_reference: tuple[str, str] | None = None
 
     @property
     def depth(self) -> int:
@@ -53,6 +60,7 @@ PART = _export("part", "p_partkey")
 ORDERS = _export("orders", "o_orderkey", o_custkey=CUSTOMER)
 LINEITEM = _export("lineitem", None, l_orderkey=ORDERS, l_partkey=PART, l_suppkey=SUPPLIER)
 RETAIL_EXPORTS = (REGION, NATION, CUSTOMER, SUPPLIER, PART, ORDERS, LINEITEM)
+EMPLOYEES = Export("employees", INPUT_SCHEMAS["employees"], "employee_id", self_reference=("reports_to", "manager"))
 
 
 def _text_columns(rows: DataFrame) -> list[str]:
@@ -64,11 +72,14 @@ def _with_reason(rows: DataFrame, export: Export, store: Store) -> DataFrame:
     rules = {"too_long": too_long(dict.fromkeys(_text_columns(rows), MAX_TEXT_LENGTH))}
     rules |= {f"unknown_{column}": F.col(f"unknown_{column}") for column in export.parents}
     loaded = {column: store.read(parent.name).select(parent.primary_key) for column, parent in export.parents.items()}
-    return flag_orphans(rows, loaded).select(*rows.columns, first_broken(rules).alias("reason"))
+    checked = flag_orphans(rows, loaded).select(*rows.columns, first_broken(rules).alias("reason"))
+    if export.self_reference is None:
+        return checked
+    return enforce_self_reference(checked, export.primary_key, *export.self_reference)
 
 
 def _account_for(checked: DataFrame, name: str) -> DataFrame:
-    cells, loaded = checked.drop("reason"), F.isnull("reason")
+    cells, loaded = checked.drop("reason", "cause_id"), F.isnull("reason")
     nulls = sum(F.isnull(column).cast("bigint") for column in cells.columns)
     text_length = F.length(F.concat_ws("", *_text_columns(cells)))
     return checked.agg(
@@ -81,23 +92,31 @@ def _account_for(checked: DataFrame, name: str) -> DataFrame:
     )
 
 
+def read_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+    """The declared columns of ``<name>.csv``, with its null token, or else of the folder's table of that name."""
+    path = f"{data_dir}/{export.name}.csv"
+    if path_exists(spark, path):
+        return read_csv(spark, path, export.schema, nullValue=NULL_TOKEN)
+    return conform(read_table(spark, data_dir, export.name), export.schema)
+
+
 def load_export(export: Export, input_dir: str, store: Store) -> DataFrame:
-    """Load ``<name>.csv`` as table ``<name>`` and ``<name>_rejected``; return a one-row account.
+    """Load an export as table ``<name>`` and ``<name>_rejected``; return all its rows with their ``reason``.
 
-    A field of the wrong type or a broken primary key fails the load and leaves both tables as they were.
+    A damaged file, a field of the wrong type or a broken primary key fails the load and leaves both
+    tables as they were.
     """
-    path = f"{input_dir}/{export.name}.csv"
-    rows = stage(read_csv(store.spark, path, export.schema, nullValue=NULL_TOKEN))
+    rows = stage(read_export(store.spark, input_dir, export))
     if export.primary_key is not None:
         require_primary_key(rows, export.primary_key, export.name)
     checked = _with_reason(rows, export, store)
     store.replace_all(
         {
-            export.name: checked.where(F.isnull("reason")).drop("reason"),
+            export.name: checked.where(F.isnull("reason")).select(*rows.columns),
             f"{export.name}_rejected": checked.where(F.isnotnull("reason")),
         }
     )
-    return _account_for(checked, export.name)
+    return checked
 
 
 def run_bulk_load(
@@ -112,7 +131,8 @@ def run_bulk_load(
     accounts: list[DataFrame] = []
     for depth in sorted({export.depth for export in exports}):
         generation = [export for export in exports if export.depth == depth]
-        accounts += run_concurrently(spark, lambda export: load_export(export, input_dir, store), generation)
+        loads = run_concurrently(spark, lambda export: load_export(export, input_dir, store), generation)
+        accounts += [_account_for(checked, export.name) for checked, export in zip(loads, generation)]
     return store.replace("load_summary", stack(accounts))
 
 

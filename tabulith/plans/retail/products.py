@@ -1,4 +1,4 @@
-"""Product lists, category rankings and each product's share of the order lines."""
+"""Product lists, stock levels, category rankings and each product's share of the order lines."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +96,19 @@ def category_page(
     return ranked.select((F.col("place") + offset).alias("place"), *page.columns)
 
 
+def mark_shortages(stock: DataFrame) -> DataFrame:
+    """Every product, marked if it has fewer units in stock than on order, and again if it is also still sold."""
+    is_short = F.col("units_in_stock") < F.col("units_on_order")
+    flags = {"is_short": is_short, "is_current_short": is_short & ~F.col("discontinued")}
+    marks = [F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()]
+    return stock.select("product_id", "product_name", "units_in_stock", "units_on_order", *marks)
+
+
+def product_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products have fewer units in stock than on order?"""
+    return mark_shortages(read_table(spark, data_dir, "product_stock"))
+
+
 def product_price_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product lists as views, and return the rows of all of them by ``view_name``."""
     lists = publish_product_views(read_table(spark, data_dir, "part"))

@@ -31,6 +31,11 @@ INPUT_SCHEMAS = {
     "digit_images": """
         image_id bigint, file_name string, height int, width int, channels int,
         pixels array<smallint>, digit int""",
+    "employees": """
+        employee_id bigint, last_name string, first_name string, job_title string, title_of_courtesy string,
+        birth_date date, hire_date date, reports_to bigint""",
+    "product_stock": """
+        product_id bigint, product_name string, units_in_stock int, units_on_order int, discontinued boolean""",
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",

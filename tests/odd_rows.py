@@ -132,6 +132,16 @@ ODD_ROWS = {
         {"sheet": "population", "country": "Oddland", "y1990": 7.0},
         {"sheet": "fertility_rate", "country": "Oddland", "y1990": 2.0, "y1991": 2.0, "y2016": 1.0},
     ],
+    "employees": [
+        {"employee_id": -1, "birth_date": date(1980, 12, 31), "hire_date": date(2000, 1, 1), "last_name": "😀" * 100},
+        {"employee_id": -2, "reports_to": -99, "first_name": " " * 101, "birth_date": date(2030, 1, 1)},
+        {"employee_id": -3, "reports_to": -2, "birth_date": date(2030, 1, 1), "hire_date": date(1500, 2, 28)},
+    ],
+    "product_stock": [
+        {"product_id": -1},
+        {"product_id": -2, "units_in_stock": -1, "units_on_order": 0, "product_name": " "},
+        {"product_id": -3, "units_in_stock": 5, "units_on_order": 5, "discontinued": False},
+    ],
     "region": [],
     "nation": [],
     "customer": [{"c_custkey": -1, "c_name": "NULL"}, {"c_custkey": -2, "c_name": "é" * 101, "c_nationkey": 1}],

@@ -6,7 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tabulith.operators.constraints import ConstraintError
-from tabulith.plans.retail import load, orders, products
+from tabulith.plans.retail import load, orders, products, staff
+from tabulith.sources.files import DamagedFileError
 from tests.comparing import assert_query_matches_its_sql, assert_rows
 
 EXPORTS = (load.CUSTOMER, load.NATION, load.REGION)
@@ -34,6 +35,9 @@ def write_exports(folder, **changed: str) -> str:
         orders.order_line_totals,
         orders.lines_shipped_early,
         orders.order_line_lists,
+        products.product_stock_report,
+        staff.employee_hiring_ages,
+        staff.employee_hierarchy_load,
     ],
 )
 def test_query_matches_its_sql(spark, data_dir, query):
@@ -57,6 +61,7 @@ def test_rejections_pass_down_and_a_rerun_doubles_nothing(spark, tmp_path, store
         ("r_regionkey,r_name\nNULL,a\n", ConstraintError),
         ("r_regionkey,r_name\none,a\n", Py4JJavaError),
         ("r_name,r_regionkey\n1,2\n", Py4JJavaError),
+        ('r_regionkey,r_name\n1,"a\n2,b\n', DamagedFileError),
     ],
 )
 def test_a_bad_export_fails_its_load(spark, tmp_path, store, content, error):
