@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulith.operators.batches import unchunk
+from tabulith.operators.broadcasts import MAX_BROADCAST_BYTES, measure
 from tabulith.operators.joins import attach, join_balanced
 from tabulith.operators.ordering import top_per_group
 from tabulith.sources.workspace import checkpoint
 
 MAX_INLINE_WORDS = 2000
-MAX_BROADCAST_WORDS = 1_000_000
 
 
 def replace_words(
@@ -20,23 +22,24 @@ def replace_words(
     key: Sequence[str],
     column: str,
     replacements: DataFrame,
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Rewrite the array ``column`` word by word, keeping its order and repeats.
 
     ``replacements`` has a unique ``word`` and its ``replacement``. A word whose replacement is null
-    is dropped, and an unlisted word stays. A list of up to ``max_broadcast_words`` is broadcast, so
+    is dropped, and an unlisted word stays. A list of up to ``max_broadcast_bytes`` is broadcast, so
     no text is shuffled. A longer one is joined, and ``key`` then tells the rows apart.
     """
     replacements = replacements.select("word", F.col("replacement").cast("string"))
-    if (count := replacements.count()) > max_broadcast_words:
-        return _replace_by_join(checkpoint(rows), key, column, replacements, count)
-    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(*replacements.toArrow().to_pydict().values())))
+    if (size := measure(replacements)).bytes > max_broadcast_bytes:
+        return _replace_by_join(checkpoint(rows), key, column, replacements, size.rows)
+    shared = rows.sparkSession.sparkContext.broadcast(list(map(unchunk, replacements.toArrow().columns)))
 
     @F.arrow_udf("array<string>")
     def rewrite(lists: pa.Array) -> pa.Array:
-        words, listed = lists.flatten().dictionary_encode(), shared.value
-        rewritten = pa.array([listed.get(word, word) for word in words.dictionary.to_pylist()], words.dictionary.type)
+        words, (listed, replaced) = lists.flatten().dictionary_encode(), shared.value
+        places = pc.index_in(words.dictionary, value_set=listed)
+        rewritten = pc.if_else(places.is_valid(), replaced.take(places), words.dictionary)
         results = rewritten.take(words.indices)
         kept_before = np.append(0, np.cumsum(results.is_valid().to_numpy(zero_copy_only=False)))
         offsets = lists.offsets.to_numpy()

@@ -27,6 +27,13 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, monkeypatch, capsys,
     assert joined.count() == size
 
 
+@pytest.mark.parametrize("wrap", ["{}", "array({}, null)", "struct(array(map(1, {})))", "split({}, '')"])
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch, wrap):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    narrow, wide = (spark.range(2).selectExpr("id", wrap.format(f"repeat('é', {n})") + " AS value") for n in (9, 300))
+    assert joins.fits_broadcast(narrow, 2) and not joins.fits_broadcast(wide, 2)
+
+
 def test_a_summary_reaches_null_keys_and_may_be_empty(table):
     rows = table([("a",), (None,)], "name string")
     summary = table([(None, 1)], "name string, total int")
