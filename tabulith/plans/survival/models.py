@@ -8,7 +8,6 @@ resamples single passengers.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.ml import PredictionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +16,8 @@ from tabulith.operators.constraints import ConstraintError, any_missing
 from tabulith.operators.linear import LinearModel
 from tabulith.operators.logistic import LogisticTask, fit_logistic, probability
 from tabulith.operators.reshape import literal_table
-from tabulith.operators.trees import (
-    Growth,
-    TreeSettings,
-    fit_forest_classifier,
-    fit_tree_classifier,
-    predict_probability,
-    with_classes,
-    with_features,
-)
+from tabulith.operators.sparse_trees import Trees, fit_forest, fit_tree, with_class_shares, with_entries
+from tabulith.operators.trees import Growth, TreeSettings
 from tabulith.plans.survival.features import FEATURES, LABEL, FillValues, encode, is_labelled
 from tabulith.session import run_concurrently
 from tabulith.sources.store import Store
@@ -51,7 +43,7 @@ def count_cases(features: DataFrame, *by: str | Column, training: Column | None
         raise ConstraintError("Some passengers still lack a feature after filling.")
     if not can_train:
         raise ValueError("There are no labelled passengers to train on.")
-    return with_classes(with_features(cases.withColumn("row_key", F.xxhash64(*counted.columns)), FEATURES), 2)
+    return cases.withColumn("row_key", F.xxhash64(*counted.columns))
 
 
 def in_split(name: str) -> Column:
@@ -66,9 +58,15 @@ def split_passengers(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features, count_cases(features, "split_name", training=in_split("train"))
 
 
-def fit_trees(model_name: str, cases: DataFrame, trees: TreeSettings) -> PredictionModel:
+def fit_trees(model_name: str, cases: DataFrame, trees: TreeSettings) -> Trees:
     """Fit the 'tree' or the 'forest'."""
-    return fit_tree_classifier(cases, trees) if model_name == "tree" else fit_forest_classifier(cases, trees)
+    rows = with_entries(cases, FEATURES)
+    return fit_tree(rows, 2, trees) if model_name == "tree" else fit_forest(rows, 2, len(FEATURES), trees)
+
+
+def predict_probability(model: Trees, rows: DataFrame, name: str) -> DataFrame:
+    """Add the chance of survival under a tree or forest as column ``name``."""
+    return with_class_shares(model, with_entries(rows, FEATURES), name).withColumn(name, F.col(name)[1]).drop("entries")
 
 
 def verdict(chance: str) -> Column:
@@ -87,7 +85,7 @@ def predict_survival(passengers: DataFrame, trees: TreeSettings = TREES) -> Data
     features, cases = split_passengers(passengers)
     fit = partial(fit_trees, cases=cases.where(in_split("train")), trees=trees)
     tree, forest = run_concurrently(cases.sparkSession, fit, ["tree", "forest"])
-    scored = predict_probability(tree, with_features(features, FEATURES), "tree_probability")
+    scored = predict_probability(tree, features, "tree_probability")
     return predict_probability(forest, scored, "forest_probability").select(
         "passenger_id",
         "split_name",

@@ -11,7 +11,7 @@ from tabulith.operators.logistic import LogisticTask, fit_logistic, score_with_e
 from tabulith.operators.metrics import area_under_curve, binary_metrics, confusion_matrix, on_split, roc_points
 from tabulith.operators.ordering import number_rows, rank_few
 from tabulith.operators.reshape import stack
-from tabulith.operators.trees import TreeSettings, predict_probability
+from tabulith.operators.trees import TreeSettings
 from tabulith.plans.survival.features import FEATURES, LABEL, FillValues, encode, is_labelled
 from tabulith.plans.survival.models import (
     SEED,
@@ -20,6 +20,7 @@ from tabulith.plans.survival.models import (
     count_cases,
     fit_trees,
     in_split,
+    predict_probability,
     split_passengers,
     verdict,
 )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tabulith.operators import joins
 from tabulith.operators.documents import number_in_reading_order, reflow
-from tabulith.operators.tfidf import fit_idf, sparse_vectors, tfidf
+from tabulith.operators.tfidf import fit_idf, sparse_vector, tfidf, with_term_entries
 from tabulith.operators.words import remove_words, replace_words
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize("max_broadcast_words", [100, 1])
-def test_words_are_replaced_alike_by_broadcast_and_by_join(table, max_broadcast_words):
+@pytest.mark.parametrize("max_broadcast_bytes", [100, 1])
+def test_words_are_replaced_alike_by_broadcast_and_by_join(table, max_broadcast_bytes):
     rows = table([(1, ["we", "ran", "far", "ran"]), (2, []), (3, ["we"])], "id int, words array<string>")
     replacements = table([("we", None), ("ran", "run")], "word string, replacement string")
-    replaced = replace_words(rows, ["id"], "words", replacements, max_broadcast_words)
+    replaced = replace_words(rows, ["id"], "words", replacements, max_broadcast_bytes)
     assert_rows(replaced, [(1, ["run", "far", "run"]), (2, []), (3, [])])
 
 
@@ -54,7 +54,8 @@ def test_reflow_equals_splitting_the_whole_document(table, pages_per_block):
 def test_vectors_have_one_position_for_every_term_of_the_vocabulary(table):
     vocabulary = table([(f"{no:06}",) for no in range(300_000)], "term string")
     weights = table([(1, "299999", 0.5), (1, "000002", 0.25)], "id int, term string, weight double")
-    vectors = dict(sparse_vectors(table([(1,), (2,)], "id int"), ["id"], weights, vocabulary).collect())
+    listed, n_terms = with_term_entries(table([(1,), (2,)], "id int"), ["id"], weights, vocabulary)
+    vectors = dict(listed.select("id", sparse_vector(n_terms)).collect())
     assert vectors == {1: SparseVector(300_000, {2: 0.25, 299_999: 0.5}), 2: SparseVector(300_000, {})}
 
 
