@@ -48,21 +48,6 @@ def at_least(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(waiting)
 
 
-def top_columns(scores: np.ndarray, k: int, excluded: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and score of each row's ``k`` best entries; the leftmost wins a tie.
-
-    Entries at or below ``excluded`` are never chosen. ``scores`` is overwritten.
-    """
-    rows, picks = np.arange(len(scores)), []
-    for _ in range(min(k, scores.shape[1])):
-        columns = scores.argmax(axis=1)
-        best = scores[rows, columns]
-        found = best > excluded
-        picks.append((rows[found], columns[found], best[found]))
-        scores[rows, columns] = excluded
-    return tuple(np.concatenate(part) for part in zip(*picks))
-
-
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by key ahead of costly work, with at least one partition per core.
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tabulith.operators.batches import flat_values, unchunk
+from tabulith.operators.bound_trees import best_per_seeker
+from tabulith.operators.boxes import Seekers, VectorTree
 
 # A cosine can lie this far below the similarity that it is rounded to.
 ROUNDING = 0.005 + 1e-8
@@ -20,7 +22,6 @@ _DENSE_SHARE = 0.02
 _MAX_DENSE_ITEMS = 64
 _PRODUCTS_PER_STRETCH = 2**17
 _USERS_PER_FLOOR = 256
-_USERS_PER_SQUAD = 16
 
 
 class _Entries(NamedTuple):
@@ -83,16 +84,15 @@ def _dot_products(queries: pa.Table, others: pa.Table, unweighted: bool = False)
         yield stretch, matrix
 
 
-def nearest(queries: pa.Table, others: pa.Table, k: int, with_self: bool = False) -> pa.Table:
+def nearest(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` most similar others, lower ids first: ``(user, neighbour, similarity)``."""
     others = others.sort_by("user")
     own_columns = pc.index_in(queries["user"], value_set=others["user"]).fill_null(-1).to_numpy()
     segments = np.arange(0, len(others), 1 + len(others) // (4 * k))
     found = []
     for stretch, cosines in _dot_products(queries, others):
-        if not with_self:
-            own = own_columns[stretch]
-            cosines[own >= 0, own[own >= 0]] = 0
+        own = own_columns[stretch]
+        cosines[own >= 0, own[own >= 0]] = 0
         # The k-th largest of a row's segment maxima is a cheap lower bound for its k-th largest entry.
         bounds = np.sort(np.maximum.reduceat(cosines, segments, axis=1))[:, -k:].min(axis=1, keepdims=True)
         rows, columns = np.divmod(np.flatnonzero(cosines > _hundredths(bounds).clip(1) / 100 - ROUNDING), len(others))
@@ -118,28 +118,16 @@ def with_raised_floors(users: pa.Table, k: int) -> pa.Table:
     return users.set_column(users.schema.get_field_index("floor"), "floor", pa.array(floors))
 
 
-def nearest_above_floors(queries: pa.Table, others: pa.Table, k: int) -> tuple[pa.Table, int]:
-    """Like ``nearest`` with the query itself, for those that reach its ``floor``; also counts the pairs compared.
+def nearest_above_floors(queries: pa.Table, others: pa.Table, k: int) -> tuple[pa.Table, VectorTree]:
+    """Like ``nearest`` with the query itself, for the others that reach its ``floor``.
 
-    Consecutive queries form a squad, whose *envelope* has each item's largest weight per floor. A user
-    whose product with the envelope is below 1 can reach no member's floor, and is skipped by all.
+    The others come in an order in which neighbours are alike. The tree over them is returned for its counts.
     """
-    entries, floors = _Entries.of(queries), queries["floor"].to_numpy().clip(1e-3)
-    scaled = entries.weights / floors[entries.rows]
-    members = pa.table({"squad": entries.rows // _USERS_PER_SQUAD, "item": entries.items, "weight": scaled})
-    largest = members.group_by(["squad", "item"], use_threads=False).aggregate([("weight", "max")])
-    envelopes = largest.group_by("squad", use_threads=False).aggregate([("item", "list"), ("weight_max", "list")])
-    envelopes = envelopes.rename_columns({"item_list": "items", "weight_max_list": "weights"})
-
-    others, compared = others.select(["user", "items", "weights"]), 0
-    found = [pa.table({"user": others["user"][:0], "neighbour": others["user"][:0], "similarity": np.zeros(0)})]
-    for stretch, bounds in _dot_products(envelopes, others):
-        for squad, within_reach in zip(envelopes["squad"].to_numpy()[stretch], bounds >= 1 - 1e-9):
-            if within_reach.any():
-                own = queries.slice(squad * _USERS_PER_SQUAD, _USERS_PER_SQUAD)
-                found.append(nearest(own, others.filter(within_reach), k, with_self=True))
-                compared += len(own) * int(within_reach.sum())
-    return pa.concat_tables(found, promote_options="default"), compared
+    tree, ids = VectorTree(others), others["user"].to_numpy()
+    found = ((rows, ids[places], _hundredths(cosines)) for rows, places, cosines in tree.above_floors(Seekers(queries)))
+    rows, neighbours, values, _ = best_per_seeker(found, k)
+    best = pa.table({"user": queries["user"].take(rows), "neighbour": neighbours, "similarity": values / 100})
+    return best.filter(values > 0), tree
 
 
 def pairs(queries: pa.Table, others: pa.Table) -> pa.Table:

@@ -1,7 +1,8 @@
-"""Non-negative factor models of a ``(user, item, rating)`` table, and recommending from them."""
+"""Non-negative factor models of a ``(user, item, rating)`` table."""
 
+import contextlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,18 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.functions.draws import random_bucket, uniform
-from tabulith.operators.batches import apply_to_pairs, from_matrix, to_matrix, top_columns, unchunk
-from tabulith.operators.joins import join_balanced
-from tabulith.operators.ordering import number_rows, top_per_group
+from tabulith.functions.draws import uniform
+from tabulith.operators.batches import apply_to_pairs, from_matrix, pinned, to_matrix, unchunk
+from tabulith.operators.joins import fits_broadcast, join_balanced
+from tabulith.operators.ordering import number_rows
 from tabulith.session import run_concurrently
-from tabulith.sources.workspace import checkpoint
+from tabulith.sources.workspace import checkpoint, stage
 
-ITEMS_PER_SHELF = 4096
-USERS_PER_TASK = 50_000
-_BROADCAST_SHELVES = 8
-_SHELF_GROWTH = 8
-_USERS_PER_PRODUCT = 64
+CELLS_PER_BLOCK = 1_000_000
+
+_OTHER_SIDE = {"user": "item", "item": "user"}
+
+# Given the factors of the other side, gives the computed ``(entity, cells, mean, factors)`` of its own.
+_HalfStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,76 @@ def factorize(cells: DataFrame, settings: Factorization = Factorization()) -> tu
     Returns ``(user, cells, mean, factors)`` and ``(item, cells, mean, factors)``. An entity's normal
     equations are sums over its cells, which Spark adds up partition by partition. So a title that
     everybody has rated is solved exactly, once, and no task has to hold its ratings.
+
+    Only factors move between the half-steps, never the cells. Those of a side that is measured to be
+    small are broadcast. Otherwise they are routed to blocks of cells; both ways give the same factors.
     """
-    sides = ["user", "item"]
-    counts = dict(zip(sides, run_concurrently(cells.sparkSession, lambda s: cells.select(s).distinct().count(), sides)))
-    start = F.array(*[uniform(["item", F.lit(position)], settings.seed) for position in range(settings.rank)])
-    fitted = {"item": cells.select("item").distinct().withColumn("factors", start)}
-    summary = [F.count("*").alias("cells"), F.avg("rating").alias("mean"), _best_factors(settings).alias("factors")]
-    for side, other in [sides, sides[::-1]] * settings.iterations:
-        paired = join_balanced(cells, fitted[other].select(other, "factors"), [other], row_count=counts[other])
-        fitted[side] = checkpoint(paired.groupBy(side).agg(*summary))
+
+    def start(side: str) -> DataFrame:
+        draws = F.array(*[uniform([side, F.lit(position)], settings.seed) for position in range(settings.rank)])
+        return cells.select(side).distinct().withColumn("factors", draws)
+
+    sides = list(_OTHER_SIDE)
+    is_small = dict(zip(sides, run_concurrently(cells.sparkSession, lambda side: fits_broadcast(start(side)), sides)))
+    with contextlib.ExitStack() as cleanup:
+        half_steps = {
+            side: _by_broadcast(cells, side, settings)
+            if is_small[other]
+            else cleanup.enter_context(_by_blocks(cells, side, settings))
+            for side, other in _OTHER_SIDE.items()
+        }
+        fitted = {"item": start("item")}
+        for side, other in list(_OTHER_SIDE.items()) * settings.iterations:
+            fitted[side] = half_steps[side](fitted[other].select(other, "factors"))
     return fitted["user"], fitted["item"]
 
 
-def _best_factors(settings: Factorization) -> Column:
-    """An aggregate: the penalised non-negative least-squares fit of a group's ``rating`` by its ``factors``."""
+def _by_broadcast(cells: DataFrame, side: str, settings: Factorization) -> _HalfStep:
+    products = [f"factors[{i}] * factors[{j}]" for i, j in zip(*np.triu_indices(settings.rank))]
+    terms = [f"rating * factors[{i}]" for i in range(settings.rank)] + products
+    summary = _solved(F.count("*"), F.sum("rating"), terms, settings)
+    return lambda factors: checkpoint(cells.join(F.broadcast(factors), _OTHER_SIDE[side]).groupBy(side).agg(*summary))
+
+
+@contextlib.contextmanager
+def _by_blocks(cells: DataFrame, side: str, settings: Factorization) -> Iterator[_HalfStep]:
+    """Cut the cells into equal blocks in the order of ``side``, once, and keep them in place while the fit lasts.
+
+    Most entities then lie in one block, and a very busy one in as many as it fills. A routing table
+    says which blocks need each factor vector of the other side, so that a vector travels once per block.
+    """
+    other, n_terms = _OTHER_SIDE[side], settings.rank * (settings.rank + 3) // 2
+    numbered, count = number_rows(cells.select(side, other, "rating"), [side, other], "position")
+    size = min(CELLS_PER_BLOCK, 1 + count // cells.sparkSession.sparkContext.defaultParallelism)
+    blocked = numbered.withColumn("block", F.floor((F.col("position") - 1) / size)).drop("position")
+    schema = f"{side} {dict(cells.dtypes)[side]}, cells bigint, total double, sums array<double>"
+    summary = _solved(F.sum("cells"), F.sum("total"), [f"sums[{place}]" for place in range(n_terms)], settings)
+    with pinned(blocked, "block") as blocks, pinned(blocks.select(other, "block").distinct(), other) as routes:
+
+        def half_step(factors: DataFrame) -> DataFrame:
+            parts = apply_to_pairs(blocks, routes.join(factors, other), ["block"], _normal_equations, schema)
+            return stage(parts.groupBy(side).agg(*summary))
+
+        yield half_step
+
+
+def _normal_equations(block: pa.Table, sent: pa.Table) -> pa.Table:
+    """A block's part of the sums of each entity in its first column, given the factors of those in its second."""
+    side, other = block.column_names[:2]
+    entities, ratings = unchunk(block[side]).dictionary_encode(), block["rating"].to_numpy()
+    owners = entities.indices.to_numpy().astype(np.intp)
+    factors = to_matrix(sent["factors"]).T.take(pc.index_in(block[other], value_set=sent[other]).to_numpy(), axis=1)
+    products = (factors[i] * factors[j] for i, j in zip(*np.triu_indices(len(factors))))
+    sums = np.column_stack([np.bincount(owners, term) for term in itertools.chain(ratings * factors, products)])
+    columns = [entities.dictionary, np.bincount(owners), np.bincount(owners, ratings), from_matrix(sums)]
+    return pa.table(columns, [side, "cells", "total", "sums"])
+
+
+def _solved(count: Column, total: Column, terms: list[str], settings: Factorization) -> list[Column]:
+    """Aggregates for an entity's ``cells``, their ``mean``, and its penalised non-negative least-squares ``factors``.
+
+    ``terms`` sum to the right-hand side of the normal equations, and then to the upper half of their matrix.
+    """
     rank, upper = settings.rank, np.triu_indices(settings.rank)
 
     @F.arrow_udf("array<double>")
@@ -64,8 +122,8 @@ def _best_factors(settings: Factorization) -> Column:
         ridges = settings.penalty * cells.to_numpy()[:, None, None] * np.eye(rank)
         return from_matrix(solve_each(grams + ridges, targets))
 
-    terms = [f"rating * factors[{i}]" for i in range(rank)] + [f"factors[{i}] * factors[{j}]" for i, j in zip(*upper)]
-    return solve(F.array(*[F.expr(f"sum({term})") for term in terms]), F.count("*"))
+    factors = solve(F.array(*[F.expr(f"sum({term})") for term in terms]), count)
+    return [count.alias("cells"), (total / count).alias("mean"), factors.alias("factors")]
 
 
 def solve_each(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -126,106 +184,3 @@ def fold_in(cells: DataFrame, items: DataFrame, rank: int) -> DataFrame:
         .agg(weighted_sums(F.col("rating") - F.col("mean")).alias("corrections"))
         .select("user", solve("corrections").alias("factors"))
     )
-
-
-def recommend(
-    users: DataFrame, items: DataFrame, seen: DataFrame, k: int, items_per_shelf: int = ITEMS_PER_SHELF
-) -> DataFrame:
-    """Each user's ``k`` unseen items with the largest dot product, exactly: ``(user, item, score, place)``.
-
-    Ties go to the least item. A catalogue that is counted to be small is broadcast. A larger one is
-    put on shelves by falling length of the items' factors. A score cannot exceed the product of the two
-    lengths, so a user stops visiting further shelves once their k-th best score is out of reach there.
-    """
-    length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor * factor))
-    ranked, item_count = number_rows(
-        items.select("item", "factors", length.alias("length")), [F.desc("length"), "item"], "slot"
-    )
-    shelved = ranked.withColumn("shelf", F.floor((F.col("slot") - 1) / items_per_shelf).cast("int"))
-    places = shelved.select("item", "slot", "shelf")
-    seen = join_balanced(seen.select("user", "item"), places, ["item"], row_count=item_count)
-    if item_count <= _BROADCAST_SHELVES * items_per_shelf:
-        return _search_all(users, ranked, seen, k)
-    seen_slots = seen.groupBy("user", "shelf").agg(F.collect_set("slot").alias("seen"))
-
-    searching, best = users.select("user", "factors"), None
-    shelves = range(1)
-    shelf_count = -(-item_count // items_per_shelf)
-    while True:
-        found = _search_shelves(searching, shelved, seen_slots, shelves, k)
-        found = found if best is None else found.unionByName(best.drop("place"))
-        best = top_per_group(found, ["user"], [F.desc("score"), "item"], k)
-        if shelves.stop >= shelf_count:
-            return best
-        best = checkpoint(best)
-        shelves = range(shelves.stop, min(shelves.stop * _SHELF_GROWTH, shelf_count))
-        longest = shelved.where(F.col("shelf") == shelves.start).agg(F.max("length")).first()[0]
-        searching = checkpoint(
-            searching.join(best.where(F.col("place") == k), "user", "left")
-            .where(F.isnull("score") | (F.col("score") <= length * longest * (1 + 1e-9)))
-            .select("user", "factors")
-        )
-
-
-def _scores_schema(users: DataFrame, items: DataFrame) -> str:
-    types = dict(users.dtypes + items.dtypes)
-    return f"user {types['user']}, item {types['item']}, score double"
-
-
-def _search_all(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best unseen items of each user, with their place, in one pass."""
-    stock = users.sparkSession.sparkContext.broadcast(items.toArrow().sort_by("item"))
-
-    def best_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visitors in batches:
-            rows, columns, scores = _best_unseen(visitors, stock.value, k)
-            order = np.argsort(rows, kind="stable")
-            rows, columns, scores = rows[order], columns[order], scores[order]
-            places = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
-            found = [visitors["user"].take(rows), unchunk(stock.value["item"].take(columns)), scores, places]
-            yield pa.record_batch(found, ["user", "item", "score", "place"])
-
-    slots = seen.groupBy("user").agg(F.collect_set("slot").alias("seen"))
-    visitors = users.select("user", "factors").join(slots, "user", "left")
-    return visitors.mapInArrow(best_of_all, f"{_scores_schema(users, items)}, place int")
-
-
-def _search_shelves(users: DataFrame, shelved: DataFrame, seen_slots: DataFrame, shelves: range, k: int) -> DataFrame:
-    """The ``k`` best unseen items of each user on each of the shelves."""
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    teams = max(2 * cores, 1 + users.count() // USERS_PER_TASK)
-    visited = F.col("shelf").between(shelves[0], shelves[-1])
-    visitors = (
-        users.withColumn("shelf", F.explode(F.sequence(F.lit(shelves[0]), F.lit(shelves[-1]))))
-        .join(seen_slots.where(visited), ["user", "shelf"], "left")
-        .withColumn("team", random_bucket(["user"], teams))
-    )
-    stock = shelved.where(visited).withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
-
-    def best_on_shelf(visitors: pa.Table, stock: pa.Table) -> pa.Table:
-        stock = stock.sort_by("item")
-        rows, columns, scores = _best_unseen(visitors, stock, k)
-        return pa.table({"user": visitors["user"].take(rows), "item": stock["item"].take(columns), "score": scores})
-
-    return apply_to_pairs(visitors, stock, ["shelf", "team"], best_on_shelf, _scores_schema(users, shelved))
-
-
-def _best_unseen(visitors: pa.Table, stock: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    if len(visitors) == 0 or len(stock) == 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    user_factors = to_matrix(visitors["factors"])
-    item_factors = to_matrix(stock["factors"]).T.copy()
-    seen = unchunk(visitors["seen"])
-    seen_rows = pc.list_parent_indices(seen).to_numpy()
-    seen_columns = pc.index_in(seen.flatten(), value_set=stock["slot"]).to_numpy()
-
-    picks = []
-    for start in range(0, len(visitors), _USERS_PER_PRODUCT):
-        stop = start + _USERS_PER_PRODUCT
-        # Unlike a BLAS product, this sums every entry in the same order, so equal factors tie exactly.
-        scores = np.einsum("uf,fi->ui", user_factors[start:stop], item_factors)
-        span = slice(*np.searchsorted(seen_rows, [start, stop]))
-        scores[seen_rows[span] - start, seen_columns[span]] = -np.inf
-        rows, columns, best = top_columns(scores, k, -np.inf)
-        picks.append((rows + start, columns, best))
-    return tuple(np.concatenate(part) for part in zip(*picks))

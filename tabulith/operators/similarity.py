@@ -9,6 +9,8 @@ halves to even, so that it does not depend on the order of summation.
 """
 
 import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Accumulator
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.draws import random_bucket, uniform
 from tabulith.operators import cosines
-from tabulith.operators.batches import PairWork, apply_to_pairs, work_units
+from tabulith.operators.batches import apply_in_teams, apply_to_pairs, work_units
+from tabulith.operators.bound_trees import Guide, Pairs, send_to_parts
+from tabulith.operators.boxes import BOX_SCHEMA, Boxes, BoxTree, Seekers
 from tabulith.operators.joins import broadcast_if_small, join_balanced, look_up
 from tabulith.operators.ordering import number_rows, top_per_group
 from tabulith.operators.reshape import fan_out, literal_table
+from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
 
 # An item with more raters than this is *popular*, and any other is *rare*.
@@ -34,33 +39,40 @@ USERS_PER_SKETCH_WINDOW = 512
 USERS_PER_BLOCK = 8192
 USERS_PER_BLOCK_OF_PAIRS = 2048
 
-_MAX_LEVELS = 100
+_MAX_LANES = 100
 _NEIGHBOUR_SCHEMA = "user bigint, neighbour bigint, similarity double"
 _PAIR_SCHEMA = "user_a bigint, user_b bigint, shared_items bigint, similarity double"
 _VECTOR = ["user", "items", "weights"]
 
 
-def nearest_neighbours(cells: DataFrame, k: int, compared: Accumulator | None = None) -> DataFrame:
+class Effort(NamedTuple):
+    """Counters for the pairs that a search has ``compared``, and for the bounds that it has ``tested``."""
+
+    compared: Accumulator
+    tested: Accumulator
+
+
+def nearest_neighbours(cells: DataFrame, k: int, effort: Effort | None = None) -> DataFrame:
     """Each user's ``k`` most similar others, exactly: ``(user, neighbour, similarity, place)``.
 
     Ties go to the lower id. First every user is compared with all who share a rare item, which takes
     linear time. The k-th best of those is a floor. What remains are pairs that share only popular
-    items, and they are compared only where those items alone could reach the floor. No partner is
-    ever left out for any other reason. ``compared`` counts the pairs of that second part.
+    items, and a tree of bounds skips every group of users whose popular items cannot reach the floor. No
+    partner is ever left out for any other reason. ``effort`` counts the work of that second part.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
     profiles = _profiles(cells)
     contenders = _through_rare_items(profiles, k)
     popular = profiles.where(F.col("popular") > 0).withColumns(
-        {name: F.slice(name, 1, F.col("popular")) for name in ("items", "weights", "reaches", "raters")}
+        {name: F.slice(name, 1, F.col("popular")) for name in ("items", "weights")}
     )
     if popular.isEmpty():
         return _best(_with_similarity(contenders), of_wide_users, k)
 
     best = checkpoint(_best(_with_similarity(_add_dot_product(contenders, popular)), of_wide_users, k))
     floors = best.where(F.col("place") == k).select("user", (F.col("similarity") - cosines.ROUNDING).alias("floor"))
-    seekers = popular.join(floors, "user", "left").fillna({"floor": 0.0}).where(F.col("slack") > F.col("floor"))
-    further = _through_popular_items(seekers, popular, k, compared)
+    seekers = popular.join(floors, "user", "left").fillna({"floor": 0.01 - cosines.ROUNDING})
+    further = _through_popular_items(seekers.where(F.col("slack") > F.col("floor")), popular, k, effort)
     # A pair that is met twice shares rare items too, and has its full similarity from the first time.
     merged = further.unionByName(best.drop("place")).repartition("user").groupBy("user", "neighbour")
     return _best(merged.agg(F.max("similarity").alias("similarity")), of_wide_users.limit(0), k)
@@ -105,9 +117,7 @@ def similar_pairs(cells: DataFrame) -> DataFrame:
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
     users = _in_blocks(_profiles(cells), _first_rare_item(), USERS_PER_BLOCK_OF_PAIRS)
-    candidates = _candidates(users.withColumn("floor", F.lit(0.0)), users.withColumnRenamed("block", "own_block"))
-    later = candidates.where(F.col("own_block") >= F.col("block"))
-    pairs = _compare(users, users.drop("block"), later, USERS_PER_BLOCK_OF_PAIRS, cosines.pairs, _PAIR_SCHEMA)
+    pairs = apply_to_pairs(*_with_later_candidates(users), ["block", "part"], cosines.pairs, _PAIR_SCHEMA)
     return pairs.unionByName(of_wide_users)
 
 
@@ -150,10 +160,9 @@ def _set_wide_users_aside(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _profiles(cells: DataFrame) -> DataFrame:
     """One checkpointed row per user who can be similar to anybody, with parallel arrays over their items.
 
-    ``items`` are numbered from the one with most ``raters``, ``weights`` are the ratings scaled to
-    length 1, and ``reaches`` is the length of the weights up to each item. The first ``popular`` items
-    are popular, and ``slack`` is their length. An item with a single rater counts towards the length
-    but is left out of the arrays, as it links nobody.
+    ``items`` are numbered from the one with most ``raters``, and ``weights`` are the ratings scaled to
+    length 1. The first ``popular`` items are popular, and ``slack`` is their length. An item with a
+    single rater counts towards the length but is left out of the arrays, as it links nobody.
     """
     raters = cells.groupBy("item").agg(F.count("*").alias("raters")).where(F.col("raters") > 1)
     shared_items, item_count = number_rows(raters, [F.desc("raters"), "item"], "item_no")
@@ -163,7 +172,7 @@ def _profiles(cells: DataFrame) -> DataFrame:
     length = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     so_far = F.sqrt(squares.over(by_popularity.rowsBetween(Window.unboundedPreceding, 0)))
     is_popular = F.col("raters") > MAX_RATERS_OF_RARE_ITEM
-    arrays = {"items": "item_no", "weights": "weight", "reaches": "reach", "raters": "raters"}
+    arrays = {"items": "item_no", "weights": "weight", "raters": "raters"}
     return checkpoint(
         join_balanced(cells, shared_items, ["item"], "left", item_count)
         .withColumns({"weight": F.try_divide("rating", length), "reach": F.try_divide(so_far, length)})
@@ -210,31 +219,51 @@ def _through_rare_items(profiles: DataFrame, k: int) -> DataFrame:
     return apply_to_pairs(queries, needed, ["block"], contenders, "user bigint, neighbour bigint, cosine double")
 
 
-def _through_popular_items(seekers: DataFrame, popular: DataFrame, k: int, compared: Accumulator | None) -> DataFrame:
-    """Each seeker's best partners by popular items alone, of those that may reach the seeker's ``floor``.
+def _through_popular_items(seekers: DataFrame, popular: DataFrame, k: int, effort: Effort | None) -> DataFrame:
+    """Each seeker's best partners by popular items alone, of those that reach the seeker's ``floor``.
 
     Equal vectors are compared once: one of them seeks for all, and only their lowest ids can be
     found. Vectors are ordered by their heaviest items, so that neighbours in that order are alike.
-    Those raise each other's floors, and then search together.
+    Such seekers raise each other's floors, and runs of such partners make tight ``boxes``.
     """
     vector, wanted = ["items", "weights"], k + 1
-    offers = checkpoint(top_per_group(popular, vector, ["user"], wanted).drop("place"))
-    shared = [F.min("user").alias("user"), F.min("floor").alias("floor"), F.first("reaches"), F.first("raters")]
-    leaders = seekers.groupBy(*vector).agg(*shared).toDF(*vector, "user", "floor", "reaches", "raters")
-    heaviest_first = F.sort_array(F.arrays_zip("weights", "items"), asc=False)["items"]
-    leaders = _in_blocks(leaders, heaviest_first, USERS_PER_BLOCK)
+    by_weight = F.sort_array(F.arrays_zip("weights", "items"), asc=False)
+    alike = F.struct(by_weight["items"], by_weight["weights"])
+    leaders = seekers.groupBy(*vector).agg(F.min("user").alias("user"), F.min("floor").alias("floor"))
+    offers = top_per_group(popular.select(*_VECTOR), vector, ["user"], wanted).drop("place")
+    leaders, offers = run_concurrently(
+        seekers.sparkSession, lambda users: _in_blocks(users, alike, USERS_PER_BLOCK), [leaders, offers]
+    )
+    offers = offers.withColumnRenamed("block", "part")
 
     def raise_floors(block: pa.Table) -> pa.Table:
         return cosines.with_raised_floors(block.sort_by("position"), k)
 
+    def summarise(part: pa.Table) -> pa.Table:
+        return Boxes.of_vectors(part).summary().append_column("part", part["part"][:1])
+
+    def through(directory: pa.Table) -> Guide:
+        tree = BoxTree(Boxes.of_table(directory))
+
+        def guide(users: pa.RecordBatch) -> Iterator[Pairs]:
+            before = tree.tested
+            yield from tree.within_reach(Seekers(users))
+            if effort is not None:
+                effort.tested.add(tree.tested - before)
+
+        return guide
+
     def search(queries: pa.Table, others: pa.Table) -> pa.Table:
-        found, pairs = cosines.nearest_above_floors(queries.sort_by("position"), others, wanted)
-        if compared is not None:
-            compared.add(pairs)
+        found, tree = cosines.nearest_above_floors(queries, others.sort_by("position"), wanted)
+        if effort is not None:
+            effort.tested.add(tree.tested)
+            effort.compared.add(tree.compared)
         return found
 
-    leaders = checkpoint(work_units(leaders, "block").applyInArrow(raise_floors, leaders.schema.toNullable()))
-    found = _compare(leaders, offers, _candidates(leaders, offers), USERS_PER_BLOCK, search, _NEIGHBOUR_SCHEMA)
+    directory = checkpoint(work_units(offers, "part").applyInArrow(summarise, f"{BOX_SCHEMA}, part bigint"))
+    raised = work_units(leaders, "block").applyInArrow(raise_floors, leaders.schema.toNullable())
+    visitors = send_to_parts(raised.select(*_VECTOR, "floor"), directory, through)
+    found = apply_in_teams(visitors, offers, "part", USERS_PER_BLOCK, search, _NEIGHBOUR_SCHEMA)
     best = top_per_group(found, ["user"], [F.desc("similarity"), "neighbour"], wanted)
     lists = best.groupBy("user").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("found"))
     digest = F.md5(F.to_json(F.struct(*vector))).alias("digest")
@@ -259,42 +288,23 @@ def _in_blocks(users: DataFrame, order: Column, max_size: int) -> DataFrame:
     """Add each user's ``position`` in the order, and cut that into a ``block`` or more per core."""
     ordered, count = number_rows(users, [order, "user"], "position")
     size = min(max_size, 1 + count // users.sparkSession.sparkContext.defaultParallelism)
-    return ordered.withColumn("block", F.floor(F.col("position") / size))
+    return ordered.withColumn("block", F.floor((F.col("position") - 1) / size))
 
 
-def _candidates(seekers: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows of ``others`` with each ``block`` of seekers in which they might reach somebody's ``floor``.
+def _with_later_candidates(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``block`` of users once per ``part``, and in bounded parts those from there on who share an item with it.
 
-    Take the least popular item that two users share. All that they share lies at or before it, so by
-    Cauchy-Schwarz their cosine is at most the product of their reaches there. A block therefore asks
-    each item only for the raters with enough reach. The raters of a popular item are filed in levels
-    of reach, which splits that key and lets the join skip the levels that nobody asks for.
+    The raters of a popular item are dealt into lanes, which splits that key.
     """
-    entries = F.inline(F.arrays_zip("items", "reaches", "raters")).alias("item", "reach", "crowd")
-    levels = F.least(F.ceil(F.col("crowd") / MAX_RATERS_OF_RARE_ITEM), F.lit(_MAX_LEVELS))
-
-    def level(reach: str) -> Column:
-        return F.least(F.floor(F.col(reach) * levels), levels - 1)
-
-    requests = (
-        seekers.select("block", "floor", entries)
-        .where(F.col("reach") > F.col("floor"))
-        .groupBy("block", "item", "crowd")
-        .agg(F.min(F.col("floor") / F.col("reach")).alias("needed"))
-        .select("block", "item", "needed", F.explode(F.sequence(level("needed"), levels - 1)).alias("level"))
-    )
-    offers = others.select("*", entries).withColumn("level", level("reach"))
-    return offers.join(requests, ["item", "level"]).where(F.col("reach") >= F.col("needed"))
-
-
-def _compare(
-    seekers: DataFrame, others: DataFrame, candidates: DataFrame, part_size: int, compare: PairWork, schema: str
-) -> DataFrame:
-    """Call ``compare`` with each block's vectors and each bounded part of its candidates' vectors."""
-    candidates = checkpoint(candidates.select("block", "user").distinct())
-    parts = F.ceil(F.count("*") / part_size).cast("int").alias("parts")
-    blocks = broadcast_if_small(candidates.groupBy("block").agg(parts))
-    queries = seekers.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    entries = F.inline(F.arrays_zip("items", "raters")).alias("item", "crowd")
+    lanes = F.least(F.ceil(F.col("crowd") / MAX_RATERS_OF_RARE_ITEM), F.lit(_MAX_LANES)).cast("int")
+    asked = users.select("block", entries).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    raters = users.select("user", F.col("block").alias("own"), entries).withColumn("lane", random_bucket(["user"], lanes))
+    sharing = raters.join(asked, ["item", "lane"]).where(F.col("own") >= F.col("block"))
+    candidates = checkpoint(sharing.select("block", "user").distinct())
+
+    parts = F.ceil(F.count("*") / USERS_PER_BLOCK_OF_PAIRS).cast("int").alias("parts")
+    blocks, vectors = broadcast_if_small(candidates.groupBy("block").agg(parts)), users.drop("raters")
+    queries = vectors.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = candidates.join(blocks, "block").withColumn("part", random_bucket(["user"], F.col("parts")))
-    sides = (side.drop("reaches", "raters") for side in (queries, dealt.join(others, "user")))
-    return apply_to_pairs(*sides, ["block", "part"], compare, schema)
+    return queries, dealt.join(vectors.drop("block"), "user")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.operators.factorization import Factorization, factorize, fold_in, recommend
+from tabulith.operators.factorization import Factorization, factorize, fold_in
+from tabulith.operators.recommendation import recommend
 from tabulith.operators.reshape import stack
 from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, read_ratings
 from tabulith.sources.store import Store

@@ -1,10 +1,13 @@
 """Neighbourhoods against SQL, and factor models against dense NumPy versions."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabulith.operators import factorization, similarity
+from tabulith.operators import bound_trees, factorization, joins, similarity
+from tabulith.operators.recommendation import recommend
 from tabulith.plans import expected_sql
 from tabulith.plans.recommend import factors, neighbours, ratings
 from tabulith.sources.files import write_csv
@@ -116,6 +119,22 @@ def test_the_factors_do_not_depend_on_how_a_title_is_split_over_tasks(spark, cro
     assert_fits(rating_matrix(crowded_dir), factor_matrix(split[0], "user"), factor_matrix(split[1], "item"))
 
 
+def test_blocks_give_the_same_factors_as_broadcasts_and_no_half_step_shuffles_a_cell(
+    spark, crowded_dir, monkeypatch, capsys
+):
+    cells = ratings.rating_cells(read_table(spark, crowded_dir, "ratings"))
+    settings, stage = factorization.Factorization(iterations=2), factorization.stage
+    by_broadcast = factorization.factorize(cells, settings)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(factorization, "CELLS_PER_BLOCK", 150)
+    monkeypatch.setattr(factorization, "stage", lambda rows: rows.explain() or stage(rows))
+    for one, other in zip(factorization.factorize(cells, settings), by_broadcast):
+        assert_rows(one, other.collect(), tolerance=1e-7)
+    ways_of_cells = re.findall(r"FlatMapCoGroupsInArrow(.*?)InMemoryTableScan \[[^]]*rating", capsys.readouterr().out, re.S)
+    assert len(ways_of_cells) == 4 and not any("Exchange" in way for way in ways_of_cells)
+
+
 def test_pivoting_finds_what_trying_every_subset_finds():
     draw = np.random.default_rng(3)
     bases, targets = draw.random((200, 8, 5)), draw.normal(size=(200, 5))
@@ -124,17 +143,17 @@ def test_pivoting_finds_what_trying_every_subset_finds():
     assert factorization.solve_each(grams, targets) == pytest.approx(np.array(expected), abs=1e-8)
 
 
-def test_twice_as_many_users_of_hits_alone_need_far_less_than_four_times_the_comparisons(spark, table, monkeypatch):
+def test_twice_as_many_users_of_hits_alone_need_far_less_than_four_times_the_work(spark, table, monkeypatch):
     monkeypatch.setattr(similarity, "MAX_RATERS_OF_RARE_ITEM", 100)
     draw, counts = np.random.default_rng(4), []
     for users in (4000, 8000):
         matrix = draw.integers(1, 11, (users, 30)) / 2
         matrix *= draw.random((users, 30)).argsort(axis=1) < draw.integers(1, 6, (users, 1))
         cells = table([(user, str(item), matrix[user, item]) for user, item in np.argwhere(matrix)], CELLS)
-        compared = spark.sparkContext.accumulator(0)
-        found = similarity.nearest_neighbours(checkpoint(cells), 5, compared).collect()
-        counts.append(compared.value)
-    assert counts[1] < 3 * counts[0] and counts[1] < users**2 / 10
+        effort = similarity.Effort(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
+        found = similarity.nearest_neighbours(checkpoint(cells), 5, effort).collect()
+        counts.append(np.array([effort.compared.value, effort.tested.value]))
+    assert all(counts[1] < 3 * counts[0]) and counts[1].sum() < users**2 / 10
 
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     hundredths = np.rint(np.rint(unit[::20] @ unit.T * 1e9) / 1e7)
@@ -152,23 +171,43 @@ def test_recommendations_from_csv_are_the_best_of_the_saved_factors(spark, data_
     assert_rows(found, best_unseen(users, titles, rating_matrix(data_dir)))
 
 
-@pytest.mark.parametrize("items_per_shelf", [7, 100], ids=["shelves", "broadcast"])
-def test_the_search_is_exact_with_ties_and_few_candidates(table, items_per_shelf):
+@pytest.mark.parametrize("items_per_part", [7, 100], ids=["parts", "broadcast"])
+def test_the_search_is_exact_with_ties_and_few_candidates(table, items_per_part, monkeypatch):
+    monkeypatch.setattr(bound_trees, "MAX_BROADCAST_BYTES", 500)
     draw = np.random.default_rng(5)
     users = pd.DataFrame(draw.integers(0, 3, (60, 3)).astype(float))
     items = pd.DataFrame(draw.integers(0, 4, (90, 3)).astype(float), index=[f"é{no}" for no in range(90)])
     seen = draw.random((60, 90)) < np.linspace(0, 1, 60)[:, None]
     matrix = pd.DataFrame(np.where(seen, 1.0, np.nan), columns=items.index)
-    found = factorization.recommend(
+    found = recommend(
         table(list(zip(users.index, users.values)), "user bigint, factors array<double>"),
         table(list(zip(items.index, items.values)), "item string, factors array<double>"),
         table([(user, items.index[item]) for user, item in np.argwhere(seen)], CELLS),
         k=4,
-        items_per_shelf=items_per_shelf,
+        items_per_part=items_per_part,
     )
     assert_rows(found.select("user", "place", "item", "score"), best_unseen(users, items, matrix, k=4))
 
 
+@pytest.mark.parametrize("items_per_part", [1000, 20_000], ids=["parts", "broadcast"])
+def test_most_titles_are_skipped_although_all_have_the_same_length(spark, table, items_per_part):
+    draw = np.random.default_rng(6)
+    users, items = pd.DataFrame(draw.random((100, 5))), pd.DataFrame(draw.random((20_000, 5)))
+    users.loc[0], items = 0.0, items.div(np.linalg.norm(items, axis=1), axis=0)
+    work = spark.sparkContext.accumulator(0)
+    found = recommend(
+        table(list(zip(users.index, users.values)), "user bigint, factors array<double>"),
+        table(list(zip(items.index, items.values)), "item bigint, factors array<double>"),
+        table([], "user bigint, item bigint"),
+        k=10,
+        items_per_part=items_per_part,
+        work=work,
+    )
+    expected = best_unseen(users, items, pd.DataFrame(index=users.index))
+    assert_rows(found.select("user", "place", "item", "score"), expected)
+    assert 0 < work.value < len(users) * len(items) / 10
+
+
 def test_new_users_are_folded_into_a_model_of_the_earlier_ones(spark, data_dir, store, folder_of):
     valid = pd.DataFrame(records(data_dir, "ratings")).dropna(subset="title").query("0 <= rating <= 5")
     is_new = valid.groupby("user_id").rated_at.min().dt.year >= 2023
