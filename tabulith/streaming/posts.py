@@ -1,8 +1,11 @@
 """Storing posts as their JSON files arrive.
 
-Both jobs append through Spark's file sink, whose log makes each batch count exactly once. Read
-their tables with ``spark.read.parquet``, which follows that log. Lines that are no posts go to
-``rejected_posts``.
+The ingest job appends through Spark's file sink, whose log makes each batch count exactly once. Read its
+table with ``spark.read.parquet``, which follows that log. Lines that are no posts go to ``rejected_posts``.
+
+The deduplication remembers texts in two tiers. Spark's state store holds those that arrived lately, which
+stops most copies, as reposts come in bursts. What gets past it is looked up in an ``archive`` of all
+stored texts. So the state stays bounded, and a text is still recognised however late it returns.
 """
 
 from collections.abc import Iterator
@@ -13,13 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulith.operators.reshape import literal_table
 from tabulith.plans.posts.collection import COLLECTION_COLUMNS, POST_COLUMNS, matching_posts
 from tabulith.sources.schemas import INPUT_SCHEMAS
+from tabulith.sources.store import Store
+from tabulith.sources.workspace import stage
 from tabulith.streaming import arriving_files, resumable
+from tabulith.streaming.archive import DigestArchive
 
 MATCHING_POSTS = "matching_posts"
 DISTINCT_POSTS = "distinct_posts"
 REJECTED_POSTS = "rejected_posts"
+STORED_DIGESTS = "post_digests"
+RECENT = "1 hour"
 
 
 def _arriving_records(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -46,21 +55,36 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(pc.index_in(pc.unique(texts), value_set=texts))
 
 
-def first_sightings(posts: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """One row of a stream for each ``clean_text``, from the first batch that holds it.
+def first_sightings(posts: DataFrame, recent: str = RECENT) -> DataFrame:
+    """A stream without the rows whose ``clean_text`` has just been seen, and with that text's ``digest``.
 
-    By default a text is recognised however late it returns. The state then holds a 32-byte digest
-    per stored text, which the recommended RocksDB store keeps on disk. ``forget_after``, such as
-    ``"30 days"``, bounds the state instead: older texts count as new, and posts later than that are lost.
+    The state forgets a text once it arrived longer ago than ``recent``. That goes by the time of its
+    batch and not of its post, so no row is ever too late.
 
     Spark does not thin out a stream before it shuffles for deduplication, so the copies of a viral
     text are first dropped inside each task.
     """
-    keyed = posts.mapInArrow(_drop_nearby_copies, posts.schema).withColumn("digest", F.unhex(F.sha2("clean_text", 256)))
-    if forget_after is None:
-        return keyed.dropDuplicates(["digest"]).select(*posts.columns)
-    timed = keyed.withColumn("posted", F.col("created_at").cast("timestamp")).withWatermark("posted", forget_after)
-    return timed.dropDuplicatesWithinWatermark(["digest"]).select(*posts.columns)
+    keys = {"digest": F.unhex(F.sha2("clean_text", 256)), "arrived": F.current_timestamp()}
+    keyed = posts.mapInArrow(_drop_nearby_copies, posts.schema).withColumns(keys)
+    return keyed.withWatermark("arrived", recent).dropDuplicatesWithinWatermark(["digest"]).drop("arrived")
+
+
+def store_unseen(store: Store, sightings: DataFrame, batch_tag: str) -> None:
+    """Append the sightings of texts that were never stored. Repeating a batch after a stop adds nothing twice."""
+    if (batch := stage(sightings)).isEmpty():
+        return
+    archive = DigestArchive(store, STORED_DIGESTS)
+    unseen = stage(archive.unseen(batch))
+    if not store.has(DISTINCT_POSTS, batch_tag):
+        store.append(DISTINCT_POSTS, unseen.drop("digest"), batch_tag)
+    archive.add(unseen)
+
+
+def read_distinct_posts(store: Store) -> DataFrame:
+    """One post per text, as of the last finished batch."""
+    if store.has(DISTINCT_POSTS):
+        return store.read(DISTINCT_POSTS)
+    return matching_posts(literal_table(store.spark, [], INPUT_SCHEMAS["posts"])).select(*COLLECTION_COLUMNS)
 
 
 def start_post_ingest(
@@ -81,11 +105,18 @@ def start_post_dedup(
     output_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    forget_after: str | None = None,
+    recent: str = RECENT,
 ) -> StreamingQuery:
     """Append each cleaned text to ``distinct_posts`` once, across all batches and restarts."""
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # A query that starts with fresh progress counts its batches from 0 again.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store_unseen(Store(spark, output_dir), batch, f"{query_id}.{batch_id}")
+
     matches = _arriving_matches(spark, input_dir, files_per_batch).select(*COLLECTION_COLUMNS)
-    return _append(first_sightings(matches, forget_after), output_dir, DISTINCT_POSTS, interval)
+    writer = first_sightings(matches, recent).writeStream.foreachBatch(record)
+    return resumable(writer, output_dir, DISTINCT_POSTS, interval).start()
 
 
 def start_reject_capture(
@@ -113,4 +144,4 @@ def run_post_dedup(
     rejects = start_reject_capture(spark, input_dir, output_dir)
     start_post_dedup(spark, input_dir, output_dir, files_per_batch).awaitTermination()
     rejects.awaitTermination()
-    return spark.read.parquet(f"{output_dir}/{DISTINCT_POSTS}")
+    return read_distinct_posts(Store(spark, output_dir))

@@ -4,12 +4,14 @@ import json
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabulith.plans import expected_sql
 from tabulith.sources.files import write_csv, write_json
+from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
-from tabulith.streaming import posts, visits
+from tabulith.streaming import archive, posts, visits
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 MATCHING_POSTS = expected_sql("tabulith.plans.posts", "matching_posts")
@@ -53,15 +55,46 @@ def test_dedup_remembers_texts_across_a_restart(spark, data_dir, tmp_path, store
     assert sorted(row[0] for row in snapshots[1]) == sorted({row[0] for row in matching})
 
 
-def test_dedup_with_bounded_memory_admits_a_long_forgotten_text(spark, tmp_path, store):
-    for post_id, (day, text) in enumerate([(1, "a"), (1, "a"), (20, "b"), (20, "b"), (21, "a")]):
+def test_the_state_forgets_but_a_text_is_stored_once_and_a_very_late_one_is_stored(spark, tmp_path, store):
+    for post_id, (year, text) in enumerate([(2024, "a"), (2025, "b"), (2026, "c"), (2027, "a"), (1999, "late")]):
         # A post made up for the test.
-        post = {"post_id": post_id, "created_at": f"2024-03-{day:02}T12:00:00", "lang": "en"}
+        post = {"post_id": post_id, "created_at": f"{year}-03-01T12:00:00", "lang": "en"}
         arrival = tmp_path / f"{post_id}.json"
         arrival.write_text(json.dumps(post | {"full_text": f"climate change {text}"}))
         os.utime(arrival, (1000 + post_id, 1000 + post_id))
-    posts.start_post_dedup(spark, str(tmp_path), store.root, files_per_batch=1, forget_after="1 day").awaitTermination()
-    assert_rows(spark.read.parquet(f"{store.root}/{posts.DISTINCT_POSTS}").select("post_id"), [(0,), (2,), (4,)])
+    assert posts.read_distinct_posts(store).isEmpty()
+    query = posts.start_post_dedup(spark, str(tmp_path), store.root, files_per_batch=1, recent="1 millisecond")
+    query.awaitTermination()
+    assert_rows(posts.read_distinct_posts(store).select("post_id"), [(0,), (1,), (2,), (4,)])
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert sum(state.numRowsUpdated for state in states) == 5 and max(state.numRowsTotal for state in states) <= 2
+    assert store.has(posts.DISTINCT_POSTS, f"{query.id}.0")
+
+
+def digests(spark, start: int, end: int):
+    return spark.range(start, end, 1, 2).withColumn("digest", F.unhex(F.sha2(F.col("id").cast("string"), 256)))
+
+
+def test_the_archive_knows_every_digest_as_it_grows_and_its_filter_stops_the_new_ones(spark, store, monkeypatch):
+    monkeypatch.setattr(archive, "BATCHES_PER_COMPACTION", 1)
+    seen = archive.DigestArchive(store, "seen")
+    for start, end in [(0, 3000), (3000, 3010), (3010, 4000), (4000, 9000), (9000, 9001)]:
+        seen.add(digests(spark, start, end))
+        assert_rows(seen.unseen(digests(spark, 0, end + 2)).select("id"), [(end,), (end + 1,)])
+    assert seen.suspects(digests(spark, 10_000, 30_000)).count() < 100
+    assert store.read("seen_filter").count() <= 4500 and len(store.folders("seen_recent")) == 1
+
+
+@pytest.mark.parametrize("failing_write", [posts.DISTINCT_POSTS, "post_digests_filter", "post_digests_recent"])
+def test_a_batch_that_stopped_at_any_write_can_be_repeated(spark, store, monkeypatch, failing_write):
+    posts.store_unseen(store, digests(spark, 0, 3), "first")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        append = Store.append
+        patch.setattr(Store, "append", lambda self, name, *rest: 1 / (name != failing_write) and append(self, name, *rest))
+        posts.store_unseen(store, digests(spark, 2, 5), "second")
+    posts.store_unseen(store, digests(spark, 2, 5), "second")
+    assert_rows(store.read(posts.DISTINCT_POSTS), [(no,) for no in range(5)])
+    assert archive.DigestArchive(store, posts.STORED_DIGESTS).unseen(digests(spark, 0, 6)).count() == 1
 
 
 def test_late_events_correct_their_visits_across_compactions(spark, data_dir, tmp_path, store, monkeypatch):
