@@ -299,9 +299,9 @@ def _with_later_candidates(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     entries = F.inline(F.arrays_zip("items", "raters")).alias("item", "crowd")
     lanes = F.least(F.ceil(F.col("crowd") / MAX_RATERS_OF_RARE_ITEM), F.lit(_MAX_LANES)).cast("int")
     asked = users.select("block", entries).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    raters = users.select("user", F.col("block").alias("own"), entries).withColumn("lane", random_bucket(["user"], lanes))
-    sharing = raters.join(asked, ["item", "lane"]).where(F.col("own") >= F.col("block"))
-    candidates = checkpoint(sharing.select("block", "user").distinct())
+    raters = users.select("user", F.col("block").alias("own"), entries)
+    sharing = raters.withColumn("lane", random_bucket(["user"], lanes)).join(asked, ["item", "lane"])
+    candidates = checkpoint(sharing.where(F.col("own") >= F.col("block")).select("block", "user").distinct())
 
     parts = F.ceil(F.count("*") / USERS_PER_BLOCK_OF_PAIRS).cast("int").alias("parts")
     blocks, vectors = broadcast_if_small(candidates.groupBy("block").agg(parts)), users.drop("raters")

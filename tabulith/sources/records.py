@@ -124,12 +124,12 @@ def parse_records(records: DataFrame, schema: StructType, options: Mapping[str,
     separator = rf"\Q{settings.get('sep', ',')}\E"
     unquoted = F.regexp_replace("record", rf'(?<=\A|{separator})"{_QUOTED_TEXT}"', "")
     headings = F.from_csv("record", ", ".join(f"h{place} string" for place in range(len(schema))), settings)
-    named = F.array(*[F.lower(headings[f"h{place}"]) for place in range(len(schema))])
+    misnamed = F.array(*[F.lower(headings[f"h{place}"]) != name.lower() for place, name in enumerate(schema.names)])
     is_suspect = F.col("is_header") | F.isnotnull(f"row.{_UNPARSED}")
     tests = [
         has_unpaired_quote("record"),
         is_suspect & (F.regexp_count(unquoted, F.lit(separator)) != len(schema) - 1),
-        F.col("is_header") & F.exists(F.zip_with(named, F.lit(schema.names), lambda a, b: a != F.lower(b)), lambda x: x),
+        F.col("is_header") & F.array_contains(misnamed, True),
         is_suspect & ~F.col("is_header"),
     ]
     defect = F.coalesce(*[F.when(test, name) for name, test in zip(DEFECTS, tests, strict=True)])

@@ -38,6 +38,12 @@ class Store:
         reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         return reader.parquet(*self.folders(name)).drop("version")
 
+    def read_tagged(self, name: str, tag: str) -> DataFrame:
+        """The rows of the latest finished write with that tag, even if others have followed it."""
+        if (version := next(self._finished(name, tag), None)) is None:
+            raise FileNotFoundError(f"No write of {name!r} in {self.root} has the tag {tag!r}.")
+        return self.spark.read.parquet(self._folder(name, version))
+
     def read_together(self, names: Sequence[str]) -> list[DataFrame]:
         """The tables of the latest ``replace_together`` that finished all of them."""
         for candidate in self._finished(names[0]):

@@ -131,7 +131,8 @@ def test_blocks_give_the_same_factors_as_broadcasts_and_no_half_step_shuffles_a_
     monkeypatch.setattr(factorization, "stage", lambda rows: rows.explain() or stage(rows))
     for one, other in zip(factorization.factorize(cells, settings), by_broadcast):
         assert_rows(one, other.collect(), tolerance=1e-7)
-    ways_of_cells = re.findall(r"FlatMapCoGroupsInArrow(.*?)InMemoryTableScan \[[^]]*rating", capsys.readouterr().out, re.S)
+    plans = capsys.readouterr().out
+    ways_of_cells = re.findall(r"FlatMapCoGroupsInArrow(.*?)InMemoryTableScan \[[^]]*rating", plans, re.DOTALL)
     assert len(ways_of_cells) == 4 and not any("Exchange" in way for way in ways_of_cells)
 
 

@@ -86,12 +86,16 @@ def test_the_archive_knows_every_digest_as_it_grows_and_its_filter_stops_the_new
 
 
 @pytest.mark.parametrize("failing_write", [posts.DISTINCT_POSTS, "post_digests_filter", "post_digests_recent"])
-def test_a_batch_that_stopped_at_any_write_can_be_repeated(spark, store, monkeypatch, failing_write):
+def test_a_batch_that_stopped_at_any_write_can_be_repeated(spark, store, failing_write):
+    class FailingStore(Store):
+        def append(self, name, *arguments):
+            if name == failing_write:
+                raise OSError("Stopped.")
+            return super().append(name, *arguments)
+
     posts.store_unseen(store, digests(spark, 0, 3), "first")
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        append = Store.append
-        patch.setattr(Store, "append", lambda self, name, *rest: 1 / (name != failing_write) and append(self, name, *rest))
-        posts.store_unseen(store, digests(spark, 2, 5), "second")
+    with pytest.raises(OSError, match="Stopped"):
+        posts.store_unseen(FailingStore(spark, store.root), digests(spark, 2, 5), "second")
     posts.store_unseen(store, digests(spark, 2, 5), "second")
     assert_rows(store.read(posts.DISTINCT_POSTS), [(no,) for no in range(5)])
     assert archive.DigestArchive(store, posts.STORED_DIGESTS).unseen(digests(spark, 0, 6)).count() == 1
