@@ -1,39 +1,40 @@
 """Finding and cutting out the passages of a corpus that also stand in a benchmark.
 
-Each task cuts its documents into shards and builds an FM-index over the words of each shard. The
-benchmark's phrases are searched backwards in it, located through sampled suffix positions and
-merged into spans. The corpus is never shuffled.
+The corpus is cut into shards, and the words of each are put into FM-indexes once. The benchmark's
+phrases, block after block, are searched backwards in them, located through sampled suffix positions
+and merged into spans. So the corpus is read once, however large the benchmark is.
 """
 
-import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tabulith.functions.draws import random_bucket
 from tabulith.llm.arrays import distinct, lists_by_owner, merge_spans, portions, ranges, structs
 from tabulith.llm.fm_index import PADDING, FMIndex
 from tabulith.llm.frames import or_empty
+from tabulith.llm.shards import search_shards
 from tabulith.llm.texts import Words, portions_by_bytes
 from tabulith.operators.batches import unchunk
-from tabulith.sources.workspace import checkpoint
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2**20
-BLOCK_BYTES = 2**23
+SHARD_BYTES = 2**25
+BLOCK_BYTES = 2**21
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"struct<n_words: bigint, n_hit: bigint, spans: {_SPANS}, items: array<string>, rest: string>"
 _END_OF_TEXT = 1
 _FIRST_WORD = 2
-_UNKNOWN_WORD = np.iinfo(np.int32).max
+_UNKNOWN_WORD = 0
 _PAIRS_AT_ONCE = 2**20
+# Sorting suffixes takes far more memory than the finished index, so a shard is indexed in portions.
+_INDEX_BYTES = 2**20
 
 
 def find_contamination(
@@ -50,24 +51,27 @@ def find_contamination(
     occurrence of a phrase; their maximal ``spans``, half-open, in words and in UTF-8 bytes; the ids
     of the ``items`` found, as sorted strings; and the ``rest`` of the text, null if nothing is hit.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, and each block takes one pass over
-    the corpus. Neither that size nor ``shard_bytes`` changes the result.
+    A task holds about ``shard_bytes`` of the corpus and ``block_bytes`` of the benchmark at a time.
+    Neither size changes the result.
 
     Null texts have no words, on either side. Every row is searched alone and whole. An item id is
     listed once however often it is repeated; items without one hit words but are not listed. An
     empty benchmark hits nothing, and an empty corpus stays empty. Other columns pass through, except an
     old ``contamination``.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    searched = documents.withColumn("contamination", F.lit(None).cast(_FINDINGS))
-    for block in range(blocks):
-        own_items = items.where(random_bucket(items.columns, blocks) == block).distinct().toArrow()
-        phrases = documents.sparkSession.sparkContext.broadcast(vars(_Phrases.of(own_items, window)))
-        earlier = checkpoint(searched) if block else searched
-        searched = earlier.withColumn("contamination", _search(phrases, shard_bytes))
-    return searched
+
+    def search(shard: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+        indexed = [_IndexedRows(shard[portion]) for portion in portions_by_bytes(shard["text"], _INDEX_BYTES)]
+        for block in blocks:
+            phrases = _Phrases.of(block, window)
+            for rows in indexed:
+                rows.search(phrases)
+        return (batch for rows in indexed for batch in rows.with_findings().to_batches())
+
+    corpus = documents.drop("contamination")
+    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
+    schema = StructType(list(corpus.schema)).toNullable().add("contamination", DataType.fromDDL(_FINDINGS))
+    return search_shards(corpus, items, search, schema, shard_bytes, block_bytes)
 
 
 def cut_contamination(searched: DataFrame) -> DataFrame:
@@ -99,10 +103,13 @@ class _Phrases:
         bounds = np.searchsorted(phrase_of[order], np.arange(len(rows) + 1))
         return cls(vocabulary, rows, holders[order], bounds, unchunk(items["item_id"]))
 
-    def spelt_with(self, vocabulary: pa.Array) -> np.ndarray:
-        """The phrases in the symbols of a shard."""
-        symbols = pc.add(pc.index_in(self.vocabulary, value_set=vocabulary), _FIRST_WORD).fill_null(_UNKNOWN_WORD)
-        return np.append(symbols.to_numpy(), PADDING).astype(np.int32)[self.words]
+    def spelt_with(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that an index has all the words of, and those phrases in its symbols."""
+        numbers = pc.add(pc.index_in(self.vocabulary, value_set=vocabulary), _FIRST_WORD).fill_null(_UNKNOWN_WORD)
+        symbols, possible = np.append(numbers.to_numpy(), PADDING).astype(np.int32), np.arange(len(self.words))
+        for column in self.words.T:
+            possible = possible[symbols[column[possible]] != _UNKNOWN_WORD]
+        return possible, symbols[self.words[possible]]
 
     def items_of(self, phrases: np.ndarray) -> set[str]:
         """The ids of the items that hold any of these phrases."""
@@ -113,53 +120,45 @@ class _Phrases:
         return found - {None}
 
 
-def _search(shared: Broadcast, shard_bytes: int) -> Column:
-    @F.arrow_udf(_FINDINGS)
-    def search_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        phrases = _Phrases(**shared.value)
-        for texts, earlier in batches:
-            for shard in portions_by_bytes(texts, shard_bytes):
-                yield _search_shard(Words(texts[shard]), phrases, earlier[shard])
-
-    # Otherwise a filter on the findings would make Spark search twice.
-    return search_shards.asNondeterministic()(or_empty("text"), "contamination")
-
-
-def _search_shard(words: Words, phrases: _Phrases, earlier: pa.StructArray) -> pa.StructArray:
-    """Index one shard, and merge the phrases' occurrences with the findings of earlier blocks."""
-    n_texts = len(words.counts)
-    numbers, vocabulary = words.encode()
-    index = FMIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
-    origins = words.bounds[:-1] + np.arange(n_texts)
-    found, starts = index.find(phrases.spelt_with(vocabulary))
-    ends = starts + (phrases.words[found] != PADDING).sum(axis=1)
-
-    items = [known or [] for known in pc.struct_field(earlier, "items").to_pylist()]
-    by_start = np.argsort(starts)
-    for text, own in enumerate(np.split(found[by_start], np.searchsorted(starts[by_start], origins[1:]))):
-        if len(own):
-            items[text] = sorted(phrases.items_of(distinct(own)).union(items[text]))
-
-    old = pc.struct_field(earlier, "spans")
-    shift = np.repeat(origins, pc.list_value_length(old).fill_null(0).to_numpy())
-    starts, ends = merge_spans(
-        np.concatenate([starts, old.flatten().field("first_word").to_numpy() + shift]),
-        np.concatenate([ends, old.flatten().field("end_word").to_numpy() + shift]),
-    )
-    owners = np.searchsorted(origins, starts, side="right") - 1
-    first_bytes, end_bytes = words.starts[starts - owners], words.ends[ends - owners - 1]
-    spans = structs(
-        first_word=starts - origins[owners],
-        end_word=ends - origins[owners],
-        start=first_bytes - words.texts.starts[owners],
-        end=end_bytes - words.texts.starts[owners],
-    )
-    n_hit = np.bincount(owners, ends - starts, minlength=n_texts).astype(np.int64)
-    rest = words.texts.without(first_bytes, end_bytes).take(pa.array(np.arange(n_texts), mask=n_hit == 0))
-    return structs(
-        n_words=words.counts,
-        n_hit=n_hit,
-        spans=lists_by_owner(owners, spans, n_texts),
-        items=pa.array(items, pa.list_(pa.string())),
-        rest=rest.view(pa.string()),
-    )
+class _IndexedRows:
+    """Some rows, the FM-index of their texts, and what has been found in it so far."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        words = Words(unchunk(rows["text"]))
+        numbers, self._vocabulary = words.encode()
+        self._index = FMIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
+        self._rows, self._counts, self._origins = rows, words.counts, words.bounds[:-1] + np.arange(len(rows))
+        self._starts = self._ends = np.zeros(0, np.int64)
+        self._items = defaultdict(set)
+
+    def search(self, phrases: _Phrases) -> None:
+        """Merge the occurrences of these phrases into the findings."""
+        possible, spelt = phrases.spelt_with(self._vocabulary)
+        found, starts = self._index.find(spelt)
+        ends = starts + (spelt != PADDING).sum(axis=1)[found]
+        self._starts, self._ends = merge_spans(np.append(self._starts, starts), np.append(self._ends, ends))
+        by_start = np.argsort(starts)
+        for row, own in enumerate(np.split(found[by_start], np.searchsorted(starts[by_start], self._origins[1:]))):
+            if len(own):
+                self._items[row] |= phrases.items_of(possible[distinct(own)])
+
+    def with_findings(self) -> pa.Table:
+        """The rows with their ``contamination``. Only the texts that were hit are cut into words again."""
+        count, owners = len(self._rows), np.searchsorted(self._origins, self._starts, side="right") - 1
+        first_words, end_words = self._starts - self._origins[owners], self._ends - self._origins[owners]
+        hit, hit_of = np.unique(owners, return_inverse=True)
+        words = Words(unchunk(self._rows["text"].take(hit)))
+        origins, offsets = words.bounds[hit_of], words.texts.starts[hit_of]
+        starts, ends = words.starts[origins + first_words], words.ends[origins + end_words - 1]
+        spans = structs(first_word=first_words, end_word=end_words, start=starts - offsets, end=ends - offsets)
+
+        n_hit = np.bincount(owners, end_words - first_words, minlength=count).astype(np.int64)
+        rest = words.texts.without(starts, ends).take(pa.array(np.cumsum(n_hit > 0) - 1, mask=n_hit == 0))
+        findings = structs(
+            n_words=self._counts,
+            n_hit=n_hit,
+            spans=lists_by_owner(owners, spans, count),
+            items=pa.array([sorted(self._items[row]) for row in range(count)], pa.list_(pa.string())),
+            rest=rest.view(pa.string()),
+        )
+        return self._rows.append_column("contamination", findings)

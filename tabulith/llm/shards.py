@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from tabulith.functions.draws import random_bucket
 from tabulith.llm.arrays import portions, run_bounds
-from tabulith.llm.frames import settle
 from tabulith.operators.batches import deal
-from tabulith.operators.broadcasts import measure, row_bytes, shared
+from tabulith.operators.broadcasts import MAX_BROADCAST_BYTES, measure, row_bytes
 
 Search = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.RecordBatch]]
 
@@ -21,22 +20,22 @@ Search = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.RecordBatch]]
 def search_shards(
     corpus: DataFrame, queries: DataFrame, search: Search, schema: StructType | str, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
-    """Call ``search`` once for each shard of the corpus, with all queries in blocks, and settle what it yields.
+    """Call ``search`` once for each shard of the corpus, with all queries in blocks, and give what it yields.
 
     So whatever ``search`` builds from a shard is built once, however many blocks there are. Shards and
-    blocks have about the given sizes, or a single larger row. Queries that are measured to fit one block
-    are broadcast, and the corpus stays where it is. Otherwise the corpus is shuffled once, and a copy of
-    the queries streams past each shard.
+    blocks have about the given sizes, or a single larger row. Queries that are measured to fit a single
+    broadcast are sent that way, and the corpus stays where it is. Otherwise the corpus is shuffled once,
+    and a copy of the queries streams past each shard.
     """
     rows, asked = _sized(corpus, "row"), _sized(queries, "query")
-    if measure(queries).bytes <= block_bytes:
-        with shared(queries, lambda block: [block] if len(block) else []) as blocks:
+    if measure(asked).bytes <= MAX_BROADCAST_BYTES:
+        shared = corpus.sparkSession.sparkContext.broadcast(asked.toArrow())
 
-            def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for shard in _bounded(batches, "row", shard_bytes):
-                    yield from search(shard, blocks.value)
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _bounded(batches, "row", shard_bytes):
+                yield from search(shard, _bounded(shared.value.to_batches(), "query", block_bytes))
 
-            return settle(rows.mapInArrow(in_place, schema))
+        return rows.mapInArrow(in_place, schema)
 
     def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None
@@ -51,7 +50,7 @@ def search_shards(
     dealt = rows.withColumn("shard", random_bucket(["row", F.spark_partition_id()], count))
     copies = deal(asked, "query").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     both = dealt.unionByName(copies, allowMissingColumns=True).withColumn("is_query", F.isnotnull("query"))
-    return settle(deal(both, "shard").sortWithinPartitions("shard", "is_query").mapInArrow(in_turn, schema))
+    return deal(both, "shard").sortWithinPartitions("shard", "is_query").mapInArrow(in_turn, schema)
 
 
 def _sized(rows: DataFrame, name: str) -> DataFrame:

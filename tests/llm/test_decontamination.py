@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tabulith.llm import queries
+from tabulith.llm import decontamination, queries, shards
 from tabulith.llm.decontamination import cut_contamination, find_contamination
 from tests.comparing import assert_rows, records
 from tests.llm.corpus import TEXTS, prose, with_clashing_columns
@@ -60,13 +60,23 @@ def brute_force(documents, benchmark):
         yield doc_id, len(own), len(hit), n_spans, sorted(str(item) for item in items - {None})
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 40, "block_bytes": 120}], ids=["whole", "in blocks"])
-def test_odd_rows_match_brute_force(table, sizes):
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 4000, "block_bytes": 120}], ids=["whole", "in blocks"])
+def test_odd_rows_match_brute_force(table, sizes, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "_INDEX_BYTES", 40 if sizes else 2**20)
     found = find_contamination(with_clashing_columns(table(DOCUMENTS, TEXTS)), table(BENCHMARK, ITEMS), **sizes)
     summary = found.select("doc_id", "contamination.*").selectExpr("doc_id", "n_words", "n_hit", "size(spans)", "items")
     assert_rows(summary, brute_force(DOCUMENTS, BENCHMARK))
 
 
+def test_every_word_is_indexed_once_however_many_blocks_the_benchmark_has(spark, table, monkeypatch):
+    indexed, build = spark.sparkContext.accumulator(0), decontamination.FMIndex
+    monkeypatch.setattr(decontamination, "FMIndex", lambda symbols: indexed.add(len(symbols)) or build(symbols))
+    found = find_contamination(table(DOCUMENTS, TEXTS), table(BENCHMARK, ITEMS), block_bytes=1).collect()
+    assert indexed.value == sum(row.contamination.n_words + 1 for row in found)
+
+
 def test_spans_are_cut_out_and_clean_texts_stay(table):
     found = find_contamination(table(DOCUMENTS[:6], TEXTS), table(BENCHMARK, ITEMS))
     expected = [(1, "Start. ? End"), *DOCUMENTS[1:3], (4, "été à paris; !"), *DOCUMENTS[4:6]]

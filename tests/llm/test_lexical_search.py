@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabulith.llm import queries
+from tabulith.llm import queries, shards
 from tabulith.llm.ball_tree import Ball, Vectors
 from tabulith.llm.lexical_search import rank_documents
 from tests.comparing import assert_query_matches_its_sql, assert_rows
@@ -72,8 +72,13 @@ def test_the_query_matches_its_sql(spark, larger_dir):
     assert_query_matches_its_sql(spark, queries.benchmark_search, larger_dir)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 5000}, {"shard_bytes": 60_000, "block_bytes": 500}], ids=str)
-def test_odd_rows_rank_as_by_scoring_every_document(table, sizes):
+@pytest.mark.parametrize(
+    ("sizes", "broadcast_bytes"),
+    [({}, 2**25), ({"shard_bytes": 5000, "block_bytes": 2000}, 2**25), ({"shard_bytes": 2**16, "block_bytes": 500}, 0)],
+    ids=["whole", "in blocks", "shuffled"],
+)
+def test_odd_rows_rank_as_by_scoring_every_document(table, sizes, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tables = (with_clashing_columns(table(*own)) for own in ((DOCUMENTS, f"{TEXTS}, score int"), (QUESTIONS, ITEMS)))
     assert_rows(rank_documents(*tables, **sizes), brute_force(DOCUMENTS, QUESTIONS))
 
