@@ -1,7 +1,7 @@
 """Scoring documents for several related categories, such as kinds of toxicity, with a classifier chain.
 
 The terms of a text are its words and their stems, which carry what was learnt about one form of a
-word over to the others. Spark counts the terms of the training sample and picks the most telling.
+word over to the others. Spark counts the terms of the training sample and picks all that tell.
 The chain is fitted on those, and then scores the whole corpus in one pass without a shuffle.
 """
 
@@ -21,7 +21,6 @@ from tabulith.llm.texts import Words, portions_by_bytes
 from tabulith.operators.batches import from_matrix, to_matrix, unchunk
 
 MAX_TRAINING_ROWS = 20_000
-TERMS_PER_CATEGORY = 2_000
 THRESHOLD = 0.5
 
 _STEM_BYTES = (5, 7)
@@ -43,14 +42,13 @@ def fit_toxicity_model(
     labels: DataFrame,
     categories: Sequence[str],
     max_training_rows: int = MAX_TRAINING_ROWS,
-    terms_per_category: int = TERMS_PER_CATEGORY,
     folds: int = 3,
     penalty: float = 0.01,
 ) -> ToxicityModel:
     """Fit a chain over ``categories``, the 0/1 columns of ``labels``, which join documents on ``doc_id``.
 
-    Training uses the ``max_training_rows`` labelled ids with the least hashes. That bound times the
-    number of terms also bounds what is collected for the fit.
+    Training uses the ``max_training_rows`` labelled ids with the least hashes. Every term of theirs
+    is used that is three standard deviations commoner or rarer in a category, so no tie decides which.
 
     Equal texts count once, so that a much-copied text neither dominates nor sits in two folds. Of
     rows that share an id the least text counts, and if labels of one id or text disagree, 1 wins. A
@@ -69,7 +67,7 @@ def fit_toxicity_model(
     one_per_id = texts.groupBy("doc_id").agg(F.min("text").alias("text"), *merged)
     sample = settle(one_per_id.groupBy("text").agg(F.array(*merged).alias("labels")))
 
-    terms, scales = _telling_terms(sample, len(categories), terms_per_category)
+    terms, scales = _telling_terms(sample, len(categories))
     described = sample.select(
         F.xxhash64("text").alias("order"),
         random_bucket(["text"], folds).alias("fold"),
@@ -150,8 +148,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": encoded.dictionary} | {f"n{i}": count for i, count in enumerate(counts)})
 
 
-def _telling_terms(sample: DataFrame, n_categories: int, per_category: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely commoner or rarer in a category than outside it, and by how much in each.
+def _telling_terms(sample: DataFrame, n_categories: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are surely commoner or rarer in a category than outside it, and by how much in each.
 
     That log ratio of counts becomes the prior spread of the term's weight (Wang and Manning, 2012).
     """
@@ -166,8 +164,7 @@ def _telling_terms(sample: DataFrame, n_categories: int, per_category: int) -> t
         share = totals[inside] / (totals[inside] + totals[outside])
         holders = F.col(names[inside]) + F.col(names[outside]) + 1
         surprise = (F.abs(F.col(names[inside]) - holders * share) - 1) / F.sqrt(holders * share * (1 - share))
-        best = counts.where(surprise > 3).orderBy(surprise.desc(), "term").limit(per_category)
-        picked |= {term: row for term, *row in best.collect()}
+        picked |= {term: row for term, *row in counts.where(surprise > 3).collect()}
     terms = sorted(picked)
     outside, inside = np.split(np.array([picked[term] for term in terms]).reshape(-1, len(names)).T, 2)
     odds = (totals[n_categories:] / totals[:n_categories])[:, None]

@@ -1,14 +1,19 @@
 """The classifier chain, by held-out accuracy. The insults and threats are nonsense words made up for these tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabulith.llm import chains, queries
+from tabulith.llm.texts import Words
 from tabulith.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 from tabulith.sources.tables import read_tables
+from tests.comparing import assert_rows, records
 from tests.llm.corpus import TEXTS, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -66,3 +71,32 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_root):
     judged = score_toxicity(documents.join(labels.where(held_out), "doc_id"), model)
     truth, called = np.array(judged.select(F.col("toxic") == 1, F.col("toxicity.toxic") >= THRESHOLD).collect()).T
     assert called[truth].mean() > 0.93 and called[~truth].mean() < 0.005
+
+
+def test_thousands_of_equally_telling_terms_are_all_used(table):
+    documents = [(no, " ".join(f"x{at}" for at in range(no % 100, 3000, 100))) for no in range(1000)]
+    documents = [(no, f"{text} {prose(no, 5, vocabulary=50)}") for no, text in documents]
+    documents += [(no, prose(no, 60, vocabulary=50)) for no in range(1000, 3000)]
+    labels = table([(no, None, None, int(no < 1000)) for no, _ in documents], LABELS)
+    model = fit_toxicity_model(table(documents, TEXTS), labels, ["toxic"])
+    assert (model.links[0][:-1] > 0).sum() >= 3000
+
+
+def test_an_empty_corpus_gives_a_model_and_no_scores(table):
+    model = fit_toxicity_model(table([], TEXTS), table([(1, 1, 1, 1)], LABELS), ["insult", "toxic"])
+    assert score_toxicity(table([], TEXTS), model).collect() == []
+
+
+def test_the_query_scores_every_document_as_a_plain_chain_does(spark, larger_dir):
+    model = queries.labelled_toxicity_model(*read_tables(spark, larger_dir, "documents", "labels"))
+    expected = []
+    for row in records(larger_dir, "documents"):
+        words = Words(pa.array([row["text"]]))
+        stems = [words.stem_hashes(size)[words.ends - words.starts > size] for size in (5, 7)]
+        counts = Counter(np.concatenate([words.hashes(), *stems]).view(np.int64).tolist())
+        inputs = [math.sqrt(counts[term] / max(len(words.starts), 1)) for term in model.terms.tolist()] + [1]
+        for link in model.links:
+            inputs.append((1 + math.tanh(link @ inputs / 2)) / 2)
+        expected.append((row["doc_id"], inputs[-1] >= THRESHOLD, inputs[-1], inputs[-2]))
+    assert any(toxic for _, toxic, *_ in expected)
+    assert_rows(queries.toxicity_scores(spark, larger_dir), expected, tolerance=1e-6)
