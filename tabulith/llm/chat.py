@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName
 from tabulith.llm.frames import counting, join_lookup, let, or_empty, settle
-from tabulith.operators.ordering import number_within
+from tabulith.operators.ordering import running_totals
 
 BUDGET_TOKENS = 2048
 HISTORY_TURNS = 2
@@ -50,12 +50,12 @@ def format_windows(
 
     A window holds the opening system turn, if there is one; up to ``history`` earlier turns, as far
     as they fit; and as many new turns as fit ``budget``. Every turn is new in exactly one window.
-    A turn is never cut, so a window with one new turn may exceed the budget. A window also begins
-    after every ``segment_turns`` turns, which lets many tasks share a huge conversation.
+    A turn is never cut, so a window with one new turn may exceed the budget. Many tasks share a
+    conversation of more than ``segment_turns`` turns, which does not change its windows.
 
     Gives ``conv_id``; ``first_turn``, the place from 0 of the first new turn, which orders the
-    windows; ``n_repeated``, the leading turns that are context only; ``n_tokens``; the ``text``; and
-    ``loss_spans``, the half-open code point ranges of the new assistant texts.
+    windows; ``n_repeated``, the leading turns that are context only; ``n_tokens``; whether that is
+    ``over_budget``; the ``text``; and ``loss_spans``, the half-open code point ranges of the new assistant texts.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are repeated turns.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation. An empty
@@ -73,8 +73,9 @@ def format_segments(
 ) -> DataFrame:
     """The result of ``format_windows`` as one array of ``windows`` per ``conv_id`` and ``segment``, counted from 0.
 
-    ``whole`` is true if the segment is its conversation's only one. Work on entire conversations can
-    then be done in place, and only the huge ones need another shuffle.
+    A segment has the windows that open within one stretch of ``segment_turns`` turns. ``whole`` is true
+    if its conversation is no longer than that. Work on entire conversations can then be done in place,
+    and only the huge ones need another shuffle.
     """
     if not 0 <= history < segment_turns:
         raise ValueError("history must be at least 0 and below segment_turns.")
@@ -82,19 +83,24 @@ def format_segments(
         F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
     rows = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
+
+    def size(text: Column) -> Column:
+        return count_tokens(escape(text)) + TEMPLATE_TOKENS
+
     segments = (
-        _in_segments(rows, history, segment_turns)
-        .groupBy("conversation", "segment", "whole")
+        _in_segments(rows, size, budget, history, segment_turns)
+        .groupBy("conversation", "start", "whole")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.count_if("carried").cast("int").alias("carried"))
     )
-    start, carried = F.col("segment") * segment_turns, F.col("carried")
+    start, carried = F.col("start"), F.col("carried")
+    token_sums = _prefix_sums(F.transform("turns", lambda turn: size(turn["text"])))
 
     def windows(turns: Column) -> Column:
-        token_sums = _prefix_sums(F.transform(turns, lambda turn: count_tokens(turn["text"]) + TEMPLATE_TOKENS))
         return let(token_sums, lambda sums: _Segment(turns, sums, start, carried, budget, history).windows())
 
     escaped = F.transform("turns", lambda turn: _turn(turn["role"], escape(turn["text"])))
-    return segments.select("conversation.conv_id", "segment", "whole", let(escaped, windows).alias("windows"))
+    number = F.floor(start / segment_turns).alias("segment")
+    return segments.select("conversation.conv_id", number, "whole", let(escaped, windows).alias("windows"))
 
 
 def read_turns(text: ColumnOrName) -> Column:
@@ -109,9 +115,11 @@ def read_targets(text: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     return F.transform(targets, unescape)
 
 
-def _in_segments(rows: DataFrame, history: int, segment_turns: int) -> DataFrame:
-    """Give each turn its ``segment``, and copy the context that later segments need to them as ``carried``."""
-    own = {"segment": F.lit(0).cast("bigint"), "carried": F.lit(False), "whole": F.lit(True)}
+def _in_segments(
+    rows: DataFrame, size: Callable[[Column], Column], budget: int, history: int, segment_turns: int
+) -> DataFrame:
+    """Give each turn the ``start`` of its segment, and copy the context that segments need to them as ``carried``."""
+    own = {"start": F.lit(0).cast("bigint"), "carried": F.lit(False), "whole": F.lit(True)}
     lengths = rows.groupBy("conversation").agg(F.count("*").alias("n_turns"))
     long = settle(lengths.where(F.col("n_turns") > segment_turns))
     if long.isEmpty():
@@ -120,21 +128,89 @@ def _in_segments(rows: DataFrame, history: int, segment_turns: int) -> DataFrame
     marked = join_lookup(rows, long, "left")
     # Equal rows are interchangeable, so any tie-break will do to spread them over partitions.
     spread = marked.where(F.isnotnull("n_turns")).withColumn("origin", F.spark_partition_id())
-    numbered = number_within(spread, ["conversation"], ["entry", "origin"], "place")
-    place = F.col("place") - 1
-    segment, last = F.floor(place / segment_turns), F.floor((F.col("n_turns") - 1) / segment_turns)
-    reach = (
-        F.when((place == 0) & (F.col("entry.role") == "system"), last)
-        .when(place % segment_turns >= segment_turns - history, F.least(segment + 1, last))
-        .otherwise(segment)
+    amounts = {"place": F.lit(1), "tokens": size(F.col("entry.text"))}
+    totals = running_totals(spread, ["conversation"], ["entry", "origin"], amounts)
+    numbered = settle(totals.select("conversation", "entry", "n_turns", "tokens", (F.col("place") - 1).alias("place")))
+
+    start, end, system = F.col("start"), F.col("end"), F.col("system")
+    needed = F.concat(counting(0, system), counting(F.greatest(system, start - history), end))
+    seats = (
+        _segment_bounds(numbered, budget, history, segment_turns)
+        .withColumn("start", F.when(start == system, 0).otherwise(start))
+        .select("conversation", "start", F.explode(needed).alias("place"))
+    )
+    copies = numbered.join(seats, ["conversation", "place"]).select(
+        "conversation", "entry", "start", (F.col("place") < start).alias("carried"), F.lit(False).alias("whole")
     )
-    copies = numbered.select("conversation", "entry", F.posexplode(F.sequence(segment, reach)).alias("copy", "segment"))
-    return (
-        marked.where(F.isnull("n_turns"))
-        .drop("n_turns")
-        .withColumns(own)
-        .unionByName(copies.withColumns({"carried": F.col("copy") > 0, "whole": F.lit(False)}).drop("copy"))
+    return marked.where(F.isnull("n_turns")).drop("n_turns").withColumns(own).unionByName(copies)
+
+
+def _segment_bounds(numbered: DataFrame, budget: int, history: int, segment_turns: int) -> DataFrame:
+    """Cut long conversations where windows open: ``(conversation, system, start, end)``, from token counts alone.
+
+    Where a window opens depends on all before it. But each stretch of turns can say by itself, for any turn
+    at which it might be entered, where it would be left. Composing those links by doubling follows them
+    from the first turn, in a logarithmic number of rounds.
+    """
+    system = (F.col("entry.role") == "system").cast("bigint")
+    openings = numbered.where(F.col("place") == 0).select(
+        "conversation", system.alias("system"), (system * F.col("tokens")).alias("fixed")
     )
+    links = settle(_links(numbered, settle(openings), budget, history, segment_turns))
+    followed = links.where(F.col("start") == F.col("system"))
+    jumps = links.select("conversation", "start", F.col("end").alias("target"))
+    while True:
+        targets = followed.join(jumps, ["conversation", "start"]).select("conversation", F.col("target").alias("start"))
+        further = settle(targets.join(links, ["conversation", "start"]))
+        if further.isEmpty():
+            return followed
+        followed, onward = followed.unionByName(further), jumps.toDF("conversation", "target", "beyond")
+        doubled = jumps.join(onward, ["conversation", "target"]).select("conversation", "start", "beyond")
+        jumps = settle(doubled.toDF(*jumps.columns))
+
+
+def _links(numbered: DataFrame, openings: DataFrame, budget: int, history: int, segment_turns: int) -> DataFrame:
+    """For each turn as the ``start`` of a window: the first turn beyond its stretch that then opens one, as ``end``."""
+    most_turns = budget // TEMPLATE_TOKENS + 1
+    place, low = F.col("place"), F.col("low")
+    first = F.floor(F.greatest(place - most_turns, F.lit(0)) / segment_turns)
+    last = F.floor(F.least(place + history + 1, F.col("n_turns") - 1) / segment_turns)
+    # With the tokens before each turn from ``low`` on, as far as a window of the stretch can look.
+    stretches = (
+        numbered.select("conversation", "place", "tokens", F.explode(F.sequence(first, last)).alias("stretch"))
+        .groupBy("conversation", "stretch")
+        .agg(F.min("place").alias("low"), F.array_prepend(F.sort_array(F.collect_list("tokens")), 0).alias("sums"))
+    )
+    begin = F.greatest(F.col("stretch") * segment_turns, "system")
+    limit = F.least((F.col("stretch") + 1) * segment_turns, low + F.size("sums") - 1)
+
+    def fits(context: Column, end: Column) -> Column:
+        before, after = (F.get("sums", (turn - low).cast("int")) for turn in (context, end))
+        return F.col("fixed") + after - before <= budget
+
+    def next_opening(new: Column) -> Column:
+        steps = F.lit([2**bit for bit in reversed(range(most_turns.bit_length()))])
+        return let(
+            _context(new, F.col("system"), history, fits),
+            lambda context: F.aggregate(
+                steps, new + 1, lambda end, step: F.when(fits(context, end + step), end + step).otherwise(end)
+            ),
+        )
+
+    def prepend_exit(exits: Column, opening: Column) -> Column:
+        known = F.element_at(exits, (opening - limit).cast("int"))
+        return F.concat(F.array(F.when(opening >= limit, opening).otherwise(known)), exits)
+
+    nexts = F.reverse(F.transform(counting(begin, limit), next_opening))
+    exits = F.aggregate(nexts, F.array().cast("array<bigint>"), prepend_exit)
+    listed = join_lookup(stretches, openings).select("*", F.posexplode(exits).alias("offset", "end"))
+    return listed.select("conversation", "system", (begin + F.col("offset")).alias("start"), "end")
+
+
+def _context(new: Column, system: Column, history: int, fits: Callable[[Column, Column], Column]) -> Column:
+    """Where the context starts if a window's first new turn is ``new``."""
+    fitting = F.filter(counting(F.greatest(system, new - history), new), lambda first: fits(first, new + 1))
+    return F.coalesce(F.array_min(fitting), new)
 
 
 def _prefix_sums(amounts: Column) -> Column:
@@ -175,10 +251,8 @@ class _Segment:
         return self._sums[self._system] + F.get(self._sums, end) - self._sums[first]
 
     def _opening(self, new: Column) -> Column:
-        """Where the context starts if a window's first new turn is ``new``."""
-        choices = counting(F.greatest(self._system, new - self._history), new)
-        fitting = F.filter(choices, lambda first: self._tokens(first, new + 1) <= self._budget)
-        return F.struct(F.coalesce(F.array_min(fitting), new).alias("context"), new.alias("new"))
+        context = _context(new, self._system, self._history, lambda *turns: self._tokens(*turns) <= self._budget)
+        return F.struct(context.alias("context"), new.alias("new"))
 
     def _render(self, opening: Column, end: Column, number: Column) -> Column:
         context, new = opening["context"], opening["new"]
@@ -191,6 +265,7 @@ class _Segment:
                 (self._start + F.when(is_first, 0).otherwise(new - self._carried)).alias("first_turn"),
                 repeated.alias("n_repeated"),
                 self._tokens(context, end).alias("n_tokens"),
+                (self._tokens(context, end) > self._budget).alias("over_budget"),
                 F.array_join(F.transform(turns, _written), "").alias("text"),
                 _loss_spans(turns, repeated).alias("loss_spans"),
             )

@@ -11,7 +11,6 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-BUDGET = 60
 
 
 def count_words(text):
@@ -40,7 +39,7 @@ def conversations():
     return draw.sample(rows, len(rows))
 
 
-def brute_force(rows, segment_turns):
+def brute_force(rows, budget):
     def size(turns):
         return sum(len(text.split()) + chat.TEMPLATE_TOKENS for _, text in turns)
 
@@ -52,31 +51,32 @@ def brute_force(rows, segment_turns):
         system = turns[:1] if turns[0][0] == "system" else []
         windows = [(0, 0, turns[: len(system) + 1])]
         for place in range(len(system) + 1, len(turns)):
-            if place % segment_turns and size([*windows[-1][2], turns[place]]) <= BUDGET:
+            if size([*windows[-1][2], turns[place]]) <= budget:
                 windows[-1][2].append(turns[place])
                 continue
             history = turns[max(len(system), place - chat.HISTORY_TURNS) : place]
-            while history and size([*system, *history, turns[place]]) > BUDGET:
+            while history and size([*system, *history, turns[place]]) > budget:
                 history = history[1:]
             windows.append((place, len(system) + len(history), [*system, *history, turns[place]]))
         for first, repeated, own in windows:
             targets = [text for role, text in own[repeated:] if role == "assistant"]
-            yield conv_id, first, repeated, size(own), own, targets
+            yield conv_id, first, repeated, size(own), size(own) > budget, own, targets
 
 
-@pytest.mark.parametrize("segment_turns", [chat.SEGMENT_TURNS, 7])
-def test_windows_read_back_as_the_loop_builds_them(table, segment_turns):
-    rows = conversations()
+@pytest.mark.parametrize(("budget", "segment_turns", "longest"), [(60, 4096, 3000), (2048, 1024, 3000), (60, 7, 60)])
+def test_windows_read_back_as_a_loop_builds_them_that_knows_no_segments(table, budget, segment_turns, longest):
+    roles = ["system", *["user", "assistant"] * (longest // 2)]
+    rows = conversations() + [(-6, no, role, "so " * (no % 13 * (no > 40))) for no, role in enumerate(roles)]
     turns = with_clashing_columns(table(rows, TURNS))
-    windows = chat.format_windows(turns, BUDGET, count_tokens=count_words, segment_turns=segment_turns)
+    windows = chat.format_windows(turns, budget, count_tokens=count_words, segment_turns=segment_turns)
     read = [chat.read_turns("text"), chat.read_targets("text", "loss_spans")]
-    found = windows.select("conv_id", "first_turn", "n_repeated", "n_tokens", *read)
-    assert_rows(found, brute_force(rows, segment_turns))
+    found = windows.select("conv_id", "first_turn", "n_repeated", "n_tokens", "over_budget", *read)
+    assert_rows(found, brute_force(rows, budget))
 
 
 def test_a_conversation_is_whole_up_to_the_length_of_a_segment(table):
     rows = [(length, turn, "user", "hello") for length in (4, 5) for turn in range(length)]
-    segments = chat.format_segments(table(rows, TURNS), segment_turns=4)
+    segments = chat.format_segments(table(rows, TURNS), budget=16, segment_turns=4)
     found = segments.select("conv_id", "segment", "whole", "windows.first_turn")
     assert_rows(found, [(4, 0, True, [0]), (5, 0, False, [0]), (5, 1, False, [4])])
 
