@@ -22,9 +22,16 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
 }
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+_GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}
     General Public License as published by the Free Software Foundation, either version {} of the License, or (at
     your option) any later version."""
+_BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. {} THIS SOFTWARE IS PROVIDED BY."""
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written permission."""
 
 # The granting passages of public licence texts and of their standard file headers.
 _PASSAGES = {
@@ -35,11 +42,14 @@ _PASSAGES = {
         copies.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License.""",
-    "BSD-3-Clause": """Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written permission.""",
+    "BSD-2-Clause": _BSD_TEXT.format(""),
+    "BSD-3-Clause": _BSD_TEXT.format(_BSD_THIRD_CLAUSE),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "GPL-2.0": _GNU_HEADER.format(2),
-    "GPL-3.0": _GNU_HEADER.format(3),
+    "GPL-2.0": _GNU_HEADER.format("program", "", 2),
+    "GPL-3.0": _GNU_HEADER.format("program", "", 3),
+    "LGPL-2.1": _GNU_HEADER.format("library", "Lesser", 2.1),
+    "LGPL-3.0": _GNU_HEADER.format("library", "Lesser", 3),
+    "AGPL-3.0": _GNU_HEADER.format("program", "Affero", 3),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -47,7 +57,9 @@ _PASSAGES = {
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *[(identifier, f"under {name}") for identifier, names in _NAMES.items() for name in names],
     *[(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _NAMES],
+    *[(identifier, f"License: {identifier}") for identifier in _NAMES],
     *_PASSAGES.items(),
+    ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
 )
 
 # Every template holds one of these, in RE2 syntax; only the text around them is compressed.

@@ -1,11 +1,15 @@
 """Finding licence wording in documents by conditional compression.
 
 A block of text compresses much better with a template as its zstandard dictionary if it holds that
-template's wording. The savings rank the templates but rule none out, as a short notice saves so few
-bytes that the text around it can cancel them. A word-by-word comparison judges every template of which
-the block holds enough words. The scan is one pass over the corpus without a shuffle.
+template's wording. At each cue, every template compresses a block of about its own size, and the
+savings rank them. Only the winners are compared word by word, which is far dearer. A confirmed notice
+is blanked out, and the templates are ranked again for what is left.
+
+The shortest notices save so few bytes that the text around them can cancel that, so they are also
+confirmed wherever they stand verbatim. The scan is one pass over the corpus without a shuffle.
 """
 
+import bisect
 import difflib
 import re
 from collections.abc import Iterator, Sequence
@@ -23,12 +27,16 @@ from tabulith.llm.frames import or_empty
 from tabulith.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 
 MIN_AGREEMENT = 0.8
+WINNERS = 8
 
 _FINDINGS = """array<struct<license: string, start: bigint, end: bigint, saving: double, agreement: double,
     differences: array<struct<expected: string, found: string>>>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_NEGATIONS = {"not", "never"}
-_NEGATION_REACH = 3
+# A negation among the last three words.
+_NEGATED = re.compile(r"\b(?:not|never|no longer)(?: \S*){0,2}$")
+_VERBATIM_BYTES = 24
+# A wording of so many words may have its clauses numbered.
+_LIST_WORDS = 50
 
 
 def scan_licenses(
@@ -37,6 +45,7 @@ def scan_licenses(
     cues: str = CUES,
     *,
     min_agreement: float = MIN_AGREEMENT,
+    winners: int = WINNERS,
 ) -> DataFrame:
     """Add ``licenses``, the confirmed findings in order of appearance, to documents with a ``text``.
 
@@ -45,11 +54,13 @@ def scan_licenses(
     compressed size, as a share of what the template saves on itself; the ``agreement`` of their
     words, from 0 to 1; and the ``differences`` in wording, empty for an exact match. Case, punctuation
     and line breaks make no difference. A negated notice is no finding, and neither is one that
-    differs from the template in a number or a decisive word.
+    differs from the template in a number or a decisive word. At each cue, the ``winners`` templates
+    that save most are compared.
 
     Every row is scanned alone and over its whole text. A null or empty text has no findings. Of
     overlapping findings, the one with most agreeing words stays, and then the one that saves most.
-    All rows and other columns pass through, except an old ``licenses``; an empty table stays empty.
+    All rows, repeated ones too, and other columns pass through, except an old ``licenses``; an empty
+    table stays empty.
     """
     if uncued := [name for name, wording in templates if not re.search(cues, wording, re.IGNORECASE)]:
         raise ValueError(f"No cue would lead to the templates of {', '.join(uncued)}.")
@@ -57,7 +68,7 @@ def scan_licenses(
 
     @F.arrow_udf(_FINDINGS)
     def scan_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, cues, min_agreement)
+        scanner = _Scanner(templates, cues, min_agreement, winners)
         for texts in batches:
             cued = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
             contents = (text.as_buffer().to_pybytes() if hit else b"" for text, hit in zip(texts, cued))
@@ -101,6 +112,9 @@ class _Template:
     def __init__(self, license: str, wording: str) -> None:
         self.license, self.words = license, [_normal(word) for word in _WORD.findall(wording)]
         self._decisive = set(filter(_is_decisive, self.words))
+        self.text = " ".join(self.words)
+        # How many words on either side of a cue it is tried on. Templates of similar length share a block.
+        self.reach = 2 ** (len(self.words) + len(self.words) // 8).bit_length()
         self._compressor = _compressor(_content(self.words, padding=b"\0"))
         itself = _content(self.words)
         self._best_saving = len(_compressor().compress(itself)) - len(self._compressor.compress(itself))
@@ -109,11 +123,24 @@ class _Template:
         """How much smaller the template makes a block, as a share of what it saves on its own wording."""
         return (plain_size - len(self._compressor.compress(block))) / max(self._best_saving, 1)
 
+    def promise(self, saving: float) -> float:
+        """What templates are ranked by: the bytes saved, weighted by their share of what a full match saves."""
+        return saving * abs(saving) * self._best_saving
+
+    def stands_verbatim(self, block: bytes) -> bool:
+        """Whether this is one of the shortest wordings, and the block holds it as it is."""
+        return len(self.text) <= _VERBATIM_BYTES and f" {self.text} ".encode() in block
+
     def may_agree(self, present: set[str], min_agreement: float) -> bool:
         """False only if no arrangement of the ``present`` words could be confirmed as this wording."""
         shared = sum(word in present for word in self.words)
         return self._decisive <= present and shared / len(self.words) >= min_agreement
 
+    def changes_terms(self, expected: list[str], found: list[str]) -> bool:
+        """Whether a difference in wording is one in a number or a decisive word."""
+        numbers_a_clause = len(self.words) >= _LIST_WORDS and not expected and len(found) == 1 and found[0].isdigit()
+        return not numbers_a_clause and any(map(_is_decisive, [*expected, *found]))
+
     def compare(self, words: list[str]) -> tuple[int, int, int, list[tuple[list[str], list[str]]]]:
         """Align with the block around their longest common run: first and end word, agreeing words, differences."""
         size = len(self.words)
@@ -133,68 +160,84 @@ class _Template:
             elif own_end == size:
                 high = other_end = min(other_end, other_first + size - own_first)
             if own_first < own_end or other_first < other_end:
-                differences.append((self.words[own_first:own_end], near[other_first:other_end]))
+                differences.append((self.words[own_first:own_end], list(filter(None, near[other_first:other_end]))))
         return first + low, first + high, agreeing, differences
 
 
+class _Match(NamedTuple):
+    """A confirmed wording among the words of a passage. Of two that overlap, the greater stays."""
+
+    agreeing: int
+    saving: float
+    agreement: float
+    license: str
+    first: int
+    end: int
+    differences: list[tuple[str, str]]
+
+
 class _Scanner:
-    """Ranks and confirms the templates for the candidate blocks of one text after another."""
+    """Ranks and confirms the templates at the cues of one text after another."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], cues: str, min_agreement: float) -> None:
+    def __init__(self, templates: Sequence[tuple[str, str]], cues: str, min_agreement: float, winners: int) -> None:
         self._templates = [_Template(*template) for template in templates]
         self._cues, self._plain = re.compile(cues, re.IGNORECASE), _compressor()
-        self._min_agreement = min_agreement
+        self._min_agreement, self._winners = min_agreement, winners
         # Indentation and comment signs make a wording longer than its template.
-        self._reach = 3 * max((len(" ".join(template.words)) for template in self._templates), default=0) // 2
+        self._reach = 3 * max((len(template.text) for template in self._templates), default=0) // 2
 
     def scan(self, text: str) -> list[_Finding]:
         """The findings of a text, none overlapping another."""
-        candidates = [found for block in self._blocks(text) for found in self._confirmed(block)]
-        kept: list[tuple[int, _Finding]] = []
-        for agreeing, finding in sorted(candidates, key=lambda found: found[1].start):
-            if not kept or finding.start >= kept[-1][1].end:
-                kept.append((agreeing, finding))
-            elif (agreeing, finding.saving) > (kept[-1][0], kept[-1][1].saving):
-                kept[-1] = (agreeing, finding)
-        return [finding for _, finding in kept]
-
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The words around the cues. Nearby cues share a block, up to a bounded length."""
-        clusters: list[list[int]] = []
+        findings = []
+        for passage, cues in self._passages(text):
+            words = [_normal(word[0]) for word in passage]
+            present = set(words)
+            if not any(template.may_agree(present, self._min_agreement) for template in self._templates):
+                continue
+            for cue in cues:
+                if words[cue] and (match := max(self._matches(words, cue), default=None)):
+                    words[match.first : match.end] = [""] * (match.end - match.first)
+                    span = passage[match.first].start(), passage[match.end - 1].end()
+                    findings.append(_Finding(match.license, *span, match.saving, match.agreement, match.differences))
+        return sorted(findings, key=lambda finding: finding.start)
+
+    def _passages(self, text: str) -> Iterator[tuple[list[re.Match], list[int]]]:
+        """The words around each run of nearby cues, and which of them are the cues."""
+        runs: list[list[int]] = []
         for cue in self._cues.finditer(text):
-            if clusters and cue.start() - clusters[-1][0] <= self._reach:
-                clusters[-1][1] = cue.end()
-            else:
-                clusters.append([cue.start(), cue.end()])
-        for start, end in clusters:
-            yield list(_WORD.finditer(text, max(0, start - self._reach), end + self._reach))
-
-    def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[int, _Finding]]:
-        """Rank the templates that a block may hold by their savings on it, and compare them all."""
-        words = [_normal(word[0]) for word in block]
-        content, present = _content(words), set(words)
-        possible = [template for template in self._templates if template.may_agree(present, self._min_agreement)]
-        plain_size = len(self._plain.compress(content))
-        savings = [(template.saving(content, plain_size), template) for template in possible]
-        for saving, template in sorted(savings, key=lambda entry: -entry[0]):
-            yield from self._occurrences(template, saving, block, words.copy())
-
-    def _occurrences(
-        self, template: _Template, saving: float, block: list[re.Match], words: list[str]
-    ) -> Iterator[tuple[int, _Finding]]:
-        """Align a template again and again, blanking out each place once it has been judged."""
+            if not runs or cue.start() - runs[-1][-1] > 2 * self._reach:
+                runs.append([])
+            runs[-1].append(cue.start())
+        for run in runs:
+            passage = list(_WORD.finditer(text, max(0, run[0] - self._reach), run[-1] + self._reach))
+            places = (bisect.bisect_right(passage, start, key=re.Match.end) for start in run)
+            yield passage, [place for place in places if place < len(passage)]
+
+    def _matches(self, words: list[str], cue: int) -> Iterator[_Match]:
+        """Rank all templates by their savings around a cue, and compare the winners."""
+        blocks = {reach: words[max(0, cue - reach) : cue + reach] for reach in {own.reach for own in self._templates}}
+        contents = {reach: _content(block) for reach, block in blocks.items()}
+        plain_sizes = {reach: len(self._plain.compress(content)) for reach, content in contents.items()}
+        savings = {own: own.saving(contents[own.reach], plain_sizes[own.reach]) for own in self._templates}
+        for place, template in enumerate(sorted(savings, key=lambda own: -own.promise(savings[own]))):
+            is_chosen = place < self._winners or template.stands_verbatim(contents[template.reach])
+            if is_chosen and template.may_agree(set(blocks[template.reach]), self._min_agreement):
+                yield from self._occurrences(template, savings[template], words, cue)
+
+    def _occurrences(self, template: _Template, saving: float, passage: list[str], cue: int) -> Iterator[_Match]:
+        """Align a template near a cue again and again, blanking out each place once it has been judged."""
+        origin = max(0, cue - template.reach)
+        words = passage[origin : cue + template.reach]
         while True:
             first, end, agreeing, differences = template.compare(words)
             agreement = agreeing / max(len(template.words), end - first)
             if agreement < self._min_agreement / 2:
                 return
-            changed = [word for difference in differences for side in difference for word in side]
-            decisive = any(map(_is_decisive, changed))
-            negated = _NEGATIONS.intersection(words[max(0, first - _NEGATION_REACH) : first])
-            if agreement >= self._min_agreement and not decisive and not negated:
+            # A differing word at either end may belong to the next notice, which it must not crowd out.
+            own = [origin + at for at in range(first, end) if words[at] in template.words]
+            is_changed = any(template.changes_terms(*difference) for difference in differences)
+            is_negated = _NEGATED.search(" ".join(passage[max(0, origin + first - 4) : origin + first]))
+            if agreement >= self._min_agreement and first <= cue - origin < end and not is_changed and not is_negated:
                 wording = [(" ".join(expected), " ".join(found)) for expected, found in differences]
-                # A differing word at either end may belong to the next notice, which it must not crowd out.
-                own = [block[at] for at in range(first, end) if words[at] in template.words]
-                span = own[0].start(), own[-1].end()
-                yield agreeing, _Finding(template.license, *span, saving, agreement, wording)
+                yield _Match(agreeing, saving, agreement, template.license, own[0], own[-1] + 1, wording)
             words[first:end] = [""] * (end - first)

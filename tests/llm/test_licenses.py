@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tabulith.llm import queries
+from tabulith.llm import licenses, queries
 from tabulith.llm.license_templates import CUES, TEMPLATES
 from tabulith.llm.licenses import scan_licenses
 from tests.comparing import records
@@ -56,6 +56,8 @@ def test_wording_decides_between_lookalikes(table):
         "Under CC BY-NC-SA 4.0. Logo: all rights reserved.": ["CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"],
         "Released under the MIT License. " * 3: ["MIT"] * 3,
         "This is not licensed under the MIT License.": [],
+        "This is no longer available under the MIT License.": [],
+        "Name: example\nLicense: MIT\nLicense: MIT": ["MIT"] * 2,
         "Licensed under the Apache License, Version 1.1.": [],
         "Licensed under the GNU General Public License, version 9.": [],
         "Renew your driving license under the new rules.": [],
@@ -72,6 +74,48 @@ def test_a_harmless_change_is_reported_as_a_difference(table):
     assert [tuple(difference) for difference in found.differences] == [("software", "code")]
 
 
+def test_standard_texts_are_found_with_numbered_clauses_and_comment_signs(table):
+    longest = {name: wording for name, wording in sorted(TEMPLATES, key=lambda template: len(template[1]))}
+    names = ["BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "AGPL-3.0"]
+    numbers = {"Redistributions of": "1.", "Redistributions in": "2.", "Neither": "3."}
+    texts = [re.sub("|".join(numbers), lambda item: f"{numbers[item[0]]} {item[0]}", longest[name]) for name in names]
+    headers = [f"Copyright 2020 Example\n{text}".replace("\n", "\n * ") for text in texts]
+    assert [[found.license for found in own] for own in scan(table, headers * 2)] == [[name] for name in names] * 2
+
+
+def reworded_notices() -> list[str]:
+    """Each template several times among other text, with one word replaced."""
+    draw, texts = random.Random(0), []
+    for no, (_, wording) in enumerate(TEMPLATES * 4):
+        words = wording.split()
+        words[draw.randrange(len(words))] = "altered"
+        texts.append(f"{prose(no, 15)} {' '.join(words)} {prose(-no, 15)}")
+    return texts
+
+
+def test_the_winners_find_nearly_all_that_aligning_every_template_with_the_whole_text_finds(table):
+    templates, texts, expected = [licenses._Template(*template) for template in TEMPLATES], reworded_notices(), {}
+    for text in texts:
+        words = [licenses._normal(word) for word in licenses._WORD.findall(text)]
+        for template in templates:
+            first, end, agreeing, differences = template.compare(words)
+            is_changed = any(template.changes_terms(*difference) for difference in differences)
+            if agreeing >= 0.8 * max(len(template.words), end - first) and not is_changed:
+                expected[text] = max(expected.get(text, (0, "")), (agreeing, template.license))
+    found = {text: [finding.license for finding in own] for text, own in zip(texts, scan(table, texts))}
+    hits = sum(name in found[text] for text, (_, name) in expected.items())
+    assert len(expected) > 100 and hits >= 0.9 * len(expected)
+
+
+def test_with_the_ranking_reversed_the_notices_are_lost(monkeypatch):
+    scanner = licenses._Scanner(TEMPLATES, CUES, licenses.MIN_AGREEMENT, licenses.WINNERS)
+    texts = [f"{prose(no, 20)} {wording}" for no, (_, wording) in enumerate(TEMPLATES) if len(wording) > 30]
+    assert all(map(scanner.scan, texts))
+    saving = licenses._Template.saving
+    monkeypatch.setattr(licenses._Template, "saving", lambda *arguments: -saving(*arguments))
+    assert not any(map(scanner.scan, texts))
+
+
 def test_own_templates_need_a_cue(table):
     templates = [("House", "Share this text freely within the house")]
     with pytest.raises(ValueError):
