@@ -7,15 +7,17 @@ class Kind(NamedTuple):
     """A kind of entity, as Java regular expressions.
 
     ``form`` matches a whole mention. ``head`` and ``tail`` match the parts at its ends that identify
-    nobody and stay as they are, such as a country code or a grammatical ending.
+    nobody and stay as they are, such as a country code or a grammatical ending. ``before`` is a
+    look-behind that a mention must pass.
     """
 
     form: str
     head: str = ""
     tail: str = ""
+    before: str = ""
 
 
-# Common given names by script and gender. A name is replaced by another of its own list.
+# Common given names by script and gender. They give names away, and are the first choice as surrogates.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Amanda Angela Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma
         Fatima Giulia Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria Marie Mary
@@ -29,8 +31,39 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
 
-# Forms of address after which a surname follows.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# How the given names of each gender tend to end, and the ending that an invented one gets in each script.
+GIVEN_NAME_ENDINGS = {
+    "female": "a|ie|ine|ette|elle|lyn|[ая]|[αάηή]",
+    "male": "o|us|er|rt|ld|rd|vin|ck|[бвгдйлмнпрст]|ς",
+}
+INVENTED_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "o",
+    ("Cyrillic", "female"): "а",
+    ("Cyrillic", "male"): "ор",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ος",
+}
+
+# Forms of address after which a name follows, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra".split(),
+    "male": "Mr Herr Monsieur Señor Sr".split(),
+    None: "Dr Prof".split(),
+}
+
+# Small words that may stand inside a name.
+PARTICLES = "al bin da de del della den der di dos du el ibn la le ter van von".split()
+
+# Where there are no capitals, a title marks a name: before it in Arabic, and after it in Chinese and Japanese.
+# A Chinese name begins with one of the commonest family names.
+_ARABIC_TITLE = "(?:السيدة|السيد|الدكتورة|الدكتور) "
+_CHINESE_TITLE = "先生|女士|小姐|教授|博士"
+_JAPANESE_TITLE = "さん|様"
+_CHINESE_FAMILY_NAME = "[王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗]"
+
+# Words after which a number counts as a payment card's although its check digit is wrong.
+CARD_CUE = r"(?i:card|visa|amex|karte|carte|tarjeta)\D{1,20}+"
 
 # Words that end an English street address.
 STREET_TYPES = "Street Avenue Road Lane Drive Boulevard Terrace Crescent Ave Rd Blvd".split()
@@ -63,24 +96,31 @@ ALPHABETS = {
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
+_LOCAL = r"[\p{L}\d._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _TEN_DIGIT_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_NATIONAL_PHONE = r"(?<!\d[ .])0[1-9](?:\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{3} \d{6}|(?: \d\d){4})"
+_INTERNATIONAL_PHONE = r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d)"
+_GROUP = r"\p{XDigit}{1,4}"
+_IPV6 = rf"(?:{_GROUP}:){{7}}{_GROUP}|(?=[a-fA-F]{{0,3}}\d)(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}}"
 _IBAN = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in IBAN_LENGTHS.items())
 _STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
 _TOKEN_PREFIX = r"AKIA|gh[opsru]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
 # Secrets have no greatest length. Their runs repeat one character class, which Java matches without recursion.
+# A run counts if it shows a digit or is longer than any word, so no start has to look further ahead than that.
 _HEX_KEY = r"\p{XDigit}{32,}+"
-_TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[a-z_-]*+[\dA-Z])[\w-]{{15,}}\p{{Alnum}}"
+_TOKEN = rf"(?:{_TOKEN_PREFIX})(?=[a-z_-]{{0,256}}+[\w-])[\w-]{{15,}}\p{{Alnum}}"
 # After a colon, which prose uses too, only a value with a digit counts.
 _ASSIGNMENT = (
     r"(?i:password|passwd|pwd|secret|token|(?:api|access|private)[_-]?key)"
-    r"""["']? ?(?:=|:(?= ?[^\s\d]*+\d)) ?["']?"""
+    r"""["']? ?(?:=|:(?= ?[^\s\d]{0,256}+\S)) ?["']?"""
 )
 
 # Where several kinds match at one place, the first wins.
 KINDS = {
     "email": Kind(
-        r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        # A local part of any length is tried only from the start of its run, which keeps the search linear.
+        rf"(?:(?<![._%+-]){_LOCAL}++|[\p{{L}}\d]{_LOCAL}{{0,63}}+)@[\p{{L}}\d.-]+\.\p{{L}}{{2,}}+",
         tail=r"\.\p{L}+",
     ),
     "ip_address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -88,18 +128,32 @@ KINDS = {
     "card": Kind(r"(?<!\d\.)\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}"),
     "phone": Kind(
-        rf"(?:\+\d{{1,3}}[ .-]?|1[.-])?{_TEN_DIGIT_PHONE}|\+\d{{1,3}}(?: ?\(\d{{1,4}}\))?(?:[ -]?\d){{7,12}}(?!\.\d)",
+        rf"(?:\+\d{{1,3}}[ .-]?|1[.-])?{_TEN_DIGIT_PHONE}|{_INTERNATIONAL_PHONE}|{_NATIONAL_PHONE}",
         head=r"\+1|1[.-]|\+\d{1,3}(?!\d)|\+\d\d",
     ),
     "street": Kind(r"\d{1,5}\p{Alpha}?(?: \p{Lu}\p{Ll}{1,24}+){1,3}" + _STREET_TYPE, tail=_STREET_TYPE),
-    "hex": Kind(_HEX_KEY + r"|(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
+    "hex": Kind(
+        rf"{_HEX_KEY}|{_IPV6}|(?:\p{{XDigit}}{{2}}:){{5}}\p{{XDigit}}{{2}}",
+        before=r"(?=\p{XDigit})(?<!(?i:commit|revision|checksum)(?:[ /]|: ))",
+    ),
     "token": Kind(_TOKEN, head=_TOKEN_PREFIX),
     # A value that its own form gives away is left to that kind, so it has one surrogate wherever it stands.
     "credential": Kind(
         rf"""{_ASSIGNMENT}(?!{_HEX_KEY}(?![\p{{L}}\d])|{_TOKEN})[^\s"']{{5,}}[\p{{L}}\d]""",
         head=_ASSIGNMENT,
     ),
+    "private_key": Kind(r"[\p{Alnum}+/]{40}[\p{Alnum}+/\s]*\p{Alnum}", before=r"(?<=PRIVATE KEY-----\s\s?)"),
 }
 
+UNCASED_NAME = Kind(
+    rf"{_CHINESE_FAMILY_NAME}\p{{IsHan}}{{0,2}}(?:{_CHINESE_TITLE})|\p{{IsHan}}{{2,4}}(?:{_JAPANESE_TITLE})"
+    rf"|{_ARABIC_TITLE}\p{{IsArabic}}++(?: \p{{IsArabic}}++)?",
+    head=_ARABIC_TITLE,
+    tail=f"{_CHINESE_TITLE}|{_JAPANESE_TITLE}",
+)
+
 # Endings that show the gender of a Slavic or Greek surname.
-SURNAME = Kind(r"\p{L}+", tail=r"(?<=..)(?iu:[оеё]ва?|ина?|ск(?:ий|ая)|[sc]k[ia]|ov[aá]?|eva?|ος|ου|ης|ας)")
+SURNAME_ENDING = r"(?<=\p{L}\p{L})(?iu:[оеё]ва?|ина?|ск(?:ий|ая)|[sc]k[ia]|ov[aá]?|eva?|ος|ου|ης|ας)"
+
+# The letters that an initial can be, by script.
+INITIALS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")

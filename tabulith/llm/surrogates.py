@@ -11,84 +11,136 @@ import functools
 import hashlib
 import hmac
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.llm.frames import join_lookup, let, settle
-from tabulith.llm.personal_data import ALPHABETS, GIVEN_NAMES, KINDS, SURNAME, TITLES
+from tabulith.llm.personal_data import (
+    ALPHABETS,
+    CARD_CUE,
+    GIVEN_NAME_ENDINGS,
+    GIVEN_NAMES,
+    INITIALS,
+    INVENTED_ENDINGS,
+    KINDS,
+    PARTICLES,
+    SURNAME_ENDING,
+    TITLES,
+    UNCASED_NAME,
+    Kind,
+)
 
 MAX_ATTEMPTS = 64
 
 # After every so many collisions in a row, the format is taken to be crowded and is widened.
 _ATTEMPTS_PER_FORMAT = 4
 _NUMERIC_KINDS = ("bank_account", "card", "social_security", "phone")
-_CASE_SENSITIVE_KINDS = ("token", "credential")
+_CASE_SENSITIVE_KINDS = ("token", "credential", "private_key")
+_GENDERS = ("female", "male")
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
-_STRUCTURED = "|".join(kind.form for kind in KINDS.values())
+_KINDS = KINDS | {"uncased_name": UNCASED_NAME}
+_STRUCTURED = "|".join(f"{kind.before}(?:{kind.form})" for kind in KINDS.values())
 # Every structured kind is a long word, or has a digit, "@", ":" or "=" in or just after its first word.
 # This turns ordinary words away before all the kinds are tried.
 _UNUSUAL = r"(?=[^\s\d@:=]{0,17}+(?:\S| [=:]))"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_NAME = r"\p{Lu}\p{Ll}\p{L}{0,38}+"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?={_NAME}\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) )){{1,3}}+"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}{_NAME}(?:-{_NAME})?){_END}"
-)
+_TITLE = rf"(?:(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? )"
+_NAME = rf"(?!{_TITLE})\p{{Lu}}\p{{L}}++"
+# A word of a name, after any initials, particles and letters with an apostrophe.
+_LINKED_NAME = rf"(?:\p{{Lu}}(?:\.[ -]?| )|\p{{L}}['’]|(?:{'|'.join(PARTICLES)})[ -]){{0,6}}{_NAME}{_END}"
+# Another capital follows soon. This turns the starts of sentences away before the lists are tried.
+_NAME_AHEAD = r"(?=\p{L}++\.?(?:[ -]\p{Ll}{1,5}+){0,3}[ '’-]\p{Lu})"
+_PERSON = rf"{_NAME_AHEAD}(?:{_TITLE}{{1,3}}+|(?:{_GIVEN})[ -]){_LINKED_NAME}(?:[ -]{_LINKED_NAME})*+"
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text`` with surrogates, and add ``n_replaced``, its number of mentions.
 
     Finds the kinds in ``personal_data``: e-mail, IP and street addresses; bank account, card, phone
-    and social security numbers; keys, tokens and passwords. A person is a capitalised word after a
-    title or a listed given name, and the words of that name count wherever they recur in the same
-    text. Given names trade places within their gender and script. Everything else keeps its length,
-    script, case and punctuation, unless its format has run out of free values. Cards keep their first
-    digit and bank accounts their country, and both get valid check digits.
+    and social security numbers; keys, tokens and passwords. A card needs a valid number or a word like
+    "card" before it. A person is a whole run of capitalised words, initials and particles that begins
+    with a title or a listed given name, and its words count wherever they recur in the same text.
+
+    A given name becomes another of its script and gender, which is told from the lists, its title or
+    its ending. Initials trade places. Everything else keeps its length, script, case and punctuation,
+    unless its format has run out of free values. Cards keep their first digit and bank accounts their
+    country, and both get valid check digits.
 
     Whoever knows ``key``, or can read the job's query plans, can test guesses at the originals.
 
     A text without mentions, a null or empty one included, comes back unchanged with 0. All rows stay,
-    whether their ``doc_id`` is null or repeated. Long texts are searched whole. Other columns pass
-    through, except an old ``n_replaced``, and an empty table gives no rows.
+    whether their ``doc_id`` is null or repeated. Long texts are searched whole, and no run of
+    characters more than a fixed number of times. Other columns pass through, except an old
+    ``n_replaced``, and an empty table gives no rows.
     """
     place = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), "text")))
     rows = documents.select(place.alias("place"), F.struct("*").alias("row"))
     text = F.col("row.text")
-    found = settle(rows.select("place", F.posexplode(find_mentions(text)).alias("number", "mention")))
-    mentions = settle(_parse(found))
+    mentions = settle(_parse(settle(rows.select("place", F.inline(_numbered_mentions(text))))))
 
-    surrogates = _assign_surrogates(mentions.select("entity").distinct(), key)
+    surrogates = _assign_surrogates(mentions.select("entity").dropna().distinct(), key)
+    is_replaced, parts = F.isnotnull("entity"), F.col("parts")
+    new_part = F.struct("part_no", F.when(is_replaced, _dressed()).otherwise(F.col("core")).alias("text"))
     replacements = (
-        join_lookup(mentions, surrogates)
-        .select("place", F.struct("number", _dressed().alias("text")).alias("replacement"))
+        join_lookup(mentions.where(is_replaced), surrogates)
+        .unionByName(mentions.where(~is_replaced), allowMissingColumns=True)
+        .groupBy("place", "number", is_replaced.alias("is_replaced"))
+        .agg(F.sort_array(F.collect_set(new_part))["text"].alias("parts"))
         .groupBy("place")
-        .agg(F.sort_array(F.collect_set("replacement"))["text"].alias("replacements"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("number", parts)))["parts"].alias("replacements"),
+            F.count_if("is_replaced").cast("int").alias("n_replaced"),
+        )
     )
     gaps = F.split(text, _mention_pattern(text))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     row = (
         F.col("row")
         .withField("text", F.when(F.isnull("replacements"), text).otherwise(rewritten))
-        .withField("n_replaced", F.coalesce(F.array_size("replacements"), F.lit(0)))
+        .withField("n_replaced", F.coalesce("n_replaced", F.lit(0)))
     )
-    return join_lookup(rows, settle(replacements), "left").select(row.alias("row")).select("row.*")
+    changes = settle(replacements.where(F.col("n_replaced") > 0))
+    return join_lookup(rows, changes, "left").select(row.alias("row")).select("row.*")
 
 
 def find_mentions(text: Column) -> Column:
-    """The mentions of personal data in a text, in order; each word of a name is one."""
+    """What has the form of personal data in a text, in order. A person's whole name is one mention."""
     return F.regexp_extract_all(text, _mention_pattern(text), 0)
 
 
 def _mention_pattern(text: Column) -> Column:
-    """Matches the structured kinds, and the words of the names that this text introduces."""
-    names = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
-    before = rf"{_START}(?:{_UNUSUAL}(?:{_STRUCTURED})|(?=\p{{Lu}})(?iu:"
-    return F.concat(F.lit(before), F.array_join(words, "|"), F.lit(f")){_END}"))
+    """Matches the structured kinds, the names that this text introduces, and their single words."""
+    persons = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_PERSON}"), 0)
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(persons, " "), F.lit(_START + _NAME), 0))
+
+    def named(listed: Column) -> Column:
+        opening = rf"|(?=\p{{Lu}})(?:{_PERSON}|(?:\p{{Lu}}['’])?(?iu:"
+        return F.when(listed != "", F.concat(F.lit(opening), listed, F.lit("))")))
+
+    before = f"{_START}(?:{_UNUSUAL}(?:{_STRUCTURED})"
+    after = rf"){_END}|(?=[\u0600-\u9FFF])(?:{UNCASED_NAME.form})"
+    return F.concat_ws("", F.lit(before), let(F.array_join(words, "|"), named), F.lit(after))
+
+
+def _numbered_mentions(text: Column) -> Column:
+    """Each ``mention`` with its ``number``, and whether the text anywhere says that it ``is_card``."""
+    cards = F.regexp_extract_all(text, F.lit(f"{CARD_CUE}({KINDS['card'].form})"), 1)
+
+    def numbered(mentions: Column, cued: Column) -> Column:
+        def entry(mention: Column, number: Column) -> Column:
+            is_card = F.array_contains(cued, mention)
+            return F.struct(number.alias("number"), mention.alias("mention"), is_card.alias("is_card"))
+
+        return F.transform(mentions, entry)
+
+    return let(find_mentions(text), lambda own: F.when(F.size(own) > 0, let(cards, lambda cued: numbered(own, cued))))
+
+
+def _is_one_of(word: Column, words: Iterable[str]) -> Column:
+    return word.rlike(f"^(?iu:{'|'.join(words)})$")
 
 
 def _choose(cases: list[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
@@ -97,25 +149,56 @@ def _choose(cases: list[tuple[Column, Column | str]], otherwise: Column | str) -
 
 
 def _parse(found: DataFrame) -> DataFrame:
-    """Split each mention into ``head``, ``core`` and ``tail``, and name its ``entity``."""
+    """Split each mention into parts of ``head``, ``core`` and ``tail``. A harmless one has no ``entity``."""
     mention, kind, core = F.col("mention"), F.col("kind"), F.col("core")
-    forms = [(mention.rlike(f"^(?:{own.form})$"), name) for name, own in KINDS.items()]
-    is_given_name = F.lower(mention).rlike(f"^(?:{_GIVEN.lower()})$")
-    kinds = found.withColumn("kind", _choose([*forms, (is_given_name, "given_name")], "surname"))
-
-    layouts = {name: own for name, own in (KINDS | {"surname": SURNAME}).items() if own.head or own.tail}
-    parts = {}
-    for group, (part, otherwise) in enumerate({"head": "", "core": mention, "tail": ""}.items(), start=1):
+    forms = [(mention.rlike(f"^(?:{own.form})$"), name) for name, own in _KINDS.items()]
+    kinds = settle(found.withColumn("kind", _choose(forms, "name")))
+    single = kinds.where(kind != "name").withColumns({"part_no": F.lit(0), "lead": F.lit("")})
+    parted = single.unionByName(_name_parts(kinds.where(kind == "name")).select(*single.columns))
+
+    layouts = _KINDS | {"surname": Kind(_NAME, tail=SURNAME_ENDING)}
+    pieces = {}
+    for group, (piece, otherwise) in enumerate({"head": "", "core": mention, "tail": ""}.items(), start=1):
         extracts = [
             (kind == name, F.regexp_extract(mention, f"^({own.head}|)(.*?)({own.tail}|)$", group))
             for name, own in layouts.items()
+            if own.head or own.tail
         ]
-        parts[part] = _choose(extracts, otherwise)
+        pieces[piece] = _choose(extracts, otherwise)
 
     bare = F.regexp_replace(core, r"\P{Alnum}", "")
     values = [(kind.isin(*_NUMERIC_KINDS), bare), (kind.isin(*_CASE_SENSITIVE_KINDS), core)]
-    entity = F.struct("kind", _choose(values, F.lower(core)).alias("value"))
-    return kinds.withColumns(parts).select("place", "number", *parts, entity.alias("entity"))
+    is_valid_card = bare.rlike("^[2-6]") & (_with_check_digit(F.left(bare, F.length(bare) - 1)) == bare)
+    is_personal = F.when(kind == "card", F.col("is_card") | is_valid_card).otherwise(True)
+    entity = F.when(is_personal, F.struct("kind", _choose(values, F.lower(core)).alias("value")))
+    head = F.concat("lead", "head").alias("head")
+    return parted.withColumns(pieces).select("place", "number", "part_no", head, "core", "tail", entity.alias("entity"))
+
+
+def _name_parts(names: DataFrame) -> DataFrame:
+    """One row per word of a name, after the ``lead`` of signs and titles before it.
+
+    Its ``kind`` is 'initial', 'surname', or the gender of a word that is a given name anywhere in the corpus.
+    """
+    lead, word = rf"\P{{L}}*+{_TITLE}*+", F.col("word")
+    parts = names.select(
+        *[name for name in names.columns if name != "mention"],
+        F.col("mention").rlike(rf"^{_TITLE}++{_NAME} ").alias("has_given_name"),
+        F.posexplode(F.regexp_extract_all("mention", F.lit(rf"{lead}\p{{L}}++"), 0)).alias("part_no", "part"),
+    )
+    split = {name: F.regexp_extract("part", f"({lead})(.*)", group) for name, group in (("lead", 1), ("mention", 2))}
+    words = parts.withColumns(split).withColumn("word", F.lower("mention"))
+
+    is_given = F.col("has_given_name") & (F.col("part_no") == 0)
+    signs = [
+        *[(_is_one_of(word, listed.split()), gender) for (_, gender), listed in GIVEN_NAMES.items()],
+        *[(is_given & F.col("lead").rlike(rf"\b(?:{'|'.join(TITLES[gender])})\b"), gender) for gender in _GENDERS],
+        *[(is_given & word.rlike(f"(?:{endings})$"), gender) for gender, endings in GIVEN_NAME_ENDINGS.items()],
+    ]
+    sign = F.coalesce(*[F.when(holds, F.struct(F.lit(no), F.lit(gender))) for no, (holds, gender) in enumerate(signs)])
+    genders = words.groupBy("word").agg(F.min(sign)["col2"].alias("gender")).dropna()
+    kind = F.when(F.length(word) == 1, "initial").otherwise(F.coalesce("gender", F.lit("surname")))
+    return join_lookup(words, settle(genders), "left").withColumn("kind", kind)
 
 
 def _dressed() -> Column:
@@ -139,23 +222,24 @@ def _in_case_of(old: Column, new: Column) -> Column:
 def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One ``surrogate`` per ``entity``, unlike any other surrogate and any real value of its kind.
 
-    Given names come from short lists, so they are permuted instead, which keeps them distinct too.
+    An alphabet is too short to have unused initials, so those are permuted instead, which keeps them distinct too.
     """
     kind, value = F.col("entity.kind"), F.col("entity.value")
-    swaps = F.from_json(F.lit(json.dumps(_given_name_swaps(key))), "map<string, string>")
-    table = settle(entities.withColumn("surrogate", F.when(kind == "given_name", swaps[value])))
+    swaps = F.from_json(F.lit(json.dumps(_initial_swaps(key))), "map<string, string>")
+    table = settle(entities.withColumn("surrogate", F.when(kind == "initial", swaps[value])))
     candidate = _draw(hashlib.sha256(key.encode()).hexdigest(), F.col("attempt"))
+    space = F.when(kind.isin(*_GENDERS), "surname").otherwise(kind).alias("space")
     for attempt in range(MAX_ATTEMPTS):
         waiting = table.where(F.isnull("surrogate")).select("entity", F.lit(attempt).alias("attempt"))
         if waiting.isEmpty():
             return table
-        drawn = settle(waiting.select("entity", kind, candidate.alias("surrogate")))
-        taken = table.select(kind, F.explode(F.array_compact(F.array(value, "surrogate"))).alias("surrogate"))
+        drawn = settle(waiting.select("entity", space, candidate.alias("surrogate")))
+        taken = table.select(space, F.explode(F.array_compact(F.array(value, "surrogate"))).alias("surrogate"))
         winners = (
             # A stem that ends like a gendered surname could equal another stem with that ending.
-            drawn.where((F.col("kind") != "surname") | ~F.col("surrogate").rlike(f"{SURNAME.tail}$"))
-            .join(taken, ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
+            drawn.where((kind != "surname") | ~F.col("surrogate").rlike(f"{SURNAME_ENDING}$"))
+            .join(taken, ["space", "surrogate"], "left_anti")
+            .groupBy("space", "surrogate")
             .agg(F.min("entity").alias("entity"))
         )
         decided = waiting.join(winners, "entity", "left").select(*table.columns)
@@ -163,11 +247,11 @@ def _assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"Some entities found no free surrogate in {MAX_ATTEMPTS} attempts.")
 
 
-def _given_name_swaps(key: str) -> Mapping[str, str]:
-    """Map each name to the next of its list in a keyed order, so that none stays itself."""
+def _initial_swaps(key: str) -> Mapping[str, str]:
+    """Map each letter to the next of its alphabet in a keyed order, so that none stays itself."""
     swaps = {}
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for letters in INITIALS:
+        ring = sorted(letters, key=lambda letter: hmac.digest(key.encode(), letter.encode(), "sha256"))
         swaps |= zip(ring, [*ring[1:], ring[0]])
     return swaps
 
@@ -186,7 +270,18 @@ def _draw(secret: str, attempt: Column) -> Column:
             is_hex, lambda all_hex: F.transform(shape, lambda old, at: _similar(old, all_hex, F.xxhash64(seed, at)))
         )
         octets = F.transform(F.split(value, r"\."), lambda old, at: _octet(old, F.xxhash64(seed, at), widening > 0))
-        return F.when(kind == "ip_address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
+        spelt = F.when(kind == "ip_address", F.array_join(octets, ".")).otherwise(F.array_join(characters, ""))
+        return let(spelt, lambda drawn: _choose(given_names(drawn, seed), drawn))
+
+    def given_names(drawn: Column, seed: Column) -> list[tuple[Column, Column]]:
+        """A listed name at first, and once those prove to be taken, an invented one with a fitting ending."""
+        cases = []
+        for (script, gender), names in GIVEN_NAMES.items():
+            listed = F.split(F.lit(names.lower()), r"\s+")[F.pmod(F.xxhash64(seed), len(names.split()))]
+            invented = F.concat(F.left(drawn, F.length(drawn) - 2), F.lit(INVENTED_ENDINGS[script, gender]))
+            applies = (kind == gender) & value.rlike(rf"^\p{{Is{script}}}")
+            cases.append((applies, F.when(widening == 0, listed).otherwise(invented)))
+        return cases
 
     def valid(drawn: Column) -> Column:
         card = _with_check_digit(F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3))))

@@ -2,16 +2,19 @@
 
 import itertools
 import re
+import time
 
 import pytest
 
+from tabulith.llm import queries
 from tabulith.llm.personal_data import GIVEN_NAMES
-from tabulith.llm.surrogates import replace_personal_data
+from tabulith.llm.surrogates import find_mentions, replace_personal_data
 from tabulith.operators import joins
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, records
 from tests.llm.corpus import CLASHING_NAMES, TEXTS, prose, with_clashing_columns
 
 HEX_KEY = "0123456789abcdef" * 2
+KEY_BLOCK = f"-----BEGIN PRIVATE KEY-----\n{'MadeUp00' * 8}\nMadeUp==\n-----END"
 FORMATS = {
     "jo.doe7@mail.example.com": r"[a-z]{2}\.[a-z]{3}\d@[a-z]{4}\.[a-z]{7}\.com",
     "JO.DOE7@MAIL.EXAMPLE.COM": r"[A-Z]{2}\.[A-Z]{3}\d@[A-Z]{4}\.[A-Z]{7}\.COM",
@@ -19,6 +22,13 @@ FORMATS = {
     "+1 (212) 555-0100": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "212.555.0100": r"\d{3}\.\d{3}\.\d{4}",
     "+49 30 1234567": r"\+49 \d\d \d{7}",
+    "x" * 80 + ".y@" + "a." * 12 + "org": r"(?!x)[a-z]{80}\.[a-z]@([a-z]\.){12}org",
+    "020 7946 0958": r"\d{3} \d{4} \d{4}",
+    "2001:db8::7": r"\d{4}:[a-f]{2}\d::\d",
+    "Card number: 4111111111111112": r"Card number: 4\d{15}",
+    KEY_BLOCK: r"[-A-Z ]+\n(?!MadeUp)\w{64}\n(?!MadeUp)\w{6}==\n-+END",
+    "我和王小明先生见面": r"我和(?!王小明)\w{3}先生见面",
+    "السيد أحمد منصور": r"السيد (?!أحمد)[ء-ي]{4} (?!منصور)[ء-ي]{5}",
     "203.0.113.45": r"[12]\d\d\.\d\.[12]\d\d\.\d\d",
     "4111111111111111": r"4\d{15}",
     "4111-1111-1111-1111": r"4\d{3}(-\d{4}){3}",
@@ -40,7 +50,19 @@ CLEAN = [
     "Version 2.0 of 2021-03-04 costs 1,234.56; see 1.2.3.4.5, 999.1.1.1 and @home.",
     "Anna came. Berg knew the secret: patience.",
     "Flight DE12 3456 took 3 Roadies and 2 Big Streetcars down the road.",
+    f"At 1700000000004, ISBN 9780000000002 and order 4111111111111113 went into commit {HEX_KEY}, see add::face.",
 ]
+# Each name with the shape that its surrogate must have.
+NAMES = {
+    "Dr. Kevin Smith": r"Dr\. \w+ \w{5}",
+    "Mrs. Helen Parker, Parker": r"Mrs\. \w+ (\w{6}), \1",
+    "John F. Kennedy": r"\w+ [A-Z]\. \w{7}",
+    "Anna Smith Jones": r"\w+ \w{5} \w{5}",
+    "Mr. O'Brien, O'Brien": r"Mr\. ([A-Z]'\w{5}), \1",
+    "Anna van der Berg": r"\w+ [a-z]{3} [a-z]{3} \w{4}",
+    "Prof. Dr. J.R. McAllister-Quist": r"Prof\. Dr\. [A-Z]\.[A-Z]\. [A-Z][a-z][A-Z][a-z]{7}-\w{5}",
+    "Paul Vance Dr. Quist": r"\w+ \w{5} Dr\. \w{5}",
+}
 STORIES = [
     "Anna Berg met Peter Berg. Ms. Berg left, and ANNA stayed.",
     "Иван Петров и Мария Петрова",
@@ -48,7 +70,8 @@ STORIES = [
     "+1 (212) 555-0100 203.0.113.45 jo.doe7@mail.example.com",
     prose("long", 40_000) + " 212.555.0100",
 ]
-ROWS = [*enumerate([*FORMATS, *CLEAN, *STORIES]), (3, "+1 (212) 555-0100"), (3, "212.555.0100"), (None, "212.555.0100")]
+ROWS = [*enumerate([*FORMATS, *CLEAN, *STORIES, *NAMES])]
+ROWS += [(3, "+1 (212) 555-0100"), (3, "212.555.0100"), (None, "212.555.0100")]
 
 
 @pytest.fixture(scope="module")
@@ -112,9 +135,13 @@ def test_a_secret_of_any_length_is_replaced_to_its_end(table):
     assert drawn[1] == drawn[2] and re.fullmatch(r"[\da-f]{256}", drawn[1])
 
 
+def passes_luhn(number: str) -> bool:
+    digits = [int(digit) for digit in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def test_a_card_passes_the_luhn_test(new):
-    digits = [int(digit) for digit in reversed(new["4111111111111111"])]
-    assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    assert passes_luhn(new["4111111111111111"])
 
 
 def test_a_bank_account_has_valid_check_digits(new):
@@ -134,6 +161,46 @@ def test_names_keep_gender_script_and_coreference(new):
     assert re.fullmatch("(?!Петр)[А-Я][а-я]{3}ов", petrov) and petrova == petrov + "а"
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_no_part_of_a_name_survives(new, name):
+    assert re.fullmatch(NAMES[name], new[name])
+    kept = [old for old, word in zip(*[re.findall(r"\w+", text) for text in (name, new[name])]) if old == word]
+    assert set(kept) <= {"Dr", "Mr", "Mrs", "Prof"}
+
+
+def test_an_unlisted_given_name_takes_its_gender_from_its_title_or_ending(new):
+    assert new["Mrs. Helen Parker, Parker"].split()[1] in GIVEN_NAMES["Latin", "female"].split()
+    assert new["Dr. Kevin Smith"].split()[1] in GIVEN_NAMES["Latin", "male"].split()
+
+
+def test_where_every_listed_name_is_real_the_surrogates_are_invented(table):
+    real = GIVEN_NAMES["Cyrillic", "male"].split()
+    rows = replace_personal_data(table([(1, f"{name} Петров") for name in real], TEXTS), "key").collect()
+    invented = {row.text.split()[0] for row in rows}
+    assert len(invented - set(real)) == len(real) and all(re.fullmatch("[А-Я][а-я]*ор", name) for name in invented)
+
+
+def test_a_megabyte_of_false_starts_is_searched_in_seconds(table):
+    starts = ["sk-", "token:", "a.", "a@", "Mr ", "Anna A. ", "1111 ", "ab:"]
+    rows = table([(no, start * (10**6 // len(start))) for no, start in enumerate(starts)], TEXTS)
+    began = time.monotonic()
+    assert len(rows.repartition(8).select(find_mentions(rows.text)).collect()) == len(starts)
+    assert time.monotonic() - began < 120
+
+
+def test_the_query_replaces_what_plain_patterns_find_one_for_one_and_nothing_else(spark, larger_dir):
+    forms = [r"[\w.]+@[\w.]+\w", r"\d+(?:\.\d+){3}", r"\(\d{3}\) \d{3}-\d{4}", r"\b\d{16}\b", r"\b[\da-f]{40}\b"]
+    mention = re.compile(f"({'|'.join(forms)})", re.IGNORECASE)
+    found, swaps = {row.doc_id: row for row in queries.surrogate_texts(spark, larger_dir).collect()}, set()
+    for row in records(larger_dir, "documents"):
+        before, after = mention.split(row["text"]), mention.split(found[row["doc_id"]].text)
+        personal = [at for at in range(1, len(before), 2) if not before[at].isdigit() or passes_luhn(before[at])]
+        assert [at for at, pair in enumerate(zip(before, after, strict=True)) if pair[0] != pair[1]] == personal
+        assert found[row["doc_id"]].n_replaced == len(personal)
+        swaps |= {(before[at].lower(), after[at].lower()) for at in personal}
+    assert len({value for swap in swaps for value in swap}) == 2 * len(swaps) > 100
+
+
 def test_a_crowded_format_stays_distinct_without_broadcasts_and_another_key_draws_anew(table, new, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     names = ["Mr " + "".join(letters) for letters in itertools.product("BCDFGHJKLM", "aeiou")]
