@@ -2,50 +2,71 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
 and ``benchmark`` tables. All but the last return the columns of ``documents`` and leave any others
-behind. A null text counts as empty and is passed on as null, and an empty table stays empty.
+behind. Every stage reads long texts whole, and an empty table stays empty. A null text counts as
+empty; the mix takes nothing from such a text, and the stages before it pass it on as null.
 """
 
 import argparse
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.llm import decontamination, mixing, near_duplicates, queries, surrogates, toxicity
-from tabulith.llm.frames import settle
+from tabulith.llm.frames import releasing_shuffles
 from tabulith.session import build_session
 from tabulith.sources.store import Store
 from tabulith.sources.tables import read_table
+from tabulith.sources.workspace import scratch_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier chain calls toxic. It learns from the labelled documents; without any, all stay."""
+    """Drop what the classifier chain calls toxic. It learns from the labelled documents; without any, all stay.
+
+    Every row is judged alone, so repeated rows stay or go together. A score exactly at the threshold goes.
+    """
     model = queries.labelled_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(docs.select(*DOCUMENT_COLUMNS), model)
     return scored.where(F.col("toxicity.toxic") < toxicity.THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the least id of each class of copies and near copies, and all rows without an id."""
-    return near_duplicates.keep_one_per_class(docs.select(*DOCUMENT_COLUMNS), near_duplicates.jaccard_classes(docs))
+    """Keep one row of the least id of each class of copies and near copies, and all rows without an id.
+
+    Rows that share an id are one document, for which the text with the least hash stands.
+    """
+    classes = near_duplicates.jaccard_classes(docs, count_links=False)
+    return near_duplicates.keep_one_per_class(docs.select(*DOCUMENT_COLUMNS), classes)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark passage, as the text around a question tends to give its answer."""
+    """Drop every row that holds a benchmark passage, as the text around a question tends to give its answer.
+
+    Every row is judged alone, so repeated rows stay or go together. An empty benchmark drops nothing.
+    """
     found = decontamination.find_contamination(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
     return found.where(F.col("contamination.n_hit") == 0).select(*DOCUMENT_COLUMNS)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and count the characters of changed texts anew. All rows stay."""
+    """Replace personal data by surrogates, and count the characters of changed texts anew.
+
+    All rows stay, and repeated ones stay equal. Of two entities that draw one surrogate, the lesser gets it.
+    """
     replaced = surrogates.replace_personal_data(docs.select(*DOCUMENT_COLUMNS), queries.surrogate_key(spark))
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of documents that make up the mix, to be read in the order of ``slot`` and ``offset``."""
+    """Give the pieces of documents that make up the mix, to be read in the order of ``slot`` and ``offset``.
+
+    Rows that are equal in id, source and text count once, and the null source is a source like any other.
+    A long document may fill many slots.
+    """
     sizes = mixing.document_sizes(docs)
     pieces = mixing.schedule_mix(sizes, queries.cycled_targets(sizes))
     mixed = mixing.mixed_texts(docs.select(*DOCUMENT_COLUMNS), pieces)
@@ -62,22 +83,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each is published as Parquet under its name and read again.
+
+    The tables go to ``output_dir``, or to a new place in the shared folder. Repeating a ``run_id`` there
+    resumes that run after its last finished stage.
+    """
+    store, run_id = Store(spark, output_dir or scratch_path(spark, "pipeline")), run_id or uuid.uuid4().hex
+    docs, is_done = read_table(spark, sf_dir, "documents"), True
+    for name, apply_stage in STAGES:
+        if not (is_done := is_done and store.has(name, run_id)):
+            result = apply_stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                store.replace(name, result, run_id)
+        docs = store.read_tagged(name, run_id)
     return docs
 
 
-def main() -> None:
-    """Run the pipeline on a data folder, and publish the result as ``training_mix``."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder. The table ``mixing`` of the output folder is the training mix."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
-    arguments = parser.parse_args()
+    parser.add_argument("--run-id", help="repeat an id to resume that run")
+    arguments = parser.parse_args(argv)
     spark = build_session("corpus_pipeline")
-    Store(spark, arguments.output_dir).replace("training_mix", run(spark, arguments.input_dir))
+    if queries.surrogate_key(spark) == queries.TRIAL_KEY:
+        parser.error(f"set {queries.SURROGATE_KEY_SETTING} to a key of your own; the default one is public")
+    run(spark, arguments.input_dir, arguments.output_dir, arguments.run_id)
 
 
 if __name__ == "__main__":

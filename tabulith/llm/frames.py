@@ -1,9 +1,10 @@
 """DataFrame and column helpers that several corpus operators share."""
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.joins import fits_broadcast, look_up
@@ -12,18 +13,24 @@ from tabulith.sources.workspace import stage
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute the rows into a table in the shared folder, and have Spark release the shuffles that made it.
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles of the session's queries as they finish.
 
-    Nothing reads those shuffles again, so a job of many steps needs disk for its largest step only.
+    Nothing reads those of a written table again, so a job of many steps needs disk for its largest step only.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute the rows into a table in the shared folder, and release the shuffles that made it."""
+    with releasing_shuffles(rows.sparkSession):
+        return stage(rows)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:

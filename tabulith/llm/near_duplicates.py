@@ -10,10 +10,13 @@
 
 Pairs exist only inside tasks, a bounded number at a time: a large bucket or group is cut into
 parts, and each *tile* of two parts is a unit of work. Only counts and spanning edges leave a tile.
+
+Classes alone do not need every link. Then the members of a crowded home first meet only its first
+part, and those that this *joins* into one class are never compared with each other.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.draws import random_bucket
 from tabulith.llm.arrays import distinct, lists_by_owner, portions, ranges, run_bounds, structs, whole_groups
 from tabulith.llm.components import least_connected
-from tabulith.llm.frames import join_lookup, or_empty, settle
+from tabulith.llm.frames import counting, join_lookup, or_empty, settle
 from tabulith.llm.minhash import MinHashTest, overlaps, shingle_sets
 from tabulith.llm.texts import Words, portions_by_bytes
 from tabulith.operators.batches import deal
@@ -37,6 +40,7 @@ PART_SIZE = 256
 _SHINGLES_PER_MEMBER = 2048
 _SCAN_BYTES = 2**18
 _PAIRS_AT_ONCE = 2**14
+_REQUEST = ("node", "variant", "copies", "block")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,6 +50,7 @@ def jaccard_classes(
     shingle_words: int = SHINGLE_WORDS,
     test: MinHashTest = MinHashTest(),
     part_size: int = PART_SIZE,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose similarity reaches ``test.threshold``, given ``doc_id`` and ``text``.
 
@@ -53,6 +58,8 @@ def jaccard_classes(
     ``n_links``, the number of other documents that it is linked to, copies included; and ``n_rows``,
     the input rows with that id. Every link is verified, and one at the threshold itself is missed
     with a chance of the order of ``test.tolerance``. ``part_size`` only bounds a task's memory.
+    Without ``count_links`` there is no ``n_links``. The classes are the same, and a tight group of near
+    copies then costs time in proportion to its size instead of its square.
 
     Case of A-Z and ASCII punctuation are ignored. A text of fewer than ``shingle_words`` words is
     one shingle. A text without words is linked to equal texts only, with null as empty. Rows that
@@ -74,8 +81,7 @@ def jaccard_classes(
     folded = sketches.groupBy("digest").agg(least.alias("least"), F.count("*").alias("copies"))
     nodes = settle(folded.select("least.*", "digest", "copies"))
 
-    requests = _promising_blocks(nodes, test, part_size)
-    links = settle(_verified_links(texts, requests, shingle_words, test))
+    links = _links(nodes, partial(_verified_links, texts, shingle_words, test), test, part_size, count_links)
     classes = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(least_connected(links), "node", "left")
@@ -86,16 +92,20 @@ def jaccard_classes(
         )
     )
     linked = settle(classes.where(F.col("n_links") > 0))
-    return join_lookup(sketches.select("doc_id", "n_rows", "digest"), linked, "left").select(
+    found = join_lookup(sketches.select("doc_id", "n_rows", "digest"), linked, "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_rows",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row of the least document of each of the ``jaccard_classes``, and all rows without an id."""
+    """One row of the least document of each of the ``jaccard_classes``, and all rows without an id.
+
+    Of rows that share an id, the one stays whose text was compared.
+    """
     leads = F.col("doc_id") == F.col("class_id")
     exceptions = settle(classes.where(~leads | (F.col("n_rows") > 1)).select("doc_id", leads.alias("leads")))
     rows = documents.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
@@ -127,26 +137,56 @@ def _sketch(text: Column, shingle_words: int, test: MinHashTest) -> Column:
     return sketch_texts(text)
 
 
-def _promising_blocks(nodes: DataFrame, test: MinHashTest, part_size: int) -> DataFrame:
-    """For each node with a promising candidate: its ``block``, and the blocks of those ``partners``."""
+def _links(
+    nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], test: MinHashTest, part_size: int, needs_all: bool
+) -> DataFrame:
+    """The verified links between nodes: all of them, or enough to connect the same classes."""
     members = _shared_buckets(nodes, test)
     homed = settle(members.select("node", "home").distinct().join(nodes.drop("digest"), "node"))
-    load = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
-    homes = homed.groupBy("home").agg(F.ceil(load / part_size).alias("parts")).where(F.col("parts") > 1)
-    candidates = (
-        join_lookup(homed, settle(homes), "left")
-        .fillna({"parts": 1})
-        .withColumn("part", random_bucket(["node"], F.col("parts")))
-        .withColumn("block", F.xxhash64("home", "part"))
+    candidates = _in_parts(homed.withColumn("joined", F.lit(False)), part_size)
+    crowded = candidates.where(F.col("parts") > 1)
+    if needs_all or crowded.isEmpty():
+        return verify(_promising_blocks(members, candidates, test, part_size))
+
+    met = F.sequence(F.lit(0), F.when(F.col("part") == 0, F.col("parts") - 1).otherwise(0))
+    first_links = verify(settle(crowded.select(*_REQUEST, F.transform(met, _block).alias("partners"))))
+    roots = least_connected(first_links)
+    sizes = roots.join(homed.select("node", "home"), "node").groupBy("home", "root").count()
+    largest = settle(sizes.groupBy("home").agg(F.max_by("root", F.struct("count", "root")).alias("root")).drop("home"))
+    joined = join_lookup(roots, largest).select("node").union(largest).withColumn("joined", F.lit(True))
+    candidates = _in_parts(settle(homed.join(joined, "node", "left").fillna({"joined": False})), part_size)
+    return first_links.union(verify(_promising_blocks(members, candidates, test, part_size)))
+
+
+def _in_parts(homed: DataFrame, part_size: int) -> DataFrame:
+    """Cut each home into ``parts``, and its ``joined`` members into ``joined_parts``, which count down from -1."""
+    joined, load = F.col("joined"), 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER)
+    counts = [F.ceil(F.sum(load * chosen.cast("int")) / part_size) for chosen in (~joined, joined)]
+    parts, joined_parts = F.col("parts"), F.col("joined_parts")
+    homes = homed.groupBy("home").agg(*counts).toDF("home", "parts", "joined_parts")
+    part = F.when(joined, -1 - random_bucket(["node"], joined_parts)).otherwise(random_bucket(["node"], parts))
+    return (
+        join_lookup(homed, settle(homes.where((parts > 1) | (joined_parts > 0))), "left")
+        .fillna({"parts": 1, "joined_parts": 0})
+        .withColumn("part", part)
+        .withColumn("block", _block(F.col("part")))
     )
 
-    all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("home", part.cast("int"))
+
+
+def _promising_blocks(members: DataFrame, candidates: DataFrame, test: MinHashTest, part_size: int) -> DataFrame:
+    """For each node with a promising candidate: its ``block``, and the blocks of those ``partners``."""
+    first_part = F.when(F.col("joined"), 0).otherwise(-F.col("joined_parts"))
+    all_parts = F.explode(counting(first_part, F.col("parts"))).alias("other")
     at_home = candidates.select("node", "block", "signature", F.xxhash64("home").alias("bucket"), "part", all_parts)
     abroad = _across_homes(members, part_size).join(candidates.select("node", "block", "signature"), "node")
     tiled = _in_tiles(at_home.unionByName(abroad.withColumn("other", F.explode("other"))), "bucket")
     kept = tiled.mapInArrow(partial(_prune_tiles, test=test), "node bigint, partners array<bigint>")
     partners = kept.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
-    return settle(partners.join(candidates.select("node", "variant", "copies", "block"), "node"))
+    return settle(partners.join(candidates.select(*_REQUEST), "node"))
 
 
 def _shared_buckets(nodes: DataFrame, test: MinHashTest) -> DataFrame:
@@ -183,7 +223,7 @@ def _across_homes(members: DataFrame, part_size: int) -> DataFrame:
     return join_lookup(members, settle(layouts)).select("node", "bucket", part.alias("part"), others.alias("other"))
 
 
-def _verified_links(texts: DataFrame, requests: DataFrame, shingle_words: int, test: MinHashTest) -> DataFrame:
+def _verified_links(texts: DataFrame, shingle_words: int, test: MinHashTest, requests: DataFrame) -> DataFrame:
     """Per node and tile: the number of its ``links`` there, and the least node that they connect it to."""
     wanted = join_lookup(texts.toDF("node", "text", "own_variant"), requests)
     tiled = wanted.where(F.col("own_variant") == F.col("variant")).select(
@@ -191,7 +231,7 @@ def _verified_links(texts: DataFrame, requests: DataFrame, shingle_words: int, t
     )
     tiled = tiled.distinct().withColumn("other", F.explode("partners")).drop("partners")
     verify = partial(_verify_tiles, shingle_words=shingle_words, test=test)
-    return _in_tiles(tiled).mapInArrow(verify, "node bigint, links bigint, root bigint")
+    return settle(_in_tiles(tiled).mapInArrow(verify, "node bigint, links bigint, root bigint"))
 
 
 def _in_tiles(rows: DataFrame, *group: str) -> DataFrame:

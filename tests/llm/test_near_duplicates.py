@@ -71,6 +71,29 @@ def test_one_row_of_each_class_stays_and_all_without_an_id(table, classes, rows)
     assert_rows(kept.select("doc_id", "text"), [*{row for row in rows if row[0] in leaders}, *rows[-2:]])
 
 
+def test_classes_without_link_counts_are_the_same(table, classes, rows):
+    assert_rows(jaccard_classes(table(rows, TEXTS), part_size=8, count_links=False), classes.drop("n_links").collect())
+
+
+def test_without_link_counts_a_tight_group_takes_linear_work(spark, table):
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingTest(MinHashTest):
+        def prune(self, signatures, left, right):
+            compared.add(len(left))
+            return super().prune(signatures, left, right)
+
+    group = table([(no, edited(prose("tight", 300), 2, no)) for no in range(2000)], TEXTS)
+    found = jaccard_classes(group, test=CountingTest(), part_size=16, count_links=False)
+    assert_rows(found.groupBy("class_id").count(), [(0, 2000)])
+    assert compared.value < 2000 * 40
+
+
+def test_of_different_texts_under_one_id_one_stays(table):
+    documents = table([(1, prose("one", 30)), (1, prose("other", 30))], TEXTS)
+    assert [row.doc_id for row in keep_one_per_class(documents, jaccard_classes(documents)).collect()] == [1]
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert jaccard_classes(table([], TEXTS)).collect() == []
 

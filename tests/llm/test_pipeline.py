@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tabulith.llm.frames import settle
+from tests.comparing import assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
 SCHEMAS = {
@@ -81,3 +82,24 @@ def test_the_mix_takes_as_many_words_as_were_kept(outputs):
 
 def test_empty_tables_pass_through_every_stage(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(table, tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_from_its_own_last_stage(spark, table, tmp_path, store, monkeypatch):
+    def shift(amount):
+        return lambda spark, docs, sf_dir: docs.selectExpr(f"doc_id + {1000 // amount} AS doc_id")
+
+    def run(run_id, **divisors):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, shift(amount)) for name, amount in divisors.items()])
+        return corpus_pipeline.run(spark, folder, store.root, run_id)
+
+    folder = write_tables(table, tmp_path, documents=[(0,)])
+    with pytest.raises(ZeroDivisionError):
+        run("monday", first=1, second=0)
+    assert_rows(run("tuesday", first=10, second=100), [(110,)])
+    assert_rows(run("monday", first=0, second=100), [(1010,)])
+
+
+def test_the_command_line_refuses_the_public_key(spark, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["input", "output"])
+    assert "a key of your own" in capsys.readouterr().err
