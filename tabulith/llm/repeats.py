@@ -68,7 +68,8 @@ def remove_repeats(
     match crosses texts. ``max_bucket_bytes`` bounds a task's memory and never changes the result.
 
     A null text is empty. Rows count one by one whatever their ids, so a repeated row is removed
-    like any other copy. An empty table gives no rows.
+    like any other copy. A very long text is read whole, by a task that needs some tens of bytes for each
+    of its bytes. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more.")

@@ -113,10 +113,11 @@ def node_pairs(words: DataFrame) -> DataFrame:
         first, end = F.greatest(places - F.size("endings"), F.lit(0)), F.least(F.size("beginnings"), places)
         return F.transform(counting(first, end), entry)
 
+    gaps_and_cuts = let(F.split("word", ""), lambda letters: F.concat(pairs(1, letters), pairs(0, letters)))
     return (
         words.select("id", "word", F.length("word").alias("length"))
         .join(forward, "id")
         .join(backward, "id")
         .where(F.size("beginnings") + F.size("endings") > length)
-        .select("id", F.inline(let(F.split("word", ""), lambda letters: F.concat(pairs(1, letters), pairs(0, letters)))))
+        .select("id", F.inline(gaps_and_cuts))
     )

@@ -30,6 +30,9 @@ def fingerprint(text: ColumnOrName, k: int = GRAM_TOKENS, w: int = WINDOW_GRAMS)
     Tokens are lower-cased words, so case, spacing and ASCII punctuation do not matter. Of equal
     least hashes in a window the rightmost is marked. A text of fewer than ``k`` tokens is one
     k-gram, and fewer than ``w`` k-grams are one window. Null, and a text without tokens, has no marks.
+
+    A text of any length is read whole, within its own row. So repeated rows get equal fingerprints,
+    other columns play no part, and an empty table stays empty.
     """
     if not 0 < k < 64 or w < 1:
         raise ValueError("k must be between 1 and 63, and w at least 1.")

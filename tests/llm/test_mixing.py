@@ -1,5 +1,6 @@
 """Targets, the schedule and the texts of a mix."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -73,6 +74,21 @@ def test_every_prefix_of_the_mix_is_close_to_the_proportions(mix):
         assert all(abs(seen[own] - length * total / len(order)) < 4 for own, total in totals.items())
 
 
+def test_the_slots_are_those_of_walking_through_the_sequence(mix):
+    targets, pieces = mix
+    sources = sorted(targets, key=lambda source: source or "")
+    line = [source for source in sources for _ in range(math.ceil(round(targets[source].target) / BLOCK))]
+    bits = (len(line) - 1).bit_length()
+    points = [int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)]
+    expected = {slot: line[point] for slot, point in enumerate(points) if point < len(line)}
+    assert {piece.slot: piece.source for piece in pieces} == expected
+
+
+def test_an_empty_table_gives_an_empty_mix(spark, table, tmp_path):
+    table([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.source_mix(spark, str(tmp_path)).collect() == []
+
+
 def test_pieces_join_to_the_texts_and_each_epoch_is_shuffled_anew(mix):
     joined = defaultdict(str)
     for piece in mix[1]:
