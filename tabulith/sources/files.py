@@ -33,6 +33,9 @@ EMPTY_TEXT_IS_NOT_NULL = {"nullValue": "\ufffe"}
 # times would be read leniently and in the session's time zone.
 TIMES_AS_TEXT = {"preferDate": False, "timestampFormat": "'never'", "timestampNTZFormat": "'never'"}
 
+# Options that would move the boundaries of records, or change what becomes of a bad one.
+_LINE_BY_LINE_OPTIONS = set("header quote escape comment delimiter linesep encoding charset mode".split())
+
 # Spark's own format stops at milliseconds.
 _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -65,12 +68,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     hold line breaks, and a quote that is never closed raises ``DamagedFileError``. ``multiLine=False``
     declares that every line is a record, and lets such quotes pass as text.
     """
+    unsupported = sorted(name for name in options if name.lower() in _LINE_BY_LINE_OPTIONS)
     options, name_pattern = CSV_DIALECT | options, options.get("pathGlobFilter", "*")
     if not (options.pop("multiLine") if "multiLine" in options else has_line_breaks(spark, path, name_pattern)):
         if schema is None:
             return spark.read.options(**{"inferSchema": True} | options).csv(path)
         return spark.read.schema(schema).options(**{"mode": "FAILFAST", "enforceSchema": False} | options).csv(path)
 
+    if unsupported:
+        raise ValueError(f"{path} has quotes that span lines, and {', '.join(unsupported)} need multiLine=False.")
     found = records.split_records(read_located_lines(spark, path, name_pattern), options.get("sep", ","))
     parsed = _parse(found, _infer_schema(found, options) if schema is None else schema, options)
     require_sound(_judge_files(parsed))

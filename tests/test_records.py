@@ -95,6 +95,13 @@ def test_an_unclosed_quote_is_an_error_that_names_its_file_and_line(spark, tmp_p
         files.read_csv(spark, str(tmp_path), schema)
 
 
+def test_another_dialect_is_read_line_by_line_or_not_at_all(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,a 5" disk\n2,b\n')
+    with pytest.raises(ValueError, match="header need multiLine=False"):
+        files.read_csv(spark, str(tmp_path), header=False)
+    assert_rows(files.read_csv(spark, str(tmp_path), header=False, multiLine=False), [(1, 'a 5" disk'), (2, "b")])
+
+
 def test_damaged_files_are_refused_whole_and_a_rerun_doubles_nothing(spark, delivery, store):
     for _ in range(2):
         summary = run_post_delivery(spark, delivery, store.root)
