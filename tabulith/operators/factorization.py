@@ -43,8 +43,9 @@ def factorize(cells: DataFrame, settings: Factorization = Factorization()) -> tu
     equations are sums over its cells, which Spark adds up partition by partition. So a title that
     everybody has rated is solved exactly, once, and no task has to hold its ratings.
 
-    Only factors move between the half-steps, never the cells. Those of a side that is measured to be
-    small are broadcast. Otherwise they are routed to blocks of cells; both ways give the same factors.
+    The cells are laid out once for each side, in its order, and then only factors and sums move. The
+    factors of a side that is measured to be small are broadcast. Otherwise they are routed to the blocks
+    that need them; both ways give the same result.
     """
 
     def start(side: str) -> DataFrame:
@@ -67,10 +68,13 @@ def factorize(cells: DataFrame, settings: Factorization = Factorization()) -> tu
 
 
 def _by_broadcast(cells: DataFrame, side: str, settings: Factorization) -> _HalfStep:
+    """Sort the cells into ranges of ``side``, so that most entities' sums are complete before any shuffle."""
+    other = _OTHER_SIDE[side]
+    ranged = checkpoint(cells.select(side, other, "rating").repartitionByRange(side, other))
     products = [f"factors[{i}] * factors[{j}]" for i, j in zip(*np.triu_indices(settings.rank))]
     terms = [f"rating * factors[{i}]" for i in range(settings.rank)] + products
     summary = _solved(F.count("*"), F.sum("rating"), terms, settings)
-    return lambda factors: checkpoint(cells.join(F.broadcast(factors), _OTHER_SIDE[side]).groupBy(side).agg(*summary))
+    return lambda factors: checkpoint(ranged.join(F.broadcast(factors), other).groupBy(side).agg(*summary))
 
 
 @contextlib.contextmanager
