@@ -55,7 +55,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     A quoted aisle may hold line breaks. A quote that is never closed makes its own line unreadable.
     """
-    records = split_records(lines, _DIALECT["sep"]).where("NOT is_header")
+    records = split_records(lines, _DIALECT["sep"]).rows.where("NOT is_header")
     bad_line = F.when(F.isnotnull("defect"), F.col("record"))
     parsed = parse_records(records, StructType.fromDDL(_FIELDS), _DIALECT)
     return _with_reason(parsed.select("row.*", bad_line.alias("bad_line"), "file_path"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulith.functions.text import trim_white_space
-from tabulith.operators.joins import join_balanced
+from tabulith.operators.joins import broadcast_if_small
 from tabulith.sources import records
 from tabulith.sources.workspace import stage
 
@@ -78,8 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     if unsupported:
         raise ValueError(f"{path} has quotes that span lines, and {', '.join(unsupported)} need multiLine=False.")
     found = records.split_records(read_located_lines(spark, path, name_pattern), options.get("sep", ","))
-    parsed = _parse(found, _infer_schema(found, options) if schema is None else schema, options)
-    require_sound(_judge_files(parsed))
+    parsed = _parse(found, _infer_schema(found.rows, options) if schema is None else schema, options)
+    require_sound(_judge_files(found, parsed))
     return parsed.where("NOT is_header").select("row.*")
 
 
@@ -93,16 +93,17 @@ def screen_csv_files(
     of quotes without a partner), 'wrong_header', 'wrong_type' and 'empty', or null for a sound file.
     """
     options, lines = CSV_DIALECT | options, read_located_lines(spark, folder, "*.csv")
-    parsed = _parse(records.split_records(lines, options.get("sep", ",")), schema, options)
+    found = records.split_records(lines, options.get("sep", ","))
+    parsed = _parse(found, schema, options)
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())}))
     verdicts = stage(
         listed.select(records.file_name("file_path").alias("file_name"))
-        .join(_judge_files(parsed), "file_name", "left")
+        .join(_judge_files(found, parsed), "file_name", "left")
         .withColumn("reason", F.when(F.isnull("file_path"), "empty").otherwise(F.col("reason")))
     )
-    sound = verdicts.where(F.isnull("reason")).select("file_path", "file_name")
-    rows = join_balanced(parsed.where("NOT is_header"), sound, ["file_path"])
-    return rows.select("file_name", "row.*"), verdicts.drop("file_path")
+    refused = broadcast_if_small(verdicts.where(F.isnotnull("reason")).select("file_path"))
+    rows = parsed.where("NOT is_header").join(refused, "file_path", "left_anti")
+    return rows.select(records.file_name("file_path").alias("file_name"), "row.*"), verdicts.drop("file_path")
 
 
 def require_sound(verdicts: DataFrame) -> None:
@@ -114,9 +115,9 @@ def require_sound(verdicts: DataFrame) -> None:
         raise DamagedFileError(f"{first.file_name} is damaged: {first.reason}{place}. Damaged files: {count}.")
 
 
-def _parse(found: DataFrame, schema: StructType | str, options: dict) -> DataFrame:
+def _parse(found: records.Records, schema: StructType | str, options: dict) -> DataFrame:
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return stage(records.parse_records(found, declared, options).drop("record"))
+    return stage(records.parse_records(found.rows, declared, options).drop("record"))
 
 
 def _infer_schema(found: DataFrame, options: dict) -> StructType:
@@ -127,7 +128,7 @@ def _infer_schema(found: DataFrame, options: dict) -> StructType:
     return found.sparkSession.read.options(**{"inferSchema": True} | options).csv(texts).schema
 
 
-def _judge_files(parsed: DataFrame) -> DataFrame:
+def _judge_files(found: records.Records, parsed: DataFrame) -> DataFrame:
     def count(defect: str) -> Column:
         return F.count_if(F.col("defect") == defect)
 
@@ -138,11 +139,13 @@ def _judge_files(parsed: DataFrame) -> DataFrame:
         "wrong_header": count("wrong_header"),
         "wrong_type": count("wrong_type"),
     }
-    return parsed.groupBy("file_path").agg(
+    # Every file has a header, so these few rows are enough to list them all.
+    verdicts = parsed.where(F.col("is_header") | F.isnotnull("defect")).groupBy("file_path").agg(
         records.file_name("file_path").alias("file_name"),
         F.coalesce(*[F.when(cases > 0, reason) for reason, cases in rules.items()]).alias("reason"),
-        F.min(F.when(F.isnotnull("defect"), F.col("line_no"))).alias("line_no"),
+        F.min(F.when(F.isnotnull("defect"), F.col("place"))).alias("place"),
     )
+    return found.with_line_numbers(verdicts)
 
 
 def write_csv(rows: DataFrame, path: str, **options) -> None:

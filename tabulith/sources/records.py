@@ -35,8 +35,8 @@ DEFECTS = ("open_quote", "field_count", "wrong_header", "wrong_type")
 _CHUNK = ["file_path", "split", "chunk"]
 _SUMMARY = ("lines", "flips", "anchor", "first_closes", "last_mark", "first_filled")
 _PIECES = f"""
-    file_path string, split bigint, chunk bigint, at bigint, text string, opener bigint,
-    joins_back bigint, joins_on bigint, summary struct<{", ".join(f"{name}: bigint" for name in _SUMMARY)}>"""
+    file_path string, split bigint, chunk bigint, at bigint, text string, is_settled boolean, opener bigint,
+    joins_back bigint, summary struct<{", ".join(f"{name}: bigint" for name in _SUMMARY)}>"""
 _UNPARSED = "_unparsed"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
@@ -60,6 +60,19 @@ class _Grammar(NamedTuple):
         )
 
 
+class Records(NamedTuple):
+    """The ``rows`` of ``(file_path, place, record, is_header)``, whose places sort in the order of their file."""
+
+    rows: DataFrame
+    chunks: DataFrame
+
+    def with_line_numbers(self, located: DataFrame) -> DataFrame:
+        """Replace the ``place`` of some rows by ``line_no``, the line of their file where that record begins."""
+        starts = self.chunks.select(*_CHUNK, "first_line")
+        placed = join_balanced(located.select("*", "place.*"), starts, _CHUNK, "left")
+        return placed.select(*located.drop("place").columns, (F.col("first_line") + F.col("at")).alias("line_no"))
+
+
 def located_lines(text: DataFrame) -> DataFrame:
     """Add ``file_path`` and ``split`` to a scan of text files under ``LINE_OPTIONS``, batch or stream."""
     return text.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), "value")
@@ -75,12 +88,11 @@ def has_unpaired_quote(text: Column | str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
 
 
-def split_records(lines: DataFrame, separator: str = ",") -> DataFrame:
-    """The records of whole files of ``located_lines``: ``(file_path, line_no, record, is_header)``.
+def split_records(lines: DataFrame, separator: str = ",") -> Records:
+    """The records of whole files of ``located_lines``.
 
-    ``line_no`` is the record's first line, counted from 1. Lines end in LF, CR LF or CR, and blank ones
-    between records are skipped. Every other line is part of exactly one record; one whose quote has no
-    partner is a record by itself.
+    Lines end in LF, CR LF or CR, and blank ones between records are skipped. Every other line is part
+    of exactly one record; one whose quote has no partner is a record by itself.
     """
     grammar, text = _Grammar.of(separator), F.col("text")
     ended = F.concat("value", F.lit("\n"))
@@ -96,23 +108,19 @@ def split_records(lines: DataFrame, separator: str = ",") -> DataFrame:
     pieces = stage(judged.mapInArrow(_cut_chunks, _PIECES))
     contexts = _contexts(pieces.where(F.isnotnull("summary")).select(*_CHUNK, "summary.*"))
 
-    joins_back, joins_on = (F.getbit(name, F.col("case")) == 1 for name in ("joins_back", "joins_on"))
-    own_line = F.col("first_line") + F.col("at")
+    place, own_line = F.struct("split", "chunk", "at").alias("place"), F.col("first_line") + F.col("at")
     opening_line = F.coalesce(F.col("first_line") + F.col("opener"), "earlier_mark")
-    placed = join_balanced(pieces.drop("summary"), contexts, _CHUNK).withColumn(
-        "line_no", F.when(joins_back, opening_line).otherwise(own_line)
-    )
-    record = ["file_path", "line_no", "header_line"]
-    in_order = F.sort_array(F.collect_list(F.struct(own_line, "text")))["text"]
-    stitched = placed.where(joins_back | joins_on).groupBy(*record).agg(F.array_join(in_order, "").alias("text"))
-    return (
-        placed.where(~joins_back & ~joins_on)
-        .select(*record, "text")
-        .union(stitched)
-        .withColumns({"record": F.rtrim(text, F.lit("\r\n")), "is_header": F.col("line_no") == F.col("header_line")})
-        .where(F.trim("record") != "")
-        .select("file_path", "line_no", "record", "is_header")
+    record_line = F.when(F.getbit("joins_back", F.col("case")) == 1, opening_line).otherwise(own_line)
+    in_order = F.sort_array(F.collect_list(F.struct(place, "text")))["text"]
+    stitched = (
+        join_balanced(pieces.where("NOT is_settled").drop("summary"), contexts, _CHUNK)
+        .groupBy("file_path", record_line.alias("line_no"), "header_line")
+        .agg(F.min(place).alias("place"), F.array_join(in_order, "").alias("text"))
+        .select("file_path", "place", "text", (F.col("line_no") == F.col("header_line")).alias("is_header"))
     )
+    whole = stitched.union(pieces.where("is_settled").select("file_path", place, "text", F.lit(False)))
+    rows = whole.select("file_path", "place", F.rtrim(text, F.lit("\r\n")).alias("record"), "is_header")
+    return Records(rows.where(F.trim("record") != ""), contexts)
 
 
 def parse_records(records: DataFrame, schema: StructType, options: Mapping[str, object]) -> DataFrame:
@@ -179,7 +187,8 @@ def _pieces(lines: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
 
     A *mark* is a line that cannot lie wholly inside a quoted field, so a field with line breaks runs
     from one mark to the next. A mark that could both open and close one flips the state. Any other
-    is an *anchor*: the state after it does not depend on the state before.
+    is an *anchor*: the state after it does not depend on the state before. A piece ``is_settled`` if it
+    is a whole record in every case, and comes too late in the chunk to be the header.
     """
     flags = ("opens", "closes", "is_mark", "is_filled")
     opens, closes, is_mark, is_filled = (lines[name].to_numpy(zero_copy_only=False) for name in flags)
@@ -211,9 +220,9 @@ def _pieces(lines: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
         "chunk": np.full(len(starts), chunk),
         "at": starts,
         "text": pc.binary_join(pa.ListArray.from_arrays(cuts.astype(np.int32), lines["text"]), ""),
+        "is_settled": ((cases[starts] | cases[cuts[1:]]) == 0) & (starts > is_filled.argmax()),
         "opener": pa.array(openers, mask=openers < 0),
         "joins_back": cases[starts],
-        "joins_on": cases[cuts[1:]],
         "summary": pa.array([summary, *[None] * (len(starts) - 1)], pa.struct(dict.fromkeys(_SUMMARY, pa.int64()))),
     }
     return pa.record_batch(columns)

@@ -78,7 +78,8 @@ def test_noise_is_cut_as_by_reading_it_from_the_start(spark, tmp_path, tiny_task
         (tmp_path / name).write_bytes(content.encode())
         expected += [(name, *record, no == 0) for no, record in enumerate(one_after_the_other(content))]
     found = split_records(files.read_located_lines(spark, str(tmp_path)))
-    assert_rows(found.withColumn("file_path", file_name("file_path")), expected)
+    numbered = found.with_line_numbers(found.rows)
+    assert_rows(numbered.select(file_name("file_path"), "line_no", "record", "is_header"), expected)
 
 
 def test_types_are_inferred_from_all_records(spark, tmp_path, tiny_tasks):
