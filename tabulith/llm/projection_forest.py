@@ -71,13 +71,13 @@ class Forest(NamedTuple):
                 heapq.heappush(waiting, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node
 
-    def visits(self, query: np.ndarray, budget: int, min_rows: int) -> list[int]:
-        """The first ``budget`` leaves, and more until those of some tree are known to hold ``min_rows`` rows."""
-        chosen, held = [], [0] * len(self.sizes)
-        for leaf in self.leaves_by_promise(query):
-            chosen.append(leaf)
+    def visits(self, query: np.ndarray, budget: int, min_rows: int) -> np.ndarray:
+        """Mark the first ``budget`` leaves, and more until those of some tree are known to hold ``min_rows`` rows."""
+        chosen, held = np.zeros(self.sizes.size, bool), [0] * len(self.sizes)
+        for visited, leaf in enumerate(self.leaves_by_promise(query), start=1):
+            chosen[leaf] = True
             held[leaf // self.width] += self.sizes.item(leaf)
-            if len(chosen) >= budget and max(held) >= min_rows:
+            if visited >= budget and max(held) >= min_rows:
                 break
         return chosen
 

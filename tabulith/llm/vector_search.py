@@ -2,13 +2,15 @@
 
 The forest is fitted on a bounded sample and broadcast; every row is then filed under its leaf in
 each tree. A query draws its leaves from one priority queue over all trees and is sent only to those.
-There the true distances are computed, and Spark merges the nearest.
+There the true distances are computed, each in the first tree in which the two meet, and Spark merges
+the nearest.
 
 Leaves are packed into *units* of about equal size, so a crowded leaf is spread over many tasks and
 many small ones share a task.
 """
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +33,7 @@ from tabulith.operators.reshape import literal_table
 NEIGHBOURS = 10
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_VISITS = "unit bigint, query_id bigint, vector {vector}, leaves array<int>"
+_VISITS = "unit bigint, query_id bigint, vector {vector}, visits binary"
 _QUERIES_AT_ONCE = 64
 
 
@@ -41,12 +43,13 @@ class ForestSettings:
 
     It is fitted on at most ``sample_rows`` rows, fewer if they would not fit a broadcast, with about
     ``leaf_rows`` of them in a leaf. A query visits as many leaves as ``probes`` of the queries needed to
-    reach the share ``recall`` of their true neighbours in that sample. The last three settings bound
-    a task and the disk that a pass over the index needs, and do not change the result.
+    reach the share ``recall`` of their true neighbours in that sample, with a margin for what
+    chance can take from so many queries. The last three settings bound a task and the disk that a pass
+    over the index needs, and do not change the result.
     """
 
     trees: int = 9
-    recall: float = 0.98
+    recall: float = 0.95
     sample_rows: int = 16_384
     leaf_rows: int = 16
     probes: int = 200
@@ -81,8 +84,8 @@ def nearest_vectors(
     if all(sizes):
         index, chosen = _file_and_choose(_padded(rows, max(sizes)), _padded(asked, max(sizes)), max(sizes), k, settings)
         for first in range(0, settings.trees, settings.trees_per_pass):
-            filed = index.select("vec_id", "vector", F.explode(F.slice("leaves", first + 1, settings.trees_per_pass)))
-            found = _search(filed.withColumnRenamed("col", "leaf"), chosen, k, settings, compared)
+            filed = index.withColumn("leaf", F.explode(F.slice("leaves", first + 1, settings.trees_per_pass)))
+            found = _search(filed, chosen, k, settings, compared)
             pairs = found.union(best.drop("rank")).repartition("query_id").groupBy("query_id", "vec_id")
             merged = pairs.agg(F.min("score").alias("score"))
             best = settle(top_per_group(merged, ["query_id"], ["score", "vec_id"], k, "rank"))
@@ -107,7 +110,7 @@ def _doubles(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _file_and_choose(
     rows: DataFrame, queries: DataFrame, size: int, k: int, settings: ForestSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit the forest; add to every row the ``leaves`` that hold it, and to every query those that it visits."""
+    """Fit the forest; add to every row its ``leaves``, and to every query a bit per leaf that it ``visits``."""
 
     def drawn(table: DataFrame, count: int) -> DataFrame:
         fitting = max(MAX_BROADCAST_BYTES // (8 * size * (1 + settings.trees // settings.leaf_rows)), 1)
@@ -115,12 +118,14 @@ def _file_and_choose(
         last = table.select(ticket.alias("ticket")).orderBy("ticket").limit(min(count, fitting)).agg(F.max("ticket"))
         return table.where(ticket <= last.scalar()).select(ticket.alias("ticket"), "vector")
 
+    chance = 2 * math.sqrt(settings.recall * (1 - settings.recall) / (k * queries.count()))
+
     def fit(rows: pa.Table) -> tuple[tuple, int]:
         sample = _doubles(rows.sort_by("ticket"))
         forest = Forest.fit(sample, settings.trees, settings.leaf_rows, settings.seed)
         # Sampled rows make up for queries that are too few to measure a recall with.
         probes = np.concatenate([_doubles(drawn(queries, settings.probes).toArrow()), sample])[: settings.probes]
-        return tuple(forest), forest.budget_for(settings.recall, sample, probes, k)
+        return tuple(forest), forest.budget_for(min(settings.recall + chance, 1), sample, probes, k)
 
     with shared(drawn(rows, settings.sample_rows), fit) as fitted:
 
@@ -128,14 +133,14 @@ def _file_and_choose(
         def homes(vectors: pa.Array) -> pa.Array:
             return from_matrix(Forest(*fitted.value[0]).homes(to_matrix(vectors).astype(np.float64)))
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("binary")
         def visits(vectors: pa.Array) -> pa.Array:
             forest, budget = Forest(*fitted.value[0]), fitted.value[1]
-            chosen = [sorted(forest.visits(query, budget, k + 1)) for query in to_matrix(vectors).astype(np.float64)]
-            return pa.array(chosen, pa.list_(pa.int32()))
+            chosen = (forest.visits(query, budget, k + 1) for query in to_matrix(vectors).astype(np.float64))
+            return pa.array([np.packbits(own).tobytes() for own in chosen], pa.binary())
 
         index = settle(rows.withColumn("leaves", homes("vector")))
-        return index, settle(deal(queries, "vec_id").withColumn("leaves", visits("vector")))
+        return index, settle(deal(queries, "vec_id").withColumn("visits", visits("vector")))
 
 
 def _search(
@@ -151,7 +156,7 @@ def _search(
     spans = (bounds[1:] - 1) // settings.rows_per_unit - first_units + 1
     layout = filed.sparkSession.createDataFrame(pa.table({"leaf": leaves, "first_unit": first_units, "span": spans}))
     unit = F.col("first_unit") + random_bucket(["vec_id", "vector"], F.col("span"))
-    members = filed.join(F.broadcast(layout), "leaf").select(unit.alias("unit"), "leaf", "vec_id", "vector")
+    members = filed.join(F.broadcast(layout), "leaf").select(unit.alias("unit"), *filed.columns)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,29 +171,27 @@ def _search(
 def _visits_by_unit(
     queries: pa.RecordBatch, leaves: np.ndarray, first_units: np.ndarray, spans: np.ndarray
 ) -> pa.RecordBatch:
-    """One row for each query and unit, with those of the query's sorted leaves that the unit has a part of."""
-    wanted = queries["leaves"].flatten().to_numpy()
-    owners = np.repeat(np.arange(len(queries)), queries["leaves"].value_lengths().to_numpy())
-    is_filled = np.isin(wanted, leaves)
-    places = np.searchsorted(leaves, wanted[is_filled])
-    owners, wanted = (np.repeat(values[is_filled], spans[places]) for values in (owners, wanted))
-    units = ranges(first_units[places], spans[places])
-    runs = run_bounds(owners, units)
-    visitors = queries.select(["vec_id", "vector"]).take(owners[runs[:-1]])
-    columns = [units[runs[:-1]], *visitors.columns, pa.ListArray.from_arrays(runs.astype(np.int32), wanted)]
-    return pa.record_batch(columns, ["unit", "query_id", "vector", "leaves"])
+    """One row for each query and each unit that has a part of a leaf that it visits."""
+    owners, places = np.nonzero([_visited(bits)[leaves] for bits in queries["visits"]])
+    owners, units = np.repeat(owners, spans[places]), ranges(first_units[places], spans[places])
+    firsts = run_bounds(owners, units)[:-1]
+    return queries.rename_columns({"vec_id": "query_id"}).take(owners[firsts]).add_column(0, "unit", units[firsts])
+
+
+def _visited(bits: pa.BinaryScalar) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8)).view(bool)
 
 
 def _rerank(k: int, compared: Accumulator | None, visitors: pa.Table, members: pa.Table) -> pa.Table:
-    """The ``k`` nearest members of each visitor's own leaves, by their true distance."""
+    """Each visitor's ``k`` nearest, by their true distance, of the members that it meets here first."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(visitors) and len(members):
-        members = members.sort_by("leaf")
-        homes, ids, matrix = members["leaf"].to_numpy(), members["vec_id"].to_numpy(), _doubles(members)
-        for query_id, query, own in zip(visitors["query_id"].to_numpy(), _doubles(visitors), visitors["leaves"]):
-            starts, ends = (np.searchsorted(homes, own.values.to_numpy(), side) for side in ("left", "right"))
-            rows = ranges(starts, ends - starts)
-            rows = rows[ids[rows] != query_id]
+        own_leaves, all_leaves = members["leaf"].to_numpy(), to_matrix(members["leaves"])
+        ids, matrix = members["vec_id"].to_numpy(), _doubles(members)
+        for query_id, query, bits in zip(visitors["query_id"].to_numpy(), _doubles(visitors), visitors["visits"]):
+            visited = _visited(bits)
+            rows = np.flatnonzero(visited[own_leaves] & (ids != query_id))
+            rows = rows[all_leaves[rows, visited[all_leaves[rows]].argmax(axis=1)] == own_leaves[rows]]
             scores = np.sqrt(np.square(matrix[rows] - query).sum(axis=1))
             order = np.lexsort((ids[rows], scores))
             nearest = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
