@@ -54,8 +54,12 @@ def write_archive(
     characters in a URL are percent-encoded. A null id ranks below all others, and the URL breaks a tie.
     Repeated rows give repeated records of one type. A long page stays one record, even beyond
     ``max_file_bytes``. Other columns are ignored, and an empty table gives an empty archive.
+
+    The files are written through Arrow, with its schemes and credentials rather than Hadoop's. A folder
+    that it cannot reach fails the call before any page is read.
     """
     spark, uri = pages.sparkSession, full_uri(pages.sparkSession, folder)
+    SharedFiles(uri).make_folder()
     payload = or_empty("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),

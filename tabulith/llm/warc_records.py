@@ -95,9 +95,13 @@ class SharedFiles:
         for file in self._open.values():
             file.close()
 
+    def make_folder(self, name: str = "") -> None:
+        """Make sure that a folder exists, by default the top one."""
+        self._system.create_dir(f"{self._root}/{name}")
+
     def create(self, name: str) -> pa.NativeFile:
         """Open a new file for writing."""
-        self._system.create_dir(f"{self._root}/{name}".rpartition("/")[0])
+        self.make_folder(name.rpartition("/")[0])
         return self._system.open_output_stream(f"{self._root}/{name}", compression=None, buffer_size=2**20)
 
     def read_member(self, name: str, offset: int, length: int) -> bytes:

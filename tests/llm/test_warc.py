@@ -106,3 +106,10 @@ def test_the_query_matches_its_sql_without_broadcasts(spark, table, tmp_path, ro
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     table(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert_query_matches_its_sql(spark, queries.archive_round_trip, str(tmp_path))
+
+
+def test_an_unreachable_folder_fails_before_any_page_is_read(spark, tmp_path):
+    (tmp_path / "file").touch()
+    pages = spark.range(1).selectExpr("id AS page_id", "'' AS url", "string(raise_error('read')) AS html")
+    with pytest.raises(OSError):
+        warc.write_archive(pages, str(tmp_path / "file" / "archive"))
