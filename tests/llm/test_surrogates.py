@@ -173,6 +173,13 @@ def test_an_unlisted_given_name_takes_its_gender_from_its_title_or_ending(new):
     assert new["Dr. Kevin Smith"].split()[1] in GIVEN_NAMES["Latin", "male"].split()
 
 
+def test_unlisted_names_are_all_found_after_a_title_and_none_without(table):
+    names = [prose(no, 2).replace("w", "Q").translate(str.maketrans("0123456789", "aeioulmnrs")) for no in range(200)]
+    rows = table([(at, f"We met {title}{name}.") for name in names for at, title in enumerate(["", "Ms "])], TEXTS)
+    found = rows.select("doc_id", find_mentions(rows.text))
+    assert_rows(found, [(0, [])] * 200 + [(1, [f"Ms {name}"]) for name in names])
+
+
 def test_where_every_listed_name_is_real_the_surrogates_are_invented(table):
     real = GIVEN_NAMES["Cyrillic", "male"].split()
     rows = replace_personal_data(table([(1, f"{name} Петров") for name in real], TEXTS), "key").collect()
