@@ -47,13 +47,19 @@ _STRUCTURED = "|".join(f"{kind.before}(?:{kind.form})" for kind in KINDS.values(
 # This turns ordinary words away before all the kinds are tried.
 _UNUSUAL = r"(?=[^\s\d@:=]{0,17}+(?:\S| [=:]))"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_TITLE = rf"(?:(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? )"
+# A line may be wrapped after a title or a given name. After a surname it is more likely to end the name.
+_WRAP = r"[\s\u00A0]"
+_TITLE = rf"(?:(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\b\.?{_WRAP}{{0,2}}+)"
 _NAME = rf"(?!{_TITLE})\p{{Lu}}\p{{L}}++"
-# A word of a name, after any initials, particles and letters with an apostrophe.
-_LINKED_NAME = rf"(?:\p{{Lu}}(?:\.[ -]?| )|\p{{L}}['’]|(?:{'|'.join(PARTICLES)})[ -]){{0,6}}{_NAME}{_END}"
+_LINK = rf"(?:(?:\p{{Lu}}|St)(?:\.[ -]?| )|\p{{L}}['’]|(?:{'|'.join(PARTICLES)})[ -])"
+# A word of a name or a last initial, after any initials, particles and letters with an apostrophe.
+_LINKED_NAME = rf"{_LINK}{{0,6}}(?:{_NAME}|\p{{Lu}}(?=\.)){_END}"
 # Another capital follows soon. This turns the starts of sentences away before the lists are tried.
-_NAME_AHEAD = r"(?=\p{L}++\.?(?:[ -]\p{Ll}{1,5}+){0,3}[ '’-]\p{Lu})"
-_PERSON = rf"{_NAME_AHEAD}(?:{_TITLE}{{1,3}}+|(?:{_GIVEN})[ -]){_LINKED_NAME}(?:[ -]{_LINKED_NAME})*+"
+_NAME_AHEAD = r"(?=\p{L}++\.?(?:[\s-]\p{Ll}{1,5}+){0,3}[\s\u00A0'’-]{0,2}\p{Lu})"
+_PERSON = (
+    rf"{_NAME_AHEAD}(?:{_TITLE}|(?:{_GIVEN})(?:-|{_WRAP}{{1,2}}+)){{1,5}}"
+    rf"{_LINKED_NAME}(?:(?:-|[ \u00A0]{{1,2}}+){_LINKED_NAME})*+"
+)
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -114,15 +120,16 @@ def find_mentions(text: Column) -> Column:
 def _mention_pattern(text: Column) -> Column:
     """Matches the structured kinds, the names that this text introduces, and their single words."""
     persons = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_PERSON}"), 0)
-    words = F.array_distinct(F.regexp_extract_all(F.array_join(persons, " "), F.lit(_START + _NAME), 0))
 
-    def named(listed: Column) -> Column:
-        opening = rf"|(?=\p{{Lu}})(?:{_PERSON}|(?:\p{{Lu}}['’])?(?iu:"
-        return F.when(listed != "", F.concat(F.lit(opening), listed, F.lit("))")))
+    def named(found: Column) -> Column:
+        words = F.array_distinct(F.regexp_extract_all(F.array_join(found, " "), F.lit(_START + _NAME), 0))
+        # The list of words begins with one that never matches, as a name may be a mere initial.
+        listed = F.concat_ws("|", F.lit(rf"|(?=\p{{Lu}})(?:{_PERSON}|(?:\p{{Lu}}['’])?(?iu:(?!)"), words)
+        return F.when(F.size(found) > 0, F.concat(listed, F.lit("))")))
 
     before = f"{_START}(?:{_UNUSUAL}(?:{_STRUCTURED})"
     after = rf"){_END}|(?=[\u0600-\u9FFF])(?:{UNCASED_NAME.form})"
-    return F.concat_ws("", F.lit(before), let(F.array_join(words, "|"), named), F.lit(after))
+    return F.concat_ws("", F.lit(before), let(persons, named), F.lit(after))
 
 
 def _numbered_mentions(text: Column) -> Column:
@@ -180,10 +187,10 @@ def _name_parts(names: DataFrame) -> DataFrame:
 
     Its ``kind`` is 'initial', 'surname', or the gender of a word that is a given name anywhere in the corpus.
     """
-    lead, word = rf"\P{{L}}*+{_TITLE}*+", F.col("word")
+    lead, word = rf"\P{{L}}*+{_TITLE}{{0,5}}(?=\p{{L}})", F.col("word")
     parts = names.select(
         *[name for name in names.columns if name != "mention"],
-        F.col("mention").rlike(rf"^{_TITLE}++{_NAME} ").alias("has_given_name"),
+        F.col("mention").rlike(rf"^{_TITLE}++{_NAME}{_WRAP}").alias("has_given_name"),
         F.posexplode(F.regexp_extract_all("mention", F.lit(rf"{lead}\p{{L}}++"), 0)).alias("part_no", "part"),
     )
     split = {name: F.regexp_extract("part", f"({lead})(.*)", group) for name, group in (("lead", 1), ("mention", 2))}

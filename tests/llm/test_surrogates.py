@@ -61,6 +61,9 @@ NAMES = {
     "Mr. O'Brien, O'Brien": r"Mr\. ([A-Z]'\w{5}), \1",
     "Anna van der Berg": r"\w+ [a-z]{3} [a-z]{3} \w{4}",
     "Prof. Dr. J.R. McAllister-Quist": r"Prof\. Dr\. [A-Z]\.[A-Z]\. [A-Z][a-z][A-Z][a-z]{7}-\w{5}",
+    "Mr. K. left": r"Mr\. [A-Z]\. left",
+    "Peter St. Clair": r"\w+ \w\w\. \w{5}",
+    "Dr.Maria\r\nBerg\u00a0Olsen": r"Dr\.\w+\r\n\w{4}\u00a0\w{5}",
     "Paul Vance Dr. Quist": r"\w+ \w{5} Dr\. \w{5}",
 }
 STORIES = [
@@ -165,7 +168,7 @@ def test_names_keep_gender_script_and_coreference(new):
 def test_no_part_of_a_name_survives(new, name):
     assert re.fullmatch(NAMES[name], new[name])
     kept = [old for old, word in zip(*[re.findall(r"\w+", text) for text in (name, new[name])]) if old == word]
-    assert set(kept) <= {"Dr", "Mr", "Mrs", "Prof"}
+    assert set(kept) <= {"Dr", "Mr", "Mrs", "Prof", "left"}
 
 
 def test_an_unlisted_given_name_takes_its_gender_from_its_title_or_ending(new):
