@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tabulith.operators.joins import join_balanced
-from tabulith.sources.workspace import stage
+from tabulith.operators.joins import broadcast_if_small, join_balanced
+from tabulith.sources.workspace import checkpoint, stage
 
 # Makes Spark's text reader keep carriage returns, which may be part of a field.
 LINE_OPTIONS = {"lineSep": "\n"}
@@ -105,15 +105,17 @@ def split_records(lines: DataFrame, separator: str = ",") -> Records:
             "is_filled": F.btrim(text, F.lit(" \r\n")) != "",
         }
     )
-    pieces = stage(judged.mapInArrow(_cut_chunks, _PIECES))
-    contexts = _contexts(pieces.where(F.isnotnull("summary")).select(*_CHUNK, "summary.*"))
+    cut = stage(judged.mapInArrow(_cut_chunks, _PIECES))
+    contexts = checkpoint(_contexts(cut.where(F.isnotnull("summary")).select(*_CHUNK, "summary.*")))
+    enclosed = broadcast_if_small(contexts.where("is_enclosed").select(*_CHUNK, "is_enclosed"))
+    pieces = cut.join(enclosed, _CHUNK, "left").withColumn("is_settled", F.col("is_settled") & F.isnull("is_enclosed"))
 
     place, own_line = F.struct("split", "chunk", "at").alias("place"), F.col("first_line") + F.col("at")
     opening_line = F.coalesce(F.col("first_line") + F.col("opener"), "earlier_mark")
     record_line = F.when(F.getbit("joins_back", F.col("case")) == 1, opening_line).otherwise(own_line)
     in_order = F.sort_array(F.collect_list(F.struct(place, "text")))["text"]
     stitched = (
-        join_balanced(pieces.where("NOT is_settled").drop("summary"), contexts, _CHUNK)
+        join_balanced(pieces.where("NOT is_settled").drop("summary", "is_enclosed"), contexts, _CHUNK)
         .groupBy("file_path", record_line.alias("line_no"), "header_line")
         .agg(F.min(place).alias("place"), F.array_join(in_order, "").alias("text"))
         .select("file_path", "place", "text", (F.col("line_no") == F.col("header_line")).alias("is_header"))
@@ -163,10 +165,12 @@ def _contexts(chunks: DataFrame) -> DataFrame:
         }
     )
     begins_inside = F.pmod(nearest(F.col("anchor") - flipped - F.col("flips"), earlier) + flipped, 2)
+    case = (2 * begins_inside + nearest(F.col("first_closes"), later)).cast("int")
     return summed.select(
         *_CHUNK,
         first_line,
-        (2 * begins_inside + nearest(F.col("first_closes"), later)).cast("int").alias("case"),
+        case.alias("case"),
+        ((case == 3) & F.isnull("last_mark")).alias("is_enclosed"),
         nearest(first_line + F.col("last_mark"), earlier).alias("earlier_mark"),
         F.min(first_line + F.col("first_filled")).over(in_file).alias("header_line"),
     )
@@ -188,7 +192,8 @@ def _pieces(lines: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
     A *mark* is a line that cannot lie wholly inside a quoted field, so a field with line breaks runs
     from one mark to the next. A mark that could both open and close one flips the state. Any other
     is an *anchor*: the state after it does not depend on the state before. A piece ``is_settled`` if it
-    is a whole record in every case, and comes too late in the chunk to be the header.
+    is a whole record in every case, and comes too late in the chunk to be the header. The lines of a
+    chunk without marks are taken for whole records until it turns out that one field encloses them all.
     """
     flags = ("opens", "closes", "is_mark", "is_filled")
     opens, closes, is_mark, is_filled = (lines[name].to_numpy(zero_copy_only=False) for name in flags)
@@ -214,13 +219,14 @@ def _pieces(lines: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
     cuts = np.flatnonzero(cases != 0b1111)
     starts = cuts[:-1]
     openers = np.append(-1, marks)[next_marks[starts]]
+    is_whole = ((cases[starts] | cases[cuts[1:]]) == 0) | (len(marks) == 0)
     columns = {
         "file_path": lines["file_path"][: len(starts)],
         "split": lines["split"][: len(starts)],
         "chunk": np.full(len(starts), chunk),
         "at": starts,
         "text": pc.binary_join(pa.ListArray.from_arrays(cuts.astype(np.int32), lines["text"]), ""),
-        "is_settled": ((cases[starts] | cases[cuts[1:]]) == 0) & (starts > is_filled.argmax()),
+        "is_settled": is_whole & (starts > is_filled.argmax()),
         "opener": pa.array(openers, mask=openers < 0),
         "joins_back": cases[starts],
         "summary": pa.array([summary, *[None] * (len(starts) - 1)], pa.struct(dict.fromkeys(_SUMMARY, pa.int64()))),
