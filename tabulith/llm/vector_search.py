@@ -2,8 +2,8 @@
 
 The forest is fitted on a bounded sample and broadcast; every row is then filed under its leaf in
 each tree. A query draws its leaves from one priority queue over all trees and is sent only to those.
-There the true distances are computed, each in the first tree in which the two meet, and Spark merges
-the nearest.
+There all visitors of a leaf are reranked against its rows together, by their true distances, and Spark
+merges the nearest.
 
 Leaves are packed into *units* of about equal size, so a crowded leaf is spread over many tasks and
 many small ones share a task.
@@ -25,7 +25,8 @@ from tabulith.functions.numeric import is_finite
 from tabulith.llm.arrays import bounds_of, ranges, run_bounds
 from tabulith.llm.frames import settle
 from tabulith.llm.projection_forest import Forest
-from tabulith.operators.batches import apply_in_teams, deal, from_matrix, to_matrix
+from tabulith.llm.shortlists import Shortlists
+from tabulith.operators.batches import apply_in_teams, deal, flat_values, from_matrix, to_matrix, unchunk
 from tabulith.operators.broadcasts import MAX_BROADCAST_BYTES, shared
 from tabulith.operators.ordering import top_per_group
 from tabulith.operators.reshape import literal_table
@@ -33,7 +34,7 @@ from tabulith.operators.reshape import literal_table
 NEIGHBOURS = 10
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_VISITS = "unit bigint, query_id bigint, vector {vector}, visits binary"
+_VISITS = "unit bigint, query_id bigint, vector {vector}, leaves array<int>"
 _QUERIES_AT_ONCE = 64
 
 
@@ -70,7 +71,7 @@ def nearest_vectors(
 
     Both tables have ``vec_id`` and ``embedding``. ``score`` is the exact Euclidean distance in double
     precision; ties go to the smaller id. A row with the query's own id is no candidate, and a query
-    gets ``k`` rows whenever there are as many others. ``compared`` counts the distances computed.
+    gets ``k`` rows whenever there are as many others. ``compared`` counts every meeting of a query and a row.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or have a null or
     non-finite component. Shorter vectors are padded with zeros to the longest. Rows of one id count as
@@ -156,7 +157,7 @@ def _search(
     spans = (bounds[1:] - 1) // settings.rows_per_unit - first_units + 1
     layout = filed.sparkSession.createDataFrame(pa.table({"leaf": leaves, "first_unit": first_units, "span": spans}))
     unit = F.col("first_unit") + random_bucket(["vec_id", "vector"], F.col("span"))
-    members = filed.join(F.broadcast(layout), "leaf").select(unit.alias("unit"), *filed.columns)
+    members = filed.join(F.broadcast(layout), "leaf").select(unit.alias("unit"), "leaf", "vec_id", "vector")
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,11 +172,13 @@ def _search(
 def _visits_by_unit(
     queries: pa.RecordBatch, leaves: np.ndarray, first_units: np.ndarray, spans: np.ndarray
 ) -> pa.RecordBatch:
-    """One row for each query and each unit that has a part of a leaf that it visits."""
+    """One row for each query and each unit that has a part of a leaf that it visits, with those ``leaves``."""
     owners, places = np.nonzero([_visited(bits)[leaves] for bits in queries["visits"]])
     owners, units = np.repeat(owners, spans[places]), ranges(first_units[places], spans[places])
-    firsts = run_bounds(owners, units)[:-1]
-    return queries.rename_columns({"vec_id": "query_id"}).take(owners[firsts]).add_column(0, "unit", units[firsts])
+    bounds = run_bounds(owners, units)
+    own_leaves = pa.ListArray.from_arrays(bounds.astype(np.int32), np.repeat(leaves[places], spans[places]))
+    visitors = queries.select(["vec_id", "vector"]).rename_columns(["query_id", "vector"]).take(owners[bounds[:-1]])
+    return visitors.add_column(0, "unit", units[bounds[:-1]]).append_column("leaves", own_leaves)
 
 
 def _visited(bits: pa.BinaryScalar) -> np.ndarray:
@@ -183,19 +186,23 @@ def _visited(bits: pa.BinaryScalar) -> np.ndarray:
 
 
 def _rerank(k: int, compared: Accumulator | None, visitors: pa.Table, members: pa.Table) -> pa.Table:
-    """Each visitor's ``k`` nearest, by their true distance, of the members that it meets here first."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    """Each visitor's ``k`` nearest, by their true distance, among the members of its leaves."""
+    found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     if len(visitors) and len(members):
-        own_leaves, all_leaves = members["leaf"].to_numpy(), to_matrix(members["leaves"])
-        ids, matrix = members["vec_id"].to_numpy(), _doubles(members)
-        for query_id, query, bits in zip(visitors["query_id"].to_numpy(), _doubles(visitors), visitors["visits"]):
-            visited = _visited(bits)
-            rows = np.flatnonzero(visited[own_leaves] & (ids != query_id))
-            rows = rows[all_leaves[rows, visited[all_leaves[rows]].argmax(axis=1)] == own_leaves[rows]]
-            scores = np.sqrt(np.square(matrix[rows] - query).sum(axis=1))
-            order = np.lexsort((ids[rows], scores))
-            nearest = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-            found.append((np.full(len(nearest), query_id), ids[rows[nearest]], scores[nearest]))
+        lists = Shortlists(
+            visitors["query_id"].to_numpy(), _doubles(visitors), members["vec_id"].to_numpy(), _doubles(members), k
+        )
+        visitor_of = unchunk(visitors["leaves"]).value_parent_indices().to_numpy()
+        visits, rows = _places_by_leaf(flat_values(visitors["leaves"])), _places_by_leaf(members["leaf"].to_numpy())
+        for leaf in visits.keys() & rows.keys():
+            lists.offer(visitor_of[visits[leaf]], rows[leaf])
             if compared is not None:
-                compared.add(len(rows))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+                compared.add(len(visits[leaf]) * len(rows[leaf]))
+        found = lists.listed()
+    return pa.table(list(found), ["query_id", "vec_id", "score"])
+
+
+def _places_by_leaf(leaves: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(leaves, kind="stable")
+    starts = run_bounds(leaves[order])[:-1]
+    return dict(zip(leaves[order[starts]].tolist(), np.split(order, starts[1:])))
