@@ -33,8 +33,11 @@ EMPTY_TEXT_IS_NOT_NULL = {"nullValue": "\ufffe"}
 # times would be read leniently and in the session's time zone.
 TIMES_AS_TEXT = {"preferDate": False, "timestampFormat": "'never'", "timestampNTZFormat": "'never'"}
 
-# Options that would move the boundaries of records, or change what becomes of a bad one.
-_LINE_BY_LINE_OPTIONS = set("header quote escape comment delimiter linesep encoding charset mode".split())
+# Options that would move the boundaries of records, find other files, or change what becomes of a bad record.
+_LINE_BY_LINE_OPTIONS = set("quote escape comment delimiter linesep charset mode recursivefilelookup".split())
+
+# The encodings that Spark knows in which a quote, a separator and a line end are the bytes that they are in ASCII.
+_SPLITTABLE_ENCODINGS = {"utf-8", "iso-8859-1"}
 
 # Spark's own format stops at milliseconds.
 _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -49,8 +52,7 @@ def has_line_breaks(spark: SparkSession, path: str, name_pattern: str = "*") ->
 
     Unless the session declares it, a parallel scan looks for a line with an odd number of quotes.
     """
-    declared = {"true": True, "false": False, "auto": None}[spark.conf.get(LINE_BREAKS_SETTING, "auto").lower()]
-    if declared is not None:
+    if (declared := _declared_line_breaks(spark)) is not None:
         return declared
     return spark.read.text(path, pathGlobFilter=name_pattern).where(records.has_unpaired_quote("value")).count() > 0
 
@@ -61,23 +63,37 @@ def read_located_lines(spark: SparkSession, path: str, name_pattern: str = "*")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read a headed UTF-8 CSV file, folder or glob as one table. Large files are split over many tasks.
+    """Read a CSV file, folder or glob as one table. Large files are split over many tasks.
+
+    ``options`` override the dialect, which is headed UTF-8. Quoted fields may hold line breaks, also with
+    ``header=False`` or ``encoding="ISO-8859-1"``. Without a schema, types are inferred from the files. With
+    one, a header that names other columns or a field of the wrong type fails the read.
 
-    With a schema, a header that names other columns or a field of the wrong type fails the read.
-    Without one, types are inferred from the files. ``options`` override the dialect. Quoted fields may
-    hold line breaks, and a quote that is never closed raises ``DamagedFileError``. ``multiLine=False``
-    declares that every line is a record, and lets such quotes pass as text.
+    ``DamagedFileError`` names the file and line of a quote that is never closed, a record with too many or
+    too few fields, bytes of another encoding, or a header unlike that of the other files. ``multiLine=False``
+    skips these checks: it declares that every line is a record, and lets stray quotes pass as text.
     """
-    unsupported = sorted(name for name in options if name.lower() in _LINE_BY_LINE_OPTIONS)
+    unsupported = sorted(name for name, value in options.items() if _needs_single_lines(name, value))
+    declared = options.pop("multiLine", _declared_line_breaks(spark))
     options, name_pattern = CSV_DIALECT | options, options.get("pathGlobFilter", "*")
-    if not (options.pop("multiLine") if "multiLine" in options else has_line_breaks(spark, path, name_pattern)):
+    if declared is not None:
+        by_records = declared
+    elif unsupported:
+        by_records = has_line_breaks(spark, path, name_pattern)
+    else:
+        lines = _decoded(records.located_lines(spark.read.text(path, pathGlobFilter=name_pattern)), options)
+        by_records = not _are_regular(lines, options.get("sep", ","), compare_headers=options["header"] and not schema)
+
+    if not by_records:
         if schema is None:
             return spark.read.options(**{"inferSchema": True} | options).csv(path)
         return spark.read.schema(schema).options(**{"mode": "FAILFAST", "enforceSchema": False} | options).csv(path)
 
     if unsupported:
         raise ValueError(f"{path} has quotes that span lines, and {', '.join(unsupported)} need multiLine=False.")
-    found = records.split_records(read_located_lines(spark, path, name_pattern), options.get("sep", ","))
+    found = _split(read_located_lines(spark, path, name_pattern), options)
+    if not options["header"]:
+        found = found._replace(rows=found.rows.withColumn("is_header", F.lit(False)))
     parsed = _parse(found, _infer_schema(found.rows, options) if schema is None else schema, options)
     require_sound(_judge_files(found, parsed))
     return parsed.where("NOT is_header").select("row.*")
@@ -90,10 +106,11 @@ def screen_csv_files(
 
     A verdict is ``(file_name, reason, line_no)``, with the first line at fault. The reason is the first
     that applies of 'open_quote' (an odd number of quotes), 'field_count', 'stray_quotes' (an even number
-    of quotes without a partner), 'wrong_header', 'wrong_type' and 'empty', or null for a sound file.
+    of quotes without a partner), 'wrong_header', 'wrong_type', 'wrong_encoding' and 'empty', or null for a
+    sound file.
     """
     options, lines = CSV_DIALECT | options, read_located_lines(spark, folder, "*.csv")
-    found = records.split_records(lines, options.get("sep", ","))
+    found = _split(lines, options)
     parsed = _parse(found, schema, options)
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())}))
     verdicts = stage(
@@ -115,9 +132,48 @@ def require_sound(verdicts: DataFrame) -> None:
         raise DamagedFileError(f"{first.file_name} is damaged: {first.reason}{place}. Damaged files: {count}.")
 
 
+def _declared_line_breaks(spark: SparkSession) -> bool | None:
+    return {"true": True, "false": False, "auto": None}[spark.conf.get(LINE_BREAKS_SETTING, "auto").lower()]
+
+
+def _needs_single_lines(option: str, value: object) -> bool:
+    if option.lower() == "encoding":
+        return str(value).lower() not in _SPLITTABLE_ENCODINGS
+    return option.lower() in _LINE_BY_LINE_OPTIONS
+
+
+def _decoded(lines: DataFrame, options: dict) -> DataFrame:
+    encoding = options.get("encoding", "utf-8").lower()
+    return lines if encoding == "utf-8" else lines.withColumn("value", F.decode(lines.value.cast("binary"), encoding))
+
+
+def _are_regular(lines: DataFrame, separator: str, compare_headers: bool) -> bool:
+    """Whether every line is a whole record of valid text and of the same width, so that Spark's reader is safe.
+
+    That reader would cut or pad other records, at least when a query leaves out some columns, and replace
+    invalid bytes. When it infers the schema, it also takes the header of one file for that of all.
+    """
+    line = F.col("value")
+    filled = lines.where(F.trim(line) != "").withColumn("fields", records.field_count(line, separator))
+    headers = [row.value for row in filled.take(1)] if compare_headers and len(lines.inputFiles()) > 1 else []
+    per_file = filled.groupBy("file_path").agg(
+        F.min("fields").alias("fewest"),
+        F.max("fields").alias("most"),
+        F.bool_and(F.is_valid_utf8(line) & ~records.has_unpaired_quote(line)).alias("is_plain"),
+        F.bool_or(line.isin(headers) if headers else F.lit(True)).alias("has_header"),
+    )
+    regular = F.bool_and(F.col("is_plain") & F.col("has_header")) & (F.min("fewest") == F.max("most"))
+    return per_file.agg(F.coalesce(regular, F.lit(True))).first()[0]
+
+
+def _split(lines: DataFrame, options: dict) -> records.Records:
+    return records.split_records(_decoded(lines, options), options.get("sep", ","))
+
+
 def _parse(found: records.Records, schema: StructType | str, options: dict) -> DataFrame:
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return stage(records.parse_records(found.rows, declared, options).drop("record"))
+    defect = F.coalesce("defect", F.when(~F.is_valid_utf8("record"), "wrong_encoding"))
+    return stage(records.parse_records(found.rows, declared, options).withColumn("defect", defect).drop("record"))
 
 
 def _infer_schema(found: DataFrame, options: dict) -> StructType:
@@ -138,6 +194,7 @@ def _judge_files(found: records.Records, parsed: DataFrame) -> DataFrame:
         "stray_quotes": count("open_quote"),
         "wrong_header": count("wrong_header"),
         "wrong_type": count("wrong_type"),
+        "wrong_encoding": count("wrong_encoding"),
     }
     # Every file has a header, so these few rows are enough to list them all.
     verdicts = parsed.where(F.col("is_header") | F.isnotnull("defect")).groupBy("file_path").agg(

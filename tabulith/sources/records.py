@@ -88,6 +88,14 @@ def has_unpaired_quote(text: Column | str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
 
 
+def field_count(record: Column, separator: str) -> Column:
+    """The number of fields of a record. Separators inside quoted fields do not count."""
+    quoted_field = rf'(?<=\A|\Q{separator}\E)"{_QUOTED_TEXT}"'
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
+    removed = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(separator), F.lit("")))
+    return 1 + (removed / len(separator.encode())).cast("int")
+
+
 def split_records(lines: DataFrame, separator: str = ",") -> Records:
     """The records of whole files of ``located_lines``.
 
@@ -96,7 +104,8 @@ def split_records(lines: DataFrame, separator: str = ",") -> Records:
     """
     grammar, text = _Grammar.of(separator), F.col("text")
     ended = F.concat("value", F.lit("\n"))
-    parts = F.when(F.col("value").contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    has_bare_return = F.replace(ended, F.lit("\r\n"), F.lit("")).contains("\r")
+    parts = F.when(has_bare_return, _split_after_returns(ended)).otherwise(F.array(ended))
     judged = lines.select("file_path", "split", F.explode(parts).alias("text")).withColumns(
         {
             "opens": has_unpaired_quote(text) & text.rlike(grammar.opens),
@@ -131,14 +140,12 @@ def parse_records(records: DataFrame, schema: StructType, options: Mapping[str,
     settings |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED, "multiLine": "false"}
     row = F.from_csv("record", StructType([*schema, StructField(_UNPARSED, StringType())]).toDDL(), settings)
 
-    separator = rf"\Q{settings.get('sep', ',')}\E"
-    unquoted = F.regexp_replace("record", rf'(?<=\A|{separator})"{_QUOTED_TEXT}"', "")
     headings = F.from_csv("record", ", ".join(f"h{place} string" for place in range(len(schema))), settings)
     misnamed = F.array(*[F.lower(headings[f"h{place}"]) != name.lower() for place, name in enumerate(schema.names)])
     is_suspect = F.col("is_header") | F.isnotnull(f"row.{_UNPARSED}")
     tests = [
         has_unpaired_quote("record"),
-        is_suspect & (F.regexp_count(unquoted, F.lit(separator)) != len(schema) - 1),
+        is_suspect & (field_count(F.col("record"), settings.get("sep", ",")) != len(schema)),
         F.col("is_header") & F.array_contains(misnamed, True),
         is_suspect & ~F.col("is_header"),
     ]
@@ -148,6 +155,12 @@ def parse_records(records: DataFrame, schema: StructType, options: Mapping[str,
     return parsed.withColumns({"row": F.col("row").dropFields(_UNPARSED), "defect": defect})
 
 
+def _split_after_returns(text: Column) -> Column:
+    """Cut after each CR that no LF follows. The detour through Latin-1 keeps bytes that are not UTF-8 as they are."""
+    parts = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), r"(?<=\r)(?!\n)")
+    return F.transform(parts, lambda part: F.encode(part, "ISO-8859-1").cast("string"))
+
+
 def _contexts(chunks: DataFrame) -> DataFrame:
     """What each chunk has to know of the rest of its file, from one summary row per chunk."""
     in_file = Window.partitionBy("file_path")

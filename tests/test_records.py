@@ -96,9 +96,43 @@ def test_an_unclosed_quote_is_an_error_that_names_its_file_and_line(spark, tmp_p
         files.read_csv(spark, str(tmp_path), schema)
 
 
+@pytest.mark.parametrize(
+    ("content", "schema", "fault"),
+    [
+        (b"id,town\n1,Bonn\n2,Frankfurt, Oder\n", None, "field_count in line 3"),
+        (b'id,town\n1,"Bonn, Rhein"\n\n2', "id int, town string", "field_count in line 4"),
+        (b"town,id\nBonn,1\n", None, "wrong_header in line 1"),
+        (b"id,town\r1,Bonn\r2,K\xf6ln\r", "id int, town string", "wrong_encoding in line 3"),
+        (b"id,town\r\n1,Orl\xe9\r\n2,Bonn\r\n", None, "wrong_encoding in line 2"),
+    ],
+)
+def test_damage_is_an_error_even_where_no_field_spans_lines(spark, tmp_path, content, schema, fault):
+    (tmp_path / "a.csv").write_text("id,town\n7,Ulm\n")
+    (tmp_path / "b.csv").write_bytes(content)
+    with pytest.raises(files.DamagedFileError, match=f"b.csv is damaged: {fault}. Damaged files: 1"):
+        files.read_csv(spark, str(tmp_path), schema)
+
+
+def test_regular_files_are_read_in_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(';town\r\n1;"Köln; ""Rhein"""\r\n\r\n', encoding="utf-8-sig", newline="")
+    (tmp_path / "b.csv").write_text(";town\n2;\n")
+    found = files.read_csv(spark, str(tmp_path), sep=";")
+    assert_rows(found, [(1, 'Köln; "Rhein"'), (2, None)])
+    assert sorted(path.rsplit("/", 1)[1] for path in found.inputFiles()) == ["a.csv", "b.csv"]
+
+
+@pytest.mark.parametrize("schema", [None, "no int, address string"])
+def test_fields_span_lines_in_latin_1_and_without_a_header(spark, tmp_path, tiny_tasks, schema):
+    rows = [(no, f"Königstraße {no}\nOrlé") for no in range(200)]
+    (tmp_path / "a.csv").write_text("".join(f'{no},"{address}"\n' for no, address in rows), encoding="latin-1")
+    assert_rows(files.read_csv(spark, str(tmp_path), schema, header=False, encoding="ISO-8859-1"), rows)
+
+
 def test_another_dialect_is_read_line_by_line_or_not_at_all(spark, tmp_path):
     (tmp_path / "a.csv").write_text('1,a 5" disk\n2,b\n')
-    with pytest.raises(ValueError, match="header need multiLine=False"):
+    with pytest.raises(ValueError, match="comment need multiLine=False"):
+        files.read_csv(spark, str(tmp_path), header=False, comment="#")
+    with pytest.raises(files.DamagedFileError, match="open_quote in line 1"):
         files.read_csv(spark, str(tmp_path), header=False)
     assert_rows(files.read_csv(spark, str(tmp_path), header=False, multiLine=False), [(1, 'a 5" disk'), (2, "b")])
 
