@@ -20,6 +20,7 @@ from tabulith.sources.workspace import checkpoint
 _ROW_BITS = 33
 _TOP_SALTS = 256
 _COPIES_PER_CHUNK = 50_000
+_ROWS_PER_STRETCH = 500_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:
@@ -72,10 +73,20 @@ def running_totals(
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows of every group from 1, however large the group is."""
+    """Number the rows of every group from 1, however large the group is.
+
+    All rows are numbered through, and each group's first number is taken off. It is sent to every
+    stretch of numbers that the group covers, so that no key of that join is hot.
+    """
+
+    def stretch(number: str) -> Column:
+        return F.floor(F.col(number) / _ROWS_PER_STRETCH)
+
     numbered, _ = number_rows(rows, [*by, *order], name)
-    firsts = broadcast_if_small(numbered.groupBy(*by).agg(F.min(name).alias("_first")))
-    return attach(numbered, firsts, by).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    spans = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+    firsts = spans.select(*by, F.explode(F.sequence(stretch("_first"), stretch("_last"))).alias("_stretch"), "_first")
+    placed = attach(numbered.withColumn("_stretch", stretch(name)), broadcast_if_small(firsts), [*by, "_stretch"])
+    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first", "_stretch")
 
 
 def top_per_group(

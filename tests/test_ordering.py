@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabulith.operators import ordering, sequences, skew
+from tabulith.operators import joins, ordering, sequences, skew
 from tests.comparing import assert_rows
 
 SCHEMA = "team string, step int, amount int"
@@ -49,6 +49,16 @@ def test_rows_are_numbered_within_their_group(rows):
     assert_rows(ordering.number_within(rows, ["team"], ["step"], "place"), expected)
 
 
+def test_a_hot_group_is_spread_when_the_groups_are_too_many_to_broadcast(rows, monkeypatch, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(ordering, "_ROWS_PER_STRETCH", 50)
+    numbered = ordering.number_within(rows, ["team"], ["step"], "place")
+    assert_rows(numbered, [(*row, place) for team in TEAMS for place, row in enumerate(team, start=1)])
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
+    assert max(count for _, count in per_task) < len(TEAMS[0]) / 2
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_rows_per_group(rows, k):
     expected = [(*row, place) for team in TEAMS for place, row in enumerate(team[::-1][:k], start=1)]
