@@ -5,29 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulith.operators.skew import MAX_HOT_KEYS, hottest_keys, is_among
+from tabulith.operators.skew import MAX_HOT_KEYS, deal_by_count, hottest_keys, is_among
 
 
 def with_successor(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_by: Column) -> DataFrame:
     """The distinct rows, each with ``successor``: the ``order`` columns of its group's next row, or null.
 
-    Ordinary groups take one shuffle and one window. Hot ones are cut by ``slice_by``, which must
-    never fall along the order, like the minute of a day's events. Their rows find their successor
-    inside their slice, and only the first and last row of each slice meet per group.
+    Ordinary groups take one shuffle and one window, in tasks of a bounded number of rows. Hot ones are
+    cut by ``slice_by``, which must never fall along the order, like the minute of a day's events. Their
+    rows find their successor inside their slice, and only the first and last row of each slice meet per group.
     """
     following = F.lead(F.struct(*order))
     in_group = Window.partitionBy(*by).orderBy(*order)
     hottest = hottest_keys(rows, by)
     hot = is_among(by, hottest) if len(hottest) < MAX_HOT_KEYS else F.lit(True)
-    ordinary = rows.where(~hot).repartition(*by).distinct().withColumn("successor", following.over(in_group))
+    n_hot, n_ordinary = rows.agg(F.count_if(hot), F.count_if(~hot)).first()
+    dealt = deal_by_count(rows.where(~hot), by, n_ordinary)
+    ordinary = dealt.distinct().withColumn("successor", following.over(in_group))
 
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    sliced = (
-        rows.where(hot)
-        .distinct()
-        .withColumn("_slice", slice_by)
-        .withColumns({"successor": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
-    )
+    slices = deal_by_count(rows.where(hot).distinct().withColumn("_slice", slice_by), [*by, "_slice"], n_hot)
+    sliced = slices.withColumns({"successor": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
     closes = F.isnull("successor")
     across = (
         sliced.where(F.col("_opens") | closes)

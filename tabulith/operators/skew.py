@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and dealing the others out evenly."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 HOT_ROWS = 5_000_000
 HOT_SHARE = 0.02
 MAX_HOT_KEYS = 1000
+ROWS_PER_TASK = 500_000
 
 _PROBED_SHARE = 0.002
 _MIN_EVIDENCE = 5
@@ -29,3 +30,12 @@ def hottest_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
 def is_among(key: Sequence[str], hashes: Sequence[int]) -> Column:
     """True for rows with one of the ``hottest_keys``. The key must have the types that were probed."""
     return F.xxhash64(*key).isin(hashes) if hashes else F.lit(False)
+
+
+def deal_by_count(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Partition about ``count`` rows by key, into as many tasks as it takes to keep each of them small.
+
+    Adaptive execution goes by compressed bytes and only ever merges partitions. Narrow rows take many
+    times those bytes in a sort or a hash table, so its tasks need more memory the larger the table is.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // ROWS_PER_TASK), *key)

@@ -1,9 +1,11 @@
 """Shopper journeys."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
+from tabulith.operators import skew
 from tabulith.operators.markov import propagate
 from tabulith.plans.shop import events, journeys
 from tabulith.streaming import visits
@@ -115,3 +117,25 @@ def test_a_state_without_a_way_out_keeps_its_share(table):
     staying = [("all", step, "a", 0.5**step) for step in range(1, 14)]
     ended = [("all", step, "end", 1 - 0.5**step) for step in range(1, 14)]
     assert_rows(propagate(chain, starts, 13), staying + ended)
+
+
+@pytest.fixture
+def busy_day(table, monkeypatch):
+    """900 events, where a task is to take 20."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    way = list(enumerate(["fruit", "dairy", "checkout"]))
+    rows = [(datetime(2024, 1, 1, 8, minute), no, aisle) for no in range(300) for minute, aisle in way]
+    return table(rows, "ts timestamp_ntz, customer_no bigint, aisle string")
+
+
+def tasks_for_visits(result, capsys) -> set[int]:
+    """Into how many partitions the plan shuffles rows by visit."""
+    result.explain()
+    shuffles = re.findall(r"hashpartitioning\(visit_date#\d+, customer_no.*?, (\d+)\)", capsys.readouterr().out)
+    return set(map(int, shuffles))
+
+
+def test_more_events_make_more_tasks_for_the_time_per_aisle(busy_day, capsys):
+    minutes = journeys.minutes_per_aisle(busy_day)
+    assert tasks_for_visits(minutes, capsys) == {46}
+    assert_rows(minutes, [(date(2024, 1, 1), no, 0.0, 1.0, 0.0, 1.0, 0.0, 0.0) for no in range(300)])
