@@ -44,16 +44,18 @@ def factorize(cells: DataFrame, settings: Factorization = Factorization()) -> tu
     everybody has rated is solved exactly, once, and no task has to hold its ratings.
 
     The cells are laid out once for each side, in its order, and then only factors and sums move. The
-    factors of a side that is measured to be small are broadcast. Otherwise they are routed to the blocks
-    that need them; both ways give the same result.
+    factors of a side are broadcast if they are so small that all half-steps together send no more than one
+    broadcast may. Otherwise they are routed to the blocks that need them; both ways give the same result.
     """
 
     def start(side: str) -> DataFrame:
         draws = F.array(*[uniform([side, F.lit(position)], settings.seed) for position in range(settings.rank)])
         return cells.select(side).distinct().withColumn("factors", draws)
 
-    sides = list(_OTHER_SIDE)
-    is_small = dict(zip(sides, run_concurrently(cells.sparkSession, lambda side: fits_broadcast(start(side)), sides)))
+    def fits(side: str) -> bool:
+        return fits_broadcast(start(side), times=2 * settings.iterations)
+
+    is_small = dict(zip(_OTHER_SIDE, run_concurrently(cells.sparkSession, fits, _OTHER_SIDE)))
     with contextlib.ExitStack() as cleanup:
         half_steps = {
             side: _by_broadcast(cells, side, settings)
@@ -93,7 +95,9 @@ def _by_blocks(cells: DataFrame, side: str, settings: Factorization) -> Iterator
     with pinned(blocked, "block") as blocks, pinned(blocks.select(other, "block").distinct(), other) as routes:
 
         def half_step(factors: DataFrame) -> DataFrame:
-            parts = apply_to_pairs(blocks, routes.join(factors, other), ["block"], _normal_equations, schema)
+            # Left to itself, Spark would broadcast the smaller table again in every half-step.
+            sent = routes.join(factors.hint("merge"), other)
+            parts = apply_to_pairs(blocks, sent, ["block"], _normal_equations, schema)
             return stage(parts.groupBy(side).agg(*summary))
 
         yield half_step

@@ -18,12 +18,12 @@ HOT_KEY_SALTS = 4096
 How = Literal["inner", "left"]
 
 
-def fits_broadcast(lookup: DataFrame, row_count: int | None = None) -> bool:
-    """Whether a computed table is measured to be within the bounds on rows and on bytes."""
+def fits_broadcast(lookup: DataFrame, row_count: int | None = None, times: int = 1) -> bool:
+    """Whether a computed table is measured to be within the bounds on rows and, sent so many ``times``, on bytes."""
     if row_count is not None and row_count > MAX_BROADCAST_ROWS:
         return False
     size = measure(lookup, row_count)
-    return size.rows <= MAX_BROADCAST_ROWS and size.bytes <= MAX_BROADCAST_BYTES
+    return size.rows <= MAX_BROADCAST_ROWS and times * size.bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:

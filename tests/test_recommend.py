@@ -136,6 +136,14 @@ def test_blocks_give_the_same_factors_as_broadcasts_and_no_half_step_shuffles_a_
     assert len(ways_of_cells) == 4 and not any("Exchange" in way for way in ways_of_cells)
 
 
+def test_factors_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(factorization, "_by_broadcast", lambda *_: pytest.fail("The factors were broadcast."))
+    cells = table([(user, str(item), 3.0) for user in range(20) for item in range(20)], CELLS)
+    users, items = factorization.factorize(cells, factorization.Factorization(iterations=2))
+    assert (factor_matrix(users, "user") @ factor_matrix(items, "item").T).values == pytest.approx(3, abs=0.1)
+
+
 def test_pivoting_finds_what_trying_every_subset_finds():
     draw = np.random.default_rng(3)
     bases, targets = draw.random((200, 8, 5)), draw.normal(size=(200, 5))
