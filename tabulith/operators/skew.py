@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task, and dealing the others out evenly."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +39,13 @@ def deal_by_count(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     times those bytes in a sort or a hash table, so its tasks need more memory the larger the table is.
     """
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // ROWS_PER_TASK), *key)
+
+
+def summarise_by_key(rows: DataFrame, key: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation that groups by the key, or more finely, and has nearly as many groups as rows.
+
+    Aggregating before the shuffle would hold most of a file's rows in memory and save little. So ordinary
+    keys are dealt out first, and only the rows of hot keys collapse where they are read.
+    """
+    hot = is_among(key, hottest_keys(rows, key))
+    return summarise(deal_by_count(rows.where(~hot), key, rows.count())).unionByName(summarise(rows.where(hot)))

@@ -11,6 +11,7 @@ from tabulith.operators.joins import attach
 from tabulith.operators.markov import propagate, transition_probabilities
 from tabulith.operators.reshape import literal_table
 from tabulith.operators.sequences import with_successor
+from tabulith.operators.skew import summarise_by_key
 from tabulith.plans.shop.events import VISIT, read_events, visit_events
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import scratch_path
@@ -85,6 +86,11 @@ def merge_visits(parts: DataFrame) -> DataFrame:
     )
 
 
+def whole_visits(events: DataFrame) -> DataFrame:
+    """``merge_visits`` for a table that holds all events."""
+    return summarise_by_key(single_event_visits(events), VISIT, merge_visits)
+
+
 def visit_steps(events: DataFrame) -> DataFrame:
     """The distinct events, each with the ``successor`` that follows it in its visit.
 
@@ -126,7 +132,7 @@ def estimate_transitions(events: DataFrame, final_aisle: str = CHECKOUT) -> Data
 
 def entry_shares(events: DataFrame) -> DataFrame:
     """How many visits, and what share of them, begin in each aisle."""
-    counted = merge_visits(single_event_visits(events)).groupBy("entry_aisle").agg(F.count("*").alias("visits"))
+    counted = whole_visits(events).groupBy("entry_aisle").agg(F.count("*").alias("visits"))
     return attach(counted, counted.agg(F.sum("visits").alias("all_visits"))).select(
         "entry_aisle", "visits", (F.col("visits") / F.col("all_visits")).alias("share")
     )
@@ -181,7 +187,7 @@ def aisle_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each visit began, and how long it lasted."""
-    return merge_visits(single_event_visits(read_events(spark, data_dir)))
+    return whole_visits(read_events(spark, data_dir))
 
 
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:

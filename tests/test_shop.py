@@ -139,3 +139,16 @@ def test_more_events_make_more_tasks_for_the_time_per_aisle(busy_day, capsys):
     minutes = journeys.minutes_per_aisle(busy_day)
     assert tasks_for_visits(minutes, capsys) == {46}
     assert_rows(minutes, [(date(2024, 1, 1), no, 0.0, 1.0, 0.0, 1.0, 0.0, 0.0) for no in range(300)])
+
+
+def test_more_events_make_more_tasks_for_the_entry_aisles(busy_day, capsys):
+    shares = journeys.entry_shares(busy_day)
+    assert tasks_for_visits(shares, capsys) == {46}
+    assert_rows(shares, [("fruit", 300, 1.0)])
+
+
+def test_hot_and_ordinary_visits_are_each_merged_once(busy_day, monkeypatch):
+    monkeypatch.setattr(skew, "_PROBED_SHARE", 1.0)
+    crowd = busy_day.selectExpr("ts", "0L AS customer_no", "aisle")
+    merged = journeys.whole_visits(busy_day.union(crowd))
+    assert_rows(merged.select("customer_no", "duration_seconds"), [(no, 120) for no in range(300)])
