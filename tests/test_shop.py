@@ -152,3 +152,10 @@ def test_hot_and_ordinary_visits_are_each_merged_once(busy_day, monkeypatch):
     crowd = busy_day.selectExpr("ts", "0L AS customer_no", "aisle")
     merged = journeys.whole_visits(busy_day.union(crowd))
     assert_rows(merged.select("customer_no", "duration_seconds"), [(no, 120) for no in range(300)])
+
+
+def test_more_events_make_more_tasks_for_the_transitions(busy_day, capsys):
+    chain = journeys.estimate_transitions(busy_day)
+    assert tasks_for_visits(chain, capsys) == {46}
+    moves = [("fruit", "dairy"), ("dairy", "checkout"), ("checkout", "checkout")]
+    assert_rows(chain, [(*move, 300, 1.0) for move in moves])
