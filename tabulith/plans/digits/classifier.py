@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions.draws import holdout_split
 from tabulith.functions.numeric import argmax
+from tabulith.operators.batches import small_batches
 from tabulith.operators.images import to_tensors
 from tabulith.operators.joins import attach
 from tabulith.operators.metrics import on_split, surprise
@@ -60,13 +61,15 @@ def run_digit_training(spark: SparkSession, input_dir: str, output_dir: str) ->
     images = read_images(spark, input_dir).drop("file_name").withColumn("split_name", split_name)
     # MLlib averages the gradient over blocks of rows, so their layout must not depend on the cluster.
     tasks = max(MIN_TASKS, images.count() // IMAGES_PER_TASK)
-    tensors = checkpoint(to_tensors(images.repartition(tasks, "image_id").sortWithinPartitions("image_id"), SIDE))
+    with small_batches(spark):
+        tensors = checkpoint(to_tensors(images.repartition(tasks, "image_id").sortWithinPartitions("image_id"), SIDE))
     training = tensors.where(F.col("split_name") == "train").withColumnRenamed("digit", "label")
     network = train_network(training, LAYER_SIZES)
 
     store = Store(spark, output_dir)
     tables = {"digit_model": network.to_table(spark), "digit_predictions": classify(tensors, network)}
-    predictions = store.replace_all(tables)["digit_predictions"]
+    with small_batches(spark):
+        predictions = store.replace_all(tables)["digit_predictions"]
     store.replace("digit_metrics", split_metrics(predictions))
     return predictions.drop("digit")
 

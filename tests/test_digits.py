@@ -6,7 +6,8 @@ import itertools
 import numpy as np
 import pytest
 
-from tabulith.operators.networks import DenseNetwork, softmax
+from tabulith.operators import batches
+from tabulith.operators.networks import DenseNetwork, apply_model, softmax
 from tabulith.plans.digits import classifier, scoring
 from tests.comparing import assert_rows, records
 
@@ -102,3 +103,25 @@ def test_the_classifier_learns_and_its_saved_model_scores_alike(spark, larger_di
 
     rescored = classifier.run_digit_labelling(spark, larger_dir, store.root).select("image_id", "probabilities")
     assert_rows(rescored, [(row.image_id, row.probabilities) for row in rows])
+
+
+@pytest.fixture
+def blank_scans(folder_of, monkeypatch) -> str:
+    """A folder of 80 images, of which a model refuses to score more than three at a time."""
+
+    def apply_to_few(model, inputs):
+        def checked(batch):
+            if len(batch) > 3:
+                raise MemoryError(f"{len(batch)} images at once.")
+            return model(batch)
+
+        return apply_model(checked, inputs)
+
+    monkeypatch.setattr(batches, "WIDE_ROWS_PER_BATCH", 3)
+    monkeypatch.setattr(classifier, "apply_model", apply_to_few)
+    return folder_of(digit_images=[(no, f"{no}.png", 1, 1, 1, [0]) for no in range(80)])
+
+
+def test_training_scores_few_images_at_a_time_and_leaves_the_session_as_it_was(spark, blank_scans, store):
+    assert classifier.run_digit_training(spark, blank_scans, store.root).count() == 80
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
