@@ -14,6 +14,7 @@ from tabulith.operators.trees import (
     TreeSettings,
     fit_forest_regressor,
     fit_tree_regressor,
+    in_leaf_order,
     predict,
     with_features,
 )
@@ -70,7 +71,7 @@ def _with_tree_predictions(hours: DataFrame, trees: TreeSettings) -> DataFrame:
         lambda: fit_tree_regressor(training, trees),
         lambda: fit_forest_regressor(training, trees),
     )
-    return predict(forest, predict(tree, examples, "tree"), "forest").drop("features")
+    return predict(forest, predict(tree, in_leaf_order(tree, examples), "tree"), "forest").drop("features")
 
 
 def penalised_coefficients(rentals: DataFrame) -> DataFrame:
