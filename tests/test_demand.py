@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabulith.operators import trees
 from tabulith.plans import expected_sql
 from tabulith.plans.demand import exploration, forecasts, rentals
 from tabulith.plans.demand.rentals import FEATURES, TARGET
@@ -167,3 +168,18 @@ def test_without_hours_there_are_no_curves_but_all_pairs_of_features(spark, fold
     folder = folder_of(rentals=[])
     assert forecasts.demand_fit_density(spark, folder).collect() == []
     assert_rows(exploration.demand_feature_correlations(spark, folder).select("n", "correlation"), [(0, None)] * 361)
+
+
+def test_the_leaderboard_fits_and_scores_its_forest_in_the_order_of_leaves(spark, data_dir, monkeypatch):
+    in_leaf_order, sorted_rows = trees.in_leaf_order, []
+
+    def counted(tree, rows):
+        sorted_rows.append(rows.count())
+        return in_leaf_order(tree, rows)
+
+    monkeypatch.setattr(trees, "MAX_UNSORTED_CASES", 10)
+    monkeypatch.setattr(trees, "in_leaf_order", counted)
+    monkeypatch.setattr(forecasts, "in_leaf_order", counted)
+    settings = trees.TreeSettings(trees.Growth(depth=3), trees.Growth(depth=3), forest_size=3)
+    best = forecasts.rank_models(forecasts.read_rentals(spark, data_dir), settings).first()
+    assert sorted_rows == [best.labelled_rows - best.test_rows, best.labelled_rows]
