@@ -125,3 +125,8 @@ def blank_scans(folder_of, monkeypatch) -> str:
 def test_training_scores_few_images_at_a_time_and_leaves_the_session_as_it_was(spark, blank_scans, store):
     assert classifier.run_digit_training(spark, blank_scans, store.root).count() == 80
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_the_saved_model_labels_few_images_at_a_time(spark, blank_scans, store):
+    classifier.run_digit_training(spark, blank_scans, store.root)
+    assert classifier.run_digit_labelling(spark, blank_scans, store.root).count() == 80
