@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulith.operators.joins import join_balanced
 from tabulith.operators.similarity import approximate_neighbours, nearest_neighbours, similar_pairs
+from tabulith.operators.skew import ROWS_PER_TASK
 from tabulith.plans.recommend.ratings import FILM_NAMES, rating_cells, read_ratings
 from tabulith.sources.store import Store
 from tabulith.sources.workspace import checkpoint, scratch_path
@@ -13,18 +14,28 @@ NEIGHBOURS = 5
 
 
 def predict_from_neighbours(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each item that a user has not rated, their neighbours' mean rating weighted by similarity."""
-    mean = F.sum(F.col("rating") * F.col("similarity")) / F.sum("similarity")
+    """For each item that a user has not rated, their neighbours' mean rating weighted by similarity.
+
+    The neighbours' ratings and the user's own meet in one shuffle, into ranges of users that a task can
+    hold. The result stays in those ranges, so ordering it by user takes no further shuffle.
+    """
+    mean, n_cells = F.sum(F.col("rating") * F.col("similarity")) / F.sum("similarity"), cells.count()
     theirs = cells.withColumnRenamed("user", "neighbour")
+    offered = join_balanced(checkpoint(neighbours), theirs, ["neighbour"], row_count=n_cells)
+    own = cells.select("user", "item", F.lit(True).alias("own"))
     return (
-        join_balanced(checkpoint(neighbours), theirs, ["neighbour"], row_count=cells.count())
+        offered.select("user", "item", "rating", "similarity")
+        .unionByName(own, allowMissingColumns=True)
+        .repartitionByRange(1 + (1 + NEIGHBOURS) * n_cells // ROWS_PER_TASK, "user")
         .groupBy("user", "item")
         .agg(
             # Rounding must not carry a mean outside the ratings that it was taken from.
             F.greatest(F.min("rating"), F.least(mean, F.max("rating"))).alias("predicted"),
             F.count("*").cast("int").alias("neighbours"),
+            F.max("own").alias("own"),
         )
-        .join(cells, ["user", "item"], "left_anti")
+        .where(F.isnull("own"))
+        .drop("own")
     )
 
 
@@ -35,7 +46,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_neighbour_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Predict unseen titles for every user, and publish ``neighbour_predictions`` by user, best first."""
     cells = _cells(spark, input_dir)
-    predictions = checkpoint(predict_from_neighbours(cells, nearest_neighbours(cells, NEIGHBOURS)))
+    predictions = predict_from_neighbours(cells, nearest_neighbours(cells, NEIGHBOURS))
     ordered = predictions.orderBy("user", F.desc("predicted"), "item").withColumnsRenamed(FILM_NAMES)
     return Store(spark, output_dir).replace("neighbour_predictions", ordered)
 

@@ -246,3 +246,12 @@ def test_non_negative_solutions_meet_the_optimality_conditions_with_a_dead_facto
     solutions = factorization.non_negative_solutions(gram, targets)
     gradient = solutions @ gram - targets
     assert solutions.min() >= 0 and gradient.min() > -1e-9 and np.abs(solutions * gradient).max() < 1e-9
+
+
+def test_predictions_are_averaged_and_ordered_in_one_shuffle(table, capsys):
+    cells = table([(1, "a", 1.0), (2, "a", 2.0), (2, "b", 3.0), (2, "c", 5.0), (3, "b", 0.0)], CELLS)
+    nearest = table([(1, 2, 0.5), (1, 3, 0.25)], "user bigint, neighbour bigint, similarity double")
+    ordered = neighbours.predict_from_neighbours(cells, nearest).orderBy("user", "predicted")
+    ordered.explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
+    assert ordered.collect() == [(1, "b", 2.0, 2), (1, "c", 5.0, 1)]
