@@ -255,3 +255,18 @@ def test_predictions_are_averaged_and_ordered_in_one_shuffle(table, capsys):
     ordered.explain()
     assert capsys.readouterr().out.count("- Exchange") == 1
     assert ordered.collect() == [(1, "b", 2.0, 2), (1, "c", 5.0, 1)]
+
+
+@pytest.fixture
+def half_step_plans(monkeypatch, capsys):
+    """Gives the plans of a short fit whose factors are small enough for one broadcast, but not for two."""
+    settings, stage = factorization.Factorization(iterations=1), factorization.stage
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(factors, "factorize", lambda cells: factorization.factorize(cells, settings))
+    monkeypatch.setattr(factorization, "stage", lambda rows: rows.explain() or stage(rows))
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+
+def test_saved_factors_are_fitted_without_any_broadcast(spark, folder_of, half_step_plans):
+    assert factors.rating_factors(spark, folder_of(ratings=[(no, no, str(no), 3.0) for no in range(20)])).count() == 40
+    assert ["Broadcast" in plan for plan in half_step_plans()] == [False, False]
