@@ -270,3 +270,10 @@ def half_step_plans(monkeypatch, capsys):
 def test_saved_factors_are_fitted_without_any_broadcast(spark, folder_of, half_step_plans):
     assert factors.rating_factors(spark, folder_of(ratings=[(no, no, str(no), 3.0) for no in range(20)])).count() == 40
     assert ["Broadcast" in plan for plan in half_step_plans()] == [False, False]
+
+
+def test_the_model_for_new_users_is_fitted_without_any_broadcast(spark, folder_of, table, store, half_step_plans):
+    known = folder_of(ratings=[(no, no, str(no), 3.0) for no in range(20)])
+    new = table([(99, "0", 4.0)], "user_id bigint, title string, rating double")
+    assert factors.run_new_user_recommendations(spark, known, store.root, new).count() == 10
+    assert ["Broadcast" in plan for plan in half_step_plans()] == [False, False]
