@@ -47,5 +47,7 @@ def summarise_by_key(rows: DataFrame, key: Sequence[str], summarise: Callable[[D
     Aggregating before the shuffle would hold most of a file's rows in memory and save little. So ordinary
     keys are dealt out first, and only the rows of hot keys collapse where they are read.
     """
-    hot = is_among(key, hottest_keys(rows, key))
-    return summarise(deal_by_count(rows.where(~hot), key, rows.count())).unionByName(summarise(rows.where(hot)))
+    hottest = hottest_keys(rows, key)
+    hot = is_among(key, hottest)
+    ordinary = summarise(deal_by_count(rows.where(~hot), key, rows.count()))
+    return ordinary.unionByName(summarise(rows.where(hot))) if hottest else ordinary

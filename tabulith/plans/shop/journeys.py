@@ -9,7 +9,7 @@ from tabulith.functions.categories import recode
 from tabulith.functions.times import minutes_between, start_of_minute, weekday_name, whole_seconds_between
 from tabulith.operators.joins import attach
 from tabulith.operators.markov import propagate, transition_probabilities
-from tabulith.operators.reshape import literal_table
+from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.operators.sequences import with_successor
 from tabulith.operators.skew import summarise_by_key
 from tabulith.plans.shop.events import VISIT, read_events, visit_events
@@ -32,17 +32,16 @@ def count_traffic(events: DataFrame) -> DataFrame:
     ``breakdown`` names the grouping, and the parts that it does not use are null. A visit lies on
     one date, so visits are counted per date first and those counts simply add up.
     """
-    per_visit = (
-        visit_events(events)
-        .withColumn("hour_of_day", F.hour("ts"))
-        .groupingSets(
-            [[*VISIT, "aisle"], [*VISIT, "aisle", "hour_of_day"], [*VISIT, "hour_of_day"]],
-            *VISIT,
-            "aisle",
-            "hour_of_day",
-        )
-        .agg(F.count("*").alias("event_rows"))
-    )
+    aisle, hour = F.col("aisle"), F.hour("ts")
+    no_aisle, no_hour = F.lit(None).cast("string"), F.lit(None).cast("int")
+    parts = [(aisle, no_hour), (aisle, hour), (no_aisle, hour)]
+    groupings = fan_out({"aisle": place, "hour_of_day": time} for place, time in parts)
+
+    def count_events(rows: DataFrame) -> DataFrame:
+        grouped = rows.select(*VISIT, groupings).groupBy(*VISIT, "aisle", "hour_of_day")
+        return grouped.agg(F.count("*").alias("event_rows"))
+
+    per_visit = summarise_by_key(visit_events(events), VISIT, count_events)
     per_date = per_visit.groupBy("visit_date", "aisle", "hour_of_day").agg(
         F.sum("event_rows").alias("event_rows"), F.count("*").alias("visits")
     )

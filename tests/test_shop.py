@@ -159,3 +159,9 @@ def test_more_events_make_more_tasks_for_the_transitions(busy_day, capsys):
     assert tasks_for_visits(chain, capsys) == {46}
     moves = [("fruit", "dairy"), ("dairy", "checkout"), ("checkout", "checkout")]
     assert_rows(chain, [(*move, 300, 1.0) for move in moves])
+
+
+def test_more_events_make_more_tasks_for_the_traffic(busy_day, capsys):
+    traffic = journeys.count_traffic(busy_day)
+    assert tasks_for_visits(traffic, capsys) == {46}
+    assert_rows(traffic.where("aisle IS NULL"), [("weekday_hour", None, "Monday", 8, 900, 300)])
