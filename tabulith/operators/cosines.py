@@ -20,8 +20,10 @@ ROUNDING = 0.005 + 1e-8
 
 _DENSE_SHARE = 0.02
 _MAX_DENSE_ITEMS = 64
+_MAX_UNHALVED_USERS = 512
 _PRODUCTS_PER_STRETCH = 2**17
 _USERS_PER_FLOOR = 256
+_USERS_PER_STRIP = 128
 
 
 class _Entries(NamedTuple):
@@ -32,10 +34,9 @@ class _Entries(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.Table, unweighted: bool = False) -> "_Entries":
+    def of(cls, vectors: pa.Table) -> "_Entries":
         rows = pc.list_parent_indices(unchunk(vectors["items"])).to_numpy()
-        weights = np.ones(len(rows)) if unweighted else flat_values(vectors["weights"])
-        return cls(rows, flat_values(vectors["items"]), weights)
+        return cls(rows, flat_values(vectors["items"]), flat_values(vectors["weights"]))
 
     def take(self, selection: np.ndarray | slice) -> "_Entries":
         return _Entries(*(part[selection] for part in self))
@@ -53,27 +54,37 @@ def _hundredths(cosines: np.ndarray) -> np.ndarray:
     return np.rint(np.rint(cosines * 1e9) / 1e7).astype(np.int64)
 
 
+def _runs(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value's run begins in a sorted array, and how long it is."""
+    first = np.searchsorted(ordered, values)
+    return first, np.searchsorted(ordered, values, side="right") - first
+
+
+def _places(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of some runs, one run after the other."""
+    return np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+
+
 def _products(left: _Entries, right: _Entries, users: int, cost_per_user: int) -> Iterator[tuple]:
     """Multiply the entries that share an item, for one cache-sized stretch of left rows at a time.
 
     Yields the stretch, and for each product its row within the stretch, its right row and its value.
     """
     right = right.take(np.argsort(right.items, kind="stable"))
-    first = np.searchsorted(right.items, left.items)
-    partners = np.searchsorted(right.items, left.items, side="right") - first
+    first, partners = _runs(right.items, left.items)
     work = np.cumsum(np.bincount(left.rows, partners, users) + cost_per_user) // _PRODUCTS_PER_STRETCH
     for start, stop in itertools.pairwise([0, *(np.flatnonzero(np.diff(work)) + 1), users]):
         span = slice(*np.searchsorted(left.rows, [start, stop]))
         own, counts = left.take(span), partners[span]
-        partner = np.arange(counts.sum()) + np.repeat(first[span] - (np.cumsum(counts) - counts), counts)
+        partner = _places(first[span], counts)
         products = np.repeat(own.weights, counts) * right.weights[partner]
         yield slice(start, stop), np.repeat(own.rows - start, counts), right.rows[partner], products
 
 
-def _dot_products(queries: pa.Table, others: pa.Table, unweighted: bool = False) -> Iterator[tuple[slice, np.ndarray]]:
+def _dot_products(queries: pa.Table, others: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """The matrix of queries by others, stretch by stretch. Items that many have go through a dense product."""
-    left = _Entries.of(queries, unweighted)
-    right = _Entries.of(others, unweighted)
+    left = _Entries.of(queries)
+    right = _Entries.of(others)
     items, holders = np.unique(right.items, return_counts=True)
     common = items[holders > len(others) * _DENSE_SHARE][:_MAX_DENSE_ITEMS]
     left_dense, left = left.split(len(queries), common)
@@ -130,26 +141,41 @@ def nearest_above_floors(queries: pa.Table, others: pa.Table, k: int) -> tuple[p
     return best.filter(values > 0), tree
 
 
-def pairs(queries: pa.Table, others: pa.Table) -> pa.Table:
-    """The similar pairs whose query has the lower ``position``: ``(user_a, user_b, shared_items, similarity)``."""
-    users = queries["user"].to_numpy()
-    partners = others["user"].to_numpy()
-    earlier = queries["position"].to_numpy()
-    later = others["position"].to_numpy()
-    found = []
-    for (stretch, cosines), (_, shared) in zip(_dot_products(queries, others), _dot_products(queries, others, True)):
-        rows, columns = np.divmod(np.flatnonzero((cosines > 0) & (earlier[stretch, None] < later)), len(others))
-        one = users[stretch][rows]
-        other = partners[columns]
-        values = _hundredths(cosines[rows, columns])
-        result = {
-            "user_a": np.minimum(one, other),
-            "user_b": np.maximum(one, other),
-            "shared_items": shared[rows, columns].astype(np.int64),
-            "similarity": values / 100,
-        }
-        found.append(pa.table(result).filter(values > 0))
-    return pa.concat_tables(found)
+def pairs_between(lower: pa.Table, higher: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The similar pairs with the lesser id in ``lower``: ``(user_a, user_b, shared_items, similarity)``.
+
+    They come in bounded batches, for one strip of ``higher`` at a time. If alike users are adjacent in both
+    tables, the same short run of partners recurs for user after user, which takes little room in a file.
+    """
+    users, entries = lower["user"].to_numpy(), _Entries.of(lower)
+    by_item = np.argsort(entries.items)
+    items = entries.items[by_item]
+    for start in range(0, len(higher), _USERS_PER_STRIP):
+        strip = higher.slice(start, _USERS_PER_STRIP)
+        partners, right = strip["user"].to_numpy(), _Entries.of(strip)
+        left = entries.take(np.sort(by_item[_places(*_runs(items, np.unique(right.items)))]))
+        sharing, left_rows = np.unique(left.rows, return_inverse=True)
+        stretches = _products(left._replace(rows=left_rows), right, len(sharing), len(strip) // 4)
+        for stretch, rows, columns, products in stretches:
+            slots = rows * len(strip) + columns
+            shared = np.bincount(slots)
+            met = np.flatnonzero(shared > 0)
+            rows, columns = np.divmod(met, len(strip))
+            one, other = users[sharing[stretch]][rows], partners[columns]
+            values = _hundredths(np.bincount(slots, products)[met])
+            found = {"user_a": one, "user_b": other, "shared_items": shared[met], "similarity": values / 100}
+            yield pa.record_batch(found).filter((values > 0) & (one < other))
+
+
+def pairs_within(users: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``pairs_between`` for one table. It is halved by id, so that few pairs are computed from both ends."""
+    if len(users) <= _MAX_UNHALVED_USERS:
+        yield from pairs_between(users, users)
+        return
+    ids = users["user"].to_numpy()
+    is_lower = ids < np.sort(ids)[len(ids) // 2]
+    halves = users.filter(is_lower), users.filter(~is_lower)
+    yield from itertools.chain(pairs_between(*halves), *map(pairs_within, halves))
 
 
 def contenders(queries: pa.Table, listings: pa.Table, k: int) -> pa.Table:

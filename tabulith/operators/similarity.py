@@ -9,9 +9,11 @@ halves to even, so that it does not depend on the order of summation.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +24,8 @@ from tabulith.operators import cosines
 from tabulith.operators.batches import apply_in_teams, apply_to_pairs, work_units
 from tabulith.operators.bound_trees import Guide, Pairs, send_to_parts
 from tabulith.operators.boxes import BOX_SCHEMA, Boxes, BoxTree, Seekers
-from tabulith.operators.joins import broadcast_if_small, join_balanced, look_up
-from tabulith.operators.ordering import number_rows, top_per_group
+from tabulith.operators.joins import join_balanced, look_up
+from tabulith.operators.ordering import number_rows, running_totals, top_per_group
 from tabulith.operators.reshape import fan_out, literal_table
 from tabulith.session import run_concurrently
 from tabulith.sources.workspace import checkpoint
@@ -35,11 +37,12 @@ PRODUCTS_PER_BLOCK = 5_000_000
 SKETCHES = 8
 USERS_PER_SKETCH_WINDOW = 512
 
-# A task compares this many users with as many candidates; fewer if it may return every pair.
+# A task compares this many users with as many candidates.
 USERS_PER_BLOCK = 8192
-USERS_PER_BLOCK_OF_PAIRS = 2048
+# A task that lists every pair holds two ranges of users, each with up to about this many cells.
+CELLS_PER_RANGE = 2_000_000
 
-_MAX_LANES = 100
+_TILES_PER_CORE = 4
 _NEIGHBOUR_SCHEMA = "user bigint, neighbour bigint, similarity double"
 _PAIR_SCHEMA = "user_a bigint, user_b bigint, shared_items bigint, similarity double"
 _VECTOR = ["user", "items", "weights"]
@@ -114,11 +117,20 @@ def similar_pairs(cells: DataFrame) -> DataFrame:
     """Every pair of users with a similarity above 0, once: ``(user_a, user_b, shared_items, similarity)``.
 
     The result itself grows with the square of an item's raters. Prefer ``nearest_neighbours``.
+    A task hands its pairs on as it finds them, so it can take many users, and few copies of each are shuffled.
     """
     cells, of_wide_users = _set_wide_users_aside(cells)
-    users = _in_blocks(_profiles(cells), _first_rare_item(), USERS_PER_BLOCK_OF_PAIRS)
-    pairs = apply_to_pairs(*_with_later_candidates(users), ["block", "part"], cosines.pairs, _PAIR_SCHEMA)
-    return pairs.unionByName(of_wide_users)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tile := list(batches):
+            users = pa.Table.from_batches(tile)
+            ranges = users["range"].to_numpy()
+            cut = np.searchsorted(ranges, ranges[-1])
+            yield from cosines.pairs_between(users[:cut], users[cut:]) if cut else cosines.pairs_within(users)
+
+    alike = F.slice("items", 1, F.greatest("popular", F.lit(1))), F.get("weights", 0)
+    tiles = _in_tiles(_profiles(cells).where(F.isnotnull("user")).select(*_VECTOR, "popular"))
+    return tiles.sortWithinPartitions("range", *alike).mapInArrow(compare, _PAIR_SCHEMA).unionByName(of_wide_users)
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
@@ -291,20 +303,20 @@ def _in_blocks(users: DataFrame, order: Column, max_size: int) -> DataFrame:
     return ordered.withColumn("block", F.floor((F.col("position") - 1) / size))
 
 
-def _with_later_candidates(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``block`` of users once per ``part``, and in bounded parts those from there on who share an item with it.
+def _in_tiles(users: DataFrame) -> DataFrame:
+    """Give each user a ``range`` of ids, and make a partition of every two ranges and of each range alone.
 
-    The raters of a popular item are dealt into lanes, which splits that key.
+    A user is copied once per range, so there are only as many as bound a task and keep the cores busy.
     """
-    entries = F.inline(F.arrays_zip("items", "raters")).alias("item", "crowd")
-    lanes = F.least(F.ceil(F.col("crowd") / MAX_RATERS_OF_RARE_ITEM), F.lit(_MAX_LANES)).cast("int")
-    asked = users.select("block", entries).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    raters = users.select("user", F.col("block").alias("own"), entries)
-    sharing = raters.withColumn("lane", random_bucket(["user"], lanes)).join(asked, ["item", "lane"])
-    candidates = checkpoint(sharing.where(F.col("own") >= F.col("block")).select("block", "user").distinct())
-
-    parts = F.ceil(F.count("*") / USERS_PER_BLOCK_OF_PAIRS).cast("int").alias("parts")
-    blocks, vectors = broadcast_if_small(candidates.groupBy("block").agg(parts)), users.drop("raters")
-    queries = vectors.join(blocks, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = candidates.join(blocks, "block").withColumn("part", random_bucket(["user"], F.col("parts")))
-    return queries, dealt.join(vectors.drop("block"), "user")
+    cells = users.agg(F.sum(F.size("items"))).first()[0] or 1
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(cells / CELLS_PER_RANGE), math.isqrt(2 * _TILES_PER_CORE * cores))
+    own = F.floor((F.col("cells") - 1) / math.ceil(cells / ranges))
+    low, high = F.least("range", "other"), F.greatest("range", "other")
+    return (
+        running_totals(users, [], ["user"], {"cells": F.size("items")})
+        .select(*users.columns, own.alias("range"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))))
+        .repartitionById(ranges * (ranges + 1) // 2, (high * (high + 1) / 2 + low).cast("int"))
+        .drop("other")
+    )
