company_top_bigrams: shuffle word pairs as short codes

Symptom: Ranking word pairs shuffled about seven times the 0.03 GB that it read.
Evidence: Of 194 MB written, 83 were pair counts, 41 weights and 9 scores. Most pairs are too rare to collapse before a shuffle, and each row spelled out corpus, ticker and both words.
Fix: Up to 46,656 common words get a three-character code and each company and corpus a number; both are spelled out again before the ranking. Other words stay as they are, so results are exact and the code list stays small at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1498 -> 1436 s, shuffle 4.19 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 370 -> 404 MB; at 6 GB of input CPU 8370 -> 7756 s, shuffle 28.27 -> 19.64 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 80 -> 77 s, peak JVM execution memory of a task 403 -> 437 MB; with hot keys, at 1 GB of input CPU 1672 -> 1767 s, shuffle 4.24 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 370 -> 437 MB.

@@ -16,6 +16,10 @@ from tabulith.sources.workspace import checkpoint
 
 MAX_INLINE_WORDS = 2000
 
+# Two codes and a space fit the eight bytes that even the shortest text takes in a Spark row.
+_CODE_DIGITS, _CODE_BASE = 3, 36
+MAX_CODES = _CODE_BASE**_CODE_DIGITS
+
 
 def replace_words(
     rows: DataFrame,
@@ -82,6 +86,21 @@ def count_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tokens.groupBy(*by, "term").agg(F.count("*").alias("occurrences"))
 
 
+def short_codes(documents: DataFrame) -> DataFrame:
+    """``(term, code)`` for the commonest terms. Codes are short and equally long, so they shuffle cheaply.
+
+    There are at most ``MAX_CODES``, however large the corpus is. No code is itself a term of the
+    documents, so terms with and without a code can be mixed and told apart again.
+    """
+    counts = checkpoint(count_terms(documents))
+    commonest = counts.orderBy(F.desc("occurrences"), "term").limit(MAX_CODES)
+    # In a single partition the ids count from 0.
+    digits = F.conv(F.monotonically_increasing_id(), 10, _CODE_BASE)
+    codes = commonest.coalesce(1).select("term", F.lpad(digits, _CODE_DIGITS, "0").alias("code"))
+    taken = counts.select(F.col("term").alias("code"))
+    return checkpoint(codes.join(taken, "code", "left_anti").select("term", "code"))
+
+
 def top_terms(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The ``k`` commonest terms of each group, with their ``weight`` relative to the first and ``place``."""
     top = top_per_group(counts, by, [F.desc("occurrences"), "term"], k)
