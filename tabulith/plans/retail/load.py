@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.constraints import (
@@ -16,8 +17,8 @@ from tabulith.operators.constraints import (
     require_primary_key,
     too_long,
 )
-from tabulith.operators.reshape import stack
-from tabulith.session import run_concurrently
+from tabulith.operators.reshape import literal_table, stack
+from tabulith.session import run_concurrently, separate_session
 from tabulith.sources.files import read_csv
 from tabulith.sources.folders import path_exists
 from tabulith.sources.schemas import INPUT_SCHEMAS
@@ -27,6 +28,9 @@ from tabulith.sources.workspace import stage
 
 NULL_TOKEN = "NULL"
 MAX_TEXT_LENGTH = 100
+SUMMARY_SCHEMA = """
+    table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, null_cells bigint,
+    text_length bigint"""
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,13 @@ class Export:
         return max((parent.depth + 1 for parent in self.parents.values()), default=0)
 
 
+class Load(NamedTuple):
+    """All ``checked`` rows of an export with their ``reason``, and its ``account``: its row of ``load_summary``."""
+
+    checked: DataFrame
+    account: DataFrame
+
+
 def _export(name: str, primary_key: str | None, **parents: Export) -> Export:
     return Export(name, INPUT_SCHEMAS[name], primary_key, parents)
 
@@ -78,18 +89,18 @@ def _with_reason(rows: DataFrame, export: Export, store: Store) -> DataFrame:
     return enforce_self_reference(checked, export.primary_key, *export.self_reference)
 
 
-def _account_for(checked: DataFrame, name: str) -> DataFrame:
+def _account_for(checked: DataFrame) -> list[Column]:
+    """The aggregates of ``SUMMARY_SCHEMA``, in its order."""
     cells, loaded = checked.drop("reason", "cause_id"), F.isnull("reason")
     nulls = sum(F.isnull(column).cast("bigint") for column in cells.columns)
     text_length = F.length(F.concat_ws("", *_text_columns(cells)))
-    return checked.agg(
-        F.lit(name).alias("table_name"),
+    return [
         F.count("*").alias("rows_read"),
         F.count_if(loaded).alias("rows_loaded"),
         F.count("reason").alias("rows_rejected"),
         F.coalesce(F.sum(F.when(loaded, nulls)), F.lit(0)).alias("null_cells"),
         F.coalesce(F.sum(F.when(loaded, text_length)), F.lit(0)).alias("text_length"),
-    )
+    ]
 
 
 def read_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
@@ -100,23 +111,27 @@ def read_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame
     return conform(read_table(spark, data_dir, export.name), export.schema)
 
 
-def load_export(export: Export, input_dir: str, store: Store) -> DataFrame:
-    """Load an export as table ``<name>`` and ``<name>_rejected``; return all its rows with their ``reason``.
+def load_export(export: Export, input_dir: str, store: Store) -> Load:
+    """Load an export as table ``<name>`` and ``<name>_rejected``.
 
     A damaged file, a field of the wrong type or a broken primary key fails the load and leaves both
-    tables as they were.
+    tables as they were. Rows are accounted for while the table is written, and are read again only if
+    some of them turned out to be rejected.
     """
-    rows = stage(read_export(store.spark, input_dir, export))
+    spark = separate_session(store.spark)
+    rows = stage(read_export(spark, input_dir, export))
     if export.primary_key is not None:
         require_primary_key(rows, export.primary_key, export.name)
-    checked = _with_reason(rows, export, store)
-    store.replace_all(
-        {
-            export.name: checked.where(F.isnull("reason")).select(*rows.columns),
-            f"{export.name}_rejected": checked.where(F.isnotnull("reason")),
-        }
-    )
-    return checked
+    checked = _with_reason(rows, export, Store(spark, store.root))
+
+    tally = Observation()
+    counted = checked.observe(tally, *_account_for(checked))
+    loaded = store.replace(export.name, counted.where(F.isnull("reason")).select(*rows.columns))
+    figures = tally.get
+    rejected = checked.where(F.isnotnull("reason")) if figures["rows_rejected"] else checked.limit(0)
+    set_aside = store.replace_all({f"{export.name}_rejected": rejected})
+    account = literal_table(store.spark, [(export.name, *figures.values())], SUMMARY_SCHEMA)
+    return Load(stack([loaded, *set_aside.values()]), account)
 
 
 def run_bulk_load(
@@ -132,7 +147,7 @@ def run_bulk_load(
     for depth in sorted({export.depth for export in exports}):
         generation = [export for export in exports if export.depth == depth]
         loads = run_concurrently(spark, lambda export: load_export(export, input_dir, store), generation)
-        accounts += [_account_for(checked, export.name) for checked, export in zip(loads, generation)]
+        accounts += [load.account for load in loads]
     return store.replace("load_summary", stack(accounts))
 
 

@@ -21,7 +21,7 @@ def run_employee_load(spark: SparkSession, input_dir: str, output_dir: str) -> D
     at any distance to somebody rejected for one of those, whom ``cause_id`` names. Reporting in a ring
     is no fault. Returns every employee's ``reason`` and ``cause_id``, null for those who were loaded.
     """
-    checked = load_export(EMPLOYEES, input_dir, Store(spark, output_dir))
+    checked = load_export(EMPLOYEES, input_dir, Store(spark, output_dir)).checked
     return checked.select("employee_id", "reports_to", "reason", "cause_id")
 
 

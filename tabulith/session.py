@@ -37,6 +37,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster, with the current settings of ``spark``.
+
+    Use one for every ``Observation``: a session that has had one can no longer serialise MLlib models with a summary.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

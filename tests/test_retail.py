@@ -4,10 +4,13 @@ import math
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
+from tabulith.operators import joins
 from tabulith.operators.constraints import ConstraintError
 from tabulith.plans.retail import load, orders, products, staff
-from tabulith.sources.files import DamagedFileError
+from tabulith.sources.files import LINE_BREAKS_SETTING, DamagedFileError
 from tests.comparing import assert_query_matches_its_sql, assert_rows
 
 EXPORTS = (load.CUSTOMER, load.NATION, load.REGION)
@@ -70,6 +73,63 @@ def test_a_bad_export_fails_its_load(spark, tmp_path, store, content, error):
     assert not store.has("region")
 
 
+@pytest.mark.parametrize(("name", "passes"), [("South", 2), ("x" * 101, 3)], ids=["clean", "one rejected"])
+def test_parsed_rows_are_read_for_the_key_and_the_table_and_again_only_for_rejects(
+    spark, tmp_path, store, monkeypatch, name, passes
+):
+    rows_read, stage = spark.sparkContext.accumulator(0), load.stage
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(load, "stage", lambda rows: stage(rows).mapInArrow(count, rows.schema))
+    exports = write_exports(tmp_path, region=f"r_regionkey,r_name\n1,North\n2,{name}\n")
+    load.run_bulk_load(spark, exports, store.root, [load.REGION]).collect()
+    assert rows_read.value == 2 * passes
+
+
+def test_a_clean_or_empty_rerun_leaves_no_earlier_rejects(spark, tmp_path, store):
+    load.run_bulk_load(spark, write_exports(tmp_path), store.root, EXPORTS)
+    columns = store.read("customer_rejected").dtypes
+    mended = {"region": "r_regionkey,r_name\n1,a\n2,b\n", "customer": FILES["customer"].partition("\n")[0]}
+    summary = load.run_bulk_load(spark, write_exports(tmp_path, **mended), store.root, EXPORTS)
+    assert_rows(summary, [("region", 2, 2, 0, 0, 2), ("nation", 3, 3, 0, 2, 10), ("customer", 0, 0, 0, 0, 0)])
+    assert all(store.read(f"{export.name}_rejected").isEmpty() for export in EXPORTS)
+    assert store.read("customer_rejected").dtypes == columns
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [100, -1], ids=["by broadcast", "by shuffle"])
+@pytest.mark.parametrize(
+    ("visits", "account"),
+    [("1,ab\n1,ab\nNULL,NULL\n2,c\n2,c\n", (5, 3, 2, 2, 4)), ("9,a\n", (1, 0, 1, 0, 0)), ("", (0, 0, 0, 0, 0))],
+    ids=["copies and nulls", "all rejected", "no rows"],
+)
+def test_every_row_is_accounted_for_once(spark, tmp_path, store, monkeypatch, max_broadcast_rows, visits, account):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    child = load.Export("visits", "region int, note string", parents={"region": load.REGION})
+    exports = write_exports(tmp_path, visits=f"region,note\n{visits}")
+    summary = load.run_bulk_load(spark, exports, store.root, [load.REGION, child])
+    assert_rows(summary, [("region", 2, 1, 1, 0, 5), ("visits", *account)])
+    assert (store.read("visits").count(), store.read("visits_rejected").count()) == account[1:3]
+
+
+def test_a_load_follows_the_settings_of_the_callers_session(spark, tmp_path, store, settings):
+    settings(LINE_BREAKS_SETTING, "false")
+    exports = write_exports(tmp_path, region='r_regionkey,r_name\n1,5" wide\n')
+    summary = load.run_bulk_load(spark, exports, store.root, [load.REGION])
+    assert summary.sparkSession is spark
+    assert_rows(store.read("region"), [(1, '5" wide')])
+
+
+def test_models_with_a_summary_still_predict_after_a_load(spark, tmp_path, store):
+    load.run_bulk_load(spark, write_exports(tmp_path), store.root, [load.REGION])
+    cases = VectorAssembler(inputCols=["label"], outputCol="features").transform(spark.range(2).toDF("label"))
+    model = LogisticRegression(maxIter=2).fit(cases)
+    assert_rows(model.transform(cases).select("label", "prediction"), [(0, 0.0), (1, 1.0)])
+
+
 def test_product_lists_can_be_queried_by_name(spark, data_dir):
     sizes = dict(products.product_price_views(spark, data_dir).groupBy("view_name").count().collect())
     assert spark.sql("SELECT count(*) FROM top_ten_products").first()[0] == 10
