@@ -64,3 +64,10 @@ def test_term_weights_are_the_same_when_a_hot_term_is_salted(table, monkeypatch)
     broadcast = tfidf(documents, ["id"], fit_idf(documents))
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_rows(tfidf(documents, ["id"], fit_idf(documents)), broadcast.collect())
+
+
+def test_terms_are_shuffled_to_their_document_without_derived_columns(table, capsys):
+    documents = table([(1, ["a", "b", "a"]), (2, ["a"])], "id int, terms array<string>")
+    tfidf(documents, ["id"], fit_idf(documents)).select("id", "term", "weight").explain("formatted")
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"id", "term", "occurrences", "idf"}
